@@ -1,0 +1,149 @@
+"""All-or-nothing changes to a Parquet table.
+
+Overwriting Parquet in place shows readers half a table and loses data if the job stops midway.
+Here every change goes to a new folder and takes effect when one small file, the list of the
+table's live folders, appears under the next version number. Nothing is ever deleted, so earlier
+versions stay readable until the table's owner retires `superseded_folders()`.
+
+    TABLE/data/written_in=3/attempt=ID/[PARTITION=VALUE/...]part-*.parquet
+    TABLE/versions/0000000003.json
+
+A table has one writer at a time. A writer that another has overtaken fails instead of committing.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tickloom.sources.files import Files
+from tickloom.sources.tables import write_table
+
+WRITTEN_IN = "written_in"
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    schema: dict = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
+    batch_id: int = -1
+
+
+class VersionedTable:
+    """The table at `path` as of its latest version, or of the given one."""
+
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+        self.path = path.rstrip("/")
+        self._spark = spark
+        self._files = Files(spark, path)
+        number = self._latest_number() if version is None else version
+        self._current = _Version()
+        if number:
+            self._current = _Version(**json.loads(self._files.read_text(self._file_of(number))))
+
+    @property
+    def version(self) -> int:
+        """The number of changes so far; 0 for a table that does not exist yet."""
+        return self._current.number
+
+    @property
+    def partition_by(self) -> list[str]:
+        return list(self._current.partition_by)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this micro-batch of the writing stream is in the table already."""
+        return batch_id <= self._current.batch_id
+
+    def read(self, with_version: bool = False) -> DataFrame:
+        """The rows, optionally with `written_in`, the version that wrote each."""
+        if not self.version:
+            raise FileNotFoundError(f"no table at {self.path}")
+        rows = self._read(self._current.folders, StructType.fromJson(self._current.schema))
+        return rows if with_version else rows.drop(WRITTEN_IN)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+        batch_id: int | None = None,
+    ) -> None:
+        """Replace all rows. `check` sees the new files first and may raise to refuse them."""
+        folders = self._write(rows, partition_by)
+        if check:
+            check(self._read(folders, rows.schema).drop(WRITTEN_IN))
+        self._commit(rows.schema, partition_by, folders, batch_id)
+
+    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace the partitions that occur in `rows` and leave the files of all others alone."""
+        self._require_layout(partition_by)
+        folders = self._write(rows, partition_by)
+        replaced = set(map(_partition_of, folders))
+        kept = [old for old in self._current.folders if _partition_of(old) not in replaced]
+        self._commit(rows.schema, partition_by, kept + folders)
+
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._require_layout(partition_by)
+        folders = self._write(rows, partition_by)
+        self._commit(rows.schema, partition_by, self._current.folders + folders)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier or failed writes of which this version reads nothing."""
+        live = {"/".join(folder.split("/")[:2]) for folder in self._current.folders}
+        return [
+            f"{self.path}/data/{folder}"
+            for folder in self._files.find(f"{self.path}/data", "*/*")
+            if folder not in live and int(folder.split("/")[0].split("=")[1]) <= self.version
+        ]
+
+    def _file_of(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _latest_number(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing them all."""
+        latest, step = 0, 1
+        while step:
+            if self._files.exists(self._file_of(latest + step)):
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        return latest
+
+    def _require_layout(self, partition_by: Sequence[str]) -> None:
+        if self.version and list(partition_by) != self._current.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {self._current.partition_by}")
+
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        schema = StructType(list(schema)).add(WRITTEN_IN, "integer")
+        reader = self._spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+        folder = f"{WRITTEN_IN}={self.version + 1}/attempt=a{uuid.uuid4().hex}"
+        write_table(rows, f"{self.path}/data/{folder}", partition_by)
+        pattern = "/".join([folder, *(f"{name}=*" for name in partition_by)])
+        return self._files.find(f"{self.path}/data", pattern)
+
+    def _commit(
+        self,
+        schema: StructType,
+        partition_by: Sequence[str],
+        folders: list[str],
+        batch_id: int | None = None,
+    ) -> None:
+        batch_id = self._current.batch_id if batch_id is None else batch_id
+        new = _Version(self.version + 1, schema.jsonValue(), list(partition_by), folders, batch_id)
+        draft = f"{self.path}/versions/_{uuid.uuid4().hex}"
+        self._files.write_text(draft, json.dumps(asdict(new)))
+        self._files.move(draft, self._file_of(new.number))
+        self._current = new
+
+
+def _partition_of(folder: str) -> tuple[str, ...]:
+    return tuple(folder.split("/")[2:])
