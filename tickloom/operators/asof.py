@@ -3,38 +3,34 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MICROS_PER_SECOND, micros_between, period_index, plus_seconds
+from tickloom.functions.times import MICROS_PER_SECOND, micros_between
+from tickloom.operators.ordered import with_next_within
 
 
-def join_as_of(
-    rows: DataFrame, quotes: DataFrame, time: str, tolerance_seconds: int, slice_seconds: int = 10
-) -> DataFrame:
+def join_as_of(rows: DataFrame, quotes: DataFrame, time: str, tolerance_seconds: int) -> DataFrame:
     """Add `quote`: the latest quote at or before each row's time, as a struct.
 
     It is null if there is none within the tolerance. Both sides have the column `time`, which is
-    unique among the quotes. No pairs are formed: rows and quotes are sorted together within short
-    slices of time, and each slice's last quote is copied to the slices that it can still reach.
+    unique among the quotes. No pairs are formed: rows and quotes are sorted together second by
+    second, and each second's last quote is copied to the later seconds that begin with it.
     """
-    own_slice = period_index(time, slice_seconds).alias("_slice")
-    quoted = quotes.select(time, F.struct(time, *quotes.drop(time).columns).alias("quote"), own_slice)
+    second = F.unix_seconds(time).alias("_second")
+    quoted = quotes.select(time, F.struct(time, *quotes.drop(time).columns).alias("quote"), second)
 
-    last_reached = period_index(plus_seconds(f"quote.{time}", tolerance_seconds), slice_seconds)
+    closing = quoted.groupBy("_second").agg(F.max(time).alias(time), F.max("quote").alias("quote"))
+    last_reached = F.least("next._second", F.col("_second") + tolerance_seconds)
     carried = (
-        quoted.groupBy("_slice")
-        .agg(F.max("quote").alias("quote"))
-        .where(last_reached > F.col("_slice"))
-        .select(
-            f"quote.{time}",
-            "quote",
-            F.explode(F.sequence(F.col("_slice") + 1, last_reached)).alias("_slice"),
-        )
+        with_next_within(closing, [], time, ["_second"], tolerance_seconds)
+        .where(last_reached > F.col("_second"))
+        .withColumn("_second", F.explode(F.sequence(F.col("_second") + 1, last_reached)))
+        .drop("next")
     )
 
-    merged = rows.select("*", own_slice, F.lit(True).alias("_is_row")).unionByName(
+    merged = rows.select("*", second, F.lit(True).alias("_is_row")).unionByName(
         quoted.unionByName(carried).withColumn("_is_row", F.lit(False)), allowMissingColumns=True
     )
     so_far = (
-        Window.partitionBy("_slice")
+        Window.partitionBy("_second")
         .orderBy(time, "_is_row")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

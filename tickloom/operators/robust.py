@@ -13,11 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.crowds import MAX_GROUP_ROWS, split_by_size
 from tickloom.operators.joins import lookup_join
 from tickloom.sources.workspace import checkpointed
 
-MAX_GROUP_ROWS = 1_000_000
-
 _CLIPPED = {
     "kept_count": "bigint",
     "removed_count": "bigint",
@@ -32,7 +31,7 @@ def with_median_and_deviation(
     rows: DataFrame, keys: Sequence[str], value: str, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Add the group's `median`, the row's `distance` from it and the group's `median_distance`."""
-    small, large, largest = _split_by_size(rows, keys, max_group_rows)
+    small, large, largest = split_by_size(rows, keys, max_group_rows)
     distance = F.abs(F.col(value) - F.col("median"))
     group = Window.partitionBy(*keys)
     result = (
@@ -47,7 +46,7 @@ def with_median_and_deviation(
         medians = _large_group_medians(part, keys, of, max(1000, 8 * largest // max_group_rows))
         return lookup_join(part, medians.withColumnRenamed("_median", name), keys)
 
-    large = with_median(large, value, "median").withColumn("distance", distance)
+    large = with_median(checkpointed(large), value, "median").withColumn("distance", distance)
     return result.unionByName(with_median(large, "distance", "median_distance"))
 
 
@@ -68,7 +67,7 @@ def sigma_clip(
     """
     if sigmas < 1:
         raise ValueError("fewer than one standard deviation could remove a whole group")
-    small, large, _ = _split_by_size(rows.select(*keys, value), keys, max_group_rows)
+    small, large, _ = split_by_size(rows.select(*keys, value), keys, max_group_rows)
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _CLIPPED.items()))
     def clip(groups: pa.Array) -> pa.Array:
@@ -79,19 +78,7 @@ def sigma_clip(
     clipped = clipped.select(*keys, F.inline(F.array(clip("_values"))))
     if large is None:
         return clipped
-    return clipped.unionByName(_clip_large_groups(large, keys, value, sigmas, slack))
-
-
-def _split_by_size(
-    rows: DataFrame, keys: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame | None, int | None]:
-    """The rows of groups within the limit; if there are others, their rows and largest size."""
-    oversized = checkpointed(rows.groupBy(*keys).count().where(F.col("count") > limit))
-    largest = oversized.agg(F.max("count")).first()[0]
-    if largest is None:
-        return rows, None, None
-    small, large = (lookup_join(rows, oversized, keys, how) for how in ("anti", "semi"))
-    return small, checkpointed(large), largest
+    return clipped.unionByName(_clip_large_groups(checkpointed(large), keys, value, sigmas, slack))
 
 
 def _large_group_medians(

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import period_index
+from tickloom.functions.times import DAY, period_index
 from tickloom.operators.ordered import Fold
 
 Continues = Callable[[Callable[[str], Column]], Column]
@@ -16,8 +16,8 @@ def merge_runs(
     keys: Sequence[str],
     continues: Continues,
     folds: Mapping[str, Fold],
-    slice_seconds: Sequence[int],
     keep: Column | None = None,
+    first_within: Sequence[str] = (),
 ) -> DataFrame:
     """Merge each key's consecutive pieces into longest runs.
 
@@ -25,16 +25,17 @@ def merge_runs(
     whether a piece extends the one before, whose columns it gets through `previous(name)`.
     `folds` says how the other columns combine; each must be able to combine its own results.
 
-    Runs are formed within slices of the first length, then within those of the next, each a
-    multiple of the one before, and last across all time. Only a slice's first and last run can
-    grow further, so just two rows per slice meet at the next level. Runs that fail `keep` are
-    discarded as soon as they are complete.
+    Runs are formed within each UTC day and then across all time. Only a day's first and last run
+    can grow further, so just two rows per day meet at the last level. Where a day is too much for
+    one task, `first_within` names columns, the keys among them, that cut it into shorter periods
+    for a level before. Runs that fail `keep` are discarded as soon as they are complete.
     """
     keep = F.lit(True) if keep is None else keep
     is_open = F.col("_open_start") | F.col("_open_end")
     runs = pieces.withColumns({"_open_start": F.lit(True), "_open_end": F.lit(True)})
-    for seconds in (*slice_seconds, None):
-        period = period_index("run_start", seconds) if seconds else F.lit(0)
+    if first_within:
+        runs = _merge_level(runs, first_within, continues, folds).where(is_open | keep)
+    for period in (period_index("run_start", DAY), F.lit(0)):
         # A complete run passes the remaining levels in a group of its own.
         group = {"_slice": period, "_alone": F.when(~is_open, F.col("run_start"))}
         runs = _merge_level(runs.withColumns(group), [*keys, *group], continues, folds)

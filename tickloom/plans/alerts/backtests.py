@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import ALERT_THRESHOLD, CHECK_INTERVAL, STALE_AFTER, WATERMARK_DELAY
 from tickloom.functions.bars import is_alert, volatility
 from tickloom.functions.quantiles import quantile_columns, quantile_sketch
-from tickloom.functions.times import DAY, MINUTE, WEEK, period_index, plus_seconds
+from tickloom.functions.times import MINUTE, WEEK, period_index, plus_seconds
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ordered import seconds_range, with_nearby, with_next_within
 from tickloom.operators.runs import merge_runs
@@ -120,7 +120,6 @@ def find_episodes(bars: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFr
         ["coin_id"],
         continues=lambda previous: previous("run_end") == F.col("run_start"),
         folds={"bar_count": F.sum, "peak": F.max},
-        slice_seconds=[DAY],
     )
     return episodes.select(
         "coin_id",

@@ -16,15 +16,16 @@ from tickloom.operators.joins import lookup_join
 from tickloom.plans.alerts.log import append_once
 from tickloom.plans.alerts.messages import status_line, with_message
 from tickloom.plans.inputs import greatest, rated_bars, watched_coins
-from tickloom.plans.serving.records import newest_bars
 from tickloom.sources.tables import load_bars, load_coins, load_watchlists
 from tickloom.sources.versioned import VersionedTable
-from tickloom.sources.workspace import checkpointed, new_folder
+from tickloom.sources.workspace import new_folder
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:
     """Each coin's latest bar, with its volatility."""
-    return rated_bars(newest_bars(bars, 1).drop("recency"))
+    columns = ("window_start", "window_end", *PRICES)
+    latest = (F.max_by(name, "window_start").alias(name) for name in columns)
+    return rated_bars(bars.groupBy("coin_id").agg(*latest))
 
 
 def next_check_time(bars: DataFrame) -> datetime | None:
@@ -91,16 +92,18 @@ def run_cycle(
     else:
         latest = latest.join(coins.select("coin_id", "low_price"), "coin_id", "left")
 
-    members = lookup_join(watched_coins(watchlists), latest, ["coin_id"], "left")
+    # A coin's message is the same for every list, so it is worded before the join.
+    worded = with_message(latest).drop("content")
+    members = lookup_join(watched_coins(watchlists), worded, ["coin_id"], "left")
     delivery = F.when(F.col("webhook_status") == WEBHOOK_SUCCESS, "sent").otherwise("failed")
     outcome = F.when(F.col("status") == "alert", delivery).otherwise(F.col("status"))
     judged = with_status(members, now, F.coalesce("threshold", F.lit(ALERT_THRESHOLD)))
-    judged = checkpointed(judged.withColumn("status", outcome))
+    judged = judged.withColumn("status", outcome)
     judged = judged.withColumn("logged_at", F.when(F.col("status") == "sent", now))
 
     alert_id = F.sha2(F.concat_ws("#", "watchlist_id", "coin_id", utc_text(now)), 256)
     alerts = judged.where(F.col("status").isin("sent", "failed")).withColumn("alert_id", alert_id)
-    messages = with_message(alerts).select(
+    messages = alerts.select(
         "alert_id", "watchlist_id", "coin_id", "status", "payload", now.alias("checked_at")
     )
     append_once(messages, outbox, among=F.col("checked_at") == now)

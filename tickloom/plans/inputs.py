@@ -2,16 +2,23 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.bars import all_prices, volatility
 from tickloom.functions.numbers import is_positive
-from tickloom.functions.times import MINUTE, period_index
+from tickloom.functions.times import MINUTE, period_index, period_start
+from tickloom.operators.crowds import MAX_GROUP_ROWS, split_by_size
 from tickloom.operators.ordered import with_previous_within
 
 PriceTest = Callable[[str], Column]
 
+# It divides an hour and is no longer than STALE_AFTER, so no price goes stale inside a stretch.
+STRETCH_SECONDS = 300
+
+# The hash comes first because sorting by it rarely has to compare the other two.
+STRETCH = ["stretch_hash", "coin_id", "stretch"]
+
 
 def timed_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks that have a coin and an event time."""
@@ -29,6 +36,38 @@ def distinct_quotes(ticks: DataFrame, test: PriceTest = is_positive) -> DataFram
     return by_instant.agg(F.max("price").alias("price"))
 
 
+def quotes_by_stretch(
+    ticks: DataFrame, test: PriceTest = is_positive, max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """The distinct quotes in groups of bounded size, arranged for `within_stretch` windows.
+
+    A group is one coin in the `stretch` of time that starts at that instant. Stretches normally
+    last five minutes and lose their copies after the only shuffle. One with more than `max_rows`
+    ticks loses them before, and is cut into seconds, which have at most a million instants.
+    """
+
+    def stretched(quotes: DataFrame, seconds: int) -> DataFrame:
+        stretch = period_start("api_timestamp", seconds).alias("stretch")
+        return quotes.select("coin_id", "api_timestamp", "price", stretch)
+
+    quotes = stretched(priced_ticks(ticks, test), STRETCH_SECONDS)
+    quotes, crowded, _ = split_by_size(quotes, ["coin_id", "stretch"], max_rows)
+    if crowded is not None:
+        quotes = quotes.union(stretched(distinct_quotes(crowded, test), 1))
+    next_time = F.lead("api_timestamp").over(within_stretch())
+    return (
+        quotes.repartition("coin_id", "stretch")
+        .withColumn("stretch_hash", F.xxhash64("coin_id", "stretch"))
+        .withColumn("is_copy", next_time.eqNullSafe(F.col("api_timestamp")))
+        .where(~F.col("is_copy"))
+        .drop("is_copy")
+    )
+
+
+def within_stretch() -> WindowSpec:
+    return Window.partitionBy(*STRETCH).orderBy("api_timestamp", "price")
+
+
 def coin_bars(bars: DataFrame) -> DataFrame:
     """The bars that have a coin."""
     return bars.where(F.col("coin_id").isNotNull())

@@ -44,10 +44,10 @@ def backfill_bars(ticks: DataFrame, gold: VersionedTable) -> None:
     Only the days with recomputed bars are read and rewritten. In them, `merge_action` records
     what became of each bar.
     """
-    computed = checkpointed(flatten_windows(aggregate_bars(ticks)).select(*BAR_KEY, *BAR_PRICES))
+    computed = flatten_windows(aggregate_bars(ticks)).select(*BAR_KEY, *BAR_PRICES)
     versions = computed.withColumn("is_computed", F.lit(True))
     if gold.version:
-        days = [row[0] for row in computed.select(utc_date("window_start")).distinct().collect()]
+        days = [row[0] for row in ticks.select(utc_date("api_timestamp")).distinct().collect()]
         touched = gold.read().where(F.col(BAR_DATE).isin(days))
         versions = versions.union(touched.select(*computed.columns, F.lit(False)))
 

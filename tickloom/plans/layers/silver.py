@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, period_index, utc_date
@@ -132,27 +132,23 @@ def silver_merge_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_by_listing(ticks: DataFrame, coins: DataFrame, folder: str) -> DataFrame:
     """Write the ticks of monitored coins and all others to two tables, in one pass.
 
-    The tables are the subfolders `listing=kept` and `listing=set_aside`. Returns both as read
-    back, told apart by `listing`.
+    The tables are the subfolders `is_listed=true` and `is_listed=false`. Returns both as read back.
     """
-    marks = coins.select("coin_id", F.lit("kept").alias("listing"))
-    marked = lookup_join(ticks, marks, ["coin_id"], "left").fillna({"listing": "set_aside"})
-    return stored(marked, folder, ["listing"])
+    marks = coins.select("coin_id", F.lit(True).alias("is_listed"))
+    marked = lookup_join(ticks, marks, ["coin_id"], "left").fillna({"is_listed": False})
+    return stored(marked, folder, ["is_listed"])
 
 
 def summarize_ids(split: DataFrame, coins: DataFrame) -> DataFrame:
     """Per id in the result of `split_by_listing`: its ticks and, if unlisted, the likely coin."""
-    ids = split.groupBy("coin_id", (F.col("listing") == "kept").alias("is_listed")).agg(
+    ids = split.groupBy("coin_id", "is_listed").agg(
         F.count("*").alias("tick_count"),
         F.min("api_timestamp").alias("first_tick"),
         F.max("api_timestamp").alias("last_tick"),
     )
     likely = coins.select(F.col("coin_id").alias("likely_coin_id"))
-    return ids.join(likely, _tidied_if_unlisted() == F.col("likely_coin_id"), "left")
-
-
-def _tidied_if_unlisted() -> Column:
-    return F.when(~F.col("is_listed"), F.lower(F.trim("coin_id")))
+    is_misspelt = ~F.col("is_listed") & (F.lower(F.trim("coin_id")) == F.col("likely_coin_id"))
+    return ids.join(likely, is_misspelt, "left")
 
 
 def universe_tick_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ ordered only within short stretches of time. Each stretch is reduced to one row,
 between two stretches is worked out from those rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LEAD_COIN, STALE_AFTER
@@ -18,26 +18,30 @@ from tickloom.functions.times import (
     seconds_between,
 )
 from tickloom.operators.asof import join_as_of
+from tickloom.operators.crowds import MAX_GROUP_ROWS
 from tickloom.operators.ordered import with_next_within, with_previous_within
-from tickloom.plans.inputs import distinct_quotes
+from tickloom.plans.inputs import (
+    STRETCH,
+    STRETCH_SECONDS,
+    distinct_quotes,
+    quotes_by_stretch,
+    within_stretch,
+)
 from tickloom.sources.tables import load_ticks
 
-# It divides an hour and is no longer than STALE_AFTER, so no price goes stale inside a stretch.
-STRETCH_SECONDS = 300
+# A price cannot hold from one stretch into another that starts later than this.
+_REACH = STALE_AFTER + STRETCH_SECONDS
 
 
-def weigh_prices_by_time(ticks: DataFrame, stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
+def weigh_prices_by_time(ticks: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Hourly mean prices in which a price counts until the next one or until it goes stale."""
     held = micros_between("time_before", "api_timestamp")
     stretches = _summarize_stretches(
-        ticks,
-        stretch_seconds,
+        quotes_by_stretch(ticks, max_rows=max_rows),
         F.coalesce(F.sum(held), F.lit(0)).alias("micros"),
         F.coalesce(F.sum(held * F.col("price_before")), F.lit(0.0)).alias("weighted"),
     )
-    followed = with_next_within(
-        stretches, ["coin_id"], "stretch", ["first_time"], STALE_AFTER + stretch_seconds
-    )
+    followed = with_next_within(stretches, ["coin_id"], "stretch", ["first_time"], _REACH)
 
     # A stretch's last price holds on beyond it, possibly into the next hour.
     release = F.least("next.first_time", plus_seconds("last_time", STALE_AFTER))
@@ -66,17 +70,16 @@ def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return weigh_prices_by_time(load_ticks(spark, data_dir))
 
 
-def measure_realized_volatility(ticks: DataFrame, stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
+def measure_realized_volatility(ticks: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Per coin and hour, the root of the summed squares of the tick-to-tick log returns."""
     inner = F.log(F.col("price") / F.col("price_before"))
     stretches = _summarize_stretches(
-        ticks,
-        stretch_seconds,
+        quotes_by_stretch(ticks, max_rows=max_rows),
         F.count(inner).alias("returns"),
         F.coalesce(F.sum(inner * inner), F.lit(0.0)).alias("squares"),
     )
     preceded = with_previous_within(
-        stretches, ["coin_id"], "stretch", ["last_time", "last_price"], STALE_AFTER + stretch_seconds
+        stretches, ["coin_id"], "stretch", ["last_time", "last_price"], _REACH
     )
     opening = F.when(
         seconds_between("previous.last_time", "first_time") <= STALE_AFTER,
@@ -115,24 +118,18 @@ def lead_coin_cross_rates(spark: SparkSession, data_dir: str, lead_coin: str = L
     return price_in_lead_coin(load_ticks(spark, data_dir), lead_coin)
 
 
-def _summarize_stretches(ticks: DataFrame, seconds: int, *measures: Column) -> DataFrame:
+def _summarize_stretches(quotes: DataFrame, *measures: Column) -> DataFrame:
     """One row per coin and `stretch` with its first and last quote and the given aggregates.
 
     These may use time_before and price_before, which are null for a stretch's first quote.
     """
-    if HOUR % seconds or seconds > STALE_AFTER:
-        raise ValueError(f"a stretch must divide an hour and last at most {STALE_AFTER} seconds")
-    in_stretch = Window.partitionBy("coin_id", "stretch").orderBy("api_timestamp")
+    before = {
+        "time_before": F.lag("api_timestamp").over(within_stretch()),
+        "price_before": F.lag("price").over(within_stretch()),
+    }
     return (
-        distinct_quotes(ticks)
-        .withColumn("stretch", period_start("api_timestamp", seconds))
-        .withColumns(
-            {
-                "time_before": F.lag("api_timestamp").over(in_stretch),
-                "price_before": F.lag("price").over(in_stretch),
-            }
-        )
-        .groupBy("coin_id", "stretch")
+        quotes.withColumns(before)
+        .groupBy(*STRETCH)
         .agg(
             F.min("api_timestamp").alias("first_time"),
             F.max("api_timestamp").alias("last_time"),

@@ -7,15 +7,16 @@ second time without the minutes that the first found unusual, so that one great
 hide all smaller ones.
 """
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import is_positive
-from tickloom.functions.times import MINUTE
+from tickloom.functions.numbers import finite_or_null, is_positive
+from tickloom.functions.times import MINUTE, period_start
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ordered import with_previous_within
 from tickloom.plans.inputs import priced_ticks
-from tickloom.plans.market.bars import candles_from_ticks
 from tickloom.sources.tables import load_ticks
 from tickloom.sources.workspace import checkpointed
 
@@ -25,62 +26,73 @@ MIN_MINUTES = 10
 # Normally distributed minutes would be farther than this once in 10,000 times.
 ANOMALY_SCORE = 4.594
 
-# Added to each variance, so that a coin that never moves is not alarmed by a hundredth of a percent.
+# Added to each variance, so that a hundredth of a percent is usual even for a pegged coin.
 _NOISE_VARIANCE = 0.01**2
 
+# The entries that a symmetric matrix needs.
+_FEATURE_PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
+
 
 def describe_minutes(ticks: DataFrame) -> DataFrame:
     """The features of each minute that directly follows another, as 100 times a log ratio."""
+    summaries = (
+        priced_ticks(ticks)
+        .groupBy("coin_id", period_start("api_timestamp", MINUTE).alias("window_start"))
+        .agg(
+            F.avg("price").alias("price"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max(finite_or_null("volume_24h")).alias("volume"),
+        )
+    )
     minutes = with_previous_within(
-        candles_from_ticks(priced_ticks(ticks)),
-        ["coin_id"],
-        "window_start",
-        ["close_price", "volume_24h"],
-        MINUTE,
+        summaries, ["coin_id"], "window_start", ["price", "volume"], MINUTE
     )
 
     def change(new: str, old: str) -> Column:
         known = is_positive(new) & is_positive(old)
-        return F.when(known, 100 * (F.log(new) - F.log(old))).otherwise(0.0)
+        return F.when(known, 100 * F.log(F.col(new) / F.col(old))).otherwise(0.0)
 
     return minutes.where(F.col("previous").isNotNull()).select(
         "coin_id",
         "window_start",
-        change("close_price", "previous.close_price").alias("move_pct"),
-        change("high_price", "low_price").alias("range_pct"),
-        change("volume_24h", "previous.volume_24h").alias("volume_change_pct"),
+        change("price", "previous.price").alias("move_pct"),
+        change("high", "low").alias("range_pct"),
+        change("volume", "previous.volume").alias("volume_change_pct"),
     )
 
 
 def learn_habits(minutes: DataFrame) -> DataFrame:
-    """Per coin, the `means` and `covariances` of its features."""
+    """Per coin, the `means` of its features and the inverse of their covariances, `weights`."""
+    size = len(FEATURES)
+
+    def covariance(row: int, column: int) -> Column:
+        one, other = sorted(FEATURES[place % size] for place in (row, column))
+        return F.covar_pop(one, other) + (_NOISE_VARIANCE if one == other else 0.0)
 
-    def covariance(one: str, other: str) -> Column:
-        return F.covar_pop(*sorted([one, other])) + (_NOISE_VARIANCE if one == other else 0.0)
+    def cofactor(row: int, column: int) -> Column:
+        """In a matrix of three by three, counting around the edges takes care of the signs."""
+        along = covariance(row + 1, column + 1) * covariance(row + 2, column + 2)
+        return along - covariance(row + 1, column + 2) * covariance(row + 2, column + 1)
 
-    matrix = F.array([F.array([covariance(row, column) for column in FEATURES]) for row in FEATURES])
+    cofactors = {pair: cofactor(*pair) for pair in _FEATURE_PAIRS}
+    determinant = sum(covariance(0, column) * cofactors[0, column] for column in range(size))
     return minutes.groupBy("coin_id").agg(
         F.count("*").alias("minute_count"),
         F.array([F.avg(name) for name in FEATURES]).alias("means"),
-        F.flatten(matrix).alias("covariances"),
+        F.transform(F.array(*cofactors.values()), lambda part: part / determinant).alias("weights"),
     )
 
 
 def score_minutes(minutes: DataFrame, habits: DataFrame) -> DataFrame:
     """Add `anomaly_score`, which is null for a coin without habits."""
-    size = len(FEATURES)
-    offsets = [F.col(name) - F.col("means")[place] for place, name in enumerate(FEATURES)]
-    matrix = [[F.col("covariances")[row * size + column] for column in range(size)] for row in range(size)]
-    squared = F.lit(0.0)
-    # Count the first feature, then go on with what it leaves unexplained of the others.
-    while offsets:
-        (pivot, *links), *rest = matrix
-        offset, *offsets = offsets
-        squared += offset * offset / pivot
-        offsets = [value - link / pivot * offset for value, link in zip(offsets, links)]
-        matrix = [[value - row[0] / pivot * link for value, link in zip(row[1:], links)] for row in rest]
+    offsets = [F.col(name) - F.get("means", place) for place, name in enumerate(FEATURES)]
+    squared = sum(
+        (1 if row == column else 2) * F.get("weights", place) * offsets[row] * offsets[column]
+        for place, (row, column) in enumerate(_FEATURE_PAIRS)
+    )
     joined = lookup_join(minutes, habits, ["coin_id"], "left")
-    return joined.select(*minutes.columns, F.sqrt(squared).alias("anomaly_score"))
+    return joined.select(*minutes.columns, F.sqrt(F.abs(squared)).alias("anomaly_score"))
 
 
 def find_anomalies(ticks: DataFrame, limit: float = ANOMALY_SCORE) -> DataFrame:

@@ -2,6 +2,9 @@
 
 One bar's range is a noisy sign of how wild the coin is at the moment, so both models add averages
 over the last few minutes. They learn from the days before the last and are scored on the last.
+
+Examples whose features agree to one decimal are merged into one weighted row before a fit. Every
+example counts, but the history is read once, however many iterations the fit takes.
 """
 
 import logging
@@ -12,14 +15,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.defaults import ALERT_THRESHOLD
-from tickloom.functions.bars import log_range, range_pct, volatility
-from tickloom.functions.times import DAY, MINUTE, period_start, plus_seconds
-from tickloom.operators.ordered import seconds_range, with_nearby
-from tickloom.plans.inputs import greatest, sound_bars
+from tickloom.functions.bars import log_range, volatility
+from tickloom.functions.times import DAY, MICROS_PER_SECOND, MINUTE, period_index, plus_seconds
+from tickloom.operators.ordered import with_nearby
+from tickloom.plans.inputs import sound_bars
 from tickloom.sources.tables import load_bars
 from tickloom.sources.workspace import checkpointed
 
@@ -43,59 +46,60 @@ class Forecast:
 
 
 def build_examples(bars: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Each bar that is followed by one a minute later, with its features and that bar's outcome.
-
-    `role` is score on the last UTC date, and train if even the outcome lies before that date.
-    """
+    """Each bar that is followed by one a minute later, with its features and that bar's outcome."""
 
     def around(window: WindowSpec) -> dict[str, Column]:
-        short, long = (
-            seconds_range(window, -(minutes - 1) * MINUTE, 0)
-            for minutes in (SHORT_MINUTES, LONG_MINUTES)
-        )
         following = ("window_start", "log_range", "alerts")
         return {
-            "short_log_range": F.avg("log_range").over(short),
-            "long_log_range": F.avg("log_range").over(long),
-            "long_alert_share": F.avg(F.col("alerts").cast("double")).over(long),
+            "short_log_range": _recent_mean(F.col("log_range"), window, SHORT_MINUTES),
+            "long_log_range": _recent_mean(F.col("log_range"), window, LONG_MINUTES),
+            "long_alert_share": _recent_mean(F.col("alerts").cast("int"), window, LONG_MINUTES),
             **{f"next_{name}": F.lead(name).over(window) for name in following},
         }
 
     measured = sound_bars(bars).select(
         "coin_id",
         "window_start",
-        range_pct().alias("range_pct"),
         log_range().alias("log_range"),
         (volatility() > threshold).alias("alerts"),
     )
     examples = with_nearby(
         measured, ["coin_id"], "window_start", around, back=LONG_MINUTES * MINUTE, ahead=MINUTE
-    ).where(F.col("next_window_start") == plus_seconds("window_start", MINUTE))
+    )
+    is_followed = F.col("next_window_start") == plus_seconds("window_start", MINUTE)
+    return examples.where(is_followed).drop("alerts", "next_window_start")
 
-    last_day = period_start(greatest(measured, "window_start"), DAY)
-    role = F.when(F.col("window_start") >= last_day, "score")
-    return examples.withColumn("role", role.when(F.col("next_window_start") < last_day, "train"))
+
+def hold_out_last_day(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bars before the last UTC date, to learn from, and the examples on it, to be scored."""
+    bars = sound_bars(bars)
+    last_day = bars.agg(period_index(F.max("window_start"), DAY)).first()[0] or 0
+    start, midnight = F.col("window_start"), F.timestamp_seconds(F.lit(last_day * DAY))
+    examples = build_examples(bars.where(start >= plus_seconds(midnight, -LONG_MINUTES * MINUTE)))
+    return bars.where(start < midnight), checkpointed(examples.where(start >= midnight))
 
 
 def predict_alerts(bars: DataFrame) -> Forecast:
     """A logistic regression for the probability that the next bar alerts."""
-    training, scoring = _split(build_examples(bars))
-    label = F.col("next_alerts").cast("double")
-    count, alerts = training.agg(F.count("*"), F.count_if("next_alerts")).first()
-    if 0 < alerts < count:
-        log_odds = _fit(LogisticRegression(regParam=_RIDGE, tol=1e-5), training, label)
+    history, held_out = hold_out_last_day(bars)
+    label = F.col("next_alerts").cast("double").alias("label")
+    cells = checkpointed(build_examples(history).groupBy(*_coarse_features(), label).count())
+    outcomes = dict(cells.groupBy("label").sum("count").collect())
+    if len(outcomes) == 2:
+        log_odds = _fit(LogisticRegression(regParam=_RIDGE, tol=1e-5), cells)
         probability = 1 / (1 + F.exp(-log_odds))
     else:
-        probability = F.lit((alerts + 1) / (count + 2))
-    scored = scoring.withColumn("alert_probability", probability)
+        probability = F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
+    scored = held_out.withColumn("alert_probability", probability)
 
     def area_under_roc(score: str) -> float:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
-        return evaluator.evaluate(scored.withColumn("label", label))
+        counts = scored.groupBy(_rounded(score, 3), label).count()
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, weightCol="count")
+        return evaluator.evaluate(counts)
 
     quality = dict.fromkeys(["model_auc", "own_range_auc"])
-    if scored.select("next_alerts").distinct().count() == 2:
-        quality = dict(zip(quality, map(area_under_roc, ["alert_probability", "range_pct"])))
+    if scored.agg(F.min("next_alerts") < F.max("next_alerts")).first()[0]:
+        quality = dict(zip(quality, map(area_under_roc, ["alert_probability", "log_range"])))
     columns = ("coin_id", "window_start", "next_alerts", "alert_probability")
     return Forecast(scored.select(*columns), quality)
 
@@ -109,18 +113,22 @@ def next_bar_alert_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_ranges(bars: DataFrame) -> Forecast:
     """A ridge regression for the next bar's log range; without history, the recent average."""
-    training, scoring = _split(build_examples(bars))
-    count, usual = training.agg(F.count("*"), F.avg("log_range")).first()
-    if count > len(FEATURES):
-        regression = LinearRegression(regParam=_RIDGE, solver="normal")
-        prediction = _fit(regression, training, F.col("next_log_range"))
+    history, held_out = hold_out_last_day(bars)
+    cells = checkpointed(
+        build_examples(history)
+        .groupBy(*_coarse_features())
+        .agg(F.avg("next_log_range").alias("label"), F.count("*").alias("count"))
+    )
+    if cells.count() > len(FEATURES):
+        prediction = _fit(LinearRegression(regParam=_RIDGE, solver="normal"), cells)
     else:
         prediction = F.col("long_log_range")
-    scored = scoring.withColumn("predicted_log_range", prediction)
+    scored = held_out.withColumn("predicted_log_range", prediction)
 
     def error(guess: Column) -> Column:
         return F.sqrt(F.avg((guess - F.col("next_log_range")) ** 2))
 
+    usual = history.agg(F.avg(log_range())).first()[0]
     quality = scored.agg(
         error(F.col("predicted_log_range")).alias("model_rmse"),
         error(F.col("log_range")).alias("own_range_rmse"),
@@ -137,15 +145,28 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.predictions
 
 
-def _split(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    examples = checkpointed(examples)
-    return examples.where(F.col("role") == "train"), examples.where(F.col("role") == "score")
+def _recent_mean(value: Column, window: WindowSpec, minutes: int) -> Column:
+    """From the difference of two running totals, since Spark sums a sliding frame anew per row."""
+    so_far, older = (
+        window.rangeBetween(Window.unboundedPreceding, -age * MINUTE * MICROS_PER_SECOND)
+        for age in (0, minutes)
+    )
+    total = F.sum(value).over(so_far) - F.coalesce(F.sum(value).over(older), F.lit(0))
+    return total / (F.count("*").over(so_far) - F.count("*").over(older))
+
+
+def _rounded(name: str, places: int) -> Column:
+    return (F.rint(F.col(name) * 10**places) / 10**places).alias(name)
+
+
+def _coarse_features() -> list[Column]:
+    return [_rounded(name, 1) for name in FEATURES]
 
 
-def _fit(estimator: Estimator, training: DataFrame, label: Column) -> Column:
-    """Fit a linear model and return it as an expression over the features."""
+def _fit(estimator: Estimator, cells: DataFrame) -> Column:
+    """Fit a linear model to rows of features, label and count, and return it as an expression."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = estimator.fit(assembler.transform(training).select("features", label.alias("label")))
+    model = estimator.setWeightCol("count").fit(assembler.transform(cells))
     weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in model.coefficients)
     terms = (weight * F.col(name) for name, weight in zip(FEATURES, weights))
     return sum(terms, F.lit(round(model.intercept, _WEIGHT_DECIMALS)))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import STALE_AFTER
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.times import DAY, HOUR, MINUTE, period_index, period_start, seconds_between
+from tickloom.functions.times import DAY, HOUR, period_index, period_start, seconds_between
+from tickloom.operators.crowds import MAX_GROUP_ROWS
 from tickloom.operators.ordered import with_previous
 from tickloom.operators.runs import merge_runs
-from tickloom.plans.inputs import distinct_quotes, greatest, listed, timed_ticks
+from tickloom.plans.inputs import STRETCH, greatest, listed, quotes_by_stretch, timed_ticks
 from tickloom.sources.tables import load_coins, load_ticks, stored
 from tickloom.sources.workspace import checkpointed, new_folder
 
@@ -45,10 +46,12 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_outages(load_ticks(spark, data_dir), load_coins(spark, data_dir))
 
 
-def find_frozen_runs(ticks: DataFrame, limit: int = STALE_AFTER) -> DataFrame:
-    """Runs of one unchanged price that last more than `limit` seconds, without a silence as long."""
-    quotes = distinct_quotes(ticks, is_finite).select(
-        "coin_id",
+def find_frozen_runs(
+    ticks: DataFrame, limit: int = STALE_AFTER, max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Runs of one unchanged price that last over `limit` seconds, without a silence as long."""
+    quotes = quotes_by_stretch(ticks, is_finite, max_rows).select(
+        *STRETCH,
         F.col("api_timestamp").alias("run_start"),
         F.col("api_timestamp").alias("run_end"),
         "price",
@@ -62,8 +65,8 @@ def find_frozen_runs(ticks: DataFrame, limit: int = STALE_AFTER) -> DataFrame:
             & (seconds_between(previous("run_end"), "run_start") <= limit)
         ),
         folds={"price": F.max, "tick_count": F.sum},
-        slice_seconds=[5 * MINUTE, DAY],
         keep=seconds_between("run_start", "run_end") > limit,
+        first_within=STRETCH,
     )
 
 

@@ -86,7 +86,8 @@ def feeds_by_watchlist(
     """
     alerts = alert_log.select("alert_id", "coin_id", "volatility", "logged_at")
     contenders = top_per_key(alerts, ["coin_id"], _feed_order(), count, "rank").drop("rank")
-    members = watched_coins(watchlists).select("watchlist_id", "coin_id")
+    # A list is smaller than its feed, so it is cheaper to shuffle.
+    members = watched_coins(watchlists.repartition("watchlist_id"))
     offered = lookup_join(members, contenders, ["coin_id"])
     feeds = top_per_key(offered, ["watchlist_id"], _feed_order(), count, "feed_rank")
     return feeds.select("watchlist_id", "feed_rank", *alerts.columns)

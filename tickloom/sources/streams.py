@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 from tickloom.session import fallback_settings
 from tickloom.sources import schemas, topic
 from tickloom.sources.files import Files
+from tickloom.sources.state import state_settings
 from tickloom.sources.tables import (
     PARQUET_SETTINGS,
+    fills_cluster,
     flatten_windows,
     read_gold,
     read_table,
@@ -19,12 +21,7 @@ from tickloom.sources.tables import (
 )
 from tickloom.sources.workspace import new_folder
 
-# State lives in RocksDB, so that catching up on a long backlog is not limited by the heap.
 _STREAM_SETTINGS = PARQUET_SETTINGS | {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -43,12 +40,15 @@ class StreamJob:
     every_seconds: float | None = None
     table_format: str = "parquet"
     max_files_per_batch: int | None = None
+    state_on_heap: bool = False
 
     @classmethod
-    def over_table(cls, spark: SparkSession, data_dir: str, table: str) -> "StreamJob":
+    def over_table(
+        cls, spark: SparkSession, data_dir: str, table: str, state_on_heap: bool = False
+    ) -> "StreamJob":
         """A job that reads one table of a data folder into a new table in the shared folder."""
-        folder = new_folder(spark, f"from-{table}")
-        return cls(table_path(data_dir, table), f"{folder}/output", f"{folder}/checkpoint")
+        source, folder = table_path(data_dir, table), new_folder(spark, f"from-{table}")
+        return cls(source, f"{folder}/output", f"{folder}/checkpoint", state_on_heap=state_on_heap)
 
     def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
         reader = spark.readStream.format(self.table_format)
@@ -62,11 +62,19 @@ class StreamJob:
         folder, slash, name = self.source.rpartition("/")
         return reader.load(f"{folder}{slash}{{{name}}}")
 
+    def read_spread(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Read text for parsing. Batches are dealt out to more tasks unless the source is large."""
+        rows = self.read(spark, schema)
+        is_large = fills_cluster(read_table(spark, self.source, schema, self.table_format))
+        return rows if is_large else rows.hint("rebalance")
+
     def read_topic(self, spark: SparkSession) -> DataFrame:
         """The topic's records from its earliest offset on."""
         if not topic.is_kafka(self.source):
             return self.read(spark, schemas.TOPIC)
         reader = spark.readStream.format("kafka").options(**topic.kafka_read_options(self.source))
+        # Lets several tasks share a busy partition of the topic.
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return topic.from_kafka_columns(reader.load())
 
     def read_bars(self, spark: SparkSession) -> DataFrame:
@@ -97,9 +105,11 @@ class StreamJob:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.outputMode("append").option("checkpointLocation", self.checkpoint)
-        if self.every_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
+        keeps_running = self.every_seconds is not None
+        if keeps_running:
             writer = writer.trigger(processingTime=f"{int(self.every_seconds * 1000)} milliseconds")
-        with fallback_settings(spark, _STREAM_SETTINGS):
+        else:
+            writer = writer.trigger(availableNow=True)
+        settings = _STREAM_SETTINGS | state_settings(self.state_on_heap, keeps_running)
+        with fallback_settings(spark, settings):
             return writer.start()

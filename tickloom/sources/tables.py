@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tickloom.session import fallback_settings
 from tickloom.sources import schemas
 
-# Spark's default encoding of timestamps carries no statistics, so filters on time could skip nothing.
+# Spark's default timestamp encoding has no statistics, so filters on time could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
@@ -34,6 +34,19 @@ def read_table(
     return reader.load(path)
 
 
+def fills_cluster(table: DataFrame) -> bool:
+    """Whether a table, as read, has more splits than the cluster has cores."""
+    return table.rdd.getNumPartitions() > table.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table with few splits out to more tasks; a large one is not shuffled.
+
+    JSON compresses so well that a small file holds far more parsing than its size suggests.
+    """
+    return table if fills_cluster(table) else table.hint("rebalance")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new Parquet table; fails if the path exists."""
     with fallback_settings(rows.sparkSession, PARQUET_SETTINGS):
@@ -75,7 +88,7 @@ def load_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "market_snapshots"), schemas.SNAPSHOTS)
+    return spread(read_table(spark, table_path(data_dir, "market_snapshots"), schemas.SNAPSHOTS))
 
 
 def load_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +96,7 @@ def load_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "bronze_messages"), schemas.BRONZE)
+    return spread(read_table(spark, table_path(data_dir, "bronze_messages"), schemas.BRONZE))
 
 
 def load_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tickloom.defaults import ALERT_THRESHOLD, LEAD_COIN
 from tickloom.functions.bars import PRICES, is_alert
 from tickloom.functions.times import MINUTE, utc_text
 from tickloom.plans.inputs import listed, rated_bars
+from tickloom.sources.state import fits_on_heap
 from tickloom.sources.streams import StreamJob
 from tickloom.sources.tables import load_bars, load_coins
 from tickloom.streaming.event_time import EVENT_TIME, with_event_time
@@ -141,6 +142,8 @@ def alert_market_context_stream(
     spark: SparkSession, data_dir: str, lead_coin: str = LEAD_COIN
 ) -> DataFrame:
     """Match each alert with the lead coin's bar, to tell market-wide moves from a coin's own."""
-    job = StreamJob.over_table(spark, data_dir, "gold_bars")
+    bars = load_bars(spark, data_dir)
+    on_heap = fits_on_heap(bars.select("coin_id", "window_start"), entries_per_key=2)
+    job = StreamJob.over_table(spark, data_dir, "gold_bars", on_heap)
     start_alerts_in_context(spark, job, lead_coin).awaitTermination()
     return job.read_target(spark, ALERTS_IN_CONTEXT)

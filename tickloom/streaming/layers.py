@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import WATERMARK_DELAY
-from tickloom.functions.times import DAY, period_index
+from tickloom.functions.times import DAY, MINUTE, period_index
 from tickloom.plans.ingest.messages import decode_records, parse_messages
 from tickloom.plans.ingest.snapshots import to_messages
 from tickloom.plans.layers.gold import aggregate_bars
 from tickloom.sources import schemas
+from tickloom.sources.state import fits_on_heap
 from tickloom.sources.streams import StreamJob
 from tickloom.sources.tables import flatten_windows, load_ticks
 from tickloom.streaming.event_time import EVENT_TIME, real_time, with_event_time
@@ -23,7 +24,7 @@ def start_publisher(spark: SparkSession, job: StreamJob) -> StreamingQuery:
 
     Each batch's number of messages is in the query's progress, as the metric `published`.
     """
-    messages = to_messages(job.read(spark, schemas.SNAPSHOTS))
+    messages = to_messages(job.read_spread(spark, schemas.SNAPSHOTS))
     return job.publish(messages.observe("published", F.count("*").alias("message_count")))
 
 
@@ -41,7 +42,7 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_silver(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Append one typed row per Bronze message to Silver. No message can stop the job."""
-    return job.append(parse_messages(job.read(spark, schemas.BRONZE)))
+    return job.append(parse_messages(job.read_spread(spark, schemas.BRONZE)))
 
 
 def silver_transform_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,10 @@ def silver_transform_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finalized_bars(
-    ticks: DataFrame, delay: int = WATERMARK_DELAY, length: str = "1 minute", slide: str | None = None
+    ticks: DataFrame,
+    delay: int = WATERMARK_DELAY,
+    length: str = "1 minute",
+    slide: str | None = None,
 ) -> DataFrame:
     """A stream of bars, each emitted once: when any tick is `delay` seconds newer than its end.
 
@@ -71,9 +75,15 @@ def start_gold(
     return job.append(bars if count_ticks else bars.drop("tick_count"))
 
 
+def coin_periods(ticks: DataFrame, seconds: int) -> DataFrame:
+    """Each tick's coin and period, which tell how much state a backlog of these ticks needs."""
+    return ticks.select("coin_id", period_index("api_timestamp", seconds).alias("period"))
+
+
 def gold_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Silver ticks into finalized one-minute bars per coin in a new Gold table."""
-    job = StreamJob.over_table(spark, data_dir, "silver_ticks")
+    on_heap = fits_on_heap(coin_periods(load_ticks(spark, data_dir), MINUTE))
+    job = StreamJob.over_table(spark, data_dir, "silver_ticks", on_heap)
     start_gold(spark, job).awaitTermination()
     return flatten_windows(job.read_target(spark, schemas.GOLD))
 
@@ -83,6 +93,11 @@ def gold_restart_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Open bars and the watermark carry over, so a tick that comes after its bar has closed is lost.
     """
-    day = period_index("ingestion_timestamp", DAY)
-    job = replay(load_ticks(spark, data_dir), day, partial(start_gold, count_ticks=True))
+    ticks = load_ticks(spark, data_dir).drop("volume_24h")
+    job = replay(
+        ticks,
+        period_index("ingestion_timestamp", DAY),
+        partial(start_gold, count_ticks=True),
+        fits_on_heap(coin_periods(ticks, MINUTE)),
+    )
     return flatten_windows(job.read_target(spark, f"{schemas.GOLD}, tick_count bigint"))

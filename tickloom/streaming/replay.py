@@ -14,7 +14,9 @@ from tickloom.sources.workspace import new_folder
 Start = Callable[[SparkSession, StreamJob], StreamingQuery]
 
 
-def replay(rows: DataFrame, delivery: Column, start: Start) -> StreamJob:
+def replay(
+    rows: DataFrame, delivery: Column, start: Start, state_on_heap: bool = False
+) -> StreamJob:
     """Hand `rows` to a job in deliveries, in ascending order of the non-null integer `delivery`.
 
     The job takes each delivery at once, finishes it and stops; the next run resumes from its
@@ -23,7 +25,9 @@ def replay(rows: DataFrame, delivery: Column, start: Start) -> StreamJob:
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
     pending, arrived = f"{folder}/pending", f"{folder}/arrived"
-    job = StreamJob(f"{arrived}/*", f"{folder}/output", f"{folder}/checkpoint")
+    job = StreamJob(
+        f"{arrived}/*", f"{folder}/output", f"{folder}/checkpoint", state_on_heap=state_on_heap
+    )
     write_table(rows.withColumn("delivery", delivery), pending, ["delivery"])
 
     files = Files(spark, folder)

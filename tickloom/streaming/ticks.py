@@ -1,5 +1,9 @@
 """Further consumers of the Silver stream."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,14 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.defaults import STALE_AFTER, WATERMARK_DELAY
 from tickloom.functions.bars import range_pct
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.times import HOUR
+from tickloom.functions.times import HOUR, MINUTE
 from tickloom.plans.inputs import priced_ticks, timed_ticks
 from tickloom.sources import schemas
+from tickloom.sources.state import fits_on_heap
 from tickloom.sources.streams import StreamJob
 from tickloom.sources.tables import flatten_windows, load_ticks
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.event_time import EVENT_TIME, real_time, with_event_time
-from tickloom.streaming.layers import finalized_bars
+from tickloom.streaming.layers import coin_periods, finalized_bars
 from tickloom.streaming.replay import equal_spans, replay
 
 DISTINCT_TICKS = """
@@ -27,6 +32,8 @@ RANGES = """
 """
 SESSIONS = "coin_id string, session_start timestamp, stale_at timestamp, tick_count bigint"
 
+RANGE_MINUTES = 5
+
 
 def start_dedup(spark: SparkSession, job: StreamJob, horizon: int = HOUR) -> StreamingQuery:
     """Pass on the first tick seen of each coin and event time.
@@ -34,19 +41,30 @@ def start_dedup(spark: SparkSession, job: StreamJob, horizon: int = HOUR) -> Str
     A pair is remembered until it is `horizon` seconds older than the newest tick. Ticks that are
     already that old on arrival are dropped, since they could no longer be told from resends.
     """
-    ticks = with_event_time(timed_ticks(job.read(spark, schemas.SILVER)), "api_timestamp", horizon)
+    ticks = timed_ticks(job.read(spark, schemas.SILVER))
+    ticks = ticks.mapInArrow(_drop_nearby_copies, ticks.schema)
+    ticks = with_event_time(ticks, "api_timestamp", horizon)
     return job.append(ticks.dropDuplicates([EVENT_TIME, "coin_id"]).drop(EVENT_TIME))
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's `dropDuplicates` shuffles every row, so a flood of copies is thinned before it."""
+    for batch in batches:
+        numbered = pa.table(batch).append_column("row", [np.arange(len(batch))])
+        copies = numbered.group_by(["api_timestamp", "coin_id"], use_threads=False)
+        yield batch.take(copies.aggregate([("row", "min")])["row_min"].to_numpy())
+
+
 def silver_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove resent ticks from the Silver stream as they arrive."""
-    job = StreamJob.over_table(spark, data_dir, "silver_ticks")
+    on_heap = fits_on_heap(load_ticks(spark, data_dir).select("coin_id", "api_timestamp"))
+    job = StreamJob.over_table(spark, data_dir, "silver_ticks", on_heap)
     start_dedup(spark, job).awaitTermination()
     return job.read_target(spark, DISTINCT_TICKS)
 
 
 def start_sliding_ranges(
-    spark: SparkSession, job: StreamJob, minutes: int = 5, delay: int = WATERMARK_DELAY
+    spark: SparkSession, job: StreamJob, minutes: int = RANGE_MINUTES, delay: int = WATERMARK_DELAY
 ) -> StreamingQuery:
     """Append each coin's price range over the last `minutes`, once a minute."""
     ticks = priced_ticks(job.read(spark, schemas.SILVER))
@@ -56,7 +74,9 @@ def start_sliding_ranges(
 
 def sliding_range_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute price ranges that slide by a minute, to catch moves that one-minute bars split."""
-    job = StreamJob.over_table(spark, data_dir, "silver_ticks")
+    periods = coin_periods(load_ticks(spark, data_dir), RANGE_MINUTES * MINUTE)
+    on_heap = fits_on_heap(periods, entries_per_key=2 * RANGE_MINUTES - 1)
+    job = StreamJob.over_table(spark, data_dir, "silver_ticks", on_heap)
     start_sliding_ranges(spark, job).awaitTermination()
     return job.read_target(spark, RANGES)
 
@@ -83,7 +103,8 @@ def start_sessions(
 
 def feed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's stretches of uninterrupted quotes, closed when the coin goes stale."""
-    job = StreamJob.over_table(spark, data_dir, "silver_ticks")
+    on_heap = fits_on_heap(coin_periods(load_ticks(spark, data_dir), STALE_AFTER))
+    job = StreamJob.over_table(spark, data_dir, "silver_ticks", on_heap)
     start_sessions(spark, job).awaitTermination()
     return job.read_target(spark, SESSIONS)
 
@@ -124,6 +145,6 @@ def start_latest_prices(spark: SparkSession, job: StreamJob) -> StreamingQuery:
 
 def latest_price_upsert_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Replay Silver in order of ingestion into a table of each coin's current price."""
-    ticks = load_ticks(spark, data_dir)
+    ticks = load_ticks(spark, data_dir).drop("volume_24h")
     job = replay(ticks, equal_spans(ticks, "ingestion_timestamp", batches), start_latest_prices)
     return VersionedTable(spark, job.target).read()
