@@ -11,6 +11,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # Tests run much code briefly, so the JVM's optimizing compiler would only take up cores.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = build_session("local[*]", settings)
@@ -29,7 +32,7 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["sample", "hostile", "empty"])
+@pytest.fixture(scope="module", params=["sample", "hostile", "empty"])
 def data_dir(request):
     if request.param == "sample":
         return sample_dir("sf0.01")

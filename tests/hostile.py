@@ -29,6 +29,7 @@ SCHEMAS = {
 LISTED = [LEAD_COIN, "twin", "cousin", "pegged", "two words-2", "o'brien", "élan", "ｗide", "𝒷old"]
 IDS = [*LISTED, "", " ÉLAN ", "ZORVANE", "unlisted", None]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 1e-7, 0.125, 2.675, 1000.625]
+STATUSES = [204, 204, 200, None]
 EPOCH = -int(START.timestamp())
 
 BROKEN_MESSAGES = [
@@ -60,6 +61,11 @@ BROKEN_ANSWERS = [
     '[{"id": "twin", "market_cap": 5}, {"id": "twin", "market_cap": -5, "current_price": NaN}]',
 ]
 
+UPDATE_TIMES = [
+    *("2024-10-23T23:58:00.250Z", "2024-10-24T01:59:00+02:00", "2024-10-23T23:50:00"),
+    *(None, "", "12:00:00", "2024-13-01T00:00:00Z", 1729728000),
+]
+
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a complete data folder, in which the tables not given are empty."""
@@ -87,7 +93,7 @@ def hostile_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "silver_ticks": ticks,
         "gold_bars": _bars(chance),
         "alert_deliveries": [
-            (*alert[:6], at(chance.randrange(-9, 9) * 900.0005), chance.choice([204, 204, 200, None]))
+            (*alert[:6], at(chance.randrange(-9, 9) * 900.0005), chance.choice(STATUSES))
             for alert in chance.choices(alerts[200:], k=400)
         ],
         "alert_log": alerts[:250],
@@ -149,7 +155,8 @@ def _topic(chance: random.Random, messages: list[str | None]) -> list[tuple]:
         partition = chance.choice([0, 0, 0, 1, 2])
         offsets[partition] += chance.choice([1] * 40 + [2, 3, 2**20])
         key = chance.choice([None] * 20 + [b"", b"\xfekey"])
-        records.append((offsets[partition], partition, key, value, at(number // 9 - chance.randrange(3))))
+        sent_at = at(number // 9 - chance.randrange(3))
+        records.append((offsets[partition], partition, key, value, sent_at))
     return records
 
 
@@ -172,7 +179,7 @@ def _bars(chance: random.Random) -> list[tuple]:
                 price *= math.exp(market[minute] + chance.gauss(0, own_noise.get(coin_id, 0.004)))
             mean = float(f"{price:.3g}") if coin_id == "o'brien" else price
             width = mean * chance.choice([0, 0, 0.0001, 0.000125, 0.000625, 0.004, -0.001])
-            prices = (_spoil(chance, value, spoiled) for value in (mean, mean - width, mean + width))
+            prices = (_spoil(chance, mean + offset, spoiled) for offset in (0, -width, width))
             if chance.random() > 0.08 and not 20 < minute < 20 + place:
                 bars.append(bar(coin_id, minute, *prices))
     chance.shuffle(bars)
@@ -196,6 +203,7 @@ def _snapshots(chance: random.Random) -> list[tuple]:
             "current_price": _spoil(chance, chance.uniform(9.99, 10.01)),
             "market_cap": _spoil(chance, chance.choice([10, 20, 30]), 0.2),
             "total_volume": _spoil(chance, 5e10, 0.2),
+            "last_updated": chance.choice(UPDATE_TIMES),
         }
 
     sound = [json.dumps([element() for _ in range(chance.randrange(1, 12))]) for _ in range(80)]

@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import os
 import uuid
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -78,6 +80,17 @@ def records(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in chosen.orderBy(*chosen.columns).toArrow().to_pylist()]
 
 
+def dicts(rows: DataFrame) -> list[dict]:
+    """The rows by column name, with UTC times, in no particular order."""
+    return rows.toArrow().to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each table of the folder as a view."""
     with duckdb.connect() as connection:

@@ -1,6 +1,7 @@
 """Texts for people: prices, percentages and coin names. A non-finite number has no label."""
 
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,6 +68,12 @@ def pad_right(text: ColumnOrName, width: int) -> Column:
     return F.rpad(text, F.greatest(F.length(text), F.lit(width)), " ")
 
 
+def fill_in(template: str, *texts: Column) -> Column:
+    """The template with a text in place of each `{}`. Unlike a format, it is parsed only once."""
+    first, *rest = map(F.lit, template.split("{}"))
+    return F.concat(first, *chain.from_iterable(zip(texts, rest, strict=True)))
+
+
 def _signed(value: ColumnOrName, unsigned: Column) -> Column:
     sign = F.when(as_column(value) < 0, "-").otherwise("")
     return F.when(is_finite(value), F.concat(sign, unsigned))

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from tickloom.functions.columns import ColumnOrName
 
@@ -41,6 +41,13 @@ def read_object_array(text: ColumnOrName, fields: Sequence[str]) -> Column:
     return objects.cast(ArrayType(_tokens(fields)))
 
 
+def field_names(text: ColumnOrName) -> Column:
+    """The names of an object's fields; null unless the text is exactly one JSON object."""
+    fields = MapType(StringType(), StringType())
+    found = _read_document(text, fields, _END_MARK, lambda mark: mark["_end"])
+    return F.transform(F.map_keys(found), as_text)
+
+
 def is_string(token: Column) -> Column:
     """Null for an absent field or a JSON null, like `is_number`."""
     return token.endswith("|")

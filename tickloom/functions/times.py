@@ -11,6 +11,8 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
 
+_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+
 
 def period_index(time: ColumnOrName, seconds: int) -> Column:
     """The number of the period of that length in which `time` lies, counted from the epoch."""
@@ -57,6 +59,13 @@ def iso_text(time: ColumnOrName) -> Column:
     return F.concat(F.translate(utc_text(time), " ", "T"), F.lit("Z"))
 
 
+def from_iso_text(text: Column) -> Column:
+    """The instant of an ISO 8601 date and time, in UTC unless it has an offset; else null."""
+    zoned = F.when(text.rlike(rf"{_ISO_TIME}(Z|[-+]\d\d:\d\d)\z"), text)
+    zoned = zoned.when(text.rlike(rf"{_ISO_TIME}\z"), F.concat(text, F.lit("Z")))
+    return zoned.try_cast("timestamp")
+
+
 def local_date(time: ColumnOrName, zone: str | Column) -> Column:
     """The calendar date in `zone`, by the offset in force at that instant."""
     return utc_date(F.from_utc_timestamp(time, zone))

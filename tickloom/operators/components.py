@@ -24,8 +24,8 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every node with a smaller neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -19,13 +19,18 @@ class Split(NamedTuple):
     largest: int
 
 
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The greatest number of rows with the same keys. Only counts are shuffled to find it."""
+    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int = MAX_GROUP_ROWS) -> Split:
-    """Count the groups' rows, which shuffles only the counts. Keys must not be null."""
+    """Set the groups of more than `limit` rows apart. Keys must not be null."""
+    largest = largest_group(rows, keys)
+    if largest <= limit:
+        return Split(rows, None, largest)
     oversized = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit)
-    largest = oversized.agg(F.max("_size")).first()[0]
-    if largest is None:
-        return Split(rows, None, limit)
     sized = lookup_join(rows, oversized, keys, "left")
-    is_crowded = F.col("_size").isNotNull()
-    ordinary, crowded = (sized.where(test).select(*rows.columns) for test in (~is_crowded, is_crowded))
+    fits = F.col("_size").isNull()
+    ordinary, crowded = (sized.where(test).select(*rows.columns) for test in (fits, ~fits))
     return Split(ordinary, crowded, largest)

@@ -79,24 +79,35 @@ def with_next_within(
 
 
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    slice_by: Column,
+    rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str], slice_by: Column
 ) -> DataFrame:
-    """Add `previous`: order columns and values of the key's preceding row, however far back.
+    """Add `previous`: `order` and values of the key's preceding row, however far back.
 
     `order` must be unique within a key, and `slice_by` must never decrease along it.
+    Each slice's last row is copied to the front of the key's next slice.
     """
-    folds = {"previous": (F.max, F.struct(*order, *values))}
-    return _across_slices(rows, keys, order, slice_by, folds, lambda name, w: F.lag(name).over(w))
+    sliced = rows.withColumn("_slice", slice_by)
+    next_slice = F.lead("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
+    copies = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.max(order).alias(order), *(F.max_by(name, order).alias(name) for name in values))
+        .withColumn("_slice", next_slice)
+        .where(F.col("_slice").isNotNull())
+    )
+    window = Window.partitionBy(*keys, "_slice").orderBy(order)
+    return (
+        sliced.withColumn("_own", F.lit(True))
+        .unionByName(copies, allowMissingColumns=True)
+        .withColumn("previous", F.lag(F.struct(order, *values)).over(window))
+        .where("_own")
+        .drop("_slice", "_own")
+    )
 
 
 def with_earlier(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: str,
     folds: Mapping[str, tuple[Fold, Column]],
     slice_by: Column,
 ) -> DataFrame:
@@ -104,12 +115,33 @@ def with_earlier(
 
     `folds` maps each new column to `F.max`, `F.min` or `F.sum` and the value to fold.
     `order` must be unique within a key, and `slice_by` must never decrease along it.
+    Each slice is led by one extra row that folds all slices before it.
     """
 
-    def running(name: str, window: WindowSpec) -> Column:
-        return folds[name][0](name).over(_before_row(window))
+    def folded_so_far(window: WindowSpec) -> dict[str, Column]:
+        return {name: fold(name).over(_before_row(window)) for name, (fold, _) in folds.items()}
+
+    values = {name: value for name, (_, value) in folds.items()}
+    sliced = rows.withColumns({"_slice": slice_by, "_own": F.lit(True), **values})
+    leaders = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
+        .withColumns(folded_so_far(Window.partitionBy(*keys).orderBy("_slice")))
+    )
+    return (
+        sliced.unionByName(leaders, allowMissingColumns=True)
+        .withColumns(folded_so_far(Window.partitionBy(*keys, "_slice").orderBy("_own", order)))
+        .where("_own")
+        .drop("_slice", "_own")
+    )
 
-    return _across_slices(rows, keys, order, slice_by, folds, running)
+
+def with_even_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number slices of about equal size along a unique order, for rows that time cannot divide.
+
+    The result is checkpointed, because a second run might cut in other places.
+    """
+    return checkpointed(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
 
 
 def top_per_key(
@@ -144,30 +176,3 @@ def with_line_numbers(rows: DataFrame, order: Sequence[ColumnOrName], name: str)
 
 def _before_row(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _across_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
-    folds: Mapping[str, tuple[Fold, Column]],
-    evaluate: Callable[[str, WindowSpec], Column],
-) -> DataFrame:
-    """Run a window per slice, each led by one extra row that folds all slices before it."""
-    values = {name: value for name, (_, value) in folds.items()}
-    sliced = rows.withColumns({"_slice": slice_by, "_own": F.lit(True), **values})
-    totals = sliced.groupBy(*keys, "_slice").agg(
-        *(fold(name).alias(name) for name, (fold, _) in folds.items())
-    )
-    earlier = _before_row(Window.partitionBy(*keys).orderBy("_slice"))
-    leaders = totals.withColumns(
-        {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
-    ).withColumn("_own", F.lit(False))
-    window = Window.partitionBy(*keys, "_slice").orderBy("_own", *order)
-    return (
-        sliced.unionByName(leaders, allowMissingColumns=True)
-        .withColumns({name: evaluate(name, window) for name in folds})
-        .where("_own")
-        .drop("_slice", "_own")
-    )

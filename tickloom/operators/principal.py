@@ -51,7 +51,9 @@ def _from_small_matrix(entries: DataFrame, steps: np.ndarray) -> tuple[DataFrame
         yield pa.record_batch([np.arange(len(total)), list(total)], ["line", "sums"])
 
     points = F.collect_list(F.struct("step", "value")).alias("points")
-    by_key = checkpointed(entries.groupBy("key").agg(points).select("key", "points.step", "points.value"))
+    by_key = checkpointed(
+        entries.groupBy("key").agg(points).select("key", "points.step", "points.value")
+    )
     lines = (
         by_key.mapInArrow(sum_products, "line bigint, sums array<double>")
         .groupBy("line")
@@ -65,7 +67,7 @@ def _from_small_matrix(entries: DataFrame, steps: np.ndarray) -> tuple[DataFrame
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch["key"], _dense(batch, steps) @ weights], ["key", "loading"])
+            yield pa.record_batch({"key": batch["key"], "loading": _dense(batch, steps) @ weights})
 
     return by_key.mapInArrow(weigh, "key string, loading double"), float(eigenvalues[-1])
 

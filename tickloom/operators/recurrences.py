@@ -33,49 +33,54 @@ def state_before(slices: WindowSpec, initial: Column, factors: Column, inputs: C
 
 
 def with_exponential_averages(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, spans: Mapping[str, int]
+    rows: DataFrame, keys: Sequence[str], time: str, averages: Mapping[str, tuple[str, int]]
 ) -> DataFrame:
-    """Add, for each name and span, the exponential moving average over the key's whole history.
+    """Add exponential moving averages over each key's whole history.
 
-    It starts at the first value and moves 2/(span+1) of the way to each later one.
-    A key has at most one row per minute, and values are finite.
+    `averages` maps each new column to the column to smooth and a span. An average starts at the
+    first value and moves 2/(span+1) of the way to each later one. A key has at most one row per
+    minute, and values are finite.
     """
-    if min(spans.values()) < 2:
+    values, spans = zip(*averages.values())
+    if min(spans) < 2:
         raise ValueError("a span must be at least 2")
-    decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
-    slice_seconds = min(DAY, MINUTE * int(_MAX_LOG_WEIGHT / -math.log(min(decays.values()))))
+    decays = [1 - 2 / (span + 1) for span in spans]
+    slice_seconds = min(DAY, MINUTE * int(_MAX_LOG_WEIGHT / -math.log(min(decays))))
     sliced = rows.withColumn("_slice", period_index(time, slice_seconds))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     step_number = F.count(time).over(so_far)
 
     # After n steps an average is decay**n * (its start + the sum of these terms).
-    terms = [(1 - decay) * F.col(value) / F.pow(decay, "_step") for decay in decays.values()]
+    terms = [
+        (1 - decay) * F.col(name) / F.pow(decay, "_step") for name, decay in zip(values, decays)
+    ]
 
-    factors = [F.pow(decay, F.max("_step")) for decay in decays.values()]
+    factors = [F.pow(decay, F.max("_step")) for decay in decays]
+    inputs = [factor * F.sum(term) for factor, term in zip(factors, terms)]
     summaries = (
         sliced.withColumn("_step", step_number)
         .groupBy(*keys, "_slice")
         .agg(
-            F.min_by(value, time).alias("_first"),
+            F.array([F.min_by(name, time) for name in values]).alias("_first"),
             F.array(factors).alias("_factors"),
-            F.array([factor * F.sum(term) for factor, term in zip(factors, terms)]).alias("_inputs"),
+            F.array(inputs).alias("_inputs"),
         )
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
-    initial = F.array_repeat(F.first("_first").over(slices), len(spans))
+    initial = F.first("_first").over(slices)
     start = state_before(slices, initial, F.col("_factors"), F.col("_inputs"))
     # Having no time, the row with a slice's start sorts before the slice's own rows.
     starts = summaries.select(*keys, "_slice", start.alias("_start"))
 
-    averages = {
+    results = {
         name: F.pow(decay, "_step") * F.sum(F.coalesce(F.col("_start")[place], term)).over(so_far)
-        for place, ((name, decay), term) in enumerate(zip(decays.items(), terms))
+        for place, (name, decay, term) in enumerate(zip(averages, decays, terms))
     }
     return (
         sliced.unionByName(starts, allowMissingColumns=True)
         .withColumn("_step", step_number)
-        .withColumns(averages)
+        .withColumns(results)
         .where(F.col("_step") > 0)
-        .select(*rows.columns, *spans)
+        .select(*rows.columns, *averages)
     )

@@ -61,7 +61,7 @@ def similar_candidates(
 
 
 def _may_correlate(min_correlation: float, min_overlap: float, step_count: int) -> Column:
-    """Whether two signatures are as close as a true pair's would be at its least possible overlap."""
+    """Whether two signatures are as close as those of a true pair at its least overlap."""
     a, b = F.col("length_a"), F.col("length_b")
     least_common = F.greatest(min_overlap * F.greatest(a, b), a + b - step_count)
     expected = _BITS * F.acos(min_correlation * least_common / F.sqrt(a * b)) / math.pi

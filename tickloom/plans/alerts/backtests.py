@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.defaults import ALERT_THRESHOLD, CHECK_INTERVAL, STALE_AFTER, WATERMARK_DELAY
-from tickloom.functions.bars import is_alert, volatility
+from tickloom.functions.bars import all_prices, is_alert, volatility
+from tickloom.functions.numbers import is_finite
 from tickloom.functions.quantiles import quantile_columns, quantile_sketch
 from tickloom.functions.times import MINUTE, WEEK, period_index, plus_seconds
 from tickloom.operators.joins import lookup_join
@@ -41,14 +42,16 @@ def bar_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_volatilities(load_bars(spark, data_dir))
 
 
-def replay_checks(bars: DataFrame, coins: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def replay_checks(
+    bars: DataFrame, coins: DataFrame, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
     """The alerts of a worker that checks on every whole minute, repeats included.
 
     A bar becomes visible once the watermark has passed it. It then alerts at each check until its
     successor becomes visible or it goes stale, so the checks follow from the bars and no grid of
     coins by minutes is needed.
     """
-    rated = rated_bars(listed(bars, coins)).select("coin_id", "window_start", "window_end", "volatility")
+    rated = rated_bars(listed(bars, coins))
     alerting = with_next_within(rated, ["coin_id"], "window_end", [], STALE_AFTER).where(
         is_alert("volatility", threshold)
     )
@@ -58,7 +61,8 @@ def replay_checks(bars: DataFrame, coins: DataFrame, threshold: float = ALERT_TH
         "checked_at", plus_seconds("window_end", F.col("wait"))
     )
     checked_at = F.col("checked_at")
-    is_latest = F.col("next").isNull() | (checked_at < plus_seconds("next.window_end", WATERMARK_DELAY))
+    replaced_at = plus_seconds("next.window_end", WATERMARK_DELAY)
+    is_latest = replaced_at.isNull() | (checked_at < replaced_at)
     has_happened = checked_at <= plus_seconds(greatest(bars, "window_end"), CHECK_INTERVAL)
     return checks.where(is_latest & has_happened).select(
         "coin_id",
@@ -78,13 +82,11 @@ def sweep_thresholds(
     bars: DataFrame, coins: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS
 ) -> DataFrame:
     """How many of each monitored coin's bars alert at each threshold, counted in one pass."""
+    alerts = F.array([F.count_if(is_alert("volatility", limit)) for limit in thresholds])
     counts = (
         rated_bars(bars)
         .groupBy("coin_id")
-        .agg(
-            F.count("volatility").alias("bar_count"),
-            F.array([F.count_if(is_alert("volatility", limit)) for limit in thresholds]).alias("alerts"),
-        )
+        .agg(F.count("volatility").alias("bar_count"), alerts.alias("alerts"))
     )
     swept = (
         coins.select("coin_id")
@@ -177,9 +179,8 @@ def estimate_webhook_load(watchlists: DataFrame, bars: DataFrame) -> DataFrame:
     minutes of a week travel as one array and are unpacked only after the last large shuffle.
     """
     setting = ["coin_id", "threshold"]
-    members = watched_coins(watchlists).select(
-        "watchlist_id", "coin_id", F.coalesce("threshold", F.lit(ALERT_THRESHOLD)).alias("threshold")
-    )
+    threshold = F.coalesce("threshold", F.lit(ALERT_THRESHOLD)).alias("threshold")
+    members = watched_coins(watchlists).select("watchlist_id", "coin_id", threshold)
     alerting_minutes = (
         lookup_join(rated_bars(bars), members.select(*setting).distinct(), ["coin_id"])
         .where(is_alert("volatility", F.col("threshold")))
@@ -232,3 +233,30 @@ def summarize_volatility(bars: DataFrame) -> DataFrame:
 def volatility_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatility quantiles, per coin and overall, from which to choose alert thresholds."""
     return summarize_volatility(load_bars(spark, data_dir))
+
+
+def calibrate_thresholds(bars: DataFrame, alert_share: float) -> DataFrame:
+    """Per coin, the lowest threshold at which at most `alert_share` of its bars would alert.
+
+    It is never below the default. Volatilities have two decimals, so counting each value leaves
+    few rows per coin and still gives the exact answer.
+    """
+    size = F.greatest(F.abs("volatility"), F.lit(ALERT_THRESHOLD)).alias("threshold")
+    counts = rated_bars(bars).where(all_prices(is_finite)).groupBy("coin_id", size).count()
+    coin = Window.partitionBy("coin_id")
+    at_or_above = F.sum("count").over(coin.orderBy(F.desc("threshold")))
+    return (
+        counts.withColumns(
+            {"alert_count": at_or_above - F.col("count"), "bar_count": F.sum("count").over(coin)}
+        )
+        .where(F.col("alert_count") <= alert_share * F.col("bar_count"))
+        .groupBy("coin_id", "bar_count")
+        .agg(F.min("threshold").alias("threshold"), F.max("alert_count").alias("alert_count"))
+    )
+
+
+def alert_threshold_calibration(
+    spark: SparkSession, data_dir: str, alert_share: float = 0.05
+) -> DataFrame:
+    """A threshold of its own for each coin, at which one bar in twenty alerts at most."""
+    return calibrate_thresholds(load_bars(spark, data_dir), alert_share)

@@ -6,11 +6,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.defaults import STALE_AFTER, WEBHOOK_SUCCESS
+from tickloom.defaults import STALE_AFTER
 from tickloom.functions.bars import PRICES, volatility
 from tickloom.functions.numbers import finite_or_null
-from tickloom.functions.times import HOUR, period_start, seconds_between, utc_date
-from tickloom.operators.ordered import with_nearby
+from tickloom.functions.times import seconds_between, utc_date
+from tickloom.operators.crowds import MAX_GROUP_ROWS, largest_group
+from tickloom.operators.ordered import with_even_slices, with_previous
+from tickloom.plans.alerts.deliveries import succeeded
 from tickloom.sources.tables import load_alert_log, load_deliveries
 from tickloom.sources.versioned import WRITTEN_IN, VersionedTable
 from tickloom.sources.workspace import new_folder
@@ -31,7 +33,7 @@ def first_successes(deliveries: DataFrame) -> DataFrame:
     """One log row per delivered alert, from its earliest successful attempt."""
     attempt = F.struct("sent_at", "coin_id", *PRICES, "volatility")
     return (
-        deliveries.where(F.col("status_code") == WEBHOOK_SUCCESS)
+        deliveries.where(succeeded())
         .groupBy("alert_id")
         .agg(F.min(attempt).alias("first"))
         .select("alert_id", "first.*")
@@ -49,29 +51,33 @@ def alert_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(with_version=True).withColumn("appended", appended).drop(WRITTEN_IN)
 
 
-def audit_alerts(alert_log: DataFrame, repeat_seconds: int = STALE_AFTER) -> DataFrame:
-    """Each alert's volatility `formula`, and the alert just before if it only repeats that one."""
+def audit_alerts(
+    alert_log: DataFrame, repeat_seconds: int = STALE_AFTER, max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Each alert's volatility `formula`, and the alert just before if it only repeats that one.
+
+    A coin's alerts are compared day by day. One check can log a popular coin for every watchlist
+    at the same instant, so if a day has more than `max_rows`, the log is cut by size instead.
+    """
+    alerts = alert_log.withColumns(
+        {"place": F.struct("logged_at", "alert_id"), "slice": utc_date("logged_at")}
+    )
+    if largest_group(alerts, ["coin_id", "slice"]) > max_rows:
+        alerts = with_even_slices(alerts, ["coin_id", "place"], "slice")
+    paired = with_previous(alerts, ["coin_id"], "place", PRICES, F.col("slice"))
+
     stored = finite_or_null("volatility")
     formula = (
         F.when(stored == volatility("avg_price"), "avg")
         .when(stored == volatility("min_price"), "min")
         .otherwise("other")
     )
-    previous = F.lag(F.struct("logged_at", "alert_id", *PRICES))
-    paired = with_nearby(
-        alert_log,
-        ["coin_id"],
-        "logged_at",
-        lambda window: {"previous": previous.over(window.orderBy("logged_at", "alert_id"))},
-        back=repeat_seconds,
-        slice_seconds=HOUR,
-    )
     is_repeat = reduce(
         and_,
         (F.col(price) == F.col(f"previous.{price}") for price in PRICES),
-        seconds_between("previous.logged_at", "logged_at") <= repeat_seconds,
+        seconds_between("previous.place.logged_at", "logged_at") <= repeat_seconds,
     )
-    repeated = F.when(is_repeat, F.col("previous.alert_id"))
+    repeated = F.when(is_repeat, F.col("previous.place.alert_id"))
     return paired.select(
         "alert_id", "coin_id", formula.alias("formula"), repeated.alias("repeats_alert_id")
     )
@@ -107,31 +113,3 @@ def roll_up_alerts(alert_log: DataFrame) -> DataFrame:
 def alert_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert history by day and coin, with subtotals and a grand total."""
     return roll_up_alerts(load_alert_log(spark, data_dir))
-
-
-def summarize_deliveries(deliveries: DataFrame, alert_log: DataFrame) -> DataFrame:
-    """What became of the alerts first attempted in each hour. Repeated rows count once."""
-    attempts = deliveries.select("alert_id", "sent_at", "status_code").distinct()
-    alerts = attempts.groupBy("alert_id").agg(
-        period_start(F.min("sent_at"), HOUR).alias("hour_start"),
-        F.count("*").alias("attempts"),
-        F.count_if(F.col("status_code") == WEBHOOK_SUCCESS).alias("successes"),
-    )
-    successes = F.col("successes")
-    return (
-        alerts.join(alert_log.select("alert_id", F.lit(True).alias("logged")), "alert_id", "left")
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("alert_count"),
-            F.sum("attempts").alias("attempt_count"),
-            F.count_if(successes > 0).alias("delivered_count"),
-            F.count_if(successes == 0).alias("lost_count"),
-            F.count_if(successes > 1).alias("doubled_count"),
-            F.count_if((successes > 0) & F.col("logged").isNull()).alias("unlogged_count"),
-        )
-    )
-
-
-def delivery_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, the alerts delivered, lost, delivered twice, or delivered but never logged."""
-    return summarize_deliveries(load_deliveries(spark, data_dir), load_alert_log(spark, data_dir))

@@ -11,14 +11,14 @@ from tickloom.sources.tables import load_bars, load_coins
 
 # The wording that subscribers and operators rely on: the webhook message and the status line.
 MESSAGE_FORMAT = (
-    "🚨 **%s Volatility Alert!** %s\n"
-    "**Average Price:** $%s\n"
-    "**Min Price:** $%s\n"
-    "**Max Price:** $%s\n"
-    "**Change:** %s%% in the last minute!"
+    "🚨 **{} Volatility Alert!** {}\n"
+    "**Average Price:** ${}\n"
+    "**Min Price:** ${}\n"
+    "**Max Price:** ${}\n"
+    "**Change:** {}% in the last minute!"
 )
 RISING_MARK, FALLING_MARK = "📈", "📉"
-STATUS_FORMAT = "🔍 Checking %s | Volatility: %s%% | Threshold: %s%%"
+STATUS_FORMAT = "🔍 Checking {} | Volatility: {}% | Threshold: {}%"
 STATUS_ID_WIDTH = 10
 
 
@@ -28,22 +28,25 @@ def with_message(alerts: DataFrame) -> DataFrame:
     Needs coin_id, the three prices, volatility and low_price.
     """
 
-    def price_text(price: str) -> Column:
+    def price_text(price: Column) -> Column:
         return labels.by_precision("low_price", lambda places: labels.fixed_text(price, places))
 
-    content = F.format_string(
+    # Spelt out three times, the expression would grow beyond what the JVM compiles.
+    priced = alerts.withColumn("_texts", F.transform(F.array(*PRICES), price_text))
+    content = labels.fill_in(
         MESSAGE_FORMAT,
         labels.sentence_case("coin_id"),
         F.when(F.col("volatility") > 0, RISING_MARK).otherwise(FALLING_MARK),
-        *map(price_text, PRICES),
+        *(F.col("_texts")[place] for place in range(len(PRICES))),
         labels.fixed_text("volatility", 2),
     )
-    return alerts.withColumn("content", content).withColumn("payload", F.to_json(F.struct("content")))
+    worded = priced.select(*alerts.columns, content.alias("content"))
+    return worded.withColumn("payload", F.to_json(F.struct("content")))
 
 
 def status_line(threshold: float) -> Column:
     """The line that reports the check of one coin, from its coin_id and volatility."""
-    return F.format_string(
+    return labels.fill_in(
         STATUS_FORMAT,
         labels.pad_right("coin_id", STATUS_ID_WIDTH),
         labels.fixed_text("volatility", 4),
@@ -51,11 +54,13 @@ def status_line(threshold: float) -> Column:
     )
 
 
-def render_alerts(bars: DataFrame, coins: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def render_alerts(
+    bars: DataFrame, coins: DataFrame, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
     """The message for every alerting bar of a monitored coin."""
     alerting = rated_bars(bars).where(is_alert("volatility", threshold))
-    monitored = alerting.join(coins.select("coin_id", "low_price"), "coin_id")
-    return with_message(monitored).select("coin_id", "window_start", "volatility", "content", "payload")
+    worded = with_message(alerting.join(coins.select("coin_id", "low_price"), "coin_id"))
+    return worded.select("coin_id", "window_start", "volatility", "content", "payload")
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:

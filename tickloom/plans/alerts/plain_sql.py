@@ -62,7 +62,8 @@ SELECT alert_id, coin_id, avg_price, min_price, max_price, volatility,
        date_trunc('millisecond', sent_at), true
 FROM alert_deliveries ANTI JOIN alert_log USING (alert_id) WHERE status_code = 204
 QUALIFY row_number() OVER (
-    PARTITION BY alert_id ORDER BY sent_at, coin_id, avg_price, min_price, max_price, volatility) = 1
+    PARTITION BY alert_id
+    ORDER BY sent_at, coin_id, avg_price, min_price, max_price, volatility) = 1
 """
 
 ALERT_LOG_AUDIT = f"""
@@ -165,3 +166,47 @@ SELECT watchlist_id, count(coin_id) AS alert_count, count(DISTINCT coin_id) AS a
        first(bar_start ORDER BY in_minute DESC, bar_start) AS peak_minute
 FROM watchlists LEFT JOIN alerts USING (watchlist_id) GROUP BY watchlist_id
 """
+
+LATEST_BAR_PER_COIN = f"""
+SELECT coin_id, bar_start AS window_start, bar_end AS window_end,
+       avg_price, min_price, max_price, volatility
+FROM {_LATEST_BARS}
+"""
+
+ALERT_THRESHOLD_CALIBRATION = f"""
+WITH sizes AS (SELECT coin_id, abs(volatility) AS size FROM {RATED_BARS} WHERE size IS NOT NULL),
+candidates AS (SELECT DISTINCT coin_id, greatest(size, 0.02) AS threshold FROM sizes),
+tried AS (
+    SELECT coin_id, count(*) AS bar_count, threshold,
+           count(*) FILTER (size > threshold) AS alert_count
+    FROM candidates JOIN sizes USING (coin_id) GROUP BY ALL)
+SELECT * FROM tried WHERE alert_count <= 0.05 * bar_count
+QUALIFY threshold = min(threshold) OVER (PARTITION BY coin_id)
+"""
+
+ALERT_RETRY_QUEUE = """
+WITH undelivered AS (
+    SELECT alert_id, count(DISTINCT (sent_at, status_code)) AS attempt_count
+    FROM alert_deliveries ANTI JOIN alert_log USING (alert_id)
+    GROUP BY ALL HAVING count(*) FILTER (status_code = 204) = 0)
+SELECT alert_id, coin_id, avg_price, min_price, max_price, volatility, attempt_count,
+       status_code AS last_status,
+       sent_at + to_seconds(least(60 * pow(2, attempt_count - 1), 3600)) AS retry_at
+FROM alert_deliveries JOIN undelivered USING (alert_id)
+QUALIFY row_number() OVER (
+    PARTITION BY alert_id
+    ORDER BY sent_at DESC, status_code DESC NULLS LAST,
+             (coin_id, avg_price, min_price, max_price, volatility) DESC) = 1
+"""
+
+WEBHOOK_OUTAGES = f"""
+WITH failing AS (
+    SELECT {floor_time("sent_at", 900)} AS period, count(*) AS attempts,
+           count(*) FILTER (status_code IS DISTINCT FROM 204) AS failures
+    FROM (SELECT DISTINCT alert_id, sent_at, status_code FROM alert_deliveries)
+    GROUP BY ALL HAVING 2 * failures > attempts),
+runs AS (SELECT *, epoch(period) / 900 - row_number() OVER (ORDER BY period) AS run FROM failing)
+SELECT min(period) AS outage_start, max(period) + INTERVAL 15 MINUTE AS outage_end,
+       sum(attempts)::BIGINT AS attempt_count, sum(failures)::BIGINT AS failed_count
+FROM runs GROUP BY run HAVING failed_count >= 3
+"""

@@ -28,6 +28,11 @@ def latest_bars(bars: DataFrame) -> DataFrame:
     return rated_bars(bars.groupBy("coin_id").agg(*latest))
 
 
+def latest_bar_per_coin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar by which the worker judges each coin: its latest, with its volatility."""
+    return latest_bars(load_bars(spark, data_dir))
+
+
 def next_check_time(bars: DataFrame) -> datetime | None:
     """When the worker would next look at these bars: one interval after the last one ends."""
     last_end = bars.agg(F.unix_seconds(F.max("window_end"))).first()[0]
@@ -36,7 +41,9 @@ def next_check_time(bars: DataFrame) -> datetime | None:
     return datetime.fromtimestamp(last_end, UTC) + timedelta(seconds=CHECK_INTERVAL)
 
 
-def with_status(coins_and_bars: DataFrame, check_time: Column, threshold: float | Column) -> DataFrame:
+def with_status(
+    coins_and_bars: DataFrame, check_time: Column, threshold: float | Column
+) -> DataFrame:
     """Add `lag_seconds` and a `status` of no_data, stale, alert or ok to coins and latest bars."""
     status = (
         F.when(F.col("window_end").isNull(), "no_data")

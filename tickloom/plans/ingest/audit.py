@@ -1,10 +1,14 @@
-"""Checks on the topic itself."""
+"""Checks on the topic and on the form of its messages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickloom.functions import strict_json
+from tickloom.functions.times import utc_date
 from tickloom.operators.ordered import with_earlier
-from tickloom.sources.tables import load_topic
+from tickloom.sources import schemas
+from tickloom.sources.tables import load_bronze, load_topic
 
 OFFSETS_PER_SLICE = 2**18
 
@@ -19,7 +23,7 @@ def audit_partitions(records: DataFrame, offsets_per_slice: int = OFFSETS_PER_SL
             "msg_partition", "msg_offset", "msg_timestamp", F.length("msg_value").alias("bytes")
         ),
         ["msg_partition"],
-        ["msg_offset"],
+        "msg_offset",
         {
             "offset_before": (F.max, F.col("msg_offset")),
             "latest_before": (F.max, F.col("msg_timestamp")),
@@ -58,3 +62,29 @@ def _count_originals(records: DataFrame) -> DataFrame:
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset gaps, resent messages and timestamps that run backwards, per topic partition."""
     return audit_partitions(load_topic(spark, data_dir))
+
+
+def count_fields(bronze: DataFrame) -> DataFrame:
+    """Per date of ingestion and field name, the messages that have it and when it came and went."""
+    names = strict_json.field_names("msg_value").alias("names")
+    shapes = bronze.groupBy(utc_date("ingestion_timestamp").alias("ingestion_date"), names).agg(
+        F.count("*").alias("message_count"),
+        F.min("ingestion_timestamp").alias("first_seen"),
+        F.max("ingestion_timestamp").alias("last_seen"),
+    )
+    expected = StructType.fromDDL(schemas.TICK_MESSAGE).names
+    return (
+        shapes.withColumn("field_name", F.explode(F.array_distinct("names")))
+        .groupBy("ingestion_date", "field_name")
+        .agg(
+            F.col("field_name").isin(expected).alias("is_expected"),
+            F.sum("message_count").alias("message_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
+def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field names in Bronze by day, to notice new or renamed ones that Silver ignores."""
+    return count_fields(load_bronze(spark, data_dir))

@@ -16,12 +16,13 @@ _NUMBER_FIELDS = ("price", "volume_24h", "timestamp")
 _FIRST_SECOND = -62_135_596_800
 _END_SECOND = 253_402_300_800
 
-# The form in which pollers write a message. It cannot mislead `from_json`, so such messages,
-# which are nearly all, skip the strict reading, which takes twice as long.
+# The form in which pollers write a message. Such messages, which are nearly all, only need cutting
+# at their quotes, which takes a fraction of the time of a full JSON parse.
 _USUAL_MESSAGE = (
     r'\A\{"timestamp": ?NUMBER, ?"coin_id": ?"[^"\\\x00-\x1f]*+",'
     r' ?"price": ?NUMBER, ?"volume_24h": ?NUMBER\}\z'
 ).replace("NUMBER", strict_json.NUMBER_PATTERN)
+_PIECE_OF_FIELD = {"timestamp": 2, "coin_id": 5, "price": 8, "volume_24h": 10}
 
 
 def encode_tick(epoch_seconds: Column, coin_id: Column, price: Column, volume: Column) -> Column:
@@ -71,28 +72,30 @@ def silver_columns(rows: DataFrame) -> DataFrame:
 
 
 def _with_fields(bronze: DataFrame) -> DataFrame:
-    is_usual = F.col("_is_usual")
-    readings = F.struct(
-        F.when(is_usual, F.from_json("msg_value", schemas.TICK_MESSAGE)).alias("_usual"),
-        F.when(~is_usual, strict_json.read_object("msg_value", ["coin_id", *_NUMBER_FIELDS])).alias(
-            "_tokens"
-        ),
-    )
-    # Behind a generator, a message is parsed once, and not again for each filter on its fields.
-    parsed = bronze.withColumn("_is_usual", F.col("msg_value").rlike(_USUAL_MESSAGE)).select(
-        *bronze.columns, F.inline(F.array(readings))
+    is_usual, pieces, tokens = F.col("_is_usual"), F.col("_pieces"), F.col("_tokens")
+    parse = strict_json.read_object("msg_value", ["coin_id", *_NUMBER_FIELDS])
+    readings = {
+        "_pieces": F.when(is_usual, F.split("msg_value", '"')),
+        "_tokens": F.when(~is_usual, parse),
+    }
+    read = (
+        bronze.withColumn("_is_usual", F.col("msg_value").rlike(_USUAL_MESSAGE))
+        .withColumns(readings)
+        # Behind a generator, a message is read once, and not again for each filter on its fields.
+        .select(*bronze.columns, F.inline(F.array(F.struct(*readings))))
     )
 
-    usual, tokens = F.col("_usual"), F.col("_tokens")
-    numbers = {
-        name: F.coalesce(usual[name], strict_json.as_number(tokens[name])) for name in _NUMBER_FIELDS
-    }
-    mistyped = (~strict_json.is_number(tokens[name]) for name in _NUMBER_FIELDS)
-    typed = parsed.withColumns(
+    def number(field: str) -> Column:
+        usual = F.btrim(pieces[_PIECE_OF_FIELD[field]], F.lit(": ,}")).cast("double")
+        return F.coalesce(usual, strict_json.as_number(tokens[field]))
+
+    coin_id = F.coalesce(pieces[_PIECE_OF_FIELD["coin_id"]], strict_json.as_text(tokens["coin_id"]))
+    mistyped = (~strict_json.is_number(tokens[field]) for field in _NUMBER_FIELDS)
+    typed = read.withColumns(
         {
-            "coin_id": F.coalesce(usual["coin_id"], strict_json.as_text(tokens["coin_id"])),
-            **numbers,
-            "_is_object": usual.isNotNull() | tokens.isNotNull(),
+            "coin_id": coin_id,
+            **{field: number(field) for field in _NUMBER_FIELDS},
+            "_is_object": pieces.isNotNull() | tokens.isNotNull(),
             "_is_mistyped": reduce(or_, mistyped, ~strict_json.is_string(tokens["coin_id"])),
         }
     )

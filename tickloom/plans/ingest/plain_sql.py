@@ -1,6 +1,14 @@
 """The results of the ingest queries in plain DuckDB SQL."""
 
-from tickloom.plans.plain_sql import POLLS, SNAPSHOT_ELEMENTS
+from tickloom.plans.plain_sql import (
+    POLLS,
+    SNAPSHOT_ELEMENTS,
+    WATCHED,
+    floor_time,
+    json_of_type,
+    json_text,
+    utc,
+)
 
 # Leaves out msg_value, whose number notation is Spark's own.
 SNAPSHOT_PUBLISH = f"""
@@ -57,3 +65,40 @@ SELECT msg_partition, count(*) AS record_count,
        coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes
 FROM marked GROUP BY msg_partition
 """
+
+POLL_COVERAGE = f"""
+WITH answers AS (
+    SELECT snapshot_id, watchlist_id, list(coin_id) AS ids
+    FROM {SNAPSHOT_ELEMENTS} JOIN market_snapshots USING (snapshot_id) GROUP BY ALL)
+SELECT watchlist_id, coin_id, count(*) AS answer_count,
+       count(*) - count(*) FILTER (list_contains(ids, coin_id)) AS missing_count
+FROM {WATCHED} JOIN answers USING (watchlist_id) GROUP BY ALL
+"""
+
+QUOTE_FRESHNESS = f"""
+WITH texts AS (
+    SELECT polled_at, {json_text("element", "id")} AS coin_id,
+           {json_text("element", "last_updated")} AS updated
+    FROM (SELECT polled_at, unnest(elements) AS element FROM {POLLS})),
+quotes AS (
+    SELECT *, try_cast(updated || if(regexp_matches(updated, 'T.*[-+Z]'), '', 'Z') AS TIMESTAMPTZ)
+                  AS updated_at,
+           (epoch_us(polled_at) - epoch_us(updated_at)) / 1e6 AS age
+    FROM texts)
+SELECT coin_id, {floor_time("polled_at", 3600)} AS hour_start, count(*) AS quote_count,
+       count(DISTINCT updated_at) AS update_count, count(*) FILTER (age > 300) AS stale_count,
+       avg(age) AS mean_age_seconds, max(age) AS max_age_seconds
+FROM quotes WHERE coin_id IS NOT NULL AND age IS NOT NULL GROUP BY ALL
+"""
+
+MESSAGE_FIELD_DRIFT = f"""
+WITH fields AS (
+    SELECT ingestion_timestamp,
+           unnest(list_distinct(json_keys({json_of_type("msg_value", "OBJECT")}))) AS field_name
+    FROM bronze_messages)
+SELECT {utc("ingestion_timestamp")}::DATE AS ingestion_date, field_name,
+       field_name IN ('timestamp', 'coin_id', 'price', 'volume_24h') AS is_expected,
+       count(*) AS message_count,
+       min(ingestion_timestamp) AS first_seen, max(ingestion_timestamp) AS last_seen
+FROM fields GROUP BY ALL
+"""

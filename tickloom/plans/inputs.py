@@ -94,7 +94,7 @@ def listed(rows: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def minute_returns(bars: DataFrame) -> DataFrame:
-    """coin_id, `minute` since the epoch, and the `log_return` on the bar exactly a minute before."""
+    """coin_id, `minute` since the epoch, and the `log_return` on the bar one minute before."""
     paired = with_previous_within(
         priced_bars(bars), ["coin_id"], "window_start", ["avg_price"], MINUTE
     )

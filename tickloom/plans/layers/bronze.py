@@ -41,7 +41,7 @@ def compact_bronze(
     def check(written: DataFrame) -> None:
         after.extend(_measure_dates(written))
         if [(row.day, row.rows) for row in after] != [(row.day, row.rows) for row in before]:
-            raise RuntimeError(f"compaction changed the row counts; {target.path} is left as it was")
+            raise RuntimeError(f"the row counts changed, so {target.path} is left as it was")
 
     def per_day(values: list[int]) -> Column:
         lists = (F.lit(numbers).cast("array<int>") for numbers in (days, values))

@@ -19,7 +19,10 @@ BAR_DATE = "bar_date"
 
 
 def aggregate_bars(
-    ticks: DataFrame, length: str = "1 minute", slide: str | None = None, time: str = "api_timestamp"
+    ticks: DataFrame,
+    length: str = "1 minute",
+    slide: str | None = None,
+    time: str = "api_timestamp",
 ) -> DataFrame:
     """Mean, greatest and least price and `tick_count` per `window` and coin; batch or stream.
 
@@ -33,11 +36,21 @@ def aggregate_bars(
     )
 
 
+def gold_batch_bars(spark: SparkSession, data_dir: str, length: str = "1 minute") -> DataFrame:
+    """Bars of any length straight from all Silver ticks, with none held back or dropped as late."""
+    return flatten_windows(aggregate_bars(load_ticks(spark, data_dir), length))
+
+
 def by_date(bars: DataFrame) -> DataFrame:
     """Add the UTC date by which Gold is partitioned, and arrange rows for writing by it."""
     return bars.withColumn(BAR_DATE, utc_date("window_start")).hint("rebalance", BAR_DATE)
 
 
+def write_bars(bars: DataFrame, gold: VersionedTable) -> None:
+    """Store bars by their date, replacing those dates and no others."""
+    gold.replace_partitions(by_date(bars), [BAR_DATE])
+
+
 def backfill_bars(ticks: DataFrame, gold: VersionedTable) -> None:
     """Recompute bars from all ticks, late ones included, and upsert them in one atomic change.
 
@@ -57,13 +70,13 @@ def backfill_bars(ticks: DataFrame, gold: VersionedTable) -> None:
         *(F.max_by(price, "is_computed").alias(price) for price in BAR_PRICES),
         action.otherwise("kept").alias("merge_action"),
     )
-    gold.replace_partitions(by_date(merged), [BAR_DATE])
+    write_bars(merged, gold)
 
 
 def gold_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert bars recomputed from all Silver ticks into a copy of Gold."""
     gold = VersionedTable(spark, new_folder(spark, "gold-backfill"))
-    gold.replace(by_date(load_bars(spark, data_dir)), [BAR_DATE])
+    write_bars(load_bars(spark, data_dir), gold)
     backfill_bars(load_ticks(spark, data_dir), gold)
     return gold.read().drop(BAR_DATE).fillna({"merge_action": "kept"})
 
@@ -76,7 +89,8 @@ def rebuild_layers(bronze: DataFrame, silver: VersionedTable, gold: VersionedTab
     ticks = first_arrivals(parse_messages(bronze).where(is_finite("price")))
     silver.replace(by_calendar(silver_columns(ticks)), CALENDAR_COLUMNS)
     bars = checkpointed(flatten_windows(aggregate_bars(silver.read())))
-    gold.replace(by_date(with_price_change(bars).withColumn("volatility", volatility())), [BAR_DATE])
+    measured = with_price_change(bars).withColumn("volatility", volatility())
+    gold.replace(by_date(measured), [BAR_DATE])
 
 
 def gold_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ WITH computed AS (
     SELECT {TICK_MINUTE} AS bar_start, coin_id, {PRICE_SUMMARY}
     FROM silver_ticks WHERE api_timestamp IS NOT NULL GROUP BY ALL),
 merged AS (
-    SELECT new.*, CASE WHEN old.bar_start IS NULL THEN 'inserted' ELSE 'replaced' END AS merge_action
+    SELECT new.*,
+           CASE WHEN old.bar_start IS NULL THEN 'inserted' ELSE 'replaced' END AS merge_action
     FROM computed new LEFT JOIN gold_bars old
       ON new.bar_start = old.bar_start AND new.coin_id IS NOT DISTINCT FROM old.coin_id
     UNION ALL
@@ -100,3 +101,9 @@ bars AS (
 SELECT *, lag(avg_price) OVER (PARTITION BY coin_id ORDER BY window_start) AS previous_avg_price
 FROM bars
 """
+
+GOLD_BATCH_BARS = f"""
+SELECT {TICK_MINUTE} AS window_start, window_start + INTERVAL 1 MINUTE AS window_end, coin_id,
+       {PRICE_SUMMARY}, count(*) AS tick_count
+FROM silver_ticks WHERE api_timestamp IS NOT NULL GROUP BY window_start, coin_id
+"""

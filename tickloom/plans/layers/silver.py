@@ -9,7 +9,8 @@ from tickloom.functions.times import HOUR, period_index, utc_date
 from tickloom.operators.joins import lookup_join
 from tickloom.plans.ingest.messages import judge_messages, parse_messages, silver_columns
 from tickloom.plans.inputs import timed_ticks
-from tickloom.sources.tables import load_bronze, load_coins, load_ticks, stored
+from tickloom.sources.parquet import stored
+from tickloom.sources.tables import load_bronze, load_coins, load_ticks
 from tickloom.sources.versioned import WRITTEN_IN, VersionedTable
 from tickloom.sources.workspace import checkpointed, new_folder
 
@@ -40,7 +41,7 @@ def enforce_schema(bronze: DataFrame, silver_path: str, quarantine_path: str) ->
 
 
 def silver_enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split Bronze into typed Silver and a quarantine, and list each bad message with its reason."""
+    """Split Bronze into typed Silver and a quarantine, which gives each bad message's reason."""
     folder = new_folder(spark, "enforce-schema")
     return enforce_schema(load_bronze(spark, data_dir), f"{folder}/silver", f"{folder}/quarantine")
 
@@ -84,7 +85,8 @@ def by_calendar(ticks: DataFrame) -> DataFrame:
     date = utc_date("api_timestamp")
     hour = F.pmod(period_index("api_timestamp", HOUR), F.lit(24)).cast("int")
     parts = (F.year(date), F.month(date), F.dayofmonth(date), hour)
-    return ticks.withColumns(dict(zip(CALENDAR_COLUMNS, parts))).hint("rebalance", *CALENDAR_COLUMNS)
+    dated = ticks.withColumns(dict(zip(CALENDAR_COLUMNS, parts)))
+    return dated.hint("rebalance", *CALENDAR_COLUMNS)
 
 
 def write_partitioned(ticks: DataFrame, silver: VersionedTable) -> None:
@@ -93,7 +95,7 @@ def write_partitioned(ticks: DataFrame, silver: VersionedTable) -> None:
 
 
 def silver_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Silver partitioned by year, month, day and hour, so that reads by time skip the rest."""
+    """Partition Silver by year, month, day and hour, so that reads by time skip the rest."""
     silver = VersionedTable(spark, new_folder(spark, "silver-partitioned"))
     write_partitioned(load_ticks(spark, data_dir), silver)
     return silver.read()

@@ -27,7 +27,7 @@ VIEWER_ZONES = ("Europe/Berlin", "America/New_York", "Asia/Kolkata")
 def with_previous_bar(bars: DataFrame) -> DataFrame:
     """The bars that have a coin, with start and mean of its `previous` bar, however old."""
     day = period_index("window_start", DAY)
-    return with_previous(coin_bars(bars), ["coin_id"], ["window_start"], ["avg_price"], day)
+    return with_previous(coin_bars(bars), ["coin_id"], "window_start", ["avg_price"], day)
 
 
 def with_price_change(bars: DataFrame) -> DataFrame:
@@ -108,12 +108,12 @@ def tick_ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_up_bars(bars: DataFrame, resolutions: Sequence[int] = RESOLUTION_MINUTES) -> DataFrame:
     """Bars at each resolution in minutes, in which every minute weighs the same."""
-    resolution = F.col("resolution_minutes")
+    start = period_start("minute", F.col("resolution_minutes") * MINUTE).alias("window_start")
     return (
         sound_bars(bars, is_finite)
         .withColumnRenamed("window_start", "minute")
         .withColumn("resolution_minutes", F.explode(F.lit(list(resolutions))))
-        .groupBy(resolution, "coin_id", period_start("minute", resolution * MINUTE).alias("window_start"))
+        .groupBy("resolution_minutes", "coin_id", start)
         .agg(
             *_bar_summary(),
             F.min_by("avg_price", "minute").alias("first_price"),

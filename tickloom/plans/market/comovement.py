@@ -88,7 +88,8 @@ def group_comoving_coins(
 ) -> DataFrame:
     """Each coin's group: all coins reachable through pairs that are watched and move together."""
     returns = PackedSeries.of(minute_returns(bars))
-    links = correlate_watched_pairs(watchlists, returns).where(F.col("correlation") >= min_correlation)
+    pairs = correlate_watched_pairs(watchlists, returns)
+    links = pairs.where(F.col("correlation") >= min_correlation)
     linked = connected_components(links, "coin_a", "coin_b").toDF("coin_id", "group_id")
     sizes = linked.groupBy("group_id").agg(F.count("*").alias("group_size"))
     coins = returns.lengths().select(F.col("key").alias("coin_id"))
@@ -123,7 +124,7 @@ def find_twin_coins(
 
 
 def correlated_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search all coins for pairs with nearly the same returns, such as a coin and its wrapped copy."""
+    """Pairs of any coins with nearly the same returns, such as a coin and its wrapped copy."""
     return find_twin_coins(load_bars(spark, data_dir))
 
 

@@ -102,7 +102,7 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_in_lead_coin(ticks: DataFrame, lead_coin: str, max_age: int = STALE_AFTER) -> DataFrame:
-    """Every other coin's ticks with the lead coin's quote of that moment, if there is a fresh one."""
+    """Every other coin's ticks with the lead coin's quote of that moment, if it is fresh."""
     is_lead = F.col("coin_id") == lead_coin
     lead, others = (distinct_quotes(ticks.where(test)) for test in (is_lead, ~is_lead))
     return join_as_of(others, lead.drop("coin_id"), "api_timestamp", max_age).select(
@@ -113,7 +113,9 @@ def price_in_lead_coin(ticks: DataFrame, lead_coin: str, max_age: int = STALE_AF
     )
 
 
-def lead_coin_cross_rates(spark: SparkSession, data_dir: str, lead_coin: str = LEAD_COIN) -> DataFrame:
+def lead_coin_cross_rates(
+    spark: SparkSession, data_dir: str, lead_coin: str = LEAD_COIN
+) -> DataFrame:
     """Every tick priced in units of the lead coin, by that coin's latest quote at the moment."""
     return price_in_lead_coin(load_ticks(spark, data_dir), lead_coin)
 

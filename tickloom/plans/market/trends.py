@@ -1,4 +1,4 @@
-"""Where prices are heading: moving averages, the biggest movers and the deepest falls."""
+"""Where prices are heading: moving averages, momentum, the biggest movers and the deepest falls."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, HOUR, MINUTE, period_index, period_start
 from tickloom.operators.ordered import seconds_range, top_per_key, with_earlier, with_nearby
 from tickloom.operators.recurrences import with_exponential_averages
-from tickloom.plans.inputs import priced_bars
+from tickloom.plans.inputs import priced_bars, sound_bars
+from tickloom.plans.market.bars import with_previous_bar
 from tickloom.sources.tables import load_bars, load_coins
 
 # Averages closer than this, relative to the slow one, show no trend.
@@ -42,13 +43,11 @@ def moving_average_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_trends(bars: DataFrame, fast_span: int = 12, slow_span: int = 26) -> DataFrame:
     """Fast and slow exponential averages over each coin's whole history, and which is on top."""
-    spans = {"ema_fast": fast_span, "ema_slow": slow_span}
-    smoothed = with_exponential_averages(
-        priced_bars(bars), ["coin_id"], "window_start", "avg_price", spans
-    )
+    averages = {"ema_fast": ("avg_price", fast_span), "ema_slow": ("avg_price", slow_span)}
+    smoothed = with_exponential_averages(priced_bars(bars), ["coin_id"], "window_start", averages)
     lead, margin = F.col("ema_fast") - F.col("ema_slow"), _FLAT_MARGIN * F.col("ema_slow")
     trend = F.when(lead > margin, "up").when(lead < -margin, "down").otherwise("flat")
-    return smoothed.select("coin_id", "window_start", *spans, trend.alias("trend"))
+    return smoothed.select("coin_id", "window_start", *averages, trend.alias("trend"))
 
 
 def ema_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +55,35 @@ def ema_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_trends(load_bars(spark, data_dir))
 
 
+def measure_momentum(bars: DataFrame, periods: int = 14) -> DataFrame:
+    """The relative strength index and the average true range of each bar after a coin's first.
+
+    Gains, losses and true ranges are smoothed by Wilder's rule, in which each bar weighs
+    1/`periods`, starting from their first value. The index is 50 as long as the price stands still.
+    """
+    before = F.col("previous.avg_price")
+    change = F.col("avg_price") - before
+    moves = with_previous_bar(sound_bars(bars)).where(before.isNotNull())
+    moves = moves.select(
+        "coin_id",
+        "window_start",
+        F.greatest(change, F.lit(0.0)).alias("gain"),
+        F.abs(change).alias("move"),
+        (F.greatest("max_price", before) - F.least("min_price", before)).alias("true_range"),
+    )
+    averages = {f"average_{name}": (name, 2 * periods - 1) for name in moves.columns[2:]}
+    smoothed = with_exponential_averages(moves, ["coin_id"], "window_start", averages)
+    strength = F.coalesce(100 * F.try_divide("average_gain", "average_move"), F.lit(50.0))
+    return smoothed.select(
+        "coin_id", "window_start", strength.alias("relative_strength"), "average_true_range"
+    )
+
+
+def momentum_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar's relative strength index and average true range, which also see gaps in price."""
+    return measure_momentum(load_bars(spark, data_dir))
+
+
 def rank_movers(bars: DataFrame, coins: DataFrame, count: int = 10) -> DataFrame:
     """Each hour's biggest gainers and losers among the monitored coins."""
     first, last = F.min_by("avg_price", "window_start"), F.max_by("avg_price", "window_start")
@@ -89,7 +117,7 @@ def find_deepest_falls(bars: DataFrame) -> DataFrame:
     after_peaks = with_earlier(
         priced_bars(bars),
         ["coin_id"],
-        ["window_start"],
+        "window_start",
         {
             "first_peak": (F.max, F.struct(price, earliness)),
             "last_peak": (F.max, F.struct(price, epoch.alias("epoch"))),

@@ -50,7 +50,7 @@ def build_index(ticks: DataFrame, coins: DataFrame) -> DataFrame:
     chained = with_earlier(
         checkpointed(minutes),
         [],
-        ["window_start"],
+        "window_start",
         {"log_level": (F.sum, F.log("growth"))},
         slice_by=period_index("window_start", DAY),
     )

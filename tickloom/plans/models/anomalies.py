@@ -96,7 +96,7 @@ def score_minutes(minutes: DataFrame, habits: DataFrame) -> DataFrame:
 
 
 def find_anomalies(ticks: DataFrame, limit: float = ANOMALY_SCORE) -> DataFrame:
-    """Every described minute with its score and `is_anomaly`. Coins seen too little get no score."""
+    """Every described minute with its score and `is_anomaly`. Rarely seen coins get no score."""
     minutes = checkpointed(describe_minutes(ticks))
     first_fit = learn_habits(minutes).where(F.col("minute_count") >= MIN_MINUTES)
     usual = score_minutes(minutes, first_fit).where(F.col("anomaly_score") <= limit)

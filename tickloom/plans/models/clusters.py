@@ -1,4 +1,4 @@
-"""Kinds of coins, such as pegged, thin, liquid and wild ones, found from the shape of their bars."""
+"""Kinds of coins, such as pegged, thin, liquid and wild ones, told by the shape of their bars."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -59,9 +59,9 @@ def cluster_coins(bars: DataFrame, cluster_count: int = 4) -> DataFrame:
         .sortWithinPartitions("coin_id")
         .withColumn("features", array_to_vector(point))
     )
+    k_means = KMeans(k=cluster_count, tol=1e-3, maxIter=300, predictionCol="cluster_id")
     for seed in _SEEDS:
-        k_means = KMeans(k=cluster_count, seed=seed, tol=1e-3, maxIter=300, predictionCol="cluster_id")
-        clustered = k_means.fit(points).transform(points).drop("features")
+        clustered = k_means.setSeed(seed).fit(points).transform(points).drop("features")
         if clustered.select("cluster_id").distinct().count() == cluster_count:
             return clustered
     raise RuntimeError(f"k-means left a cluster empty from each of {len(_SEEDS)} starts")

@@ -41,7 +41,8 @@ def fit_garch(returns: PackedSeries) -> DataFrame:
 
     @F.pandas_udf("array<double>")
     def excess_added(slices: pd.Series, scales: pd.Series) -> pd.Series:
-        return pd.Series([_excess_added(values**2 / scale) for values, scale in zip(slices, scales)])
+        rows = zip(slices, scales)
+        return pd.Series([_excess_added(values**2 / scale) for values, scale in rows])
 
     @F.pandas_udf("array<double>")
     def misfits(slices: pd.Series, scales: pd.Series, starts: pd.Series) -> pd.Series:
@@ -70,7 +71,8 @@ def fit_garch(returns: PackedSeries) -> DataFrame:
     fitted = coins.withColumns(
         {"alpha": F.lit(_ALPHAS)[best], "place": F.lit(_BETA_PLACES.astype(np.int32))[best]}
     )
-    start, decay, added = (F.col(f"last.{name}")[F.col("place")] for name in ("start", "decays", "added"))
+    last, place = F.col("last"), F.col("place")
+    excess = last["start"][place] * last["decays"][place] + last["added"][place]
     constant = F.col("return_count") * F.log(2 * math.pi * F.col("base_variance"))
     return fitted.select(
         F.col("key").alias("coin_id"),
@@ -79,7 +81,7 @@ def fit_garch(returns: PackedSeries) -> DataFrame:
         "alpha",
         (F.col("place") / _GRID_STEPS).alias("beta"),
         (-0.5 * (constant + F.array_min("misfits"))).alias("log_likelihood"),
-        (F.col("base_variance") * (1 + F.col("alpha") * (start * decay + added))).alias("next_variance"),
+        (F.col("base_variance") * (1 + F.col("alpha") * excess)).alias("next_variance"),
     )
 
 

@@ -10,7 +10,8 @@ from tickloom.operators.crowds import MAX_GROUP_ROWS
 from tickloom.operators.ordered import with_previous
 from tickloom.operators.runs import merge_runs
 from tickloom.plans.inputs import STRETCH, greatest, listed, quotes_by_stretch, timed_ticks
-from tickloom.sources.tables import load_coins, load_ticks, stored
+from tickloom.sources.parquet import stored
+from tickloom.sources.tables import load_coins, load_ticks
 from tickloom.sources.workspace import checkpointed, new_folder
 
 # Sketches of 2**14 registers take at most 16 KB and have a standard error of 0.8%.
@@ -32,7 +33,7 @@ def find_outages(ticks: DataFrame, coins: DataFrame, limit: int = STALE_AFTER) -
     followed = with_previous(
         listed(checkpointed(periods), coins),
         ["coin_id"],
-        ["countdown"],
+        "countdown",
         ["first_tick"],
         slice_by=F.floor(F.col("countdown") * limit / DAY),
     ).withColumn("gap_end", F.col("previous.first_tick"))
@@ -76,7 +77,7 @@ def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sketch_hours(ticks: DataFrame) -> DataFrame:
-    """One small, mergeable summary per hour: its rows and HyperLogLog sketches of coins and ticks."""
+    """One mergeable summary per hour: its rows and HyperLogLog sketches of coins and ticks."""
     hours = timed_ticks(ticks).groupBy(period_start("api_timestamp", HOUR).alias("hour_start"))
     return hours.agg(
         F.count("*").alias("row_count"),
@@ -91,14 +92,14 @@ def estimate_activity(summaries: DataFrame) -> DataFrame:
         summaries.withColumn("day_start", period_start("hour_start", DAY))
         .rollup("day_start", "hour_start")
         .agg(
+            F.lit(["hour", "day", "total"])[F.bit_count(F.grouping_id())].alias("grain"),
             F.sum("row_count").alias("row_count"),
             F.hll_sketch_estimate(F.hll_union_agg("coin_sketch")).alias("coin_estimate"),
             F.hll_sketch_estimate(F.hll_union_agg("tick_sketch")).alias("tick_estimate"),
         )
     )
-    grain = F.when(F.col("hour_start").isNotNull(), "hour").when(F.col("day_start").isNotNull(), "day")
     return periods.select(
-        grain.otherwise("total").alias("grain"),
+        "grain",
         F.coalesce("hour_start", "day_start").alias("period_start"),
         "row_count",
         "coin_estimate",
@@ -108,5 +109,5 @@ def estimate_activity(summaries: DataFrame) -> DataFrame:
 
 def active_coins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct coins and ticks per hour, per day and overall, from stored summaries."""
-    summaries = stored(sketch_hours(load_ticks(spark, data_dir)), new_folder(spark, "hour-sketches"))
-    return estimate_activity(summaries)
+    summaries = sketch_hours(load_ticks(spark, data_dir))
+    return estimate_activity(stored(summaries, new_folder(spark, "hour-sketches")))

@@ -93,9 +93,8 @@ def gold_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_layers(bronze: DataFrame, silver: DataFrame, bars: DataFrame) -> DataFrame:
     """Per hour of event time, what each layer holds and how much of it the next layer lacks."""
     bronze_ticks = checkpointed(timed_ticks(parse_messages(bronze)).select(*TICK_KEY).distinct())
-    in_silver = timed_ticks(silver).select(
-        "coin_id", period_start("api_timestamp", MINUTE).alias("minute"), F.lit(False).alias("is_bar")
-    )
+    minute = period_start("api_timestamp", MINUTE).alias("minute")
+    in_silver = timed_ticks(silver).select("coin_id", minute, F.lit(False).alias("is_bar"))
     minutes = (
         in_silver.union(coin_bars(bars).select("coin_id", "window_start", F.lit(True)))
         .groupBy("coin_id", "minute")

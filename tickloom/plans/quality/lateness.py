@@ -36,7 +36,7 @@ def with_progress(rows: DataFrame, ticks: DataFrame) -> DataFrame:
     """Add the row's minute, `window_start`, and `seen_until`: how far earlier batches had got."""
     batches = ticks.groupBy(_BATCH).agg(F.max("api_timestamp").alias("newest"))
     progress = with_earlier(
-        batches, [], [_BATCH], {"seen_until": (F.max, F.col("newest"))}, period_index(_BATCH, HOUR)
+        batches, [], _BATCH, {"seen_until": (F.max, F.col("newest"))}, period_index(_BATCH, HOUR)
     )
     joined = lookup_join(rows, progress.drop("newest"), [_BATCH])
     return joined.withColumn("window_start", period_start("api_timestamp", MINUTE))
@@ -141,7 +141,8 @@ def summarize_delays(ticks: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay"),
         )
     )
-    return hours.select("hour_start", "tick_count", *quantile_columns("quantiles", "delay"), "max_delay")
+    estimates = quantile_columns("quantiles", "delay")
+    return hours.select("hour_start", "tick_count", *estimates, "max_delay")
 
 
 def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

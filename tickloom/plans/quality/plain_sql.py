@@ -72,7 +72,8 @@ minutes AS (SELECT DISTINCT coin_id, {TICK_MINUTE} AS bar_start FROM silver_tick
 found AS (
     SELECT api_timestamp AS moment, 'bronze' AS kind FROM bronze
     UNION ALL
-    SELECT api_timestamp, 'no tick' FROM bronze ANTI JOIN silver_ticks USING (coin_id, api_timestamp)
+    SELECT api_timestamp, 'no tick'
+    FROM bronze ANTI JOIN silver_ticks USING (coin_id, api_timestamp)
     UNION ALL SELECT bar_start, 'silver' FROM minutes
     UNION ALL SELECT bar_start, 'no bar' FROM minutes ANTI JOIN gold_bars USING (coin_id, bar_start)
     UNION ALL SELECT bar_start, 'gold' FROM gold_bars WHERE coin_id IS NOT NULL)

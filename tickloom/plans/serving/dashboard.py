@@ -19,7 +19,7 @@ _DISPLAY_COLUMNS = ("coin_id", "coin_name", "symbol", "icon")
 
 
 def chart_candles(
-    bars: DataFrame, coins: DataFrame, utc_offset: int, count: int = CHART_LENGTH
+    bars: DataFrame, coins: DataFrame, utc_offset: int = CHART_UTC_OFFSET, count: int = CHART_LENGTH
 ) -> DataFrame:
     """Each listed coin's newest bars as candles, oldest first.
 
@@ -44,7 +44,9 @@ def dashboard_candles(
     return chart_candles(load_bars(spark, data_dir), load_coins(spark, data_dir), utc_offset)
 
 
-def alert_cards(alert_log: DataFrame, zone: str, count: int = FEED_LENGTH) -> DataFrame:
+def alert_cards(
+    alert_log: DataFrame, zone: str = VIEWER_ZONE, count: int = FEED_LENGTH
+) -> DataFrame:
     """The newest alerts as texts. Prices get more decimals when the mean is below one dollar."""
 
     def price_label(price: str) -> Column:

@@ -50,7 +50,8 @@ DASHBOARD_CANDLES = f"""
 WITH shown AS (
     SELECT * FROM gold_bars WHERE {LISTED}
     QUALIFY row_number() OVER (PARTITION BY coin_id ORDER BY bar_start DESC) <= 10)
-SELECT coin_id, row_number() OVER (PARTITION BY coin_id ORDER BY window_start)::INT AS candle_number,
+SELECT coin_id,
+       row_number() OVER (PARTITION BY coin_id ORDER BY window_start)::INT AS candle_number,
        epoch(window_start)::BIGINT - 10800 AS chart_time,
        open_price, high_price, low_price, close_price
 FROM ({candles_of("shown")})

@@ -10,7 +10,8 @@ from tickloom.functions.times import epoch_seconds, iso_text
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ordered import top_overall, top_per_key
 from tickloom.plans.inputs import coin_bars, watched_coins
-from tickloom.sources.tables import load_alert_log, load_bars, load_watchlists, stored
+from tickloom.sources.parquet import stored
+from tickloom.sources.tables import load_alert_log, load_bars, load_watchlists
 from tickloom.sources.workspace import new_folder
 
 GOLD_VIEW = "gold"

@@ -10,6 +10,11 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this is a local or network drive, as opposed to HDFS or an object store."""
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -16,11 +16,14 @@ _HEAP_BYTES_PER_ENTRY = 400
 _HEAP_SHARE = 0.25
 
 
-def state_settings(on_heap: bool, keeps_running: bool) -> dict[str, str]:
+def state_settings(spark: SparkSession, on_heap: bool, keeps_running: bool) -> dict[str, str]:
+    """The settings for a job's state, to apply where the session has none of its own."""
     if on_heap:
         return {
             f"{_STORE}.providerClass": f"{_PROVIDERS}.HDFSBackedStateStoreProvider",
             "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
+            # Every partition writes files in every batch, however little state it has.
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         }
     return {
         f"{_STORE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",

@@ -10,21 +10,32 @@ from pyspark.sql.types import StructType
 from tickloom.session import fallback_settings
 from tickloom.sources import schemas, topic
 from tickloom.sources.files import Files
+from tickloom.sources.parquet import PARQUET_SETTINGS
 from tickloom.sources.state import state_settings
 from tickloom.sources.tables import (
-    PARQUET_SETTINGS,
     fills_cluster,
     flatten_windows,
     read_gold,
     read_table,
     table_path,
 )
+from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import new_folder
 
 _STREAM_SETTINGS = PARQUET_SETTINGS | {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted drive Hadoop keeps checksums already, and the default way of renaming a checkpoint
+# file starts several shell commands.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -51,6 +62,8 @@ class StreamJob:
         return cls(source, f"{folder}/output", f"{folder}/checkpoint", state_on_heap=state_on_heap)
 
     def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
+        if VersionedTable(spark, self.source).version:
+            raise ValueError(f"{self.source} is versioned, but a stream needs an append-only table")
         reader = spark.readStream.format(self.table_format)
         if self.table_format == "parquet":
             reader = reader.schema(schema)
@@ -110,6 +123,8 @@ class StreamJob:
             writer = writer.trigger(processingTime=f"{int(self.every_seconds * 1000)} milliseconds")
         else:
             writer = writer.trigger(availableNow=True)
-        settings = _STREAM_SETTINGS | state_settings(self.state_on_heap, keeps_running)
+        settings = _STREAM_SETTINGS | state_settings(spark, self.state_on_heap, keeps_running)
+        if Files(spark, self.checkpoint).is_mounted:
+            settings |= _MOUNTED_CHECKPOINT_SETTINGS
         with fallback_settings(spark, settings):
             return writer.start()

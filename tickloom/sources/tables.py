@@ -1,20 +1,16 @@
 """Batch access to stored tables.
 
-A data folder holds each table as `NAME.parquet`, which may be one file or a folder of files.
+A data folder holds each table as `NAME.parquet`: one file, a folder of files, the output of a
+streaming job or a `VersionedTable`.
 """
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.session import fallback_settings
 from tickloom.sources import schemas
-
-# Spark's default timestamp encoding has no statistics, so filters on time could skip nothing.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+from tickloom.sources.versioned import VersionedTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,10 +24,14 @@ def read_table(
     table_format: str = "parquet",
 ) -> DataFrame:
     """Read a table. The schema applies to Parquet; other table formats bring their own."""
-    reader = spark.read.format(table_format)
-    if schema is not None and table_format == "parquet":
-        reader = reader.schema(schema)
-    return reader.load(path)
+    if table_format != "parquet":
+        return spark.read.format(table_format).load(path)
+    versioned = VersionedTable(spark, path)
+    if not versioned.version:
+        return spark.read.load(path, "parquet", schema)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return versioned.read() if schema is None else versioned.read().select(*schema.names)
 
 
 def fills_cluster(table: DataFrame) -> bool:
@@ -47,18 +47,6 @@ def spread(table: DataFrame) -> DataFrame:
     return table if fills_cluster(table) else table.hint("rebalance")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new Parquet table; fails if the path exists."""
-    with fallback_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.partitionBy(*partition_by).parquet(path)
-
-
-def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new table and return it as read back."""
-    write_table(rows, path, partition_by)
-    return read_table(rows.sparkSession, path, rows.schema)
-
-
 def read_gold(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
     """A Gold table in its stored layout, even before its first bar."""
     try:

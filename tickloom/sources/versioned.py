@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.sources.files import Files
-from tickloom.sources.tables import write_table
+from tickloom.sources.parquet import write_table
 
 WRITTEN_IN = "written_in"
 
@@ -93,7 +93,10 @@ class VersionedTable:
         self._commit(rows.schema, partition_by, self._current.folders + folders)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of earlier or failed writes of which this version reads nothing."""
+        """The folders of earlier or failed writes of which this version reads nothing.
+
+        Writes towards a later version are not among them, since they may still be under way.
+        """
         live = {"/".join(folder.split("/")[:2]) for folder in self._current.folders}
         return [
             f"{self.path}/data/{folder}"
@@ -125,6 +128,8 @@ class VersionedTable:
         return reader.parquet(*paths).select(*schema.names)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+        if not self.version and set(self._files.find(self.path, "*")) - {"data", "versions"}:
+            raise FileExistsError(f"{self.path} holds files that a first version would hide")
         folder = f"{WRITTEN_IN}={self.version + 1}/attempt=a{uuid.uuid4().hex}"
         write_table(rows, f"{self.path}/data/{folder}", partition_by)
         pattern = "/".join([folder, *(f"{name}=*" for name in partition_by)])

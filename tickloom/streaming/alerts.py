@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from tickloom.defaults import ALERT_THRESHOLD, LEAD_COIN
 from tickloom.functions.bars import PRICES, is_alert
 from tickloom.functions.times import MINUTE, utc_text
 from tickloom.plans.inputs import listed, rated_bars
+from tickloom.sources import schemas
 from tickloom.sources.state import fits_on_heap
 from tickloom.sources.streams import StreamJob
-from tickloom.sources.tables import load_bars, load_coins
+from tickloom.sources.tables import load_bars, read_table, table_path
 from tickloom.streaming.event_time import EVENT_TIME, with_event_time
 from tickloom.streaming.replay import equal_spans, replay
 
@@ -36,21 +38,26 @@ ALERTS_IN_CONTEXT = """
 def start_alerts(
     spark: SparkSession,
     job: StreamJob,
-    coins: DataFrame | None = None,
+    coins: str | None = None,
     threshold: float = ALERT_THRESHOLD,
 ) -> StreamingQuery:
-    """Append each alerting bar, of the given coins or of all, under an id made of coin and minute."""
+    """Append each alerting bar under an id made of its coin and minute.
+
+    With `coins`, the location of a table of monitored coins, only their bars are judged.
+    """
     alerts = rated_bars(job.read_bars(spark)).where(is_alert("volatility", threshold))
     if coins is not None:
-        alerts = listed(alerts, coins)
+        alerts = listed(alerts, read_table(spark, coins, schemas.COINS, job.table_format))
     alert_id = F.sha2(F.concat_ws("#", "coin_id", utc_text("window_start")), 256).alias("alert_id")
     return job.append(alerts.select(alert_id, "coin_id", "window_start", *PRICES, "volatility"))
 
 
-def alert_stream(spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def alert_stream(
+    spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
     """Judge every Gold bar of a monitored coin once, and append the volatile ones to a table."""
     job = StreamJob.over_table(spark, data_dir, "gold_bars")
-    start_alerts(spark, job, load_coins(spark, data_dir), threshold).awaitTermination()
+    start_alerts(spark, job, table_path(data_dir, "coins"), threshold).awaitTermination()
     return job.read_target(spark, ALERTS)
 
 
@@ -65,6 +72,9 @@ def start_spaced_alerts(
     Batches must come in order of time, as Gold's do. The state is two numbers per coin, and a
     call sees at most one bar for each minute that the batch covers.
     """
+    sent_schema = StructType.fromDDL(
+        "coin_id string, start bigint, volatility double, suppressed_before int"
+    )
 
     def space_out(
         key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
@@ -80,7 +90,7 @@ def start_spaced_alerts(
                 suppressed += 1
         state.update((last_sent, suppressed))
         if sent:
-            yield pd.DataFrame(sent, columns=["coin_id", "start", "volatility", "suppressed_before"])
+            yield pd.DataFrame(sent, columns=sent_schema.names)
 
     spaced = (
         rated_bars(job.read_bars(spark))
@@ -89,7 +99,7 @@ def start_spaced_alerts(
         .groupBy("coin_id")
         .applyInPandasWithState(
             space_out,
-            "coin_id string, start bigint, volatility double, suppressed_before int",
+            sent_schema,
             "last_sent bigint, suppressed int",
             "append",
             GroupStateTimeout.NoTimeout,
@@ -99,7 +109,7 @@ def start_spaced_alerts(
 
 
 def alert_cooldown_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Replay Gold's alerts with a five-minute cooldown per coin, so that a wild spell floods no one."""
+    """Gold's alerts with a five-minute cooldown per coin, so that a wild spell floods no one."""
     bars = load_bars(spark, data_dir)
     job = replay(bars, equal_spans(bars, "window_start", batches), start_spaced_alerts)
     return job.read_target(spark, SPACED_ALERTS)
@@ -132,7 +142,8 @@ def start_alerts_in_context(
             )
         ),
     )
-    lead = laned.where("is_lead").select(EVENT_TIME, "lane", F.col("volatility").alias("lead_volatility"))
+    lead_volatility = F.col("volatility").alias("lead_volatility")
+    lead = laned.where("is_lead").select(EVENT_TIME, "lane", lead_volatility)
     matched = laned.where(~F.col("is_lead")).join(lead, [EVENT_TIME, "lane"])
     market_wide = is_alert("lead_volatility", threshold).alias("market_wide")
     return job.append(matched.select(*bars.columns, "lead_volatility", market_wide))

@@ -18,7 +18,7 @@ LAYERS = {"bronze_messages": start_bronze, "silver_ticks": start_silver, "gold_b
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with each job's table and checkpoint. In Parquet, it is a data folder for queries."""
+    """A folder with each job's table and checkpoint. In Parquet, queries can read it."""
 
     root: str
     table_format: str = "parquet"
@@ -42,8 +42,9 @@ def refine(spark: SparkSession, topic: str, warehouse: Warehouse) -> DataFrame:
 
 
 def medallion_chain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run topic to Bronze to Silver to Gold as three streaming jobs chained through their tables."""
-    return refine(spark, table_path(data_dir, "topic_records"), Warehouse(new_folder(spark, "layers")))
+    """Topic to Bronze to Silver to Gold, as three streaming jobs chained through their tables."""
+    warehouse = Warehouse(new_folder(spark, "layers"))
+    return refine(spark, table_path(data_dir, "topic_records"), warehouse)
 
 
 def process_snapshots(
@@ -61,4 +62,5 @@ def process_snapshots(
 def snapshots_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system, from landed snapshots through all three layers to volatility alerts."""
     warehouse = Warehouse(new_folder(spark, "system"))
-    return process_snapshots(spark, table_path(data_dir, "market_snapshots"), warehouse).drop("alert_id")
+    alerts = process_snapshots(spark, table_path(data_dir, "market_snapshots"), warehouse)
+    return alerts.drop("alert_id")

@@ -9,7 +9,9 @@ not grow with its history. They run on a clock and not on arriving bars, because
 changes its status by falling silent.
 """
 
+import math
 import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -20,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import CHECK_INTERVAL, PUBLISH_INTERVAL, REFRESH_INTERVAL
 from tickloom.plans.alerts.worker import next_check_time, run_cycle
-from tickloom.plans.serving.dashboard import CHART_UTC_OFFSET, VIEWER_ZONE, alert_cards, chart_candles
+from tickloom.plans.serving.dashboard import alert_cards, chart_candles
 from tickloom.plans.serving.records import newest_bars
 from tickloom.sources.streams import StreamJob
 from tickloom.sources.tables import load_coins, load_watchlists, table_path
@@ -116,9 +118,16 @@ class LiveSystem:
                 self._take_turn(name)
             else:
                 query.processAllAvailable()
-        self.raise_failures()
+        self._raise_failures()
 
-    def raise_failures(self) -> None:
+    def watch(self, seconds: float | None = None) -> None:
+        """Wait for that long, or for ever, and raise the error of any job that fails meanwhile."""
+        end = math.inf if seconds is None else time.monotonic() + seconds
+        while time.monotonic() < end:
+            time.sleep(1)
+            self._raise_failures()
+
+    def _raise_failures(self) -> None:
         for query in self.queries.values():
             if failure := query.exception():
                 raise failure
@@ -162,8 +171,8 @@ class LiveSystem:
 
     def _refresh_dashboard(self) -> None:
         coins = load_coins(self._spark, self._data_dir)
-        self._redraw("candles", "recent_bars", lambda bars: chart_candles(bars, coins, CHART_UTC_OFFSET))
-        self._redraw("cards", "alert_log", lambda alerts: alert_cards(alerts, VIEWER_ZONE))
+        self._redraw("candles", "recent_bars", lambda bars: chart_candles(bars, coins))
+        self._redraw("cards", "alert_log", alert_cards)
 
     def _redraw(self, name: str, source: str, draw: Callable[[DataFrame], DataFrame]) -> None:
         table = self.table(source)
@@ -181,5 +190,6 @@ def live_cadence_run(spark: SparkSession, data_dir: str, speed: float = 30) -> D
     warehouse = Warehouse(new_folder(spark, "live"))
     with LiveSystem(spark, data_dir, warehouse, Cadence().faster(speed), next_check_time) as system:
         system.catch_up()
-    logged = system.table("alert_log").read().groupBy("coin_id").agg(F.count("*").alias("alert_count"))
+    alert_log = system.table("alert_log").read()
+    logged = alert_log.groupBy("coin_id").agg(F.count("*").alias("alert_count"))
     return system.table("candles").read().join(logged, "coin_id", "left").fillna({"alert_count": 0})

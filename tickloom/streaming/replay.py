@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.sources.files import Files
+from tickloom.sources.parquet import write_table
 from tickloom.sources.streams import StreamJob
-from tickloom.sources.tables import write_table
 from tickloom.sources.workspace import new_folder
 
 Start = Callable[[SparkSession, StreamJob], StreamingQuery]

@@ -73,7 +73,7 @@ def start_sliding_ranges(
 
 
 def sliding_range_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute price ranges that slide by a minute, to catch moves that one-minute bars split."""
+    """Five-minute ranges that slide by a minute, to catch moves that one-minute bars split."""
     periods = coin_periods(load_ticks(spark, data_dir), RANGE_MINUTES * MINUTE)
     on_heap = fits_on_heap(periods, entries_per_key=2 * RANGE_MINUTES - 1)
     job = StreamJob.over_table(spark, data_dir, "silver_ticks", on_heap)
