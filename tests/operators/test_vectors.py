@@ -1,4 +1,4 @@
-"""Correlations, similar pairs, principal components and connected components against numpy."""
+"""The operators on packed series, matrices and graphs, against numpy."""
 
 from itertools import combinations, pairwise
 
@@ -9,6 +9,7 @@ import pytest
 from tests.support import frame, records
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import correlate
+from tickloom.operators.exceedances import count_exceedances
 from tickloom.operators.principal import leading_component
 from tickloom.operators.series import PackedSeries
 from tickloom.operators.similarity import similar_candidates
@@ -51,6 +52,22 @@ def test_correlations_use_exactly_the_common_steps(spark, steps_per_slice, block
     ]
 
 
+@pytest.mark.parametrize("max_cells", [10**6, 50], ids=["one_slice", "many_slices"])
+def test_exceedances_are_counted_per_group(spark, max_cells):
+    random = np.random.default_rng(5)
+    matrix = with_gaps(random, random.integers(0, 6, (6, 60)), 0.3)
+    members = {1: [0], 2: [0, 1, 2, 3, 4, 5], 3: [5, 0, 2], 4: [1, 2], 5: [3, 4]}
+    groups = [(limit, limit, [*map(key, rows), "unknown"]) for limit, rows in members.items()]
+    groups = frame(spark, [*groups, (9, 0, [])], "group bigint, limit double, keys array<string>")
+
+    found = count_exceedances(points_of(spark, matrix), groups, max_cells)
+    assert records(found, "group", "total", "key_count", "peak", "peak_step") == [
+        (limit, above.sum(), above.any(axis=1).sum(), at_once.max(), at_once.argmax() - 20)
+        for limit, rows in members.items()
+        if (at_once := (above := matrix[rows] > limit).sum(axis=0)).any()
+    ]
+
+
 def test_hashing_finds_planted_twins_among_few_candidates(spark):
     random = np.random.default_rng(2)
     matrix = random.normal(size=(400, 200))
@@ -63,13 +80,15 @@ def test_hashing_finds_planted_twins_among_few_candidates(spark):
     assert len(found) < 2 * len(twins)
 
 
-@pytest.mark.parametrize("max_direct_steps", [1_000, 10], ids=["one_pass", "iterated"])
-def test_the_leading_component_is_the_greatest_eigenpair(spark, max_direct_steps):
+@pytest.mark.parametrize(
+    ("keys", "steps"), [(50, 12), (12, 50), (30, 30)], ids=["few_steps", "few_keys", "iterated"]
+)
+def test_the_leading_component_is_the_greatest_eigenpair(spark, keys, steps):
     random = np.random.default_rng(3)
-    common = np.outer(random.normal(1, 1, 12), random.normal(size=50))
+    common = np.outer(random.normal(1, 1, keys), random.normal(size=steps))
     matrix = with_gaps(random, common + random.normal(0, 0.3, common.shape), 0.1)
 
-    loadings, eigenvalue = leading_component(points_of(spark, matrix), max_direct_steps)
+    loadings, eigenvalue = leading_component(points_of(spark, matrix), max_short_side=20)
     vectors, singular_values, _ = np.linalg.svd(np.nan_to_num(matrix))
     expected = vectors[:, 0] * np.sign(vectors[:, 0].sum())
     assert eigenvalue == pytest.approx(singular_values[0] ** 2, rel=1e-9)

@@ -33,9 +33,10 @@ def bronze_of(spark, *rows):
 
 def test_every_message_goes_to_silver_or_to_quarantine(spark, tmp_path):
     bronze = bronze_of(spark, message(0, 1.5), message(1, "1.5"), message(2, None))
-    quarantine = enforce_schema(bronze, f"{tmp_path}/silver", f"{tmp_path}/quarantine")
+    quarantine = enforce_schema(bronze, f"{tmp_path}/split")
     assert records(quarantine, "reason") == [("missing_field",), ("wrong_type",)]
-    assert records(read_table(spark, f"{tmp_path}/silver")) == [tick("a", 0, 1.5, volume=None)]
+    silver = read_table(spark, f"{tmp_path}/split/table=silver", schemas.SILVER)
+    assert records(silver) == [tick("a", 0, 1.5, volume=None)]
 
 
 def test_writing_silver_again_replaces_only_the_hours_written(spark, table):

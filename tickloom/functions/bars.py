@@ -1,5 +1,6 @@
 """Measures of one bar, read from its avg_price, min_price and max_price columns."""
 
+import sys
 from collections.abc import Callable
 from functools import reduce
 from operator import and_, or_
@@ -39,5 +40,5 @@ def is_alert(value: ColumnOrName, threshold: float | Column = ALERT_THRESHOLD) -
 
 
 def log_range() -> Column:
-    """The range on a logarithmic scale, offset so that flat bars stay finite."""
-    return F.log(0.01 + 100 * F.abs(F.col("max_price") - F.col("min_price")) / F.col("avg_price"))
+    """The range on a logarithmic scale, which stays finite for flat bars and for absurd ones."""
+    return F.log(0.01 + F.least(F.abs(range_pct()), F.lit(sys.float_info.max)))

@@ -28,6 +28,12 @@ def nan_to_null(value: ColumnOrName) -> Column:
     return F.when(~F.isnan(value), as_column(value))
 
 
+def log_ratio(new: ColumnOrName, old: ColumnOrName) -> Column:
+    """ln(new / old) of two positive numbers; finite even if the quotient is beyond a double."""
+    direct = F.log(as_column(new) / as_column(old))
+    return F.when(direct < math.inf, direct).otherwise(F.log(new) - F.log(old))
+
+
 def round_exact(value: ColumnOrName, places: int, ties_to_even: bool = True) -> Column:
     """Round a double by its exact binary value, so that 2.675 becomes 2.67. Zero is unsigned.
 

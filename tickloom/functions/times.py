@@ -8,7 +8,6 @@ from tickloom.functions.columns import ColumnOrName
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
 
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.series import MAX_MATRIX_CELLS, PackedSeries, block_of, unpack
 from tickloom.sources.workspace import checkpointed
 
@@ -34,16 +35,8 @@ def correlate(series: PackedSeries, pairs: DataFrame, block_count: int | None =
     blocks = block_of("key_a", block_count), block_of("key_b", block_count)
     tiled = pairs.withColumn("tile", F.least(*blocks) * block_count + F.greatest(*blocks))
 
-    tiles_by_key = (
-        tiled.select("tile", F.explode(F.array("key_a", "key_b")).alias("key"))
-        .distinct()
-        .groupBy("key")
-        .agg(F.collect_list("tile").alias("tiles"))
-    )
-    supply = series.slices.join(tiles_by_key, "key").select(
-        F.explode("tiles").alias("tile"), "slice", "key", "offsets", "values"
-    )
-    demand = tiled.withColumn("slice", F.explode(F.lit(list(series.widths)).cast("array<bigint>")))
+    needs = tiled.select("tile", F.explode(F.array("key_a", "key_b")).alias("key"))
+    demand, supply = _per_common_slice(tiled, series), series.copies_for(needs, "tile")
 
     schema = StructType([*pairs.schema, *(StructField(name, DoubleType()) for name in _MOMENTS)])
     moments = (
@@ -60,6 +53,18 @@ def correlate(series: PackedSeries, pairs: DataFrame, block_count: int | None =
     )
 
 
+def _per_common_slice(pairs: DataFrame, series: PackedSeries) -> DataFrame:
+    """Each pair once for every `slice` in which both of its keys have values."""
+    if len(series.widths) == 1:
+        return pairs.withColumn("slice", F.lit(*series.widths).cast("bigint"))
+    occupied = series.slices.groupBy("key").agg(F.collect_list("slice"))
+    found = pairs
+    for side in "ab":
+        found = lookup_join(found, occupied.toDF(f"key_{side}", f"slices_{side}"), [f"key_{side}"])
+    common = F.array_intersect("slices_a", "slices_b")
+    return found.select(*pairs.columns, F.explode(common).alias("slice"))
+
+
 def _choose_block_count(series: PackedSeries, pairs: DataFrame) -> int:
     """As few blocks as keep every core busy and each tile's series and pairs within memory."""
     pair_count = pairs.count()

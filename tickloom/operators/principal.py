@@ -1,8 +1,8 @@
 """The leading eigenvector of Z times Z transposed, for a sparse matrix Z of keys by steps.
 
-The matrix of keys by keys is never formed. With few steps, one pass sums the small matrix of
-steps by steps, which has the same eigenvalues. With many, the Lanczos method multiplies by Z
-through joins and keeps every vector in a table.
+If Z has few keys or few steps, one pass sums the small square matrix of that side; both sides have
+the same eigenvalues. Otherwise the Lanczos method multiplies by Z through joins and keeps every
+vector in a table, so no large square matrix is ever formed.
 """
 
 import math
@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from tickloom.operators.joins import lookup_join
 from tickloom.sources.workspace import checkpointed
 
 # The small matrix takes at most 32 MB.
-MAX_DIRECT_STEPS = 2_048
+MAX_SHORT_SIDE = 2_048
 
 _BASIS_SIZE = 20
 _MAX_RESTARTS = 50
@@ -27,43 +28,35 @@ _TOLERANCE = 1e-11
 
 
 def leading_component(
-    entries: DataFrame, max_direct_steps: int = MAX_DIRECT_STEPS
+    entries: DataFrame, max_short_side: int = MAX_SHORT_SIDE
 ) -> tuple[DataFrame, float]:
     """Each `key` with its `loading`, of unit length and with a positive sum, and the eigenvalue.
 
     `entries` has the columns key, step and value. It is read several times and is not all zero.
     """
-    steps = entries.select("step").distinct().limit(max_direct_steps + 1).collect()
-    if not steps:
-        return entries.select("key", F.col("value").alias("loading")), 0.0
-    if len(steps) <= max_direct_steps:
-        return _from_small_matrix(entries, np.sort([row.step for row in steps]))
+    for side, solve in (("step", _from_few_steps), ("key", _from_few_keys)):
+        labels = entries.select(side).distinct().limit(max_short_side + 1).collect()
+        if not labels:
+            return entries.select("key", F.col("value").alias("loading")), 0.0
+        if len(labels) <= max_short_side:
+            return solve(entries, pa.array(sorted(label for (label,) in labels)))
     return _by_lanczos(entries)
 
 
-def _from_small_matrix(entries: DataFrame, steps: np.ndarray) -> tuple[DataFrame, float]:
-    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Z transposed times Z for one task's keys, followed by one line of Z's column sums."""
-        total = np.zeros((len(steps) + 1, len(steps)))
-        for batch in batches:
-            block = _dense(batch, steps)
-            total += np.vstack([block.T @ block, block.sum(axis=0)])
-        yield pa.record_batch([np.arange(len(total)), list(total)], ["line", "sums"])
+def _from_few_keys(entries: DataFrame, keys: pa.Array) -> tuple[DataFrame, float]:
+    products, _ = _sum_products(_vectors(entries, "step", "key"), keys)
+    eigenvalues, eigenvectors = np.linalg.eigh(products)
+    loadings = eigenvectors[:, -1] * math.copysign(1, eigenvectors[:, -1].sum())
+    table = entries.sparkSession.createDataFrame(pa.table({"key": keys, "loading": loadings}))
+    return table, float(eigenvalues[-1])
 
-    points = F.collect_list(F.struct("step", "value")).alias("points")
-    by_key = checkpointed(
-        entries.groupBy("key").agg(points).select("key", "points.step", "points.value")
-    )
-    lines = (
-        by_key.mapInArrow(sum_products, "line bigint, sums array<double>")
-        .groupBy("line")
-        .agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
-        .collect()
-    )
-    *products, column_sums = (row.sums.toArray() for row in sorted(lines, key=lambda row: row.line))
+
+def _from_few_steps(entries: DataFrame, steps: pa.Array) -> tuple[DataFrame, float]:
+    by_key = checkpointed(_vectors(entries, "key", "step"))
+    products, step_sums = _sum_products(by_key, steps)
     eigenvalues, eigenvectors = np.linalg.eigh(products)
     weights = eigenvectors[:, -1] / math.sqrt(eigenvalues[-1])
-    weights *= math.copysign(1, column_sums @ weights)
+    weights *= math.copysign(1, step_sums @ weights)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,10 +65,36 @@ def _from_small_matrix(entries: DataFrame, steps: np.ndarray) -> tuple[DataFrame
     return by_key.mapInArrow(weigh, "key string, loading double"), float(eigenvalues[-1])
 
 
-def _dense(batch: pa.RecordBatch, steps: np.ndarray) -> np.ndarray:
-    block = np.zeros((len(batch), len(steps)))
-    rows = np.repeat(np.arange(len(batch)), batch["step"].value_lengths().to_numpy())
-    columns = np.searchsorted(steps, batch["step"].flatten().to_numpy())
+def _vectors(entries: DataFrame, long_side: str, short_side: str) -> DataFrame:
+    """One sparse vector, as the arrays `label` and `value`, for each item of the long side."""
+    points = F.collect_list(F.struct(F.col(short_side).alias("label"), "value")).alias("points")
+    return entries.groupBy(long_side).agg(points).select(long_side, "points.label", "points.value")
+
+
+def _sum_products(vectors: DataFrame, labels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the vectors' outer products, and the sum of the vectors themselves."""
+
+    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(labels) + 1, len(labels)))
+        for batch in batches:
+            block = _dense(batch, labels)
+            total += np.vstack([block.T @ block, block.sum(axis=0)])
+        yield pa.record_batch([np.arange(len(total)), list(total)], ["line", "sums"])
+
+    lines = (
+        vectors.mapInArrow(sum_in_task, "line bigint, sums array<double>")
+        .groupBy("line")
+        .agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
+        .collect()
+    )
+    total = np.array([row.sums.toArray() for row in sorted(lines, key=lambda row: row.line)])
+    return total[:-1], total[-1]
+
+
+def _dense(batch: pa.RecordBatch, labels: pa.Array) -> np.ndarray:
+    block = np.zeros((len(batch), len(labels)))
+    rows = np.repeat(np.arange(len(batch)), batch["label"].value_lengths().to_numpy())
+    columns = pc.index_in(batch["label"].flatten(), labels).to_numpy()
     block[rows, columns] = batch["value"].flatten().to_numpy()
     return block
 

@@ -39,7 +39,7 @@ def with_exponential_averages(
 
     `averages` maps each new column to the column to smooth and a span. An average starts at the
     first value and moves 2/(span+1) of the way to each later one. A key has at most one row per
-    minute, and values are finite.
+    minute, and values lie within ±1e200.
     """
     values, spans = zip(*averages.values())
     if min(spans) < 2:

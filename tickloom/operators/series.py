@@ -57,6 +57,12 @@ class PackedSeries:
         """Each `key` with its number of values, `length`."""
         return self.slices.groupBy("key").agg(F.sum(F.size("values")).alias("length"))
 
+    def copies_for(self, needs: DataFrame, place: str) -> DataFrame:
+        """The slices of each `key` in `needs`, once for every distinct `place` named with it."""
+        places = needs.select("key", place).distinct().groupBy("key").agg(F.collect_list(place))
+        copies = self.slices.join(places.toDF("key", place), "key")
+        return copies.withColumn(place, F.explode(place))
+
 
 def block_of(key: str, block_count: int) -> Column:
     """Deal keys evenly into blocks."""

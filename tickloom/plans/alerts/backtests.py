@@ -10,11 +10,11 @@ from tickloom.defaults import ALERT_THRESHOLD, CHECK_INTERVAL, STALE_AFTER, WATE
 from tickloom.functions.bars import all_prices, is_alert, volatility
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.quantiles import quantile_columns, quantile_sketch
-from tickloom.functions.times import MINUTE, WEEK, period_index, plus_seconds
-from tickloom.operators.joins import lookup_join
+from tickloom.functions.times import MINUTE, period_index, plus_seconds
+from tickloom.operators.exceedances import count_exceedances
 from tickloom.operators.ordered import seconds_range, with_nearby, with_next_within
 from tickloom.operators.runs import merge_runs
-from tickloom.plans.inputs import greatest, listed, rated_bars, sound_bars, watched_coins
+from tickloom.plans.inputs import greatest, listed, rated_bars, sound_bars, watched_ids
 from tickloom.sources.tables import load_bars, load_coins, load_watchlists
 
 SWEEP_THRESHOLDS = (0.02, 0.05, 0.1, 0.25, 0.5, 1.0)
@@ -172,51 +172,31 @@ def alert_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_follow_through(load_bars(spark, data_dir))
 
 
-def estimate_webhook_load(watchlists: DataFrame, bars: DataFrame) -> DataFrame:
-    """The alerts that each list's webhook would get in all, and in its busiest minute.
-
-    Bars are judged once per threshold in use for their coin, not once per list. The alerting
-    minutes of a week travel as one array and are unpacked only after the last large shuffle.
-    """
-    setting = ["coin_id", "threshold"]
-    threshold = F.coalesce("threshold", F.lit(ALERT_THRESHOLD)).alias("threshold")
-    members = watched_coins(watchlists).select("watchlist_id", "coin_id", threshold)
-    alerting_minutes = (
-        lookup_join(rated_bars(bars), members.select(*setting).distinct(), ["coin_id"])
-        .where(is_alert("volatility", F.col("threshold")))
-        .groupBy(*setting, period_index("window_start", WEEK).alias("week"))
-        .agg(F.collect_list(period_index("window_start", MINUTE)).alias("minutes"))
-    )
-    offered = lookup_join(members, alerting_minutes, setting)
-
-    totals = offered.groupBy("watchlist_id").agg(
-        F.sum(F.size("minutes")).alias("alert_count"),
-        F.count_distinct("coin_id").alias("alerting_coins"),
+def measure_webhook_load(watchlists: DataFrame, bars: DataFrame) -> DataFrame:
+    """The alerts that each list's webhook would get in all, and in its busiest minute."""
+    lists = watchlists.select(
+        F.col("watchlist_id").alias("group"),
+        F.coalesce("threshold", F.lit(ALERT_THRESHOLD)).alias("limit"),
+        watched_ids().alias("keys"),
     )
-    peaks = (
-        offered.repartition("watchlist_id", "week")
-        .select("watchlist_id", "week", F.explode("minutes").alias("minute"))
-        .groupBy("watchlist_id", "week", "minute")
-        .count()
-        .groupBy("watchlist_id", "count")
-        .agg(F.min("minute").alias("minute"))
-        .groupBy("watchlist_id")
-        .agg(
-            F.max("count").alias("peak_alerts"),
-            F.timestamp_seconds(F.max_by("minute", "count") * MINUTE).alias("peak_minute"),
-        )
+    sizes = (
+        rated_bars(bars)
+        .where(is_alert("volatility", lists.select(F.min("limit")).scalar()))
+        .select("coin_id", period_index("window_start", MINUTE), F.abs("volatility"))
     )
-    return (
-        watchlists.select("watchlist_id")
-        .join(totals, "watchlist_id", "left")
-        .join(peaks, "watchlist_id", "left")
-        .fillna(0, ["alert_count", "alerting_coins", "peak_alerts"])
+    loads = lists.join(count_exceedances(sizes, lists), "group", "left").select(
+        F.col("group").alias("watchlist_id"),
+        F.col("total").alias("alert_count"),
+        F.col("key_count").alias("alerting_coins"),
+        F.col("peak").alias("peak_alerts"),
+        F.timestamp_seconds(F.col("peak_step") * MINUTE).alias("peak_minute"),
     )
+    return loads.fillna(0)
 
 
 def watchlist_alert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each watchlist would get over Gold's history, and in its busiest minute."""
-    return estimate_webhook_load(load_watchlists(spark, data_dir), load_bars(spark, data_dir))
+    return measure_webhook_load(load_watchlists(spark, data_dir), load_bars(spark, data_dir))
 
 
 def summarize_volatility(bars: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.bars import all_prices, volatility
-from tickloom.functions.numbers import is_positive
+from tickloom.functions.numbers import is_positive, log_ratio
 from tickloom.functions.times import MINUTE, period_index, period_start
 from tickloom.operators.crowds import MAX_GROUP_ROWS, split_by_size
 from tickloom.operators.ordered import with_previous_within
@@ -101,7 +101,7 @@ def minute_returns(bars: DataFrame) -> DataFrame:
     return paired.where(F.col("previous").isNotNull()).select(
         "coin_id",
         period_index("window_start", MINUTE).alias("minute"),
-        F.log(F.col("avg_price") / F.col("previous.avg_price")).alias("log_return"),
+        log_ratio("avg_price", "previous.avg_price").alias("log_return"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.bars import volatility
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.times import utc_date
+from tickloom.functions.times import DAY, period_index, utc_date
 from tickloom.plans.ingest.messages import parse_messages, silver_columns
 from tickloom.plans.layers.silver import CALENDAR_COLUMNS, by_calendar, first_arrivals
 from tickloom.plans.market.bars import with_price_change
@@ -60,8 +60,8 @@ def backfill_bars(ticks: DataFrame, gold: VersionedTable) -> None:
     computed = flatten_windows(aggregate_bars(ticks)).select(*BAR_KEY, *BAR_PRICES)
     versions = computed.withColumn("is_computed", F.lit(True))
     if gold.version:
-        days = [row[0] for row in ticks.select(utc_date("api_timestamp")).distinct().collect()]
-        touched = gold.read().where(F.col(BAR_DATE).isin(days))
+        days = ticks.select(period_index("api_timestamp", DAY)).distinct().collect()
+        touched = gold.read().where(F.unix_date(BAR_DATE).isin([day for (day,) in days]))
         versions = versions.union(touched.select(*computed.columns, F.lit(False)))
 
     # Grouping, unlike an equi-join, matches a null coin with a null coin.

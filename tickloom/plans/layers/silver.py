@@ -21,29 +21,31 @@ TICK_KEY = ["api_timestamp", "coin_id"]
 CALENDAR_COLUMNS = ["event_year", "event_month", "event_day", "event_hour"]
 
 
-def enforce_schema(bronze: DataFrame, silver_path: str, quarantine_path: str) -> DataFrame:
-    """Write sound messages to a new Silver table and the others to a quarantine, which is returned.
+def enforce_schema(bronze: DataFrame, folder: str) -> DataFrame:
+    """Write sound messages, typed, to a Silver table and the others to a quarantine, in one pass.
 
-    Fails unless the two tables together hold as many rows as Bronze.
+    The tables are the subfolders `table=silver` and `table=quarantine`, and only the second keeps
+    the messages' text. Fails unless they hold as many rows as Bronze. Returns the quarantine.
     """
-    judged = judge_messages(bronze)
     is_sound = F.col("reason").isNull()
-    # Messages are parsed once for both tables; only the rejected ones need their text afterwards.
-    judged = checkpointed(judged.withColumn("msg_value", F.when(~is_sound, F.col("msg_value"))))
-    silver = stored(silver_columns(judged.where(is_sound)), silver_path)
-    quarantine = stored(judged.where(~is_sound).select(*bronze.columns, "reason"), quarantine_path)
+    routed = judge_messages(bronze).withColumns(
+        {
+            "table": F.when(is_sound, "silver").otherwise("quarantine"),
+            **{text: F.when(~is_sound, F.col(text)) for text in ("msg_key", "msg_value")},
+        }
+    )
+    written = stored(routed, folder, ["table"])
 
-    received, accepted, rejected = bronze.count(), silver.count(), quarantine.count()
-    if accepted + rejected != received:
-        raise RuntimeError(f"{received} messages, but {accepted} accepted and {rejected} rejected")
-    log.info("accepted %d and rejected %d messages", accepted, rejected)
-    return quarantine
+    received, counts = bronze.count(), dict(written.groupBy("table").count().collect())
+    if sum(counts.values()) != received:
+        raise RuntimeError(f"{received} messages were read, but {counts} were written")
+    log.info("wrote %s to %s", counts, folder)
+    return written.where(F.col("table") == "quarantine").select(*bronze.columns, "reason")
 
 
 def silver_enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split Bronze into typed Silver and a quarantine, which gives each bad message's reason."""
-    folder = new_folder(spark, "enforce-schema")
-    return enforce_schema(load_bronze(spark, data_dir), f"{folder}/silver", f"{folder}/quarantine")
+    return enforce_schema(load_bronze(spark, data_dir), new_folder(spark, "enforce-schema"))
 
 
 def first_arrivals(ticks: DataFrame) -> DataFrame:

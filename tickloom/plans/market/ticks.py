@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LEAD_COIN, STALE_AFTER
+from tickloom.functions.numbers import log_ratio
 from tickloom.functions.times import (
     HOUR,
     MICROS_PER_SECOND,
@@ -72,7 +73,7 @@ def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_realized_volatility(ticks: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Per coin and hour, the root of the summed squares of the tick-to-tick log returns."""
-    inner = F.log(F.col("price") / F.col("price_before"))
+    inner = log_ratio("price", "price_before")
     stretches = _summarize_stretches(
         quotes_by_stretch(ticks, max_rows=max_rows),
         F.count(inner).alias("returns"),
@@ -83,7 +84,7 @@ def measure_realized_volatility(ticks: DataFrame, max_rows: int = MAX_GROUP_ROWS
     )
     opening = F.when(
         seconds_between("previous.last_time", "first_time") <= STALE_AFTER,
-        F.log(F.col("first_price") / F.col("previous.last_price")),
+        log_ratio("first_price", "previous.last_price"),
     )
     squares = F.sum(F.col("squares") + F.coalesce(opening * opening, F.lit(0.0)))
     return (

@@ -12,7 +12,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite_or_null, is_positive
+from tickloom.functions.numbers import finite_or_null, is_positive, log_ratio
 from tickloom.functions.times import MINUTE, period_start
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ordered import with_previous_within
@@ -51,7 +51,7 @@ def describe_minutes(ticks: DataFrame) -> DataFrame:
 
     def change(new: str, old: str) -> Column:
         known = is_positive(new) & is_positive(old)
-        return F.when(known, 100 * F.log(F.col(new) / F.col(old))).otherwise(0.0)
+        return F.when(known, 100 * log_ratio(new, old)).otherwise(0.0)
 
     return minutes.where(F.col("previous").isNotNull()).select(
         "coin_id",

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -91,15 +90,7 @@ def predict_alerts(bars: DataFrame) -> Forecast:
     else:
         probability = F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
     scored = held_out.withColumn("alert_probability", probability)
-
-    def area_under_roc(score: str) -> float:
-        counts = scored.groupBy(_rounded(score, 3), label).count()
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, weightCol="count")
-        return evaluator.evaluate(counts)
-
-    quality = dict.fromkeys(["model_auc", "own_range_auc"])
-    if scored.agg(F.min("next_alerts") < F.max("next_alerts")).first()[0]:
-        quality = dict(zip(quality, map(area_under_roc, ["alert_probability", "log_range"])))
+    quality = _areas_under_roc(scored, model_auc="alert_probability", own_range_auc="log_range")
     columns = ("coin_id", "window_start", "next_alerts", "alert_probability")
     return Forecast(scored.select(*columns), quality)
 
@@ -155,6 +146,26 @@ def _recent_mean(value: Column, window: WindowSpec, minutes: int) -> Column:
     return total / (F.count("*").over(so_far) - F.count("*").over(older))
 
 
+def _areas_under_roc(scored: DataFrame, **scores: str) -> dict[str, float | None]:
+    """For each score, the chance that it is higher before an alert than before a calm bar.
+
+    All scores are counted in one pass, by their first three decimals, so few rows are sorted.
+    """
+    values = F.array([_rounded(column, 3) for column in scores.values()])
+    named = F.explode(F.map_from_arrays(F.lit(list(scores)), values)).alias("name", "score")
+    alerts, calm = F.count_if("next_alerts"), F.count_if(~F.col("next_alerts"))
+    calm_below = F.sum("calm").over(Window.partitionBy("name").orderBy("score")) - F.col("calm") / 2
+    areas = (
+        scored.select("next_alerts", named)
+        .groupBy("name", "score")
+        .agg(alerts.alias("alerts"), calm.cast("double").alias("calm"))
+        .withColumn("wins", F.col("alerts") * calm_below)
+        .groupBy("name")
+        .agg(F.try_divide(F.sum("wins"), F.sum("alerts") * F.sum("calm")))
+    )
+    return dict.fromkeys(scores) | dict(areas.collect())
+
+
 def _rounded(name: str, places: int) -> Column:
     return (F.rint(F.col(name) * 10**places) / 10**places).alias(name)
 

@@ -14,6 +14,7 @@ _PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
 
 _HEAP_BYTES_PER_ENTRY = 400
 _HEAP_SHARE = 0.25
+_MAX_ROWS_PER_KEY = 50
 
 
 def state_settings(spark: SparkSession, on_heap: bool, keeps_running: bool) -> dict[str, str]:
@@ -35,10 +36,16 @@ def state_settings(spark: SparkSession, on_heap: bool, keeps_running: bool) -> d
 
 
 def fits_on_heap(keys: DataFrame, entries_per_key: int = 1) -> bool:
-    """Whether state for every distinct row of `keys` would fit even if one executor held it all."""
-    key_count = keys.agg(F.approx_count_distinct(F.xxhash64("*"))).first()[0]
-    needed = key_count * entries_per_key * _HEAP_BYTES_PER_ENTRY
-    return needed <= _HEAP_SHARE * _executor_heap_bytes(keys.sparkSession)
+    """Whether state for every distinct row of `keys` would fit even if one executor held it all.
+
+    The row count, which Parquet knows without a scan, decides for small and for very large inputs.
+    """
+    budget = _HEAP_SHARE * _executor_heap_bytes(keys.sparkSession)
+    capacity = budget / (entries_per_key * _HEAP_BYTES_PER_ENTRY)
+    key_count = keys.count()
+    if capacity < key_count <= _MAX_ROWS_PER_KEY * capacity:
+        key_count = keys.agg(F.approx_count_distinct(F.xxhash64("*"))).first()[0]
+    return key_count <= capacity
 
 
 def _executor_heap_bytes(spark: SparkSession) -> int:

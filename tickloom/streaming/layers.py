@@ -92,12 +92,11 @@ def gold_restart_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold from one day's ingestion at a time, stopping and restarting between the days.
 
     Open bars and the watermark carry over, so a tick that comes after its bar has closed is lost.
+    The restart after the last day finds no input and adds nothing.
     """
     ticks = load_ticks(spark, data_dir).drop("volume_24h")
-    job = replay(
-        ticks,
-        period_index("ingestion_timestamp", DAY),
-        partial(start_gold, count_ticks=True),
-        fits_on_heap(coin_periods(ticks, MINUTE)),
-    )
+    start = partial(start_gold, count_ticks=True)
+    on_heap = fits_on_heap(coin_periods(ticks, MINUTE))
+    job = replay(ticks, period_index("ingestion_timestamp", DAY), start, on_heap)
+    start(spark, job).awaitTermination()
     return flatten_windows(job.read_target(spark, f"{schemas.GOLD}, tick_count bigint"))
