@@ -98,7 +98,15 @@ def test_layers_are_rebuilt_from_compacted_bronze(spark, run, assert_table, host
     assert_table("gold", layers_sql.GOLD_REBUILD_FROM_BRONZE)
 
 
-def test_deliveries_are_appended_to_a_stored_log(run, assert_table):
+def test_deliveries_are_appended_to_a_stored_log(run, assert_table, capsys):
     run("store_alerts {data}/alert_log.parquet {out}/log")
     run("log_deliveries {data}/alert_deliveries.parquet {out}/log")
     assert_table("log", ALERT_LOG_APPEND, "appended")
+    run("consolidate {out}/log")
+    assert capsys.readouterr().out.count("/log/data/") == 2
+    assert_table("log", ALERT_LOG_APPEND, "appended")
+
+
+def test_sql_sees_the_tables_of_a_folder(run, capsys):
+    run("sql {data} 'SELECT min_by(coin_name, list_position) FROM coins'")
+    assert "Never-Quoted" in capsys.readouterr().out

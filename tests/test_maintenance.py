@@ -15,6 +15,7 @@ from tickloom.plans.layers.silver import enforce_schema, merge_messages, write_p
 from tickloom.sources import schemas
 from tickloom.sources.tables import read_table
 from tickloom.sources.versioned import VersionedTable
+from tickloom.streaming.live import update_recent_alerts
 
 
 @pytest.fixture
@@ -106,10 +107,27 @@ def test_the_worker_alerts_once_per_check_until_the_bar_is_stale(spark, table):
     watchlists = frame(spark, [(1, "a,a", None, 204), (2, "a", None, None)], schemas.WATCHLISTS)
     bars = bars_of(spark, bar("a", -1, 0.5, 0.25, 0.75))
     coins = frame(spark, [coin("a", low_price=True)], schemas.COINS)
-    for seconds in (60, 60, 300, 301):
+    for seconds in (300, 300, 60, 60, 301):
         run_cycle(watchlists, bars, at(seconds), table("outbox"), table("log"), coins)
 
     assert records(table("log").read(), "logged_at") == [(at(60),), (at(300),)]
     outbox = records(table("outbox").read(), "status", "payload")
     assert [status for status, _ in outbox] == ["failed", "failed", "sent", "sent"]
     assert json.loads(outbox[0][1])["content"].splitlines()[1] == "**Average Price:** $0.5000"
+
+
+def test_recent_alerts_follow_the_log_through_appends_and_a_rewrite(spark, table):
+    def alerts(seconds):
+        rows = [(str(second), "a", 1.0, 1.0, 1.0, 0.5, at(second)) for second in seconds]
+        return frame(spark, rows, schemas.ALERT_LOG)
+
+    def recent():
+        update_recent_alerts(table("log"), table("recent"))
+        return sorted(int(name) for (name,) in records(table("recent").read(), "alert_id"))
+
+    table("log").append(alerts(range(10, 40)))
+    assert recent() == list(range(20, 40))
+    table("log").append(alerts([0, 40]))
+    assert recent() == list(range(21, 41))
+    table("log").replace(table("log").read())
+    assert recent() == list(range(21, 41))

@@ -78,8 +78,9 @@ def test_factor_loadings_equal_a_dense_decomposition(spark, data_dir):
         assert [row[2:] for row in found] == [pytest.approx((each, share)) for each in loadings]
 
 
-def test_clusters_are_tight_settled_and_repeatable(spark):
-    data_dir = sample_dir("sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_clusters_are_tight_settled_and_repeatable(spark, scale):
+    data_dir = sample_dir(scale)
     found = records(coin_behaviour_clusters(spark, data_dir))
     traits = run_sql(COIN_TRAITS, data_dir).to_pandas().set_index("coin_id").sort_index()
     assert [row[:3] for row in found] == [pytest.approx(row[:3]) for row in traits.itertuples()]

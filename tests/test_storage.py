@@ -74,6 +74,13 @@ def test_a_versioned_table_is_no_stream_source(spark, table):
         StreamJob(table.path, "target", "checkpoint").read(spark, LAYOUT)
 
 
+def test_a_delta_table_is_never_read_as_plain_parquet(spark, tmp_path):
+    land(tmp_path, [(1, "removed")], LAYOUT)
+    (tmp_path / "_delta_log").mkdir()
+    with pytest.raises(Exception, match="(?i)delta"):
+        read_table(spark, str(tmp_path)).collect()
+
+
 def test_working_data_goes_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))

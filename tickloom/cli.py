@@ -32,6 +32,8 @@ COMMANDS = (
     commands.backfill,
     commands.rebuild,
     commands.compact,
+    commands.consolidate,
+    commands.sql,
 )
 
 STREAMS = (

@@ -1,4 +1,4 @@
-"""The jobs that change lasting tables, as functions of their locations. All are safe to repeat."""
+"""The jobs on lasting tables, as functions of their locations. All are safe to repeat."""
 
 from datetime import datetime
 
@@ -18,6 +18,7 @@ from tickloom.sources.tables import (
     load_watchlists,
     read_gold,
     read_table,
+    register_tables,
     spread,
 )
 from tickloom.sources.versioned import VersionedTable
@@ -111,3 +112,17 @@ def compact(
     """Rewrite Bronze into a versioned table with few, evenly sized files per ingestion date."""
     messages = read_table(spark, bronze, schemas.BRONZE)
     compact_bronze(messages, VersionedTable(spark, target), file_bytes)
+
+
+def consolidate(spark: SparkSession, table: str) -> DataFrame:
+    """Rewrite a versioned table's many small appends as one, and list the folders now unused."""
+    versioned = VersionedTable(spark, table)
+    layout = versioned.partition_by
+    versioned.replace(versioned.read().hint("rebalance", *layout), layout)
+    return spark.createDataFrame(versioned.superseded_folders(), "string").toDF("superseded_folder")
+
+
+def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement in which each table of the folder is a view."""
+    register_tables(spark, data_dir)
+    return spark.sql(statement)

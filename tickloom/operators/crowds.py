@@ -1,4 +1,4 @@
-"""Tell the groups that fit in one task from those that need a distributed treatment."""
+"""Keep tasks small: tell the groups that fit in one from those that do not, and spread work."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -34,3 +34,11 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int = MAX_GROUP_R
     fits = F.col("_size").isNull()
     ordinary, crowded = (sized.where(test).select(*rows.columns) for test in (fits, ~fits))
     return Split(ordinary, crowded, largest)
+
+
+def deal_out(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows by a key to all tasks, ahead of a step that turns each row into many.
+
+    Left to itself, Spark would judge by their present size and give them to a few tasks only.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import STALE_AFTER
@@ -18,15 +18,16 @@ from tickloom.sources.versioned import WRITTEN_IN, VersionedTable
 from tickloom.sources.workspace import new_folder
 
 
-def append_once(alerts: DataFrame, table: VersionedTable, among: Column | None = None) -> None:
+def append_once(alerts: DataFrame, table: VersionedTable, batch_id: int = -1) -> None:
     """Append, in one atomic change, the alerts whose alert_id the table lacks. Safe to repeat.
 
-    `among` may name the only stored rows that can have those ids, so that others are not read.
+    A writer that always offers an alert under the same `batch_id` may give it. The table is then
+    not read at all for a batch that is newer than all before.
     """
-    if table.version:
-        known = table.read() if among is None else table.read().where(among)
-        alerts = alerts.join(known.select("alert_id"), "alert_id", "anti")
-    table.append(alerts)
+    is_new_batch = 0 <= table.last_batch < batch_id
+    if table.version and not is_new_batch:
+        alerts = alerts.join(table.read().select("alert_id"), "alert_id", "anti")
+    table.append(alerts, batch_id=batch_id)
 
 
 def first_successes(deliveries: DataFrame) -> DataFrame:

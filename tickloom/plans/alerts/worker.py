@@ -113,11 +113,12 @@ def run_cycle(
     messages = alerts.select(
         "alert_id", "watchlist_id", "coin_id", "status", "payload", now.alias("checked_at")
     )
-    append_once(messages, outbox, among=F.col("checked_at") == now)
+    cycle = int(check_time.timestamp()) if check_time else -1
+    append_once(messages, outbox, cycle)
     records = alerts.where(F.col("status") == "sent").select(
         "alert_id", "coin_id", *PRICES, "volatility", "logged_at"
     )
-    append_once(records, alert_log, among=F.col("logged_at") == now)
+    append_once(records, alert_log, cycle)
     return judged.select(
         "watchlist_id", "coin_id", "status", "window_start", "volatility", "logged_at"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import LEAD_COIN
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import correlate
+from tickloom.operators.crowds import deal_out
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.principal import leading_component
 from tickloom.operators.series import PackedSeries
@@ -64,10 +65,9 @@ def correlate_watched_pairs(watchlists: DataFrame, returns: PackedSeries) -> Dat
         .count()
     )
     chunk_start = F.explode(F.sequence(F.lit(1), F.size("coins"), F.lit(_COINS_PER_CHUNK)))
+    rest = F.slice("coins", "start", F.size("coins")).alias("rest")
     pairs = (
-        lists.withColumn("start", chunk_start)
-        .select("count", F.slice("coins", "start", F.size("coins")).alias("rest"))
-        .repartition("rest")
+        deal_out(lists.withColumn("start", chunk_start).select("count", rest), "rest")
         .select("*", F.posexplode(F.slice("rest", 1, _COINS_PER_CHUNK)).alias("place", "key_a"))
         .withColumn("key_b", F.explode(F.slice("rest", F.col("place") + 2, F.size("rest"))))
         .groupBy("key_a", "key_b")

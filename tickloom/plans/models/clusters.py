@@ -1,6 +1,6 @@
 """Kinds of coins, such as pegged, thin, liquid and wild ones, told by the shape of their bars."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +59,23 @@ def cluster_coins(bars: DataFrame, cluster_count: int = 4) -> DataFrame:
         .sortWithinPartitions("coin_id")
         .withColumn("features", array_to_vector(point))
     )
+    total_squares = summary.coins * sum(map(bool, summary.deviations))
+    return _fit(points, cluster_count, total_squares / 2).transform(points).drop("features")
+
+
+def _fit(points: DataFrame, cluster_count: int, good_cost: float) -> KMeansModel:
+    """The first fit without an empty cluster whose sum of squares is good, or else the best."""
     k_means = KMeans(k=cluster_count, tol=1e-3, maxIter=300, predictionCol="cluster_id")
+    complete = []
     for seed in _SEEDS:
-        clustered = k_means.setSeed(seed).fit(points).transform(points).drop("features")
-        if clustered.select("cluster_id").distinct().count() == cluster_count:
-            return clustered
-    raise RuntimeError(f"k-means left a cluster empty from each of {len(_SEEDS)} starts")
+        model = k_means.setSeed(seed).fit(points)
+        if min(model.summary.clusterSizes) > 0:
+            if model.summary.trainingCost <= good_cost:
+                return model
+            complete.append(model)
+    if not complete:
+        raise RuntimeError(f"k-means left a cluster empty from each of {len(_SEEDS)} starts")
+    return min(complete, key=lambda model: round(model.summary.trainingCost / good_cost, 6))
 
 
 def coin_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from tickloom.defaults import CHART_LENGTH, FEED_LENGTH, LEAD_COIN
 from tickloom.functions.bars import PRICES
 from tickloom.functions.numbers import finite_or_null
 from tickloom.functions.times import epoch_seconds, iso_text
+from tickloom.operators.crowds import deal_out
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ordered import top_overall, top_per_key
 from tickloom.plans.inputs import coin_bars, watched_coins
@@ -88,7 +89,7 @@ def feeds_by_watchlist(
     alerts = alert_log.select("alert_id", "coin_id", "volatility", "logged_at")
     contenders = top_per_key(alerts, ["coin_id"], _feed_order(), count, "rank").drop("rank")
     # A list is smaller than its feed, so it is cheaper to shuffle.
-    members = watched_coins(watchlists.repartition("watchlist_id"))
+    members = watched_coins(deal_out(watchlists, "watchlist_id"))
     offered = lookup_join(members, contenders, ["coin_id"])
     feeds = top_per_key(offered, ["watchlist_id"], _feed_order(), count, "feed_rank")
     return feeds.select("watchlist_id", "feed_rank", *alerts.columns)

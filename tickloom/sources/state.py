@@ -20,19 +20,22 @@ _MAX_ROWS_PER_KEY = 50
 def state_settings(spark: SparkSession, on_heap: bool, keeps_running: bool) -> dict[str, str]:
     """The settings for a job's state, to apply where the session has none of its own."""
     if on_heap:
-        return {
+        settings = {
             f"{_STORE}.providerClass": f"{_PROVIDERS}.HDFSBackedStateStoreProvider",
             "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
-            # Every partition writes files in every batch, however little state it has.
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         }
-    return {
-        f"{_STORE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
-        # Counting the entries would cost a read before every write.
-        f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        # A changelog makes small batches quick, but every restart has to replay it.
-        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
-    }
+    else:
+        settings = {
+            f"{_STORE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
+            # Counting the entries would cost a read before every write.
+            f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+            # A changelog makes small batches quick, but every restart has to replay it.
+            f"{_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+        }
+    if on_heap or _is_one_process(spark):
+        # Every partition writes files in every batch, however little state it has.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 def fits_on_heap(keys: DataFrame, entries_per_key: int = 1) -> bool:
@@ -48,9 +51,11 @@ def fits_on_heap(keys: DataFrame, entries_per_key: int = 1) -> bool:
     return key_count <= capacity
 
 
+def _is_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _executor_heap_bytes(spark: SparkSession) -> int:
-    context = spark.sparkContext
-    in_one_process = re.fullmatch(r"local(\[.*\])?", context.master)
-    setting = "spark.driver.memory" if in_one_process else "spark.executor.memory"
-    amount, unit = re.match(r"\s*(\d+)(\w?)", context.getConf().get(setting, "1g")).groups()
+    setting = "spark.driver.memory" if _is_one_process(spark) else "spark.executor.memory"
+    amount, unit = re.match(r"\s*(\d+)(\w?)", spark.conf.get(setting, "1g")).groups()
     return int(amount) * 1024 ** "bkmgtp".index(unit.lower() or "m")

@@ -15,6 +15,7 @@ from tickloom.sources.state import state_settings
 from tickloom.sources.tables import (
     fills_cluster,
     flatten_windows,
+    is_delta,
     read_gold,
     read_table,
     table_path,
@@ -49,7 +50,7 @@ class StreamJob:
     target: str
     checkpoint: str
     every_seconds: float | None = None
-    table_format: str = "parquet"
+    target_format: str = "parquet"
     max_files_per_batch: int | None = None
     state_on_heap: bool = False
 
@@ -64,9 +65,10 @@ class StreamJob:
     def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
         if VersionedTable(spark, self.source).version:
             raise ValueError(f"{self.source} is versioned, but a stream needs an append-only table")
-        reader = spark.readStream.format(self.table_format)
-        if self.table_format == "parquet":
-            reader = reader.schema(schema)
+        if is_delta(spark, self.source):
+            reader = spark.readStream.format("delta")
+        else:
+            reader = spark.readStream.format("parquet").schema(schema)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         if not Files(spark, self.source).is_file(self.source):
@@ -78,7 +80,7 @@ class StreamJob:
     def read_spread(self, spark: SparkSession, schema: str) -> DataFrame:
         """Read text for parsing. Batches are dealt out to more tasks unless the source is large."""
         rows = self.read(spark, schema)
-        is_large = fills_cluster(read_table(spark, self.source, schema, self.table_format))
+        is_large = fills_cluster(read_table(spark, self.source, schema))
         return rows if is_large else rows.hint("rebalance")
 
     def read_topic(self, spark: SparkSession) -> DataFrame:
@@ -91,12 +93,12 @@ class StreamJob:
         return topic.from_kafka_columns(reader.load())
 
     def read_bars(self, spark: SparkSession) -> DataFrame:
-        layout = read_gold(spark, self.source, self.table_format).schema
+        layout = read_gold(spark, self.source).schema
         return flatten_windows(self.read(spark, layout))
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append each row to the target table exactly once, whatever stops and restarts occur."""
-        writer = rows.writeStream.format(self.table_format).option("path", self.target)
+        writer = rows.writeStream.format(self.target_format).option("path", self.target)
         return self._start(rows.sparkSession, writer)
 
     def publish(self, messages: DataFrame) -> StreamingQuery:
@@ -114,7 +116,7 @@ class StreamJob:
         return self._start(rows.sparkSession, rows.writeStream.foreachBatch(apply))
 
     def read_target(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
-        return read_table(spark, self.target, schema, self.table_format)
+        return read_table(spark, self.target, schema)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.outputMode("append").option("checkpointLocation", self.checkpoint)

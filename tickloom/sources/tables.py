@@ -1,7 +1,7 @@
 """Batch access to stored tables.
 
 A data folder holds each table as `NAME.parquet`: one file, a folder of files, the output of a
-streaming job or a `VersionedTable`.
+streaming job, a `VersionedTable` or a Delta table. Readers tell these apart by themselves.
 """
 
 from pyspark.errors import AnalysisException
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.sources import schemas
+from tickloom.sources.files import Files
 from tickloom.sources.versioned import VersionedTable
 
 
@@ -17,15 +18,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession,
-    path: str,
-    schema: str | StructType | None = None,
-    table_format: str = "parquet",
-) -> DataFrame:
-    """Read a table. The schema applies to Parquet; other table formats bring their own."""
-    if table_format != "parquet":
-        return spark.read.format(table_format).load(path)
+def is_delta(spark: SparkSession, path: str) -> bool:
+    """Such a table must not be read as Parquet, which would bring its removed files back."""
+    return Files(spark, path).exists(f"{path}/_delta_log")
+
+
+def read_table(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+    """Read a table, with the given schema unless it is a Delta table, which enforces its own."""
+    if is_delta(spark, path):
+        return spark.read.load(path, "delta")
     versioned = VersionedTable(spark, path)
     if not versioned.version:
         return spark.read.load(path, "parquet", schema)
@@ -47,13 +48,20 @@ def spread(table: DataFrame) -> DataFrame:
     return table if fills_cluster(table) else table.hint("rebalance")
 
 
-def read_gold(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
+def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """A Gold table in its stored layout, even before its first bar."""
     try:
-        return read_table(spark, path, table_format=table_format)
+        return read_table(spark, path)
     except AnalysisException:
         # No file to take the layout from. Any other fault shows again here.
-        return read_table(spark, path, schemas.GOLD, table_format)
+        return read_table(spark, path, schemas.GOLD)
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make each table of a data folder available to this session's SQL under its name."""
+    for file_name in Files(spark, data_dir).find(data_dir, "*.parquet"):
+        name = file_name.removesuffix(".parquet")
+        read_table(spark, table_path(data_dir, name)).createOrReplaceTempView(name)
 
 
 def flatten_windows(gold: DataFrame) -> DataFrame:

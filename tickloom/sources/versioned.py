@@ -9,6 +9,7 @@ versions stay readable until the table's owner retires `superseded_folders()`.
     TABLE/versions/0000000003.json
 
 A table has one writer at a time. A writer that another has overtaken fails instead of committing.
+A writer may number its changes with a rising `batch_id`, to tell after a stop how far it had got.
 """
 
 import json
@@ -55,15 +56,17 @@ class VersionedTable:
     def partition_by(self) -> list[str]:
         return list(self._current.partition_by)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this micro-batch of the writing stream is in the table already."""
-        return batch_id <= self._current.batch_id
+    @property
+    def last_batch(self) -> int:
+        """The greatest `batch_id` that any change has named; -1 if none has."""
+        return self._current.batch_id
 
-    def read(self, with_version: bool = False) -> DataFrame:
-        """The rows, optionally with `written_in`, the version that wrote each."""
+    def read(self, with_version: bool = False, after: int = 0) -> DataFrame:
+        """The rows written after that version, optionally with their version, `written_in`."""
         if not self.version:
             raise FileNotFoundError(f"no table at {self.path}")
-        rows = self._read(self._current.folders, StructType.fromJson(self._current.schema))
+        folders = [folder for folder in self._current.folders if _version_of(folder) > after]
+        rows = self._read(folders, StructType.fromJson(self._current.schema))
         return rows if with_version else rows.drop(WRITTEN_IN)
 
     def replace(
@@ -71,7 +74,7 @@ class VersionedTable:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
-        batch_id: int | None = None,
+        batch_id: int = -1,
     ) -> None:
         """Replace all rows. `check` sees the new files first and may raise to refuse them."""
         folders = self._write(rows, partition_by)
@@ -87,10 +90,10 @@ class VersionedTable:
         kept = [old for old in self._current.folders if _partition_of(old) not in replaced]
         self._commit(rows.schema, partition_by, kept + folders)
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int = -1) -> None:
         self._require_layout(partition_by)
         folders = self._write(rows, partition_by)
-        self._commit(rows.schema, partition_by, self._current.folders + folders)
+        self._commit(rows.schema, partition_by, self._current.folders + folders, batch_id)
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or failed writes of which this version reads nothing.
@@ -101,7 +104,7 @@ class VersionedTable:
         return [
             f"{self.path}/data/{folder}"
             for folder in self._files.find(f"{self.path}/data", "*/*")
-            if folder not in live and int(folder.split("/")[0].split("=")[1]) <= self.version
+            if folder not in live and _version_of(folder) <= self.version
         ]
 
     def _file_of(self, number: int) -> str:
@@ -140,9 +143,9 @@ class VersionedTable:
         schema: StructType,
         partition_by: Sequence[str],
         folders: list[str],
-        batch_id: int | None = None,
+        batch_id: int = -1,
     ) -> None:
-        batch_id = self._current.batch_id if batch_id is None else batch_id
+        batch_id = max(batch_id, self.last_batch)
         new = _Version(self.version + 1, schema.jsonValue(), list(partition_by), folders, batch_id)
         draft = f"{self.path}/versions/_{uuid.uuid4().hex}"
         self._files.write_text(draft, json.dumps(asdict(new)))
@@ -150,5 +153,9 @@ class VersionedTable:
         self._current = new
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.split("/")[0].removeprefix(f"{WRITTEN_IN}="))
+
+
 def _partition_of(folder: str) -> tuple[str, ...]:
     return tuple(folder.split("/")[2:])

@@ -47,7 +47,7 @@ def start_alerts(
     """
     alerts = rated_bars(job.read_bars(spark)).where(is_alert("volatility", threshold))
     if coins is not None:
-        alerts = listed(alerts, read_table(spark, coins, schemas.COINS, job.table_format))
+        alerts = listed(alerts, read_table(spark, coins, schemas.COINS))
     alert_id = F.sha2(F.concat_ws("#", "coin_id", utc_text("window_start")), 256).alias("alert_id")
     return job.append(alerts.select(alert_id, "coin_id", "window_start", *PRICES, "volatility"))
 

@@ -18,7 +18,7 @@ LAYERS = {"bronze_messages": start_bronze, "silver_ticks": start_silver, "gold_b
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with each job's table and checkpoint. In Parquet, queries can read it."""
+    """A folder with each job's table and checkpoint. Queries can read it as a data folder."""
 
     root: str
     table_format: str = "parquet"

@@ -2,11 +2,11 @@
 
     snapshots -> publisher -> topic -> Bronze -> Silver -> Gold -> recent bars
     recent bars -> alert worker -> outbox, alert log
-    recent bars, alert log -> dashboard -> candles, cards
+    recent bars, alert log -> dashboard -> candles, recent alerts, cards
 
-The worker and the dashboard read the small table of recent bars and never Gold, so their cost does
-not grow with its history. They run on a clock and not on arriving bars, because a coin also
-changes its status by falling silent.
+The worker and the dashboard read the small table of recent bars and the log's new rows, so their
+cost does not grow with the history. They run on a clock and not on arriving bars, because a coin
+also changes its status by falling silent.
 """
 
 import math
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.defaults import CHECK_INTERVAL, PUBLISH_INTERVAL, REFRESH_INTERVAL
 from tickloom.plans.alerts.worker import next_check_time, run_cycle
 from tickloom.plans.serving.dashboard import alert_cards, chart_candles
-from tickloom.plans.serving.records import newest_bars
+from tickloom.plans.serving.records import newest_alerts, newest_bars
 from tickloom.sources.streams import StreamJob
 from tickloom.sources.tables import load_coins, load_watchlists, table_path
 from tickloom.sources.versioned import VersionedTable
@@ -57,13 +57,23 @@ def start_recent_bars(spark: SparkSession, job: StreamJob) -> StreamingQuery:
 
     def merge(bars: DataFrame, batch_id: int) -> None:
         table = VersionedTable(bars.sparkSession, job.target)
-        if not table.has_batch(batch_id):
+        if batch_id > table.last_batch:
             contenders = bars.unionByName(table.read()) if table.version else bars
             table.replace(newest_bars(contenders).drop("recency"), batch_id=batch_id)
 
     return job.for_each_batch(job.read_bars(spark), merge)
 
 
+def update_recent_alerts(alert_log: VersionedTable, recent: VersionedTable) -> None:
+    """Fold what the log has gained since the last call into a table of its newest alerts."""
+    seen = max(recent.last_batch, 0)
+    if alert_log.version > seen:
+        newest = newest_alerts(alert_log.read(after=seen))
+        if recent.version:
+            newest = newest_alerts(newest.union(recent.read()).drop("feed_rank").distinct())
+        recent.replace(newest, batch_id=alert_log.version)
+
+
 class LiveSystem:
     """Runs all jobs for the length of a `with` block; a later block resumes where it stopped.
 
@@ -87,10 +97,9 @@ class LiveSystem:
         self._turns = {name: threading.Lock() for name in self._tasks}
         self._stopping = threading.Event()
         self._checked: tuple[int, datetime | None] | None = None
-        self._drawn: dict[str, int] = {}
 
     def table(self, name: str) -> VersionedTable:
-        """One of recent_bars, outbox, alert_log, candles and cards, as it is now."""
+        """One of recent_bars, outbox, alert_log, recent_alerts, candles and cards, as it is now."""
         return VersionedTable(self._spark, self._warehouse.path(name))
 
     def __enter__(self) -> "LiveSystem":
@@ -172,13 +181,13 @@ class LiveSystem:
     def _refresh_dashboard(self) -> None:
         coins = load_coins(self._spark, self._data_dir)
         self._redraw("candles", "recent_bars", lambda bars: chart_candles(bars, coins))
-        self._redraw("cards", "alert_log", alert_cards)
+        update_recent_alerts(self.table("alert_log"), self.table("recent_alerts"))
+        self._redraw("cards", "recent_alerts", alert_cards)
 
     def _redraw(self, name: str, source: str, draw: Callable[[DataFrame], DataFrame]) -> None:
-        table = self.table(source)
-        if table.version > self._drawn.get(name, 0):
-            self.table(name).replace(draw(table.read()))
-            self._drawn[name] = table.version
+        drawn, table = self.table(name), self.table(source)
+        if table.version > max(drawn.last_batch, 0):
+            drawn.replace(draw(table.read()), batch_id=table.version)
 
 
 def live_cadence_run(spark: SparkSession, data_dir: str, speed: float = 30) -> DataFrame:

@@ -111,7 +111,7 @@ def feed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_prices(ticks: DataFrame, batch_id: int, table: VersionedTable) -> None:
     """Fold one batch into the table of current prices, unless the table has that batch already."""
-    if table.has_batch(batch_id):
+    if batch_id <= table.last_batch:
         return
     updates = priced_ticks(ticks, is_finite).select(
         "coin_id",
