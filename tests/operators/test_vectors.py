@@ -95,11 +95,14 @@ def test_the_leading_component_is_the_greatest_eigenpair(spark, keys, steps):
     assert [loading for _, loading in records(loadings)] == pytest.approx(expected, abs=1e-9)
 
 
-def test_components_span_chains_stars_and_cliques(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 7, 1_000])
+def test_components_span_chains_stars_and_cliques(spark, edges_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chain = [int(node) for node in np.random.default_rng(4).permutation(40)]
     star = [(150, leaf) for leaf in range(100, 150)]
     clique = list(combinations(range(200, 205), 2))
     links = [*pairwise(chain), *star, *clique, (201, 200), (202, 202)]
-    found = connected_components(frame(spark, links, "a int, b int"), "a", "b")
+    found = connected_components(frame(session, links, "a int, b int"), "a", "b")
     nodes = sorted({node for link in links for node in link})
     assert records(found) == [(node, node // 100 * 100) for node in nodes]

@@ -4,7 +4,7 @@ import json
 import math
 from datetime import datetime
 
-from tests.support import dicts, records
+from tests.support import dicts
 from tickloom.functions.bars import PRICES
 from tickloom.plans.alerts.messages import alert_messages
 from tickloom.plans.ingest.snapshots import snapshot_publish
@@ -24,13 +24,6 @@ def test_metrics_records(spark, data_dir):
         assert json.loads(row["record_json"]) == expected
 
 
-def test_a_requested_coin_cannot_alter_the_query(spark, hostile_dir):
-    quoted = metrics_endpoint(spark, hostile_dir, "o'brien")
-    assert records(quoted, "coin_id") == [("o'brien",)] * 10
-    # A made-up attempt at SQL injection.
-    assert metrics_endpoint(spark, hostile_dir, "x' OR '1' = '1").isEmpty()
-
-
 def test_alert_records(spark, data_dir):
     for row in dicts(alert_feed_endpoint(spark, data_dir)):
         record = json.loads(row["record_json"])

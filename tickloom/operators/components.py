@@ -1,9 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Long chains collapse in
-a logarithmic number of steps, and the number of edges never grows.
+a logarithmic number of steps, and the number of edges never grows. Edges that happen to share a
+task are collapsed there at once, which often leaves nothing for the steps to do.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +19,31 @@ from tickloom.sources.workspace import checkpointed
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """One row per linked `node` with its `component`, the smallest node connected to it."""
     ends = F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
-    edges = checkpointed(links.select(*ends).where(F.col("high") != F.col("low")).distinct())
+    edges = _settle(links.select(*ends).where(F.col("high") != F.col("low")))
     while not _is_star_forest(edges):
-        edges = checkpointed(_small_star(_large_star(edges)).distinct())
+        edges = _settle(_small_star(_large_star(edges)))
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.union(edges.select("low", "low").distinct())
 
 
+def _settle(edges: DataFrame) -> DataFrame:
+    together = edges.hint("rebalance", "low").sortWithinPartitions("low", "high")
+    return checkpointed(together.mapInArrow(_as_stars, edges.schema).distinct())
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges of each batch by stars that connect the same nodes."""
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+        while np.any(roots[ends[0]] != roots[ends[1]]):
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while np.any(roots != roots[roots]):
+                roots = roots[roots]
+        leaves = np.flatnonzero(roots < np.arange(len(nodes)))
+        yield pa.record_batch([nodes[leaves], nodes[roots[leaves]]], schema=batch.schema)
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every node with a smaller neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))

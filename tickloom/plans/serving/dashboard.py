@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import CHART_LENGTH, FEED_LENGTH
 from tickloom.functions import labels
-from tickloom.functions.times import HOUR, local_clock_text
+from tickloom.functions.times import HOUR, local_clock_text, plus_seconds
 from tickloom.operators.joins import lookup_join
 from tickloom.plans.inputs import listed
 from tickloom.plans.market.bars import candle_prices
@@ -19,13 +19,21 @@ _DISPLAY_COLUMNS = ("coin_id", "coin_name", "symbol", "icon")
 
 
 def chart_candles(
-    bars: DataFrame, coins: DataFrame, utc_offset: int = CHART_UTC_OFFSET, count: int = CHART_LENGTH
+    bars: DataFrame,
+    coins: DataFrame,
+    clock: int | str = CHART_UTC_OFFSET,
+    count: int = CHART_LENGTH,
 ) -> DataFrame:
     """Each listed coin's newest bars as candles, oldest first.
 
     The first candle opens at its own close, since the chart shows nothing before it. Chart widgets
-    know only UTC, so `chart_time` is epoch seconds shifted by the viewer's offset in seconds.
+    know only UTC, so `chart_time` is epoch seconds shifted to the viewer's `clock`: a fixed offset
+    in seconds, or a time zone, whose offset may change from one candle to the next.
     """
+    if isinstance(clock, str):
+        local_start = F.from_utc_timestamp("window_start", clock)
+    else:
+        local_start = plus_seconds("window_start", clock)
     oldest_first = Window.partitionBy("coin_id").orderBy("window_start")
     shown = newest_bars(listed(bars, coins), count).withColumns(
         {
@@ -33,15 +41,16 @@ def chart_candles(
             "previous": F.lag(F.struct("avg_price")).over(oldest_first),
         }
     )
-    chart_time = (F.unix_seconds("window_start") + utc_offset).alias("chart_time")
+    chart_time = F.unix_seconds(local_start).alias("chart_time")
     return shown.select("coin_id", "candle_number", chart_time, *candle_prices())
 
 
 def dashboard_candles(
-    spark: SparkSession, data_dir: str, utc_offset: int = CHART_UTC_OFFSET
+    spark: SparkSession, data_dir: str, utc_offset: int = CHART_UTC_OFFSET, zone: str | None = None
 ) -> DataFrame:
     """The candlestick chart of every listed coin: its newest ten bars in the viewer's time."""
-    return chart_candles(load_bars(spark, data_dir), load_coins(spark, data_dir), utc_offset)
+    bars, coins = load_bars(spark, data_dir), load_coins(spark, data_dir)
+    return chart_candles(bars, coins, zone or utc_offset)
 
 
 def alert_cards(

@@ -38,10 +38,12 @@ def coin_metrics(
     return _as_metrics(newest).withColumn("record_json", record)
 
 
-def metrics_endpoint(spark: SparkSession, data_dir: str, coin: str = LEAD_COIN) -> DataFrame:
+def metrics_endpoint(
+    spark: SparkSession, data_dir: str, coin: str = LEAD_COIN, count: int = CHART_LENGTH
+) -> DataFrame:
     """The newest ten bars of one coin as JSON records."""
     register_gold(load_bars(spark, data_dir))
-    return coin_metrics(spark, coin)
+    return coin_metrics(spark, coin, count)
 
 
 def newest_bars(bars: DataFrame, count: int = CHART_LENGTH) -> DataFrame:

@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets Spark drop the checkpoints of a long-running system once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Several streams in one session would push each other's compiled code out of the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression slows the building of plans.
