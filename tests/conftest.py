@@ -1,19 +1,11 @@
-import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.hostile import hostile_tables, write_tables
+from tests.hostile import extreme_tables, hostile_tables, write_tables
 from tests.support import sample_dir
 from tickloom.session import build_session
 
-# Tests run much code briefly and write many small files, for each of which Hadoop starts a process.
-QUICK_JVM = (
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-    "-XX:+UseParallelGC",
-    "-Djdk.lang.Process.launchMechanism=" + ("vfork" if sys.platform == "linux" else "posix_spawn"),
-)
-
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -21,7 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
+        # Tests run much code briefly, so the JVM's optimizing compiler would only take up cores.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -32,17 +25,39 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def hostile_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables())
+def folders(spark, tmp_path_factory):
+    """The data folders by name."""
+    built = {"hostile": hostile_tables(), "extreme": extreme_tables(), "empty": {}}
+    return {scale: sample_dir(scale) for scale in ("sf0.01", "sf0.1")} | {
+        name: write_tables(tmp_path_factory.mktemp(name), tables) for name, tables in built.items()
+    }
 
 
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(request, spark, folders):
+    """Starts the queries of all selected tests early, since small tables leave most cores idle."""
+
+    def run(query, data):
+        return query(spark.newSession(), folders[data]).toArrow()
+
+    calls = (test.callspec for test in request.session.items if "result" in test.fixturenames)
+    needed = dict.fromkeys((call.params["query"], call.params["data"]) for call in calls)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(run, *case) for case in needed}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(query_runs, query, data):
+    """For tests marked `with_results_of`: the query's rows as an Arrow table."""
+    return query_runs[query, data].result()
+
+
+@pytest.fixture
+def data_dir(folders, data):
+    return folders[data]
 
 
-@pytest.fixture(scope="module", params=["sample", "hostile", "empty"])
-def data_dir(request):
-    if request.param == "sample":
-        return sample_dir("sf0.01")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture
+def hostile_dir(folders):
+    return folders["hostile"]

@@ -7,6 +7,8 @@ the start of a week, a change of the clocks and the epoch, and gaps fall exactly
 import json
 import math
 import random
+from datetime import UTC, datetime
+from itertools import cycle
 from pathlib import Path
 
 from tests.support import EXPORTED_BARS, START, at, bar, coin, land, tick
@@ -100,6 +102,19 @@ def hostile_tables(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def extreme_tables() -> dict[str, list[tuple]]:
+    """The same with one more coin, whose prices overflow and underflow a double when divided."""
+    tables, prices = hostile_tables(), [1.7e308, 5e-324, 1.0]
+    tables["watchlists"].append((-1, "absurd,twin", None, 204))
+    for minute, price in zip(range(-70, 70), cycle(prices)):
+        tables["gold_bars"].append(bar("absurd", minute, price, min(prices), max(prices)))
+        tables["silver_ticks"].append(tick("absurd", 60 * minute, price))
+    # The second date was skipped when the calendar changed.
+    for date in ((1, 1, 2), (1582, 10, 10), (9999, 12, 30)):
+        tables["silver_ticks"].append(("absurd", 1.0, 1.0, datetime(*date, tzinfo=UTC), at(0)))
+    return tables
+
+
 def _spoil(chance: random.Random, number: float, share: float = 0.04) -> float | None:
     return chance.choice(ODD_NUMBERS) if chance.random() < share else number
 

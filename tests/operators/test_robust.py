@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import frame, records
+from tests.support import frame, records, tuples, with_results_of
 from tickloom.operators.robust import sigma_clip, with_median_and_deviation
 from tickloom.plans.inputs import priced_ticks
 from tickloom.plans.quality.outliers import sigma_clipped_prices
@@ -58,9 +58,10 @@ def test_clipping_goes_on_until_nothing_is_removed(values, max_group_rows):
     assert found == [pytest.approx((key, *clipped(GROUPS[key]))) for key in sorted(GROUPS)]
 
 
-def test_hourly_prices_are_clipped_like_a_plain_loop(spark, data_dir):
+@with_results_of(sigma_clipped_prices)
+def test_hourly_prices_are_clipped_like_a_plain_loop(spark, result, data_dir):
     hours = defaultdict(list)
     for coin_id, price, _, time, _ in records(priced_ticks(load_ticks(spark, data_dir))):
         hours[coin_id, time.replace(minute=0, second=0, microsecond=0)].append(price)
-    found = {row[:2]: row[2:] for row in records(sigma_clipped_prices(spark, data_dir))}
+    found = {row[:2]: row[2:] for row in tuples(result)}
     assert found == {key: pytest.approx(clipped(prices), rel=1e-9) for key, prices in hours.items()}

@@ -3,7 +3,7 @@
 import io
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,8 @@ from tickloom.sources import schemas
 # A Thursday at midnight, on which a minute, an hour, a day and a weekly slice all begin.
 START = datetime(2024, 10, 24, tzinfo=UTC)
 
+USUAL_DATA = ("sf0.01", "hostile", "empty")
+
 EXPORTED_BARS = """
     coin_id string, bar_start timestamp, bar_end timestamp,
     avg_price double, min_price double, max_price double
@@ -32,6 +35,14 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def with_results_of(*queries: Callable, on: Sequence[str] = USUAL_DATA) -> pytest.MarkDecorator:
+    """Run a test for each query and data folder, with the fixtures `result` and `data_dir`."""
+    cases = [
+        pytest.param(query, data, id=f"{query.__name__}-{data}") for query in queries for data in on
+    ]
+    return pytest.mark.parametrize(("query", "data"), cases)
+
+
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
@@ -80,9 +91,10 @@ def records(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in chosen.orderBy(*chosen.columns).toArrow().to_pylist()]
 
 
-def dicts(rows: DataFrame) -> list[dict]:
-    """The rows by column name, with UTC times, in no particular order."""
-    return rows.toArrow().to_pylist()
+def tuples(table: pa.Table) -> list[tuple]:
+    """Like `records`, for an Arrow table; nulls come last."""
+    in_order = table.sort_by([(name, "ascending") for name in table.column_names])
+    return [tuple(row.values()) for row in in_order.to_pylist()]
 
 
 def plan_of(rows: DataFrame) -> str:

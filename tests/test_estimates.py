@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import records, run_sql
+from tests.support import records, run_sql, tuples, with_results_of
 from tickloom.plans.alerts.backtests import volatility_quantiles
 from tickloom.plans.inputs import timed_ticks
 from tickloom.plans.market.comovement import correlated_pairs_approx
@@ -27,32 +27,35 @@ def assert_quantiles(count, estimates, values):
         assert first - slack <= share * count <= last + slack
 
 
-def test_delay_quantiles_are_close_in_rank(spark, data_dir):
+@with_results_of(ingest_delay_quantiles)
+def test_delay_quantiles_are_close_in_rank(spark, result, data_dir):
     delays = defaultdict(list)
     for *_, sent, ingested in records(load_ticks(spark, data_dir).dropna(subset="api_timestamp")):
         hour = ingested.replace(minute=0, second=0, microsecond=0)
         delays[hour].append((ingested - sent).total_seconds())
 
-    found = records(ingest_delay_quantiles(spark, data_dir))
+    found = tuples(result)
     assert [row[0] for row in found] == sorted(delays)
     for hour, count, *estimates, greatest in found:
         assert_quantiles(count, estimates, delays[hour])
         assert greatest == max(delays[hour])
 
 
-def test_volatility_quantiles_are_close_in_rank(spark, data_dir):
+@with_results_of(volatility_quantiles)
+def test_volatility_quantiles_are_close_in_rank(result, data_dir):
     sizes = defaultdict(list)
     for row in run_sql(f"FROM {RATED_BARS} WHERE volatility IS NOT NULL", data_dir).to_pylist():
         for coin_id in (row["coin_id"], None):
             sizes[coin_id].append(abs(row["volatility"]))
 
-    found = records(volatility_quantiles(spark, data_dir))
+    found = tuples(result)
     assert len(found) == len(sizes)
     for coin_id, count, *estimates in found:
         assert_quantiles(count, estimates, sizes[coin_id])
 
 
-def test_distinct_counts_are_within_five_percent(spark, data_dir):
+@with_results_of(active_coins_approx)
+def test_distinct_counts_are_within_five_percent(spark, result, data_dir):
     periods = defaultdict(list)
     for coin_id, _, _, time, _ in records(timed_ticks(load_ticks(spark, data_dir))):
         hour = time.replace(minute=0, second=0, microsecond=0)
@@ -62,16 +65,16 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     def roughly(distinct):
         return pytest.approx(len(distinct), rel=0.05, abs=2)
 
-    assert {row[:2]: row[2:] for row in records(active_coins_approx(spark, data_dir))} == {
+    assert {row[:2]: row[2:] for row in tuples(result)} == {
         period: (len(ticks), roughly(dict(ticks)), roughly(set(ticks)))
         for period, ticks in periods.items()
     }
 
 
-def test_twin_coins_are_all_true_and_nearly_complete(spark, data_dir):
-    pairs = (tuple(row.values()) for row in run_sql(ALL_TWIN_COINS, data_dir).to_pylist())
-    true = {pair[:2]: pair[2:] for pair in pairs}
+@with_results_of(correlated_pairs_approx)
+def test_twin_coins_are_all_true_and_nearly_complete(result, data_dir):
+    true = {pair[:2]: pair[2:] for pair in tuples(run_sql(ALL_TWIN_COINS, data_dir))}
     allowed_misses = max(1, len(true) // 10)
-    for pair in records(correlated_pairs_approx(spark, data_dir)):
+    for pair in tuples(result):
         assert pair[2:] == pytest.approx(true.pop(pair[:2]), rel=1e-9)
     assert len(true) <= allowed_misses

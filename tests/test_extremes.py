@@ -1,52 +1,30 @@
 """One coin's absurd prices and times must not stop a job that covers the whole market."""
 
 import math
-from datetime import UTC, datetime
-from itertools import cycle
 
-import pytest
-
-from tests.hostile import hostile_tables, write_tables
-from tests.support import assert_same_rows, at, bar, records, run_sql
+from tests.support import assert_same_rows, run_sql, tuples, with_results_of
 from tickloom.plans.layers.gold import gold_backfill_upsert
 from tickloom.plans.layers.plain_sql import GOLD_BACKFILL_UPSERT
 from tickloom.plans.market import comovement, ticks
-from tickloom.plans.models import clusters, garch, next_bar
-
-# Quotients of these overflow and underflow a double.
-PRICES = [1.7e308, 5e-324, 1.0]
-
-
-@pytest.fixture(scope="module")
-def extreme_dir(spark, tmp_path_factory):
-    tables = hostile_tables()
-    tables["watchlists"].append((-1, "absurd,twin", None, 204))
-    for minute, price in zip(range(-70, 70), cycle(PRICES)):
-        tables["gold_bars"].append(bar("absurd", minute, price, min(PRICES), max(PRICES)))
-        tables["silver_ticks"].append(("absurd", price, 1.0, at(60 * minute), at(0)))
-    # The second date was skipped when the calendar changed.
-    for date in ((1, 1, 2), (1582, 10, 10), (9999, 12, 30)):
-        tables["silver_ticks"].append(("absurd", 1.0, 1.0, datetime(*date, tzinfo=UTC), at(0)))
-    return write_tables(tmp_path_factory.mktemp("extreme"), tables)
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        clusters.coin_behaviour_clusters,
-        comovement.market_factor_loadings,
-        comovement.watchlist_pair_correlation,
-        garch.garch_volatility_fit,
-        next_bar.volatility_forecast,
-        ticks.realized_volatility,
-    ],
+from tickloom.plans.models import anomalies, clusters, garch, next_bar
+
+
+@with_results_of(
+    anomalies.tick_anomaly_scores,
+    clusters.coin_behaviour_clusters,
+    comovement.market_factor_loadings,
+    comovement.watchlist_pair_correlation,
+    garch.garch_volatility_fit,
+    next_bar.volatility_forecast,
+    ticks.realized_volatility,
+    on=["extreme"],
 )
-def test_results_stay_finite(spark, extreme_dir, query):
-    rows = records(query(spark, extreme_dir))
+def test_results_stay_finite(result):
+    rows = tuples(result)
     assert rows
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
 
 
-def test_a_backfill_accepts_any_date(spark, extreme_dir):
-    bars = gold_backfill_upsert(spark, extreme_dir)
-    assert_same_rows(bars.toArrow(), run_sql(GOLD_BACKFILL_UPSERT, extreme_dir))
+@with_results_of(gold_backfill_upsert, on=["extreme"])
+def test_a_backfill_accepts_any_date(result, data_dir):
+    assert_same_rows(result, run_sql(GOLD_BACKFILL_UPSERT, data_dir))

@@ -4,7 +4,7 @@ import json
 import math
 from datetime import datetime
 
-from tests.support import dicts
+from tests.support import with_results_of
 from tickloom.functions.bars import PRICES
 from tickloom.plans.alerts.messages import alert_messages
 from tickloom.plans.ingest.snapshots import snapshot_publish
@@ -18,27 +18,31 @@ def json_values(row, *names):
     return {name: None if is_unwritable(row[name]) else row[name] for name in names}
 
 
-def test_metrics_records(spark, data_dir):
-    for row in dicts(metrics_endpoint(spark, data_dir)):
+@with_results_of(metrics_endpoint)
+def test_metrics_records(result):
+    for row in result.to_pylist():
         expected = json_values(row, "window_start", "window_end", "coin_id", *PRICES)
         assert json.loads(row["record_json"]) == expected
 
 
-def test_alert_records(spark, data_dir):
-    for row in dicts(alert_feed_endpoint(spark, data_dir)):
+@with_results_of(alert_feed_endpoint)
+def test_alert_records(result):
+    for row in result.to_pylist():
         record = json.loads(row["record_json"])
         assert datetime.fromisoformat(record.pop("timestamp")) == row["logged_at"]
         assert record.pop("_id") == row["alert_id"]
         assert record == json_values(row, "coin_id", *PRICES, "volatility")
 
 
-def test_webhook_payloads(spark, data_dir):
-    for row in dicts(alert_messages(spark, data_dir)):
+@with_results_of(alert_messages)
+def test_webhook_payloads(result):
+    for row in result.to_pylist():
         assert json.loads(row["payload"]) == {"content": row["content"]}
 
 
-def test_published_messages(spark, data_dir):
-    for row in dicts(snapshot_publish(spark, data_dir)):
+@with_results_of(snapshot_publish)
+def test_published_messages(result):
+    for row in result.to_pylist():
         expected = {"timestamp": row["epoch_seconds"]}
         expected |= {name: row[name] for name in ("coin_id", "price", "volume_24h")}
         # Compared as texts, so that NaN equals NaN.

@@ -7,7 +7,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bar, bars_of, dicts, records, run_sql, sample_dir, tick, ticks_of
+from tests.support import (
+    at,
+    bar,
+    bars_of,
+    records,
+    run_sql,
+    tick,
+    ticks_of,
+    tuples,
+    with_results_of,
+)
 from tickloom.plans.market.comovement import market_factor_loadings
 from tickloom.plans.models.anomalies import (
     ANOMALY_SCORE,
@@ -50,12 +60,13 @@ def area_under_roc(scores, outcomes):
     return wins / (positives * (~outcomes).sum())
 
 
-def test_garch_fits_are_at_least_as_likely_as_any_on_the_grid(spark, data_dir):
+@with_results_of(garch_volatility_fit)
+def test_garch_fits_are_at_least_as_likely_as_any_on_the_grid(result, data_dir):
     series = {coin: own.dropna().to_numpy() for coin, own in returns_by_coin(data_dir).items()}
     series = {coin: values for coin, values in series.items() if len(values) >= 60 and values.any()}
     grid = np.array([(a / 20, b / 20) for a in range(20) for b in range(20 - a)]).T
 
-    fits = records(garch_volatility_fit(spark, data_dir))
+    fits = tuples(result)
     assert [fit[0] for fit in fits] == sorted(series)
     for coin, count, base, alpha, beta, *outcome in fits:
         returns = series[coin]
@@ -65,10 +76,11 @@ def test_garch_fits_are_at_least_as_likely_as_any_on_the_grid(spark, data_dir):
         assert outcome[0] >= run_garch(returns, *grid)[0].max() - 1e-6
 
 
-def test_factor_loadings_equal_a_dense_decomposition(spark, data_dir):
+@with_results_of(market_factor_loadings)
+def test_factor_loadings_equal_a_dense_decomposition(result, data_dir):
     returns = returns_by_coin(data_dir)
     returns = returns.loc[:, (returns.count() >= 30) & (returns.nunique() > 1)]
-    found = records(market_factor_loadings(spark, data_dir))
+    found = tuples(result)
     assert [row[:2] for row in found] == list(returns.count().items())
     if found:
         matrix = ((returns - returns.mean()) / returns.std(ddof=0)).fillna(0).to_numpy()
@@ -78,10 +90,9 @@ def test_factor_loadings_equal_a_dense_decomposition(spark, data_dir):
         assert [row[2:] for row in found] == [pytest.approx((each, share)) for each in loadings]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_clusters_are_tight_settled_and_repeatable(spark, scale):
-    data_dir = sample_dir(scale)
-    found = records(coin_behaviour_clusters(spark, data_dir))
+@with_results_of(coin_behaviour_clusters, on=["sf0.01", "sf0.1"])
+def test_clusters_are_tight_settled_and_repeatable(spark, result, data_dir):
+    found = tuples(result)
     traits = run_sql(COIN_TRAITS, data_dir).to_pandas().set_index("coin_id").sort_index()
     assert [row[:3] for row in found] == [pytest.approx(row[:3]) for row in traits.itertuples()]
 
@@ -106,21 +117,24 @@ def test_there_are_no_more_clusters_than_kinds_of_coins(spark, kinds):
     assert records(clustered.groupBy("cluster_id").count()) == [(kind, 3) for kind in range(kinds)]
 
 
-def test_forecasts_cover_exactly_the_last_day(spark, data_dir):
-    examples = run_sql(HELD_OUT_EXAMPLES, data_dir).to_pylist()
-    expected = sorted(tuple(example.values()) for example in examples)
-    alerts = records(next_bar_alert_model(spark, data_dir))
-    assert [row[:3] for row in alerts] == [row[:3] for row in expected]
-    assert all(0 <= probability <= 1 for *_, probability in alerts)
-    ranges = records(volatility_forecast(spark, data_dir))
-    assert [row[:3] for row in ranges] == [(*row[:2], pytest.approx(row[3])) for row in expected]
-    assert all(math.isfinite(prediction) for *_, prediction in ranges)
+@with_results_of(next_bar_alert_model)
+def test_alert_forecasts_cover_exactly_the_last_day(result, data_dir):
+    found, expected = tuples(result), tuples(run_sql(HELD_OUT_EXAMPLES, data_dir))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert all(0 <= probability <= 1 for *_, probability in found)
+
+
+@with_results_of(volatility_forecast)
+def test_range_forecasts_cover_exactly_the_last_day(result, data_dir):
+    found, expected = tuples(result), tuples(run_sql(HELD_OUT_EXAMPLES, data_dir))
+    assert [row[:3] for row in found] == [(*row[:2], pytest.approx(row[3])) for row in expected]
+    assert all(math.isfinite(prediction) for *_, prediction in found)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_forecasts_beat_their_baselines_on_the_held_out_day(spark, scale):
-    bars = load_bars(spark, sample_dir(scale))
-    truth = run_sql(HELD_OUT_EXAMPLES, sample_dir(scale)).to_pandas()
+@pytest.mark.parametrize("data", ["sf0.01", "sf0.1"])
+def test_forecasts_beat_their_baselines_on_the_held_out_day(spark, data_dir):
+    bars = load_bars(spark, data_dir)
+    truth = run_sql(HELD_OUT_EXAMPLES, data_dir).to_pandas()
 
     forecast = predict_alerts(bars)
     scored = truth.merge(forecast.predictions.toArrow().to_pandas())
@@ -163,19 +177,21 @@ def test_a_move_is_unusual_only_for_a_coin_that_rarely_makes_it(spark):
     assert records(scored.where("anomaly_score IS NULL"), "coin_id") == [("rare",)]
 
 
-def test_anomaly_scores_are_distances_from_the_usual_minutes(spark, data_dir):
+@with_results_of(tick_anomaly_scores)
+def test_anomaly_scores_are_distances_from_the_usual_minutes(result):
     def distances(points, usual):
         offsets = points - usual.mean(axis=0)
         weights = np.linalg.inv(np.cov(usual.T, ddof=0) + 0.01**2 * np.eye(len(FEATURES)))
         return np.sqrt((offsets @ weights * offsets).sum(axis=1))
 
-    for _, minutes in tick_anomaly_scores(spark, data_dir).toArrow().to_pandas().groupby("coin_id"):
+    for _, minutes in result.to_pandas().groupby("coin_id"):
         points, expected = minutes[list(FEATURES)].to_numpy(), np.nan
         if len(points) >= 10:
             expected = distances(points, points[distances(points, points) <= ANOMALY_SCORE])
         np.testing.assert_allclose(minutes.anomaly_score, expected, rtol=1e-6, atol=1e-9)
 
 
-def test_few_minutes_of_an_ordinary_market_are_anomalies(spark):
-    minutes = dicts(tick_anomaly_scores(spark, sample_dir("sf0.01")))
+@with_results_of(tick_anomaly_scores, on=["sf0.01"])
+def test_few_minutes_of_an_ordinary_market_are_anomalies(result):
+    minutes = result.to_pylist()
     assert 0 < sum(minute["is_anomaly"] for minute in minutes) <= 0.05 * len(minutes)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.hostile import write_tables
-from tests.support import EXPORTED_BARS, at, bar, coin, land, records, tick
+from tests.support import EXPORTED_BARS, at, bar, coin, land, records, tick, tuples, with_results_of
 from tickloom.plans.alerts.worker import next_check_time
 from tickloom.plans.inputs import timed_ticks
 from tickloom.sources import schemas
@@ -55,12 +55,13 @@ def snapshot(seconds, price):
     return seconds, 1, at(seconds), 200, body
 
 
-def test_bronze_holds_every_record_as_text(spark, data_dir):
+@with_results_of(layers.bronze_ingest_stream)
+def test_bronze_holds_every_record_as_text(spark, result, data_dir):
     def text(raw):
         return None if raw is None else raw.decode(errors="replace")
 
     sent = records(load_topic(spark, data_dir), "msg_key", "msg_value")
-    bronze = records(layers.bronze_ingest_stream(spark, data_dir))
+    bronze = tuples(result)
     expected = [(text(key), text(value)) for key, value in sent]
     assert sorted((row[:2] for row in bronze), key=repr) == sorted(expected, key=repr)
     assert all(stamp is not None for *_, stamp in bronze)
@@ -87,8 +88,9 @@ def test_gold_carries_open_bars_over_and_never_revises_closed_ones(spark, job, o
     assert gold() == [(at(0), 1.0), (at(60), 3.0)]
 
 
-def test_stream_dedup_keeps_one_whole_row_of_each_tick(spark, data_dir):
-    kept = ticks.silver_dedup_stream(spark, data_dir)
+@with_results_of(ticks.silver_dedup_stream)
+def test_stream_dedup_keeps_one_whole_row_of_each_tick(spark, result, data_dir):
+    kept = spark.createDataFrame(result)
     offered = timed_ticks(load_ticks(spark, data_dir)).select(*kept.columns)
     key = ("coin_id", "api_timestamp")
     assert records(kept, *key) == records(offered.select(*key).distinct())
@@ -192,5 +194,6 @@ def test_a_live_run_returns_candles_with_their_alert_counts(spark, live_dir):
     assert records(dashboard, "coin_id", "close_price", "alert_count") == [("a", 100.0, 1)]
 
 
-def test_a_live_run_without_snapshots_has_an_empty_dashboard(spark, empty_dir):
-    assert live_cadence_run(spark, empty_dir).isEmpty()
+@with_results_of(live_cadence_run, on=["empty"])
+def test_a_live_run_without_snapshots_has_an_empty_dashboard(result):
+    assert result.num_rows == 0

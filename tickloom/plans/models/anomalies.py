@@ -7,8 +7,6 @@ second time without the minutes that the first found unusual, so that one great
 hide all smaller ones.
 """
 
-from itertools import combinations_with_replacement
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +27,6 @@ ANOMALY_SCORE = 4.594
 # Added to each variance, so that a hundredth of a percent is usual even for a pegged coin.
 _NOISE_VARIANCE = 0.01**2
 
-# The entries that a symmetric matrix needs.
-_FEATURE_PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
-
 
 def describe_minutes(ticks: DataFrame) -> DataFrame:
     """The features of each minute that directly follows another, as 100 times a log ratio."""
@@ -63,36 +58,39 @@ def describe_minutes(ticks: DataFrame) -> DataFrame:
 
 
 def learn_habits(minutes: DataFrame) -> DataFrame:
-    """Per coin, the `means` of its features and the inverse of their covariances, `weights`."""
-    size = len(FEATURES)
-
-    def covariance(row: int, column: int) -> Column:
-        one, other = sorted(FEATURES[place % size] for place in (row, column))
-        return F.covar_pop(one, other) + (_NOISE_VARIANCE if one == other else 0.0)
-
-    def cofactor(row: int, column: int) -> Column:
-        """In a matrix of three by three, counting around the edges takes care of the signs."""
-        along = covariance(row + 1, column + 1) * covariance(row + 2, column + 2)
-        return along - covariance(row + 1, column + 2) * covariance(row + 2, column + 1)
-
-    cofactors = {pair: cofactor(*pair) for pair in _FEATURE_PAIRS}
-    determinant = sum(covariance(0, column) * cofactors[0, column] for column in range(size))
+    """Per coin, the `means` of its features, and each feature regressed on those before it.
+
+    `slopes[i][j]` is how feature i follows the residual of feature j, and `variances[i]` is what
+    remains of its variance. Unlike an inverted covariance matrix, this stays accurate when one
+    spike makes the features nearly proportional.
+    """
+    slopes, variances = [], []
+    for name in FEATURES:
+        own = []
+        for earlier, its_slopes, variance in zip(FEATURES, slopes, variances):
+            shared = sum(a * b * v for a, b, v in zip(own, its_slopes, variances))
+            own.append((F.covar_pop(name, earlier) - shared) / variance)
+        remaining = F.var_pop(name) - sum(a * a * v for a, v in zip(own, variances))
+        variances.append(F.greatest(remaining, F.lit(0.0)) + _NOISE_VARIANCE)
+        slopes.append(own)
     return minutes.groupBy("coin_id").agg(
         F.count("*").alias("minute_count"),
         F.array([F.avg(name) for name in FEATURES]).alias("means"),
-        F.transform(F.array(*cofactors.values()), lambda part: part / determinant).alias("weights"),
+        F.array([F.array(own) for own in slopes]).alias("slopes"),
+        F.array(variances).alias("variances"),
     )
 
 
 def score_minutes(minutes: DataFrame, habits: DataFrame) -> DataFrame:
     """Add `anomaly_score`, which is null for a coin without habits."""
-    offsets = [F.col(name) - F.get("means", place) for place, name in enumerate(FEATURES)]
-    squared = sum(
-        (1 if row == column else 2) * F.get("weights", place) * offsets[row] * offsets[column]
-        for place, (row, column) in enumerate(_FEATURE_PAIRS)
-    )
+    means, slopes, variances = map(F.col, ("means", "slopes", "variances"))
+    residuals = []
+    for place, name in enumerate(FEATURES):
+        expected = sum(slopes[place][other] * each for other, each in enumerate(residuals))
+        residuals.append(F.col(name) - means[place] - expected)
+    squared = sum(each * each / variances[place] for place, each in enumerate(residuals))
     joined = lookup_join(minutes, habits, ["coin_id"], "left")
-    return joined.select(*minutes.columns, F.sqrt(F.abs(squared)).alias("anomaly_score"))
+    return joined.select(*minutes.columns, F.sqrt(squared).alias("anomaly_score"))
 
 
 def find_anomalies(ticks: DataFrame, limit: float = ANOMALY_SCORE) -> DataFrame:
