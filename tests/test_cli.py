@@ -15,10 +15,13 @@ from tickloom.streaming import plain_sql as streaming_sql
 
 
 @pytest.fixture
-def run(hostile_dir, tmp_path):
+def run(spark, hostile_dir, tmp_path):
     """Runs a command line in which {data} is a data folder and {out} an empty one."""
     folders = {"data": shlex.quote(hostile_dir), "out": shlex.quote(str(tmp_path))}
-    return lambda line: main(shlex.split(line.format(**folders)))
+    # Left to its default, the command line would switch the tests' session to UTC.
+    zone = "spark.sql.session.timeZone"
+    keep_zone = ["--conf", f"{zone}={spark.conf.get(zone)}"]
+    return lambda line: main([*keep_zone, *shlex.split(line.format(**folders))])
 
 
 @pytest.fixture
