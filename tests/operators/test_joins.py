@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, plan_of, records
 from tickloom.operators.asof import join_as_of
-from tickloom.operators.joins import lookup_join, salted_join, size_in_bytes
+from tickloom.operators.joins import lookup_join, measured, salted_join
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,7 @@ def test_a_hot_key_is_shared_among_tasks(sides):
 
 def test_a_lookup_is_broadcast_only_within_the_limit(sides):
     rows, lookup = sides
-    size = size_in_bytes(lookup)
+    _, size = measured(lookup)
     assert "Broadcast" in plan_of(lookup_join(rows, lookup, ["key"], max_broadcast_bytes=size))
     shuffled = lookup_join(rows, lookup, ["key"], max_broadcast_bytes=size - 1)
     assert "Broadcast" not in plan_of(shuffled)
@@ -44,7 +44,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(sides):
 
 
 def test_the_measured_size_includes_long_values(spark):
-    assert size_in_bytes(spark.range(10).select(F.repeat(F.lit("é"), 500).alias("text"))) > 10_000
+    assert measured(spark.range(10).select(F.repeat(F.lit("é"), 500).alias("text")))[1] > 10_000
 
 
 def test_as_of_join_takes_the_latest_quote_within_the_tolerance(spark):

@@ -26,6 +26,16 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     return leaves.union(edges.select("low", "low").distinct())
 
 
+def local_roots(node_count: int, ends: np.ndarray) -> np.ndarray:
+    """Each node's smallest relative in a graph within one task, given as two rows of edge ends."""
+    roots = np.arange(node_count)
+    while np.any(roots[ends[0]] != roots[ends[1]]):
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while np.any(roots != roots[roots]):
+            roots = roots[roots]
+    return roots
+
+
 def _settle(edges: DataFrame) -> DataFrame:
     together = edges.hint("rebalance", "low").sortWithinPartitions("low", "high")
     return checkpointed(together.mapInArrow(_as_stars, edges.schema).distinct())
@@ -35,11 +45,7 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges of each batch by stars that connect the same nodes."""
     for batch in batches:
         nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-        while np.any(roots[ends[0]] != roots[ends[1]]):
-            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-            while np.any(roots != roots[roots]):
-                roots = roots[roots]
+        roots = local_roots(len(nodes), ends.reshape(2, -1))
         leaves = np.flatnonzero(roots < np.arange(len(nodes)))
         yield pa.record_batch([nodes[leaves], nodes[roots[leaves]]], schema=batch.schema)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -10,6 +10,7 @@ from tickloom.sources.workspace import checkpointed
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_LANE = 1_000_000
+TILE_ROWS = 2_000
 
 # At most this many keys get several lanes. Any other key has less than 1/50,000 of the rows.
 _MAX_HOT_KEYS = 50_000
@@ -27,8 +28,8 @@ def lookup_join(
     The lookup is computed once and measured. If it fits the limit it is broadcast and `rows` are
     not shuffled at all; otherwise the join is salted. `how` is inner, left, semi or anti.
     """
-    lookup = checkpointed(lookup)
-    if size_in_bytes(lookup) <= max_broadcast_bytes:
+    lookup, size = measured(lookup)
+    if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
@@ -61,18 +62,53 @@ def salted_join(
         sized = hashed.join(F.broadcast(hot), "_key_hash", "left").fillna({"_lanes": 1})
         return sized.select(*side.columns, lane.alias("_lane"))
 
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     dealt = with_lane(
-        rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns)),
+        rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *hashable)),
         F.pmod("_salt", "_lanes"),
     )
     copied = with_lane(other, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
     return dealt.drop("_salt").join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """Measure roughly how much memory the rows take, uncompressed."""
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, condition: Column, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join on `key` and `condition` for keys that may be hot on both sides.
+
+    The pairs of a key are cut into tiles of about `tile_rows` rows a side, so no task holds more
+    of one key than that. The sides share no other column name, and their rows are distinct.
+    """
+    sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
+    lanes = sides.groupBy(key).agg(
+        F.ceil(F.count_if("_is_left") / tile_rows).alias("_left"),
+        F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_right"),
+    )
+    lanes, size = measured(lanes.where("_left > 1 OR _right > 1"))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        if size <= MAX_BROADCAST_BYTES:
+            sized = side.join(F.broadcast(lanes), key, "left")
+        else:
+            sized = salted_join(side, lanes, [key], "left")
+        own_lanes, other_lanes = (F.greatest(name, F.lit(1)) for name in (own, other))
+        return sized.select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), own_lanes).alias(own),
+            F.explode(F.sequence(F.lit(0), other_lanes - 1)).alias(other),
+        )
+
+    tile = [key, "_left", "_right"]
+    pairs = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile)
+    return pairs.where(condition).drop("_left", "_right")
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, checkpointed, and roughly the bytes of memory they take; one job finds both."""
     widths = (_width(F.col(column.name), column.dataType) for column in rows.schema)
-    return rows.agg(F.sum(sum(widths, F.lit(16)))).first()[0] or 0
+    seen = Observation()
+    rows = checkpointed(rows.observe(seen, F.sum(sum(widths, F.lit(16))).alias("bytes")))
+    return rows, seen.get["bytes"] or 0
 
 
 def _width(value: Column, kind: DataType) -> Column | int:
@@ -81,6 +117,8 @@ def _width(value: Column, kind: DataType) -> Column | int:
         return 8
     if isinstance(kind, (StringType, BinaryType)):
         content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_width(value[part.name], part.dataType) for part in kind), F.lit(0))
     elif isinstance(kind, ArrayType) and not isinstance(kind.elementType, variable):
         content = F.array_size(value).cast("bigint") * 8
     else:

@@ -15,6 +15,10 @@ class Files:
         """Whether this is a local or network drive, as opposed to HDFS or an object store."""
         return self._fs.getUri().getScheme() == "file"
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
