@@ -9,13 +9,13 @@ Only DataFrame functions are used. All grouping is pre-aggregated and all joins
 """
 
 from collections.abc import Sequence
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.beta import beta_floor
 from tickloom.llm.tables import load_labels, load_pages, stored
 from tickloom.operators.joins import lookup_join
 
@@ -108,21 +108,6 @@ def judge_urls(
     )
 
 
-def beta_floor(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a Beta(alpha, beta) variable exceeds with probability `confidence`.
-
-    This is Paulson's approximation, which takes the cube roots of the two underlying gamma
-    variables as normal. It needs beta of 1/2 or more; raising it to that only lowers the bound.
-    """
-    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(0.5))
-    spread, other_spread = 1 / (9 * alpha), 1 / (9 * beta)
-    centre, other_centre = 1 - spread, 1 - other_spread
-    margin = centre**2 - z**2 * spread
-    root = z * F.sqrt(other_spread * margin + other_centre**2 * spread)
-    odds = alpha / beta * (margin / (centre * other_centre + root)) ** 3
-    return F.when(centre > z * F.sqrt(spread), odds / (1 + odds)).otherwise(0.0)
-
-
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules and, where none fits, its host's reputation.
 
