@@ -4,14 +4,19 @@ This is an exact set-similarity join with prefix, positional and length filters
 "Efficient Similarity Joins for Near Duplicate Detection", 2008), in DataFrame functions only. A
 line goes as soon as one earlier match is known, so the pairs in a group of copies are not listed:
 
-1. Lines with equal token sets are merged into the first of them.
+1. Equal lines are merged into the first of them.
 2. A semi-join on prefix tokens finds the suspects, which have a partner that passes the filters.
-3. Each suspect is verified against the first suspect under each of its prefix tokens.
+3. Each suspect is verified against the first suspect under each of those tokens.
 4. Only those still without a match are verified against all their earlier candidates.
+
+The filters see words as 32-bit hashes. A collision can only make two lines look more alike, and
+verification compares the words themselves.
 """
 
 import math
-from collections.abc import Callable
+import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -21,16 +26,23 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.tables import document_key, keyed, load_documents, stored
 from tickloom.operators.joins import lookup_join, tiled_join
+from tickloom.session import fallback_settings
 
 _OTHER_BLANKS = "\t\x0b\x0c\r"
+_FILTERED_ON = ("line", "size", "all_bits", "half_bits")
+
+# Frequency classes are looked up as bytes, and the checksum is Spark's cheapest way from a byte to
+# a number. So class n is written as the byte with the n-th smallest checksum.
+_CLASS_BYTES = sorted((bytes([code]) for code in range(256)), key=zlib.crc32)
+_CLASSES_PER_DOUBLING = 4
+_CLASS_SHIFT = 31
 
-# A token is a number: its frequency class in the top byte, over 56 bits of its hash.
-_CLASS_SHIFT = 56
-_CLASSES_PER_DOUBLING = 3
-# Tokens more frequent than this stay out of the semi-join, which holds a token's lines in one task.
+# Tokens in more lines than this stay out of the semi-join, which holds a token's lines in one task.
 _CROWD = 4096
-# Long lines often share a rare token by chance. Per this many tokens, they must share one more.
-_TOKENS_PER_EXTRA = 128
+# Long lines often share a rare token by chance. Per 2**7 tokens, they must share one more.
+_EXTRA_SHIFT = 7
+# A line's 64 parity bits are split in two from this size on, since longer lines would fill them.
+_WIDE_FROM = 48
 
 
 def remove_repeated_lines(
@@ -44,18 +56,19 @@ def remove_repeated_lines(
     texts. Repeats of a row are one document and all get its result. All rows and columns are
     returned, and `removed_lines` (numbers from 0) is added or replaced.
 
-    Token frequencies are counted over all text in 2**rarity_bits hash buckets. They only set the
+    Token frequencies are counted over all lines in 2**rarity_bits hash buckets. They only set the
     order of the tokens, so that size affects speed but never the result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
+    if not 0 < threshold <= 1 or not 0 < rarity_bits <= 24:
+        raise ValueError("threshold must lie in (0, 1], and rarity_bits in 1..24")
     least = Fraction(str(threshold)).limit_denominator(10**6)
-    texts = docs.select(document_key(), _with_plain_spaces(F.col("text")).alias("text"))
-    lines = stored(_distinct_lines(texts, _frequency_classes(texts, rarity_bits), least))
+    texts = docs.select(document_key(), "text")
+    with _cached(_hashed_lines(texts)) as hashed:
+        lines = stored(_distinct_lines(hashed, _frequency_classes(hashed, rarity_bits), least))
     suspects = stored(_spelled_out(_suspects(lines, least), texts))
-    kept = lines.join(_later_matches(suspects, least), "line", "anti")
-    numbers = kept.groupBy("first.key").agg(F.collect_list("first.number").alias("kept"))
-    return _rebuilt(docs, numbers)
+    kept = lookup_join(lines.select("first"), _later_matches(suspects, least), ["first"], "anti")
+    by_document = kept.select("first.*").repartition("key").groupBy("key")
+    return _rebuilt(docs, by_document.agg(F.collect_list("number").alias("kept")))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,99 +76,122 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(load_documents(spark, data_dir).select("doc_id", "text"))
 
 
-def _with_plain_spaces(text: Column) -> Column:
-    """Splitting at one character is several times faster than at a character class."""
-    has_others = reduce(or_, (text.contains(blank) for blank in _OTHER_BLANKS))
-    return F.when(has_others, F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")).otherwise(text)
-
-
-def _frequency_classes(texts: DataFrame, bits: int) -> bytes:
-    """One byte per hash bucket that grows with the logarithm of its number of words."""
-    words = texts.select(F.explode(F.split("text", "\n")).alias("text")).select(
-        F.explode(F.split("text", " ")).alias("word")
-    )
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(2**bits - 1).alias("bucket")).count()
-    level = F.least(F.ceil(F.log2("count") * _CLASSES_PER_DOUBLING), F.lit(127))
-    classes = bytearray(2**bits)
-    for number, buckets in counts.groupBy(level).agg(F.collect_list("bucket")).collect():
-        for bucket in buckets:
-            classes[bucket] = number
-    return bytes(classes)
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Lineage is kept, so what a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
-def _distinct_lines(texts: DataFrame, classes: bytes, least: Fraction) -> DataFrame:
-    """One row per token set: its `size`, `prefix`, parity bits, `first` place and `line` id."""
+def _lines(text: Column) -> Column:
+    """The lines with all blanks as spaces, since splitting at one character is much the fastest."""
+    has_others = reduce(or_, (text.contains(blank) for blank in _OTHER_BLANKS))
+    plain = F.when(has_others, F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")).otherwise(text)
+    return F.split(plain, "\n")
 
-    def ranked(hashed: Column) -> Column:
-        bucket = hashed.bitwiseAND(len(classes) - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(classes), bucket + 1, 1).cast("string")).cast("bigint")
-        return F.shiftleft(level, _CLASS_SHIFT).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    def parities(bit_of: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            place = token.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token), place))
+def _words(line: str) -> Column:
+    return F.array_distinct(F.array_remove(F.split(line, " "), ""))
 
-        return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
 
-    hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
-    hashes = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-    size = F.array_size("tokens").cast("bigint")
-    may_differ = _divided(size * (least.denominator - least.numerator), least.denominator)
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """The `place`, a `digest` and the `hashes` of the distinct words of each line that has any."""
     return (
-        texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+        texts.select("key", F.posexplode(_lines(F.col("text"))).alias("number", "text"))
         .where(F.trim("text") != "")
-        .select("key", "number", F.sort_array(F.transform(hashes, ranked)).alias("tokens"))
         .select(
             F.struct("key", "number").alias("place"),
-            F.xxhash64("tokens").alias("token_set"),
-            size.alias("size"),
-            parities(lambda token: F.lit(1).cast("bigint")).alias("all_bits"),
-            parities(lambda token: F.shiftright(token, 6).bitwiseAND(1)).alias("half_bits"),
-            F.slice("tokens", 1, (may_differ + 1 + _extra(size)).cast("int")).alias("prefix"),
+            F.xxhash64("text").alias("digest"),
+            F.transform(_words("text"), lambda word: F.hash(word)).alias("hashes"),
         )
-        .groupBy("token_set", "size", "all_bits", "half_bits")
-        .agg(F.min("place").alias("first"), F.first("prefix").alias("prefix"))
-        .withColumn("line", F.monotonically_increasing_id())
-        .drop("token_set")
     )
 
 
-def _postings(lines: DataFrame, *carried: str) -> DataFrame:
-    """One row per line and prefix `token`, with the token's `rank` in the line."""
-    tokens = F.posexplode("prefix").alias("rank", "token")
-    return lines.select("line", "size", "all_bits", "half_bits", *carried, tokens)
+def _frequency_classes(lines: DataFrame, bits: int) -> bytes:
+    """The class of each hash bucket from 1 on. Bucket 0 counts as 1, as it does for `substring`."""
+    bucket = F.greatest(F.shiftrightunsigned("hash", 32 - bits), F.lit(1)).alias("bucket")
+    counts = lines.select(F.explode("hashes").alias("hash")).groupBy(bucket).count()
+    by_class = counts.groupBy(F.ceil(F.log2("count") * _CLASSES_PER_DOUBLING))
+    room_for_all = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+    with fallback_settings(lines.sparkSession, room_for_all):
+        found = by_class.agg(F.collect_list("bucket")).collect()
+    classes = [_CLASS_BYTES[0]] * 2**bits
+    for number, buckets in found:
+        for bucket in buckets:
+            classes[bucket - 1] = _CLASS_BYTES[number]
+    return b"".join(classes)
+
+
+def _distinct_lines(lines: DataFrame, classes: bytes, least: Fraction) -> DataFrame:
+    """One row per distinct line: its `size`, `prefix`, parity bits, `first` place and `line` id.
+
+    The prefix holds its rarest tokens, each a number that sorts by class and then by hash.
+    """
 
+    def token(hashed: Column) -> Column:
+        bucket = F.shiftrightunsigned(hashed, 33 - len(classes).bit_length())
+        return F.shiftleft(F.crc32(F.substring(F.lit(classes), bucket, 1)), _CLASS_SHIFT) + hashed
 
-def _as_other(postings: DataFrame) -> DataFrame:
-    names = (name if name == "token" else f"other_{name}" for name in postings.columns)
-    return postings.toDF(*names)
+    def flip(bits: Column, hashed: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed))
+
+    def flip_for_half(bits: Column, hashed: Column) -> Column:
+        return F.call_function("if", hashed < 0, flip(bits, hashed), bits)
+
+    size, no_bits = F.array_size("hashes").cast("bigint"), F.lit(0).cast("bigint")
+    may_lack = size * (least.denominator - least.numerator)
+    length = F.call_function("div", may_lack, F.lit(least.denominator)) + 1 + _extra(size)
+    half_bits = F.when(size >= _WIDE_FROM, F.aggregate("hashes", no_bits, flip_for_half))
+    return (
+        lines.select(
+            *("place", "digest", size.alias("size"), half_bits.alias("half_bits")),
+            F.aggregate("hashes", no_bits, flip).alias("all_bits"),
+            F.slice(F.sort_array(F.transform("hashes", token)), 1, length).alias("prefix"),
+        )
+        .groupBy("digest", "size", "all_bits", "half_bits")
+        .agg(F.min("place").alias("first"), F.first("prefix").alias("prefix"))
+        .withColumn("line", F.monotonically_increasing_id())
+        .drop("digest")
+    )
 
 
 def _passes_filters(least: Fraction) -> Column:
-    """Whether two postings of one token can belong to similar lines. No true pair fails."""
-    size, other_size = F.col("size"), F.col("other_size")
-    smaller, larger = F.least(size, other_size), F.greatest(size, other_size)
-    total = size + other_size
-    lengths_fit = smaller * least.denominator >= larger * least.numerator
-    from_here = F.least(size - F.col("rank"), other_size - F.col("other_rank"))
+    """Whether the postings `one` and `other` can belong to similar lines. No true pair fails."""
+    size, other_size = F.col("one.size"), F.col("other.size")
+    smaller, total = F.least(size, other_size), size + other_size
+    lengths_fit = _reaches(smaller, total, least)
+    from_here = F.least(size - F.col("one.rank"), other_size - F.col("other.rank"))
     positions_fit = _reaches(from_here + _extra(smaller), total, least)
-    # Each token flips one of 128 bits, so sets differ in at least as many tokens as bits.
-    in_half = F.col("half_bits").bitwiseXOR(F.col("other_half_bits"))
-    in_rest = F.col("all_bits").bitwiseXOR(F.col("other_all_bits")).bitwiseXOR(in_half)
-    differing = F.bit_count(in_half) + F.bit_count(in_rest)
-    return lengths_fit & _reaches(F.shiftright(total - differing, 1), total, least) & positions_fit
+
+    # Each token flips one bit, so two lines differ in at least as many tokens as bits.
+    def may_differ_in(count: Column) -> Column:
+        return _reaches(total - count, total + total, least)
+
+    in_all = F.col("one.all_bits").bitwiseXOR(F.col("other.all_bits"))
+    in_half = F.coalesce(F.col("one.half_bits").bitwiseXOR(F.col("other.half_bits")), F.lit(0))
+    halves_fit = may_differ_in(F.bit_count(in_half) + F.bit_count(in_all.bitwiseXOR(in_half)))
+    return may_differ_in(F.bit_count(in_all)) & lengths_fit & positions_fit & halves_fit
 
 
 def _suspects(lines: DataFrame, least: Fraction) -> DataFrame:
-    """The lines that may be similar to another."""
-    crowded = int(math.log2(_CROWD) * _CLASSES_PER_DOUBLING + 1) << _CLASS_SHIFT
-    rare = _postings(lines).where(F.col("token") < crowded)
-    others = _as_other(rare).withColumnRenamed("token", "other_token").hint("merge")
-    is_partner = _passes_filters(least) & F.expr("token = other_token AND line != other_line")
-    with_partner = rare.join(others, is_partner, "semi").select("line")
-    untested = lines.where(F.array_max("prefix") >= crowded).select("line")
-    return lookup_join(lines, with_partner.union(untested).distinct(), ["line"], "semi")
+    """The lines that may be similar to another, with the `ranks` of the tokens that say so.
+
+    Their `line` ids now rise with their places.
+    """
+    crowded = _CLASS_BYTES[int(math.log2(_CROWD) * _CLASSES_PER_DOUBLING) + 1]
+    is_rare = F.col("token") < (zlib.crc32(crowded) - 1) << _CLASS_SHIFT
+    postings = lines.select(*_FILTERED_ON, F.posexplode("prefix").alias("rank", "token"))
+    rare = postings.where(is_rare).withColumn("token", F.col("token").bitwiseAND(2**32 - 1))
+    one, other = (rare.repartition("token").alias(side) for side in ("one", "other"))
+    is_partner = _passes_filters(least) & F.expr("one.line != other.line")
+    # Filters that Spark would infer from the bare condition keep the sides from sharing a shuffle.
+    is_partner = F.expr("one.token = other.token") & is_partner.eqNullSafe(True)
+    hits = one.join(other.hint("merge"), is_partner, "semi").union(postings.where(~is_rare))
+    ranks = hits.repartition("line").groupBy("line").agg(F.collect_list("rank").alias("ranks"))
+    in_order = lookup_join(lines, stored(ranks), ["line"]).orderBy("first")
+    return stored(in_order.withColumn("line", F.monotonically_increasing_id()))
 
 
 def _spelled_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -163,7 +199,7 @@ def _spelled_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = lines.groupBy("first.key").agg(F.collect_list("first.number").alias("numbers"))
     spelled = (
         lookup_join(texts, wanted, ["key"])
-        .select("key", "numbers", F.explode(F.array(F.split("text", "\n"))).alias("texts"))
+        .select("key", "numbers", F.explode(F.array(_lines(F.col("text")))).alias("texts"))
         .select("key", "texts", F.explode("numbers").alias("number"))
         .select(F.struct("key", "number").alias("first"), F.get("texts", "number").alias("text"))
     )
@@ -171,32 +207,33 @@ def _spelled_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _later_matches(suspects: DataFrame, least: Fraction) -> DataFrame:
-    """The `line` of each suspect that is similar to an earlier one."""
-    postings = _postings(suspects, "first")
-    is_candidate = _passes_filters(least) & (F.col("other_first") < F.col("first"))
+    """The `first` place of each suspect that is similar to an earlier one."""
+    ranked = suspects.withColumn("rank", F.explode("ranks"))
+    postings = ranked.select(*_FILTERED_ON, "rank", F.get("prefix", "rank").alias("token"))
+    is_candidate = (F.col("other.line") < F.col("one.line")) & _passes_filters(least)
 
-    leader = F.min(F.struct("first", "line", "size", "all_bits", "half_bits", "rank"))
-    leaders = postings.groupBy("token").agg(leader.alias("leader"), F.count("*").alias("lines"))
-    leaders = _as_other(leaders.where("lines > 4").select("token", "leader.*"))
-    led = lookup_join(postings, leaders, ["token"]).where(is_candidate)
-    settled = stored(_verified(led, suspects, least))
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("token", F.struct(*_FILTERED_ON, "rank").alias(name))
 
-    unsettled = _postings(stored(suspects.drop("text").join(settled, "line", "anti")), "first")
-    rest = tiled_join(unsettled, _as_other(postings), "token", is_candidate)
-    return settled.union(_verified(rest, suspects, least))
+    earliest = (F.min_by(name, "line").alias(name) for name in (*_FILTERED_ON, "rank"))
+    leaders = postings.groupBy("token").agg(*earliest, F.count("*").alias("n")).where("n > 4")
+    led = lookup_join(side(postings, "one"), side(leaders, "other"), ["token"])
+    settled = stored(_verified(led.where(is_candidate), suspects, least))
+
+    unsettled = lookup_join(postings, settled.select("line"), ["line"], "anti")
+    rest = tiled_join(side(unsettled, "one"), side(postings, "other"), "token", is_candidate)
+    return settled.union(_verified(rest, suspects, least)).select("first")
 
 
 def _verified(candidates: DataFrame, suspects: DataFrame, least: Fraction) -> DataFrame:
     """Of joined postings, the later lines whose words are indeed similar to their partner's."""
-    extra = _extra(F.least("size", "other_size")).alias("extra")
-    pairs = candidates.groupBy("line", "other_line", extra).count().where("count > extra")
-    texts = suspects.select("line", "text")
-    spelled = pairs.join(texts, "line").join(_as_other(texts), "other_line")
-    nothing = F.array(F.lit(""))
-    words, others = (F.array_except(F.split(name, " "), nothing) for name in ("text", "other_text"))
-    overlap = F.array_size(F.array_intersect(words, others)).cast("bigint")
-    total = F.array_size(words).cast("bigint") + F.array_size(others)
-    return spelled.where(_reaches(overlap, total, least)).select("line").distinct()
+    extra = _extra(F.least("one.size", "other.size")).alias("extra")
+    pairs = candidates.groupBy("one.line", F.col("other.line").alias("earlier"), extra).count()
+    earlier = suspects.selectExpr("line AS earlier", "text AS other_text", "size AS other_size")
+    spelled = pairs.where("count > extra").join(suspects, "line").join(earlier, "earlier")
+    shared = F.array_remove(F.array_intersect(F.split("text", " "), F.split("other_text", " ")), "")
+    overlap, total = F.array_size(shared).cast("bigint"), F.col("size") + F.col("other_size")
+    return spelled.where(_reaches(overlap, total, least)).select("line", "first").distinct()
 
 
 def _rebuilt(docs: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -211,7 +248,8 @@ def _rebuilt(docs: DataFrame, numbers: DataFrame) -> DataFrame:
         lookup_join(keyed(docs), numbers, ["key"], "left")
         .select("row", "kept", F.split("row.text", "\n").alias("lines"))
         .select("row", "lines", F.coalesce(removed, F.array()).alias("removed"))
-        .select(F.inline(F.array(row.withField("removed_lines", F.col("removed")))))
+        .select(row.withField("removed_lines", F.col("removed")).alias("row"))
+        .select("row.*")
     )
 
 
@@ -221,8 +259,4 @@ def _reaches(overlap: Column, total: Column, least: Fraction) -> Column:
 
 
 def _extra(size: Column) -> Column:
-    return _divided(size, _TOKENS_PER_EXTRA)
-
-
-def _divided(number: Column, divisor: int) -> Column:
-    return F.call_function("div", number, F.lit(divisor))
+    return F.shiftright(size, _EXTRA_SHIFT)
