@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.support import frame, records
@@ -14,16 +15,18 @@ from tickloom.operators.principal import leading_component
 from tickloom.operators.series import PackedSeries
 from tickloom.operators.similarity import similar_candidates
 
+POINTS = ["key", "step", "value"]
+
 
 def key(number):
-    return f"k{number:04d}"
+    return f"k{number:05d}"
 
 
 def points_of(spark, matrix):
     """One row per cell of a matrix of keys by steps, in which NaN marks a missing value."""
-    cells = ((key(row), step - 20, value) for (row, step), value in np.ndenumerate(matrix))
-    points = [cell for cell in cells if not np.isnan(cell[2])]
-    return frame(spark, points, "key string, step bigint, value double")
+    rows, steps = np.nonzero(~np.isnan(matrix))
+    keys = pa.array(map(key, range(len(matrix)))).take(rows)
+    return spark.createDataFrame(pa.table([keys, steps - 20, matrix[rows, steps]], POINTS))
 
 
 def with_gaps(random, matrix, share):
@@ -80,6 +83,25 @@ def test_hashing_finds_planted_twins_among_few_candidates(spark):
     assert len(found) < 2 * len(twins)
 
 
+@pytest.mark.parametrize("key_count", [400, 4_000, 12_000])
+def test_recall_at_the_least_overlap_does_not_fall_with_size(spark, key_count):
+    """Each series has 200 of 300 steps. Twins share 104, in shifted spans or scattered."""
+    random = np.random.default_rng(key_count)
+    matrix = random.normal(size=(key_count, 300))
+    matrix[1:400:2] = matrix[0:400:2] + 0.41 * matrix[1:400:2]
+    for pair in range(key_count // 2):
+        steps = random.permutation(300) if pair % 2 else np.arange(300)
+        matrix[2 * pair, steps[200:]] = matrix[2 * pair + 1, np.roll(steps, 4)[:100]] = np.nan
+    series = PackedSeries.of(points_of(spark, matrix))
+
+    found = set(records(similar_candidates(series, 0.9, 30, 0.5), "key_a", "key_b"))
+    for first in (0, 2):
+        twins = {(key(number), key(number + 1)) for number in range(first, 400, 4)}
+        print(key_count, len(twins & found), len(found))
+        assert len(twins & found) >= 0.9 * len(twins)
+    assert len(found) < 0.02 * key_count**2
+
+
 @pytest.mark.parametrize(
     ("keys", "steps"), [(50, 12), (12, 50), (30, 30)], ids=["few_steps", "few_keys", "iterated"]
 )

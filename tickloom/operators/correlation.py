@@ -16,12 +16,14 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.series import MAX_MATRIX_CELLS, PackedSeries, block_of, unpack
-from tickloom.sources.workspace import checkpointed
+from tickloom.sources.workspace import checkpointed_with
 
 _MOMENTS = ("n", "mean_a", "mean_b", "centred_aa", "centred_bb", "centred_ab")
 _MAX_PAIRS_PER_TILE = 1_000_000
 _MIN_WORK_PER_TILE = 2_000_000
 _CACHE_CELLS = 2**15
+# Sending a pair to this many slices is cheaper than the two joins that tell which ones it needs.
+_FEW_SLICES = 3
 
 
 def correlate(series: PackedSeries, pairs: DataFrame, block_count: int | None = None) -> DataFrame:
@@ -30,8 +32,8 @@ def correlate(series: PackedSeries, pairs: DataFrame, block_count: int | None =
     Only steps at which both keys have a value enter, and pairs without any are left out.
     The correlation is null if either key's values are all equal there.
     """
-    pairs = checkpointed(pairs)
-    block_count = block_count or _choose_block_count(series, pairs)
+    pairs, [pair_count] = checkpointed_with(pairs, F.count("*"))
+    block_count = block_count or _choose_block_count(series, pair_count)
     blocks = block_of("key_a", block_count), block_of("key_b", block_count)
     tiled = pairs.withColumn("tile", F.least(*blocks) * block_count + F.greatest(*blocks))
 
@@ -54,9 +56,10 @@ def correlate(series: PackedSeries, pairs: DataFrame, block_count: int | None =
 
 
 def _per_common_slice(pairs: DataFrame, series: PackedSeries) -> DataFrame:
-    """Each pair once for every `slice` in which both of its keys have values."""
-    if len(series.widths) == 1:
-        return pairs.withColumn("slice", F.lit(*series.widths).cast("bigint"))
+    """Each pair once for every `slice` in which both of its keys may have values."""
+    if len(series.widths) <= _FEW_SLICES:
+        every_slice = F.lit(list(series.widths)).cast("array<bigint>")
+        return pairs.withColumn("slice", F.explode(every_slice))
     occupied = series.slices.groupBy("key").agg(F.collect_list("slice"))
     found = pairs
     for side in "ab":
@@ -65,10 +68,9 @@ def _per_common_slice(pairs: DataFrame, series: PackedSeries) -> DataFrame:
     return found.select(*pairs.columns, F.explode(common).alias("slice"))
 
 
-def _choose_block_count(series: PackedSeries, pairs: DataFrame) -> int:
+def _choose_block_count(series: PackedSeries, pair_count: int) -> int:
     """As few blocks as keep every core busy and each tile's series and pairs within memory."""
-    pair_count = pairs.count()
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    cores = series.slices.sparkSession.sparkContext.defaultParallelism
     useful_tiles = min(4 * cores, pair_count * series.widest / _MIN_WORK_PER_TILE)
     tiles = max(useful_tiles, pair_count / _MAX_PAIRS_PER_TILE)
     for_memory = 2 * series.key_count * series.widest / MAX_MATRIX_CELLS

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tickloom.sources.workspace import checkpointed
+from tickloom.sources.workspace import checkpointed, checkpointed_with
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_LANE = 1_000_000
@@ -106,9 +106,8 @@ def tiled_join(
 def measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows, checkpointed, and roughly the bytes of memory they take; one job finds both."""
     widths = (_width(F.col(column.name), column.dataType) for column in rows.schema)
-    seen = Observation()
-    rows = checkpointed(rows.observe(seen, F.sum(sum(widths, F.lit(16))).alias("bytes")))
-    return rows, seen.get["bytes"] or 0
+    rows, [size] = checkpointed_with(rows, F.sum(sum(widths, F.lit(16))))
+    return rows, size or 0
 
 
 def _width(value: Column, kind: DataType) -> Column | int:

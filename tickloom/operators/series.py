@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.workspace import checkpointed
+from tickloom.sources.workspace import checkpointed_with
 
 # One week of minutes.
 STEPS_PER_SLICE = 10_080
@@ -22,9 +22,11 @@ class PackedSeries:
     """One row per key and slice of steps: key, slice, and the arrays offsets and values.
 
     The arrays are in step order and no longer than a slice, however long the key's history is.
+    `key_count` is an estimate, for sizing work.
     """
 
     slices: DataFrame
+    key_count: int
 
     @classmethod
     def of(cls, points: DataFrame, steps_per_slice: int = STEPS_PER_SLICE) -> "PackedSeries":
@@ -37,17 +39,14 @@ class PackedSeries:
             .select("key", "slice", "points.offset", "points.value")
             .toDF("key", "slice", "offsets", "values")
         )
-        return cls(checkpointed(packed))
-
-    @cached_property
-    def key_count(self) -> int:
-        return self.slices.select("key").distinct().count()
+        slices, [key_count] = checkpointed_with(packed, F.approx_count_distinct("key"))
+        return cls(slices, key_count)
 
     @cached_property
     def widths(self) -> dict[int, int]:
         """For each slice, the number of steps at which any key has a value."""
-        steps = self.slices.select("slice", F.explode("offsets")).distinct()
-        return dict(steps.groupBy("slice").count().collect())
+        steps = self.slices.select("slice", F.explode("offsets").alias("offset"))
+        return dict(steps.groupBy("slice").agg(F.size(F.collect_set("offset"))).collect())
 
     @property
     def widest(self) -> int:

@@ -5,6 +5,9 @@ on a share of these bits equal to their angle over pi (Charikar, "Similarity Est
 from Rounding Algorithms", 2002). Series that agree on a whole band of bits meet in a join, where
 their full signatures decide whether the pair is worth an exact check.
 
+Steps that only one series has widen the angle. So each series gets as many bands as it needs to
+meet a partner with the least overlap that its length allows, however many series there are.
+
 There are two signatures per series. The plain one finds pairs that share a dominating spike. The
 damped one, in which large values are flattened, finds pairs of which one has a spike at a step
 that the other lacks, and which therefore does not count against their correlation.
@@ -17,16 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.crowds import deal_out
 from tickloom.operators.joins import salted_join
 from tickloom.operators.series import MAX_MATRIX_CELLS, PackedSeries, block_of, unpack
 from tickloom.sources.workspace import checkpointed
 
-_BITS = 256
+_BITS = 1024
 _WORDS = [f"word{number}" for number in range(_BITS // 64)]
 _KEYS_PER_BUCKET = 32
 _KEYS_PER_LANE = 2_000
-_MIN_BANDS = 16
-_MISS_CHANCE = 0.01
+_MISS_CHANCE = 0.05
 
 
 def similar_candidates(
@@ -35,14 +38,24 @@ def similar_candidates(
     """Distinct pairs key_a < key_b, with length_a and length_b, that may reach the correlation.
 
     The common steps must number `min_common` and make up `min_overlap` of both series. A pair that
-    overlaps fully is missed less than once in a hundred times; less overlap makes a miss likelier.
+    only just qualifies is missed at most once in twenty times, provided that its series vary as
+    much on the common steps as on the others.
     """
-    signatures = checkpointed(_signatures(series, seed).where(F.col("length") >= min_common))
-    masks = F.from_json(
-        F.lit(str(_band_masks(series.key_count, min_correlation, seed))), "array<array<bigint>>"
-    )
+    signatures = _signatures(series, seed).where(F.col("length") >= min_common)
+    signatures = checkpointed(deal_out(signatures, "key"))
+    step_count = sum(series.widths.values())
+    # Bands widen with the number of keys to keep buckets small, and multiply to keep recall.
+    width = max(2, math.ceil(math.log2(max(series.key_count, 1) / _KEYS_PER_BUCKET)))
+    band_hit = (1 - math.acos(min_correlation * min_overlap) / math.pi) ** width
+    masks = _band_masks(math.ceil(-math.log(_MISS_CHANCE) / band_hit), width, seed)
+
+    length = F.col("length")
+    # The longest partner, up to the same length, that has room to overlap no more than it must.
+    loosest = F.least(length, step_count - (1 - min_overlap) * length)
+    own_hit = (1 - _disagreement(length, loosest, min_overlap * length, min_correlation)) ** width
+    own_masks = F.slice(masks, 1, F.ceil(-math.log(_MISS_CHANCE) / own_hit).cast("int"))
     band_bits = (F.col(word).bitwiseAND(F.col("mask")[place]) for place, word in enumerate(_WORDS))
-    buckets = signatures.select("*", F.posexplode(masks).alias("band", "mask")).withColumn(
+    buckets = signatures.select("*", F.posexplode(own_masks).alias("band", "mask")).withColumn(
         "bucket", F.xxhash64("view", "band", *band_bits)
     )
 
@@ -50,7 +63,6 @@ def similar_candidates(
         names = ("key", "length", *_WORDS)
         return buckets.select("bucket", *(F.col(name).alias(f"{name}_{suffix}") for name in names))
 
-    step_count = sum(series.widths.values())
     return (
         salted_join(side("a"), side("b"), ["bucket"], rows_per_lane=_KEYS_PER_LANE)
         .where(F.col("key_a") < F.col("key_b"))
@@ -64,20 +76,22 @@ def _may_correlate(min_correlation: float, min_overlap: float, step_count: int)
     """Whether two signatures are as close as those of a true pair at its least overlap."""
     a, b = F.col("length_a"), F.col("length_b")
     least_common = F.greatest(min_overlap * F.greatest(a, b), a + b - step_count)
-    expected = _BITS * F.acos(min_correlation * least_common / F.sqrt(a * b)) / math.pi
-    three_deviations = 1.5 * math.sqrt(_BITS)
+    expected = _BITS * _disagreement(a, b, least_common, min_correlation)
+    five_deviations = 2.5 * math.sqrt(_BITS)
     differing = sum(F.bit_count(F.col(f"{w}_a").bitwiseXOR(F.col(f"{w}_b"))) for w in _WORDS)
-    return (least_common <= F.least(a, b)) & (differing <= expected + three_deviations)
+    return (differing <= expected + five_deviations) & (least_common <= F.least(a, b))
+
+
+def _disagreement(length_a: Column, length_b: Column, common: Column, correlation: float) -> Column:
+    """The share of bits on which two series differ, if so correlated on their common steps."""
+    return F.acos(correlation * common / F.sqrt(length_a * length_b)) / math.pi
 
 
-def _band_masks(key_count: int, min_correlation: float, seed: int) -> list[list[int]]:
-    """Bands widen with the number of keys to keep buckets small, and multiply to keep recall."""
-    width = max(2, math.ceil(math.log2(max(key_count, 1) / _KEYS_PER_BUCKET)))
-    band_hit = (1 - math.acos(min_correlation) / math.pi) ** width
-    band_count = max(_MIN_BANDS, math.ceil(-math.log(_MISS_CHANCE) / band_hit))
+def _band_masks(count: int, width: int, seed: int) -> Column:
     random = np.random.default_rng(seed)
-    chosen = random.permuted(np.tile(np.arange(_BITS) < width, (band_count, 1)), axis=1)
-    return np.packbits(chosen, axis=1).view(np.int64).tolist()
+    chosen = random.permuted(np.tile(np.arange(_BITS) < width, (count, 1)), axis=1)
+    masks = np.packbits(chosen, axis=1).view(np.int64).tolist()
+    return F.from_json(F.lit(str(masks)), "array<array<bigint>>")
 
 
 def _signatures(series: PackedSeries, seed: int) -> DataFrame:
