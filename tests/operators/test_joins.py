@@ -1,11 +1,13 @@
 """The skew-proof joins against Spark's plain join."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, plan_of, records
 from tickloom.operators.asof import join_as_of
-from tickloom.operators.joins import lookup_join, measured, salted_join
+from tickloom.operators.joins import lookup_join, measured, salted_join, tiled_join
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(sides):
 
 
 def test_the_measured_size_includes_long_values(spark):
-    assert measured(spark.range(10).select(F.repeat(F.lit("é"), 500).alias("text")))[1] > 10_000
+    _, size = measured(spark.range(10).select(F.repeat(F.lit("é"), 500).alias("text")))
+    assert size > 10_000
 
 
 def test_as_of_join_takes_the_latest_quote_within_the_tolerance(spark):
@@ -56,3 +59,21 @@ def test_as_of_join_takes_the_latest_quote_within_the_tolerance(spark):
         (at(time), max((each for each in quote_times if 0 <= time - each <= 10), default=None))
         for time in row_times
     ]
+
+
+def test_a_crowded_second_is_spread_over_several_tasks(sides):
+    session = sides[0].sparkSession
+    quotes = frame(session, [(at(-2), 1.0), (at(0.5), 2.0)], "time timestamp, x double")
+    rows = frame(session, [(at(n % 10 / 10), n) for n in range(3000)], "time timestamp, id int")
+    joined = join_as_of(rows, quotes, "time", 10, rows_per_lane=100)
+    found = joined.select("id", "quote.x", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(n, 1.0 + (n % 10 >= 5)) for n in range(3000)]
+    assert max(Counter(task for *_, task in found).values()) < 1000
+
+
+def test_a_tiled_join_spreads_a_key_that_is_hot_on_both_sides(sides):
+    left = sides[0].where("id < 400")
+    right, condition = left.withColumnRenamed("id", "other"), F.expr("id < other")
+    tiled = tiled_join(left, right, "key", condition, tile_rows=30)
+    assert records(tiled) == records(left.join(right, "key").where(condition))
+    assert tiled.where("key = 0").select(F.spark_partition_id()).distinct().count() == 8

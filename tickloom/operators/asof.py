@@ -4,15 +4,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MICROS_PER_SECOND, micros_between
+from tickloom.operators.joins import ROWS_PER_LANE
 from tickloom.operators.ordered import with_next_within
 
+# At most this many seconds get several lanes. Any other has less than 1/50,000 of the rows.
+_MAX_CROWDED_SECONDS = 50_000
 
-def join_as_of(rows: DataFrame, quotes: DataFrame, time: str, tolerance_seconds: int) -> DataFrame:
+
+def join_as_of(
+    rows: DataFrame,
+    quotes: DataFrame,
+    time: str,
+    tolerance_seconds: int,
+    rows_per_lane: int = ROWS_PER_LANE,
+) -> DataFrame:
     """Add `quote`: the latest quote at or before each row's time, as a struct.
 
     It is null if there is none within the tolerance. Both sides have the column `time`, which is
     unique among the quotes. No pairs are formed: rows and quotes are sorted together second by
-    second, and each second's last quote is copied to the later seconds that begin with it.
+    second, and each second's last quote is copied to the later seconds that begin with it. The
+    rows of a crowded second are dealt into lanes, each of which gets that second's quotes.
     """
     second = F.unix_seconds(time).alias("_second")
     quoted = quotes.select(time, F.struct(time, *quotes.drop(time).columns).alias("quote"), second)
@@ -29,14 +40,24 @@ def join_as_of(rows: DataFrame, quotes: DataFrame, time: str, tolerance_seconds:
     merged = rows.select("*", second, F.lit(True).alias("_is_row")).unionByName(
         quoted.unionByName(carried).withColumn("_is_row", F.lit(False)), allowMissingColumns=True
     )
+    lanes = F.ceil(F.count("*") / rows_per_lane).alias("_lanes")
+    crowded = rows.groupBy(second).agg(lanes).where("_lanes > 1")
+    crowded = crowded.orderBy(F.desc("_lanes")).limit(_MAX_CROWDED_SECONDS)
+    own_lane = F.array(F.pmod(F.xxhash64(*rows.columns), "_lanes"))
+    every_lane = F.sequence(F.lit(0), F.col("_lanes") - 1)
+    laned = (
+        merged.join(F.broadcast(crowded), "_second", "left")
+        .fillna({"_lanes": 1})
+        .withColumn("_lane", F.explode(F.when(F.col("_is_row"), own_lane).otherwise(every_lane)))
+    )
     so_far = (
-        Window.partitionBy("_second")
+        Window.partitionBy("_second", "_lane")
         .orderBy(time, "_is_row")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     is_fresh = micros_between(f"quote.{time}", time) <= tolerance_seconds * MICROS_PER_SECOND
     return (
-        merged.withColumn("quote", F.last("quote", ignorenulls=True).over(so_far))
+        laned.withColumn("quote", F.last("quote", ignorenulls=True).over(so_far))
         .where("_is_row")
         .select(*rows.columns, F.when(is_fresh, F.col("quote")).alias("quote"))
     )
