@@ -132,21 +132,20 @@ def test_range_forecasts_cover_exactly_the_last_day(result, data_dir):
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "sf0.1"])
-def test_forecasts_beat_their_baselines_on_the_held_out_day(spark, data_dir):
-    bars = load_bars(spark, data_dir)
+def test_forecasts_beat_their_baselines_on_the_held_out_day(spark, data_dir, tmp_path):
     truth = run_sql(HELD_OUT_EXAMPLES, data_dir).to_pandas()
 
-    forecast = predict_alerts(bars)
-    scored = truth.merge(forecast.predictions.toArrow().to_pandas())
+    predictions = next_bar_alert_model(spark, data_dir, report=f"{tmp_path}/alerts")
+    scored = truth.merge(predictions.toArrow().to_pandas())
     model, own = (
         area_under_roc(scored[name], scored.next_alerts) for name in ("alert_probability", "range")
     )
     assert model >= own + 0.03
-    assert list(forecast.quality.values()) == pytest.approx([model, own], abs=1e-3)
+    [reported] = records(spark.read.parquet(f"{tmp_path}/alerts"))
+    assert reported == pytest.approx((model, own), abs=1e-6)
 
-    forecast = predict_ranges(bars)
-    scored = forecast.predictions.toArrow().to_pandas()
-    model, *baselines = forecast.quality.values()
+    scored = volatility_forecast(spark, data_dir, f"{tmp_path}/ranges").toArrow().to_pandas()
+    [(model, *baselines)] = records(spark.read.parquet(f"{tmp_path}/ranges"))
     errors = scored.predicted_log_range - scored.next_log_range
     assert model == pytest.approx(math.sqrt((errors**2).mean()))
     assert model <= 0.9 * min(baselines)
@@ -174,7 +173,7 @@ def test_a_move_is_unusual_only_for_a_coin_that_rarely_makes_it(spark):
     unusual = [("calm", 50), ("calm", 100), ("calm", 150), ("wild", 100), ("wild", 150)]
     found = records(scored.where("is_anomaly"), "coin_id", "window_start")
     assert found == [(coin, at(60 * minute)) for coin, minute in unusual]
-    assert records(scored.where("anomaly_score IS NULL"), "coin_id") == [("rare",)]
+    assert records(scored.where("anomaly_score IS NULL"), "coin_id") == [("rare",)] * 2
 
 
 @with_results_of(tick_anomaly_scores)

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_or_null, is_positive, log_ratio
-from tickloom.functions.times import MINUTE, period_start
+from tickloom.functions.times import DAY, MINUTE, period_index, period_start
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.ordered import with_previous_within
+from tickloom.operators.ordered import with_previous
 from tickloom.plans.inputs import priced_ticks
 from tickloom.sources.tables import load_ticks
 from tickloom.sources.workspace import checkpointed
@@ -29,7 +29,11 @@ _NOISE_VARIANCE = 0.01**2
 
 
 def describe_minutes(ticks: DataFrame) -> DataFrame:
-    """The features of each minute that directly follows another, as 100 times a log ratio."""
+    """The features of each minute with a priced tick, as 100 times a log ratio.
+
+    A change across a gap is divided by the root of the minutes that it took, as for a random walk.
+    A coin's first minute has only its range; its changes count as zero.
+    """
     summaries = (
         priced_ticks(ticks)
         .groupBy("coin_id", period_start("api_timestamp", MINUTE).alias("window_start"))
@@ -40,20 +44,20 @@ def describe_minutes(ticks: DataFrame) -> DataFrame:
             F.max(finite_or_null("volume_24h")).alias("volume"),
         )
     )
-    minutes = with_previous_within(
-        summaries, ["coin_id"], "window_start", ["price", "volume"], MINUTE
-    )
+    day, minute = (period_index("window_start", seconds) for seconds in (DAY, MINUTE))
+    minutes = with_previous(summaries, ["coin_id"], "window_start", ["price", "volume"], day)
+    spread = F.coalesce(F.sqrt(minute - period_index("previous.window_start", MINUTE)), F.lit(1))
 
     def change(new: str, old: str) -> Column:
         known = is_positive(new) & is_positive(old)
         return F.when(known, 100 * log_ratio(new, old)).otherwise(0.0)
 
-    return minutes.where(F.col("previous").isNotNull()).select(
+    return minutes.select(
         "coin_id",
         "window_start",
-        change("price", "previous.price").alias("move_pct"),
+        (change("price", "previous.price") / spread).alias("move_pct"),
         change("high", "low").alias("range_pct"),
-        change("volume", "previous.volume").alias("volume_change_pct"),
+        (change("volume", "previous.volume") / spread).alias("volume_change_pct"),
     )
 
 

@@ -2,12 +2,8 @@
 
 One bar's range is a noisy sign of how wild the coin is at the moment, so both models add averages
 over the last few minutes. They learn from the days before the last and are scored on the last.
-
-Examples whose features agree to one decimal are merged into one weighted row before a fit. Every
-example counts, but the history is read once, however many iterations the fit takes.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
@@ -20,12 +16,11 @@ from pyspark.sql import functions as F
 from tickloom.defaults import ALERT_THRESHOLD
 from tickloom.functions.bars import log_range, volatility
 from tickloom.functions.times import DAY, MICROS_PER_SECOND, MINUTE, period_index, plus_seconds
-from tickloom.operators.ordered import with_nearby
+from tickloom.operators.ordered import with_earlier, with_even_slices, with_nearby
 from tickloom.plans.inputs import sound_bars
+from tickloom.sources.parquet import write_report
 from tickloom.sources.tables import load_bars
-from tickloom.sources.workspace import checkpointed
-
-log = logging.getLogger(__name__)
+from tickloom.sources.workspace import checkpointed, checkpointed_with
 
 FEATURES = ["log_range", "short_log_range", "long_log_range", "long_alert_share"]
 SHORT_MINUTES, LONG_MINUTES = 5, 30
@@ -82,10 +77,10 @@ def predict_alerts(bars: DataFrame) -> Forecast:
     """A logistic regression for the probability that the next bar alerts."""
     history, held_out = hold_out_last_day(bars)
     label = F.col("next_alerts").cast("double").alias("label")
-    cells = checkpointed(build_examples(history).groupBy(*_coarse_features(), label).count())
-    outcomes = dict(cells.groupBy("label").sum("count").collect())
+    examples = checkpointed(build_examples(history).select(*FEATURES, label))
+    outcomes = dict(examples.groupBy("label").count().collect())
     if len(outcomes) == 2:
-        log_odds = _fit(LogisticRegression(regParam=_RIDGE, tol=1e-5), cells)
+        log_odds = _fit(LogisticRegression(regParam=_RIDGE, tol=1e-5), examples)
         probability = 1 / (1 + F.exp(-log_odds))
     else:
         probability = F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
@@ -95,23 +90,25 @@ def predict_alerts(bars: DataFrame) -> Forecast:
     return Forecast(scored.select(*columns), quality)
 
 
-def next_bar_alert_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learned probability, for each bar of the last day, that the coin's next bar alerts."""
+def next_bar_alert_model(
+    spark: SparkSession, data_dir: str, report: str | None = None
+) -> DataFrame:
+    """The learned probability, for each bar of the last day, that the coin's next bar alerts.
+
+    The held-out quality beside the baseline's is stored as a table at `report`.
+    """
     forecast = predict_alerts(load_bars(spark, data_dir))
-    log.info("held-out quality of the alert model: %s", forecast.quality)
+    write_report(spark, "alert-model-quality", forecast.quality, report)
     return forecast.predictions
 
 
 def predict_ranges(bars: DataFrame) -> Forecast:
     """A ridge regression for the next bar's log range; without history, the recent average."""
     history, held_out = hold_out_last_day(bars)
-    cells = checkpointed(
-        build_examples(history)
-        .groupBy(*_coarse_features())
-        .agg(F.avg("next_log_range").alias("label"), F.count("*").alias("count"))
-    )
-    if cells.count() > len(FEATURES):
-        prediction = _fit(LinearRegression(regParam=_RIDGE, solver="normal"), cells)
+    examples = build_examples(history).select(*FEATURES, F.col("next_log_range").alias("label"))
+    examples, [count] = checkpointed_with(examples, F.count("*"))
+    if count > len(FEATURES):
+        prediction = _fit(LinearRegression(regParam=_RIDGE, solver="normal"), examples)
     else:
         prediction = F.col("long_log_range")
     scored = held_out.withColumn("predicted_log_range", prediction)
@@ -129,10 +126,13 @@ def predict_ranges(bars: DataFrame) -> Forecast:
     return Forecast(scored.select(*columns), quality.asDict())
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learned forecast, for each bar of the last day, of how wide the coin's next bar is."""
+def volatility_forecast(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """The learned forecast, for each bar of the last day, of how wide the coin's next bar is.
+
+    The held-out error beside the baselines' is stored as a table at `report`.
+    """
     forecast = predict_ranges(load_bars(spark, data_dir))
-    log.info("held-out error of the range model: %s", forecast.quality)
+    write_report(spark, "range-model-quality", forecast.quality, report)
     return forecast.predictions
 
 
@@ -147,37 +147,26 @@ def _recent_mean(value: Column, window: WindowSpec, minutes: int) -> Column:
 
 
 def _areas_under_roc(scored: DataFrame, **scores: str) -> dict[str, float | None]:
-    """For each score, the chance that it is higher before an alert than before a calm bar.
-
-    All scores are counted in one pass, by their first three decimals, so few rows are sorted.
-    """
-    values = F.array([_rounded(column, 3) for column in scores.values()])
+    """For each score, the chance that it is higher before an alert than before a calm bar."""
+    values = F.array(*scores.values())
     named = F.explode(F.map_from_arrays(F.lit(list(scores)), values)).alias("name", "score")
     alerts, calm = F.count_if("next_alerts"), F.count_if(~F.col("next_alerts"))
-    calm_below = F.sum("calm").over(Window.partitionBy("name").orderBy("score")) - F.col("calm") / 2
-    areas = (
+    counts = (
         scored.select("next_alerts", named)
         .groupBy("name", "score")
         .agg(alerts.alias("alerts"), calm.cast("double").alias("calm"))
-        .withColumn("wins", F.col("alerts") * calm_below)
-        .groupBy("name")
-        .agg(F.try_divide(F.sum("wins"), F.sum("alerts") * F.sum("calm")))
     )
+    sliced, below = with_even_slices(counts, ["name", "score"], "slice"), (F.sum, F.col("calm"))
+    ranked = with_earlier(sliced, ["name"], "score", {"calm_below": below}, F.col("slice"))
+    wins = F.col("alerts") * (F.coalesce("calm_below", F.lit(0)) + F.col("calm") / 2)
+    areas = ranked.groupBy("name").agg(F.try_divide(F.sum(wins), F.sum("alerts") * F.sum("calm")))
     return dict.fromkeys(scores) | dict(areas.collect())
 
 
-def _rounded(name: str, places: int) -> Column:
-    return (F.rint(F.col(name) * 10**places) / 10**places).alias(name)
-
-
-def _coarse_features() -> list[Column]:
-    return [_rounded(name, 1) for name in FEATURES]
-
-
-def _fit(estimator: Estimator, cells: DataFrame) -> Column:
-    """Fit a linear model to rows of features, label and count, and return it as an expression."""
+def _fit(estimator: Estimator, examples: DataFrame) -> Column:
+    """Fit a linear model to rows of features and label, and return it as an expression."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = estimator.setWeightCol("count").fit(assembler.transform(cells))
+    model = estimator.fit(assembler.transform(examples))
     weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in model.coefficients)
     terms = (weight * F.col(name) for name, weight in zip(FEATURES, weights))
     return sum(terms, F.lit(round(model.intercept, _WEIGHT_DECIMALS)))

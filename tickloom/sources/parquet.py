@@ -1,10 +1,15 @@
 """Writing new Parquet tables."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.session import fallback_settings
+from tickloom.sources.workspace import new_folder
+
+log = logging.getLogger(__name__)
 
 # Spark's default timestamp encoding has no statistics, so filters on time could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -20,3 +25,16 @@ def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
     """Write a new table and return it as read back."""
     write_table(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_report(
+    spark: SparkSession, name: str, figures: Mapping[str, float | None], path: str | None = None
+) -> None:
+    """Store a job's figures as a new table of one row, by default in the shared folder."""
+    path = path or new_folder(spark, name)
+    columns = (
+        F.lit(value).cast("bigint" if isinstance(value, int) else "double").alias(figure)
+        for figure, value in figures.items()
+    )
+    write_table(spark.range(1, numPartitions=1).select(*columns), path)
+    log.info("%s: %s, stored in %s", name, dict(figures), path)
