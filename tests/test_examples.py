@@ -2,15 +2,19 @@
 
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, bar, bars_of, coin, frame, records, tick, ticks_of
 from tickloom.functions.times import HOUR
 from tickloom.plans.alerts.backtests import calibrate_thresholds, replay_checks
-from tickloom.plans.alerts.deliveries import plan_retries
+from tickloom.plans.alerts.deliveries import find_webhook_outages, plan_retries
 from tickloom.plans.alerts.messages import render_alerts
 from tickloom.plans.alerts.worker import judge_coins
+from tickloom.plans.ingest.coverage import count_missing_coins
 from tickloom.plans.market.ticks import weigh_prices_by_time
+from tickloom.plans.market.trends import mark_trends, measure_momentum
+from tickloom.plans.models.anomalies import find_anomalies
 from tickloom.plans.serving.dashboard import chart_candles
 from tickloom.plans.serving.records import coin_metrics, register_gold
 from tickloom.sources import schemas
@@ -89,7 +93,9 @@ def test_a_calibrated_threshold_keeps_alerts_within_the_budget(spark):
         for minute, width in enumerate(own)
     ]
     calibrated = calibrate_thresholds(bars_of(spark, *rows), alert_share=0.25)
-    assert records(calibrated) == [("calm", 4, 0.02, 0), ("tied", 4, 3.0, 0), ("wild", 4, 3.0, 1)]
+    assert records(calibrated) == [("calm", 4, 0.0, 0), ("tied", 4, 3.0, 0), ("wild", 4, 3.0, 1)]
+    floored = calibrate_thresholds(bars_of(spark, *rows), alert_share=0.25, floor=0.02)
+    assert records(floored, "threshold") == [(0.02,), (3.0,), (3.0,)]
 
 
 def test_the_wait_before_a_retry_doubles_up_to_an_hour(spark):
@@ -102,3 +108,50 @@ def test_the_wait_before_a_retry_doubles_up_to_an_hour(spark):
     deliveries, log = frame(spark, rows, schemas.DELIVERIES), frame(spark, [], schemas.ALERT_LOG)
     retries = records(plan_retries(deliveries, log), "retry_at", "alert_id")
     assert retries == [(at(60), "once"), (at(240), "thrice"), (at(HOUR), "often")]
+
+
+def test_empty_answers_count_as_lacking_every_coin(spark):
+    # Made-up answers of the price service.
+    answers = [(1, "[]"), (1, "[{"), (2, '[{"id": "rare"}]'), *[(2, "[]")] * 4]
+    polls = [(number, asker, at(number), 200, body) for number, (asker, body) in enumerate(answers)]
+    lists = frame(spark, [(1, "misspelt", None, 204), (2, "rare", None, 204)], schemas.WATCHLISTS)
+    missing = count_missing_coins(frame(spark, polls, schemas.SNAPSHOTS), lists)
+    assert records(missing) == [(1, "misspelt", 1, 1), (2, "rare", 5, 4)]
+
+
+@pytest.mark.parametrize("minutes", [20, 30])
+def test_an_outage_lasts_until_a_healthy_period_or_a_long_silence(spark, minutes):
+    attempts = [(step * minutes * 60 - HOUR, 500) for step in range(12)]
+    attempts += [(5 * HOUR, 204), *((6 * HOUR + step, None) for step in range(3)), (9 * HOUR, 500)]
+    rows = [("x", "a", 1.0, 1.0, 1.0, 0.5, at(time), status) for time, status in attempts]
+    last_period = attempts[11][0] // 900 * 900
+    assert records(find_webhook_outages(frame(spark, rows, schemas.DELIVERIES))) == [
+        (at(-HOUR), at(last_period + 900), 12, 12),
+        (at(6 * HOUR), at(6 * HOUR + 900), 3, 3),
+    ]
+
+
+def test_a_spike_right_after_a_gap_is_an_anomaly(spark):
+    calm = [tick("a", 60 * minute, 100.0 + minute % 3 / 100) for minute in range(60)]
+    scored = find_anomalies(ticks_of(spark, *calm, tick("a", 3660, 100.0), tick("a", 3670, 1000.0)))
+    assert scored.count() == 61
+    assert records(scored.where("is_anomaly"), "window_start") == [(at(3660),)]
+
+
+def test_momentum_starts_from_the_mean_of_the_first_moves(spark):
+    rows = [bar("a", minute, price) for minute, price in enumerate([10.0, 13.0, 12.0, 14.0], -1)]
+    assert records(measure_momentum(bars_of(spark, *rows, bar("b", 0, 1.0)), periods=2)) == [
+        ("a", at(-60), None, None),
+        ("a", at(0), None, None),
+        ("a", at(60), pytest.approx(75.0), pytest.approx(2.0)),
+        ("a", at(120), pytest.approx(87.5), pytest.approx(2.0)),
+        ("b", at(0), None, None),
+    ]
+
+
+def test_a_constant_price_of_any_size_shows_no_trend(spark):
+    prices = (1e-250, 1.0, 1e250, 1.7e308)
+    rows = [bar(str(price), minute, price) for price in prices for minute in range(1500)]
+    trends = mark_trends(bars_of(spark, *rows))
+    for name, slow, trend in records(trends, "coin_id", "ema_slow", "trend"):
+        assert (slow / float(name), trend) == (pytest.approx(1), "flat")

@@ -65,6 +65,11 @@ def test_rounding_and_price_texts_follow_their_rules(spark, places, values):
     ]
 
 
+def test_huge_prices_are_written_with_all_their_digits(spark):
+    values = [123456789012345.67, 0.99999, 2.0**63, -3e19, 1e250, 1.7976931348623157e308]
+    assert evaluate(spark, labels.fixed_text("x", 4), values) == [f"{x:.4f}" for x in values]
+
+
 def test_rounding_to_zero_drops_the_sign(spark):
     [zero] = evaluate(spark, round_exact("x", 2), [-0.001])
     assert math.copysign(1, zero) == 1

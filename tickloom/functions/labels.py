@@ -21,8 +21,14 @@ def by_precision(low_price: ColumnOrName, render: Callable[[int], Column]) -> Co
 
 def fixed_text(value: ColumnOrName, places: int, ties_to_even: bool = True) -> Column:
     """`1234.50`: rounded by the double's exact value, without separators."""
-    grouped = F.format_number(round_exact(F.abs(value), places, ties_to_even), places)
-    return _signed(value, F.replace(grouped, F.lit(",")))
+    size = F.abs(value)
+    # Spark formats the shortest decimal of a double, which for large ones lacks their last digits.
+    units = F.rint(round_exact(size % 1, places, ties_to_even) * 10**places).try_cast("bigint")
+    carried = size.try_cast("bigint") + (units == 10**places).cast("bigint")
+    all_digits = F.reflect(F.lit("scala.math.BigDecimal"), F.lit("exact"), size)
+    whole = F.when(size < 2.0**63, carried.cast("string")).otherwise(all_digits)
+    fraction = F.right((units + 10**places).cast("string"), F.lit(places))
+    return _signed(value, F.concat(whole, F.lit("."), fraction))
 
 
 def dollar_text(value: ColumnOrName, places: int) -> Column:

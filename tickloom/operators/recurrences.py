@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, MINUTE, period_index
 
-# Weights within a slice grow to at most e**200, far from the greatest double.
+# Weights within a slice grow to at most e**200. Values that this could make overflow are averaged
+# apart, divided by a power of two, which loses nothing.
 _MAX_LOG_WEIGHT = 200
+_HUGE = 2.0**512
 
 
 def state_before(slices: WindowSpec, initial: Column, factors: Column, inputs: Column) -> Column:
@@ -39,8 +41,21 @@ def with_exponential_averages(
 
     `averages` maps each new column to the column to smooth and a span. An average starts at the
     first value and moves 2/(span+1) of the way to each later one. A key has at most one row per
-    minute, and values lie within ±1e200.
+    minute, and values are finite.
     """
+    parts, of_parts = {}, {}
+    for name, (value, span) in averages.items():
+        is_huge = F.abs(value) > _HUGE
+        parts[f"_usual_{value}"] = F.when(is_huge, 0.0).otherwise(F.col(value))
+        parts[f"_huge_{value}"] = F.when(is_huge, F.col(value) / _HUGE).otherwise(0.0)
+        of_parts |= {f"{name}_{part}": (f"_{part}_{value}", span) for part in ("usual", "huge")}
+    sums = ((F.col(f"{n}_usual") + F.col(f"{n}_huge") * _HUGE).alias(n) for n in averages)
+    return _averaged(rows.withColumns(parts), keys, time, of_parts).select(*rows.columns, *sums)
+
+
+def _averaged(
+    rows: DataFrame, keys: Sequence[str], time: str, averages: Mapping[str, tuple[str, int]]
+) -> DataFrame:
     values, spans = zip(*averages.values())
     if min(spans) < 2:
         raise ValueError("a span must be at least 2")

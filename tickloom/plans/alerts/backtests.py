@@ -215,14 +215,17 @@ def volatility_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_volatility(load_bars(spark, data_dir))
 
 
-def calibrate_thresholds(bars: DataFrame, alert_share: float) -> DataFrame:
+def calibrate_thresholds(bars: DataFrame, alert_share: float, floor: float = 0.0) -> DataFrame:
     """Per coin, the lowest threshold at which at most `alert_share` of its bars would alert.
 
-    It is never below the default. Volatilities have two decimals, so counting each value leaves
+    It is never below `floor`. Volatilities have two decimals, so counting each value leaves
     few rows per coin and still gives the exact answer.
     """
-    size = F.greatest(F.abs("volatility"), F.lit(ALERT_THRESHOLD)).alias("threshold")
+    size = F.greatest(F.abs("volatility"), F.lit(floor)).alias("threshold")
     counts = rated_bars(bars).where(all_prices(is_finite)).groupBy("coin_id", size).count()
+    if alert_share >= 1:
+        # Only then can a threshold below every bar be the answer.
+        counts = counts.union(counts.select("coin_id", F.lit(floor), F.lit(0)))
     coin = Window.partitionBy("coin_id")
     at_or_above = F.sum("count").over(coin.orderBy(F.desc("threshold")))
     return (
@@ -236,7 +239,7 @@ def calibrate_thresholds(bars: DataFrame, alert_share: float) -> DataFrame:
 
 
 def alert_threshold_calibration(
-    spark: SparkSession, data_dir: str, alert_share: float = 0.05
+    spark: SparkSession, data_dir: str, alert_share: float = 0.05, floor: float = 0.0
 ) -> DataFrame:
     """A threshold of its own for each coin, at which one bar in twenty alerts at most."""
-    return calibrate_thresholds(load_bars(spark, data_dir), alert_share)
+    return calibrate_thresholds(load_bars(spark, data_dir), alert_share, floor)

@@ -1,5 +1,7 @@
 """Attempts to post alerts to the webhook: their outcomes, its outages and what is left to send."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,26 +89,40 @@ def alert_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_webhook_outages(
-    deliveries: DataFrame, period: int = 15 * MINUTE, min_failures: int = 3
+    deliveries: DataFrame,
+    period: int = 15 * MINUTE,
+    min_failures: int = 3,
+    max_silence: int = 2 * HOUR,
 ) -> DataFrame:
-    """Runs of adjacent periods in which most attempts failed, with at least `min_failures`."""
-    failing = (
+    """Runs of periods in which most attempts failed, with at least `min_failures` in all.
+
+    A period without attempts says nothing about the webhook. So an outage ends only before a
+    healthy period, or before more than `max_silence` seconds of periods without attempts.
+    """
+
+    def is_failing(column: Callable[[str], Column]) -> Column:
+        return 2 * column("failed_count") > column("attempt_count")
+
+    def continues(previous: Callable[[str], Column]) -> Column:
+        is_near = F.col("run_start") <= plus_seconds(previous("run_end"), max_silence)
+        return is_near & (is_failing(previous) == is_failing(F.col))
+
+    periods = (
         distinct_attempts(deliveries)
         .groupBy(period_start("sent_at", period).alias("run_start"))
         .agg(F.count("*").alias("attempt_count"), F.count_if(~succeeded()).alias("failed_count"))
-        .where(2 * F.col("failed_count") > F.col("attempt_count"))
         .withColumn("run_end", plus_seconds("run_start", period))
     )
     outages = merge_runs(
-        failing,
+        periods,
         [],
-        continues=lambda previous: previous("run_end") == F.col("run_start"),
+        continues,
         folds={"attempt_count": F.sum, "failed_count": F.sum},
-        keep=F.col("failed_count") >= min_failures,
+        keep=is_failing(F.col) & (F.col("failed_count") >= min_failures),
     )
     return outages.withColumnsRenamed({"run_start": "outage_start", "run_end": "outage_end"})
 
 
-def webhook_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def webhook_outages(spark: SparkSession, data_dir: str, max_silence: int = 2 * HOUR) -> DataFrame:
     """The stretches of time in which the webhook refused or missed most posts."""
-    return find_webhook_outages(load_deliveries(spark, data_dir))
+    return find_webhook_outages(load_deliveries(spark, data_dir), max_silence=max_silence)

@@ -175,7 +175,7 @@ FROM {_LATEST_BARS}
 
 ALERT_THRESHOLD_CALIBRATION = f"""
 WITH sizes AS (SELECT coin_id, abs(volatility) AS size FROM {RATED_BARS} WHERE size IS NOT NULL),
-candidates AS (SELECT DISTINCT coin_id, greatest(size, 0.02) AS threshold FROM sizes),
+candidates AS (SELECT DISTINCT coin_id, unnest([size, 0]) AS threshold FROM sizes),
 tried AS (
     SELECT coin_id, count(*) AS bar_count, threshold,
            count(*) FILTER (size > threshold) AS alert_count
@@ -200,12 +200,18 @@ QUALIFY row_number() OVER (
 """
 
 WEBHOOK_OUTAGES = f"""
-WITH failing AS (
+WITH periods AS (
     SELECT {floor_time("sent_at", 900)} AS period, count(*) AS attempts,
            count(*) FILTER (status_code IS DISTINCT FROM 204) AS failures
     FROM (SELECT DISTINCT alert_id, sent_at, status_code FROM alert_deliveries)
-    GROUP BY ALL HAVING 2 * failures > attempts),
-runs AS (SELECT *, epoch(period) / 900 - row_number() OVER (ORDER BY period) AS run FROM failing)
+    GROUP BY ALL),
+marked AS (
+    SELECT *, lag(2 * failures > attempts) OVER w
+              AND epoch(period) - lag(epoch(period)) OVER w - 900 <= 7200 AS continues
+    FROM periods WINDOW w AS (ORDER BY period)),
+runs AS (
+    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (ORDER BY period) AS run
+    FROM marked WHERE 2 * failures > attempts)
 SELECT min(period) AS outage_start, max(period) + INTERVAL 15 MINUTE AS outage_end,
        sum(attempts)::BIGINT AS attempt_count, sum(failures)::BIGINT AS failed_count
 FROM runs GROUP BY run HAVING failed_count >= 3

@@ -13,7 +13,7 @@ from tickloom.sources.workspace import checkpointed
 
 
 def count_missing_coins(snapshots: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Per polled list and coin on it, the answers that had any coins and those that lacked it.
+    """Per polled list and coin on it, the good answers, empty ones too, and those without it.
 
     A poller's answers mostly name the same coins, so equal sets are counted before being unpacked.
     """
@@ -22,7 +22,7 @@ def count_missing_coins(snapshots: DataFrame, watchlists: DataFrame) -> DataFram
         snapshots.select("watchlist_id", F.sort_array(F.array_distinct(ids)).alias("ids"))
         .groupBy("watchlist_id", "ids")
         .count()
-    ).where(F.array_size("ids") > 0)
+    ).where(F.col("ids").isNotNull())
     totals = answers.groupBy("watchlist_id").agg(F.sum("count").alias("answer_count"))
     found = (
         answers.withColumn("coin_id", F.explode("ids"))

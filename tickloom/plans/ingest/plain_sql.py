@@ -69,7 +69,8 @@ FROM marked GROUP BY msg_partition
 POLL_COVERAGE = f"""
 WITH answers AS (
     SELECT snapshot_id, watchlist_id, list(coin_id) AS ids
-    FROM {SNAPSHOT_ELEMENTS} JOIN market_snapshots USING (snapshot_id) GROUP BY ALL)
+    FROM {POLLS} LEFT JOIN {SNAPSHOT_ELEMENTS} USING (snapshot_id)
+    WHERE elements IS NOT NULL GROUP BY ALL)
 SELECT watchlist_id, coin_id, count(*) AS answer_count,
        count(*) - count(*) FILTER (list_contains(ids, coin_id)) AS missing_count
 FROM {WATCHED} JOIN answers USING (watchlist_id) GROUP BY ALL

@@ -105,25 +105,30 @@ SELECT *, CASE WHEN ema_fast - ema_slow > 1e-6 * ema_slow THEN 'up'
 FROM smoothed
 """
 
-_WILDER_STEP = "lambda mean, item: mean + (item - mean) / 14"
+
+def _wilder_average(items: str) -> str:
+    return f"""if(len({items}) >= 14,
+                  list_reduce([list_avg({items}[:14])] || {items}[15:],
+                              lambda mean, item: mean + (item - mean) / 14), NULL)"""
+
 
 MOMENTUM_INDICATORS = f"""
 WITH moves AS (
     SELECT *, lag(avg_price) OVER ({_BY_COIN}) AS earlier FROM gold_bars
-    WHERE coin_id IS NOT NULL AND {POSITIVE_PRICES} QUALIFY earlier IS NOT NULL),
+    WHERE coin_id IS NOT NULL AND {POSITIVE_PRICES}),
 histories AS (
     SELECT coin_id, bar_start,
-           list(greatest(avg_price - earlier, 0)) OVER w AS gains,
-           list(greatest(earlier - avg_price, 0)) OVER w AS losses,
-           list(greatest(max_price, earlier) - least(min_price, earlier)) OVER w AS ranges
+           (list(greatest(avg_price - earlier, 0)) OVER w)[2:] AS gains,
+           (list(greatest(earlier - avg_price, 0)) OVER w)[2:] AS losses,
+           (list(greatest(max_price, earlier) - least(min_price, earlier)) OVER w)[2:] AS ranges
     FROM moves WINDOW w AS ({_BY_COIN})),
 smoothed AS (
-    SELECT *, list_reduce(gains, {_WILDER_STEP}) AS gain,
-           list_reduce(losses, {_WILDER_STEP}) AS loss
+    SELECT *, {_wilder_average("gains")} AS gain,
+           {_wilder_average("losses")} AS loss
     FROM histories)
 SELECT coin_id, bar_start AS window_start,
        if(gain + loss = 0, 50, 100 * gain / (gain + loss)) AS relative_strength,
-       list_reduce(ranges, {_WILDER_STEP}) AS average_true_range
+       {_wilder_average("ranges")} AS average_true_range
 FROM smoothed
 """
 

@@ -9,6 +9,7 @@ from tickloom.operators.recurrences import with_exponential_averages
 from tickloom.plans.inputs import priced_bars, sound_bars
 from tickloom.plans.market.bars import with_previous_bar
 from tickloom.sources.tables import load_bars, load_coins
+from tickloom.sources.workspace import checkpointed
 
 # Averages closer than this, relative to the slow one, show no trend.
 _FLAT_MARGIN = 1e-6
@@ -56,27 +57,41 @@ def ema_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_momentum(bars: DataFrame, periods: int = 14) -> DataFrame:
-    """The relative strength index and the average true range of each bar after a coin's first.
+    """The relative strength index and the average true range of each bar with sound prices.
 
-    Gains, losses and true ranges are smoothed by Wilder's rule, in which each bar weighs
-    1/`periods`, starting from their first value. The index is 50 as long as the price stands still.
+    By Wilder's rule, gains, losses and true ranges start at the mean of a coin's first `periods`
+    moves, and each later one weighs 1/`periods`. Until then both figures are null. The index is 50
+    as long as the price stands still.
     """
     before = F.col("previous.avg_price")
     change = F.col("avg_price") - before
-    moves = with_previous_bar(sound_bars(bars)).where(before.isNotNull())
-    moves = moves.select(
+    sizes = {
+        "gain": F.greatest(change, F.lit(0.0)),
+        "move": F.abs(change),
+        "true_range": F.greatest("max_price", before) - F.least("min_price", before),
+    }
+    moves = with_previous_bar(sound_bars(bars)).select(
         "coin_id",
         "window_start",
-        F.greatest(change, F.lit(0.0)).alias("gain"),
-        F.abs(change).alias("move"),
-        (F.greatest("max_price", before) - F.least("min_price", before)).alias("true_range"),
+        *(F.when(before.isNotNull(), size).alias(name) for name, size in sizes.items()),
     )
-    averages = {f"average_{name}": (name, 2 * periods - 1) for name in moves.columns[2:]}
-    smoothed = with_exponential_averages(moves, ["coin_id"], "window_start", averages)
+    earlier = {f"earlier_{name}": (F.sum, F.col(name) / periods) for name in sizes}
+    earlier["move_number"] = (F.sum, F.lit(1))
+    day = period_index("window_start", DAY)
+    counted = checkpointed(with_earlier(moves, ["coin_id"], "window_start", earlier, day))
+
+    number = F.coalesce("move_number", F.lit(0))
+    seeds = {name: F.col(f"earlier_{name}") + F.col(name) / periods for name in sizes}
+    warm = counted.where(number >= periods).withColumns(
+        {name: F.when(number > periods, F.col(name)).otherwise(seeds[name]) for name in sizes}
+    )
+    averages = {f"average_{name}": (name, 2 * periods - 1) for name in sizes}
+    smoothed = with_exponential_averages(warm, ["coin_id"], "window_start", averages)
     strength = F.coalesce(100 * F.try_divide("average_gain", "average_move"), F.lit(50.0))
+    warming_up = counted.where(number < periods).select("coin_id", "window_start")
     return smoothed.select(
         "coin_id", "window_start", strength.alias("relative_strength"), "average_true_range"
-    )
+    ).unionByName(warming_up, allowMissingColumns=True)
 
 
 def momentum_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
