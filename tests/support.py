@@ -2,11 +2,14 @@
 
 import io
 import os
+import threading
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.sources import schemas
+from tickloom.sources.files import Files
 
 # A Thursday at midnight, on which a minute, an hour, a day and a weekly slice all begin.
 START = datetime(2024, 10, 24, tzinfo=UTC)
@@ -31,6 +35,24 @@ EXPORTED_BARS = """
 BARS = EXPORTED_BARS.replace("bar_", "window_")
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at_move(step: int, target_has: str = "") -> Iterator[None]:
+    """Stop this thread before one of its renames, counting those whose target has that text."""
+    move, steps, thread = Files.move, count(), threading.current_thread()
+
+    def fragile(files: Files, source: str, target: str) -> None:
+        if threading.current_thread() is thread and target_has in target and next(steps) == step:
+            raise Stopped
+        move(files, source, target)
+
+    with patch.object(Files, "move", fragile):
+        yield
+
+
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 

@@ -1,6 +1,7 @@
 """The command line, from its arguments to the tables that it leaves."""
 
 import shlex
+import shutil
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from tickloom.catalog import find_queries
 from tickloom.cli import main
 from tickloom.plans.alerts.plain_sql import ALERT_LOG_APPEND
 from tickloom.plans.layers import plain_sql as layers_sql
-from tickloom.sources.tables import flatten_windows, load_bars, load_bronze, read_table
+from tickloom.sources.tables import flatten_windows, load_bars, load_bronze, load_ticks, read_table
 from tickloom.streaming import plain_sql as streaming_sql
 
 
@@ -95,21 +96,34 @@ def test_stored_tables_can_be_repaired(run, assert_table):
 
 
 def test_layers_are_rebuilt_from_compacted_bronze(spark, run, assert_table, hostile_dir, tmp_path):
-    run("compact {data}/bronze_messages.parquet {out}/bronze_messages.parquet --file-bytes 20000")
+    shutil.copytree(f"{hostile_dir}/bronze_messages.parquet", tmp_path / "bronze_messages.parquet")
+    run("compact {out}/bronze_messages.parquet --file-bytes 20000")
     assert records(load_bronze(spark, str(tmp_path))) == records(load_bronze(spark, hostile_dir))
     run("rebuild {out}/bronze_messages.parquet {out}/silver {out}/gold")
     assert_table("gold", layers_sql.GOLD_REBUILD_FROM_BRONZE)
 
 
-def test_deliveries_are_appended_to_a_stored_log(run, assert_table, capsys):
+def test_deliveries_are_appended_to_a_stored_log(run, assert_table, tmp_path):
     run("store_alerts {data}/alert_log.parquet {out}/log")
     run("log_deliveries {data}/alert_deliveries.parquet {out}/log")
     assert_table("log", ALERT_LOG_APPEND, "appended")
     run("consolidate {out}/log")
-    assert capsys.readouterr().out.count("/log/data/") == 2
+    assert len(list(tmp_path.glob("log/*.parquet"))) == 1
     assert_table("log", ALERT_LOG_APPEND, "appended")
 
 
+def test_a_clean_warehouse_is_mended_and_archived(spark, run, tmp_path):
+    run("run_layers {data}/topic_records.parquet {out} --clean")
+    run("mend {out}/silver_ticks_quarantine.parquet {out}/silver_ticks.parquet")
+    [(kept,)] = records(read_table(spark, f"{tmp_path}/silver_ticks_counts.parquet"), "kept")
+    tick_count = load_ticks(spark, str(tmp_path)).count()
+    assert tick_count > kept
+    run("expire {out}/silver_ticks.parquet {out}/archive --run-date 2999-01-01")
+    assert load_ticks(spark, str(tmp_path)).isEmpty()
+    archived = read_table(spark, f"{tmp_path}/archive").groupBy().sum("tick_count")
+    assert records(archived) == [(tick_count,)]
+
+
 def test_sql_sees_the_tables_of_a_folder(run, capsys):
     run("sql {data} 'SELECT min_by(coin_name, list_position) FROM coins'")
     assert "Never-Quoted" in capsys.readouterr().out

@@ -1,26 +1,52 @@
 """Batch jobs that change stored tables: what they leave alone, and that they can be repeated."""
 
 import json
+from contextlib import suppress
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.support import at, bar, bars_of, coin, frame, land, records, tick, ticks_of
+from tests.hostile import write_tables
+from tests.support import (
+    Stopped,
+    at,
+    bar,
+    bars_of,
+    coin,
+    frame,
+    land,
+    records,
+    stopping_at_move,
+    tick,
+    ticks_of,
+)
 from tickloom.functions.times import DAY, HOUR
 from tickloom.plans.alerts.log import append_once, first_successes
-from tickloom.plans.alerts.worker import run_cycle
+from tickloom.plans.alerts.worker import alert_worker_cycle, run_cycle
+from tickloom.plans.ingest.messages import parse_messages
+from tickloom.plans.ingest.snapshots import snapshot_publish
 from tickloom.plans.layers.bronze import CompactionReport, compact_bronze
 from tickloom.plans.layers.gold import backfill_bars, rebuild_layers, write_bars
-from tickloom.plans.layers.silver import enforce_schema, merge_messages, write_partitioned
+from tickloom.plans.layers.layout import BAR_DATE, CALENDAR_COLUMNS, INGESTION_DATE
+from tickloom.plans.layers.quarantine import mend_messages, replay_quarantine
+from tickloom.plans.layers.retention import ARCHIVE_DATE, archive_expired
+from tickloom.plans.layers.silver import enforce_schema, merge_ticks, write_partitioned
 from tickloom.sources import schemas
+from tickloom.sources.publish import Table
 from tickloom.sources.tables import read_table
-from tickloom.sources.versioned import VersionedTable
-from tickloom.streaming.live import update_recent_alerts
+
+PARTITIONS = {
+    "bronze": [INGESTION_DATE],
+    "silver": CALENDAR_COLUMNS,
+    "gold": [BAR_DATE],
+    "archive": [ARCHIVE_DATE],
+}
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return lambda name: VersionedTable(spark, str(tmp_path / name))
+    return lambda name: Table(spark, str(tmp_path / name), PARTITIONS.get(name, ()))
 
 
 def message(seconds, price):
@@ -51,22 +77,25 @@ def test_merging_the_same_messages_again_inserts_nothing(spark, table):
     write_partitioned(ticks_of(spark, tick("a", 0, 1.0), tick("a", 0, 1.0)), table("silver"))
     bronze = bronze_of(spark, message(0, 9), message(HOUR, 3), message(HOUR, 2))
     for _ in range(2):
-        merge_messages(bronze, table("silver"))
+        merge_ticks(parse_messages(bronze), table("silver"))
         assert records(table("silver").read(), "price") == [(1.0,), (1.0,), (2.0,)]
 
 
 def test_a_backfill_rewrites_only_its_days_and_can_be_repeated(spark, table):
     stored = bars_of(spark, bar("a", -1, 1.0), bar(None, 0, 2.0), bar("a", 0, 3.0))
     write_bars(stored, table("gold"))
-    for version in (2, 3):
+    day_before = table("gold").read().where("bar_date = '2024-10-23'").select("_metadata.*")
+    untouched = records(day_before)
+    for _ in range(2):
         backfill_bars(ticks_of(spark, tick(None, 5, None), tick("a", 65, 4.0)), table("gold"))
-        bars = table("gold").read(with_version=True)
-        assert records(bars, "window_start", "coin_id", "avg_price", "written_in") == [
-            (at(-60), "a", 1.0, 1),
-            (at(0), None, None, version),
-            (at(0), "a", 3.0, version),
-            (at(60), "a", 4.0, version),
+        assert records(table("gold").read(), "window.start", "coin_id", "avg_price") == [
+            (at(-60), "a", 1.0),
+            (at(0), None, None),
+            (at(0), "a", 3.0),
+            (at(60), "a", 4.0),
         ]
+    assert records(day_before) == untouched
+    assert not list(Path(table("gold").path).glob("_replaced/*/old/*2024-10-23"))
 
 
 def test_a_rebuild_replaces_both_layers(spark, table):
@@ -77,19 +106,25 @@ def test_a_rebuild_replaces_both_layers(spark, table):
     assert records(table("gold").read(), "price_change", "volatility") == [(None, 2.0), (10.0, 0.0)]
 
 
-def test_compaction_changes_files_but_no_row(spark, tmp_path, table):
+@pytest.fixture
+def small_files(spark, tmp_path, table):
     for minute in range(-4, 4):
         texts = [None, "", "a\r\n", "same", "same"]
-        land(tmp_path / "small", [(text, text, at(minute * 60)) for text in texts], schemas.BRONZE)
-    bronze = read_table(spark, str(tmp_path / "small"))
+        land(tmp_path / "bronze", [(text, text, at(minute * 60)) for text in texts], schemas.BRONZE)
+    return table("bronze")
+
+
+def test_compaction_changes_files_but_no_row(spark, tmp_path, small_files):
+    before = records(small_files.read())
+    compact_bronze(small_files, report_path=f"{tmp_path}/report")
+    assert records(spark.read.parquet(f"{tmp_path}/report")) == [(40, 8, 2)]
+    assert compact_bronze(small_files) == CompactionReport(40, 2, 2)
+    assert records(spark.read.parquet(small_files.path).drop(INGESTION_DATE)) == before
 
-    assert compact_bronze(bronze, table("compact")) == CompactionReport(40, 8, 2)
-    assert compact_bronze(table("compact").read(), table("compact")) == CompactionReport(40, 2, 2)
-    assert records(table("compact").read(), *bronze.columns) == records(bronze)
 
-    file_bytes = next((tmp_path / "small").iterdir()).stat().st_size
-    compact_bronze(bronze, table("halves"), target_file_bytes=3 * file_bytes)
-    files = table("halves").read().groupBy("ingestion_date", "_metadata.file_path").count()
+def test_compacted_files_are_evenly_sized(tmp_path, small_files):
+    compact_bronze(small_files, 3 * next((tmp_path / "bronze").iterdir()).stat().st_size)
+    files = small_files.read().groupBy("ingestion_date", "_metadata.file_path").count()
     days = [date(2024, 10, day) for day in (23, 23, 24, 24)]
     assert [day for day, _ in records(files, "ingestion_date", "count")] == days
     assert all(8 <= count <= 12 for (count,) in records(files, "count"))
@@ -116,18 +151,74 @@ def test_the_worker_alerts_once_per_check_until_the_bar_is_stale(spark, table):
     assert json.loads(outbox[0][1])["content"].splitlines()[1] == "**Average Price:** $0.5000"
 
 
-def test_recent_alerts_follow_the_log_through_appends_and_a_rewrite(spark, table):
-    def alerts(seconds):
-        rows = [(str(second), "a", 1.0, 1.0, 1.0, 0.5, at(second)) for second in seconds]
-        return frame(spark, rows, schemas.ALERT_LOG)
-
-    def recent():
-        update_recent_alerts(table("log"), table("recent"))
-        return sorted(int(name) for (name,) in records(table("recent").read(), "alert_id"))
-
-    table("log").append(alerts(range(10, 40)))
-    assert recent() == list(range(20, 40))
-    table("log").append(alerts([0, 40]))
-    assert recent() == list(range(21, 41))
-    table("log").replace(table("log").read())
-    assert recent() == list(range(21, 41))
+def test_any_program_can_read_the_outbox_with_each_coins_decimals(spark, tmp_path):
+    tables = {
+        "coins": [coin("cheap", low_price=True)],
+        "watchlists": [(1, "cheap", None, 204)],
+        "gold_bars": [bar("cheap", 0, 0.0042, 0.0041, 0.0043), bar(None, 2, 1.0)],
+    }
+    data_dir = write_tables(tmp_path / "data", tables)
+    for _ in range(2):
+        alert_worker_cycle(spark, data_dir, results=f"{tmp_path}/cycle")
+    outbox = spark.read.parquet(f"{tmp_path}/cycle/outbox")
+    [(payload, checked_at)] = records(outbox, "payload", "checked_at")
+    assert "**Average Price:** $0.0042" in payload and checked_at == at(240)
+
+
+def test_messages_are_counted_per_poll(spark, tmp_path):
+    # Made-up answers of the price service.
+    answers = [(200, '[{"id": "a"}, {}]'), (500, '[{"id": "a"}]'), (200, "[]"), (200, "[{")]
+    polls = [(number, 1, at(number), *answer) for number, answer in enumerate(answers)]
+    data_dir = write_tables(tmp_path / "data", {"market_snapshots": polls})
+    snapshot_publish(spark, data_dir, f"{tmp_path}/out")
+    counts = spark.read.parquet(f"{tmp_path}/out/messages_per_poll")
+    assert records(counts, "snapshot_id", "message_count") == [(0, 2), (1, 0), (2, 0), (3, 0)]
+
+
+def test_only_faults_of_form_are_mended(spark):
+    # Deliberately malformed messages, each with the price and time that it should yield.
+    seconds = int(at(0).timestamp())
+    cases = {
+        f' [{{"coin_id": "a", "price": "-1.5e1", "timestamp": "{seconds}"}}]': (-15.0, at(0)),
+        f'{{"COIN_ID": "a", "Price": 2, "PRICE": 3, "timestamp": {seconds}007}}': (2.0, at(0.007)),
+        '{"coin_id": "a", "price": 1, "timestamp": "2024-10-24T02:00:00.5+02:00"}': (1.0, at(0.5)),
+        '{"coin_id": "a", "price": 1, "timestamp": "2024-10-24T02:00:00"}': (None, None),
+        '{"coin_id": "a", "price": null, "Price": 2, "timestamp": 1}': (None, None),
+        '{"coin_id": "a", "price": " 1", "timestamp": 1}': (None, None),
+        '{"coin_id": "a", "price": 1, "volume_24h": "NaN", "timestamp": 1}': (None, None),
+        '{"coin_id": 7, "price": 1, "timestamp": 1}': (None, None),
+        '[{"coin_id": "a", "price": 1, "timestamp": 1}, {}]': (None, None),
+        '[[{"coin_id": "a", "price": 1, "timestamp": 1}]]': (None, None),
+        None: (None, None),
+    }
+    mended = mend_messages(bronze_of(spark, *((None, text, at(0)) for text in cases)))
+    found = records(mended, "msg_value", "price", "api_timestamp")
+    assert {text: (price, time) for text, price, time in found} == cases
+
+
+@pytest.mark.parametrize(("step", "place"), [(0, "ticks/_ready"), (0, "ticks/part"), (9, "never")])
+def test_a_replay_that_stops_or_repeats_loses_and_doubles_nothing(spark, table, step, place):
+    def quarantine(*messages):
+        land(table("bad").path, [(*row, "wrong_type") for row in messages], schemas.QUARANTINE)
+
+    quarantine(message(0, "1"), message(0, "1"), message(1, "one"))
+    with suppress(Stopped), stopping_at_move(step, place):
+        replay_quarantine(table("bad"), table("ticks"))
+    quarantine(message(2, "2"))
+    replay_quarantine(table("bad"), table("ticks"))
+    assert records(table("ticks").read(), "price") == [(1.0,), (1.0,), (2.0,)]
+    assert records(table("bad").read()) == [(*message(1, "one"), "wrong_type")]
+
+
+@pytest.mark.parametrize(("step", "place"), [(0, "archive/archive_date"), (0, "ticks/_ready")])
+def test_archiving_that_stops_or_repeats_counts_each_tick_once(spark, table, step, place):
+    ticks = [tick("a", 0, 1.0), tick("a", 0, 1.0), tick(None, None, None, ingested=DAY - 1)]
+    ticks += [tick("a", 9, 4.0, ingested=DAY), tick("a", 9, 9.0, ingested=2 * DAY)]
+    land(table("ticks").path, ticks, schemas.SILVER)
+    with pytest.raises(Stopped), stopping_at_move(step, place):
+        archive_expired(table("ticks"), table("archive"), date(2024, 10, 26))
+    for _ in range(2):
+        archive_expired(table("ticks"), table("archive"), date(2024, 10, 27))
+    archived = records(table("archive").read(), "hour_start", "tick_count", "price_sum")
+    assert archived == [(None, 1, None), (at(0), 3, 6.0)]
+    assert records(table("ticks").read()) == ticks[-1:]

@@ -1,81 +1,103 @@
-"""Versioned tables, working folders, state placement and the topic's address."""
+"""Changing tables, working folders and the topic's address."""
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import at, frame, land, records
+from tests.support import Stopped, at, frame, land, records, stopping_at_move
 from tickloom.session import fallback_settings
 from tickloom.sources import schemas, topic
-from tickloom.sources.state import fits_on_heap
-from tickloom.sources.streams import StreamJob
+from tickloom.sources.publish import Batch, Table, open_table
 from tickloom.sources.tables import read_table
-from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import checkpointed, new_folder, shared_folder
 
-LAYOUT = "day int, text string"
+LAYOUT = "text string, day int"
+FIRST_ROWS = [("old", 1), ("old", 2), ("undated", None)]
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.replace(frame(spark, [(None, "undated"), (1, "old"), (2, "old")], LAYOUT), ["day"])
+    table = Table(spark, f"{tmp_path}/a table", ["day"])
+    table.replace(frame(spark, FIRST_ROWS, LAYOUT))
     return table
 
 
-def test_replacing_partitions_keeps_the_others_and_the_earlier_version(spark, table):
-    table.replace_partitions(frame(spark, [(2, "new"), (3, "new")], LAYOUT), ["day"])
-    assert records(VersionedTable(spark, table.path).read(with_version=True)) == [
-        (None, "undated", 1),
-        (1, "old", 1),
-        (2, "new", 2),
-        (3, "new", 2),
-    ]
-    assert (2, "old") in records(VersionedTable(spark, table.path, version=1).read())
-    assert table.superseded_folders() == []
+def plainly_read(table):
+    return records(table.spark.read.parquet(table.path))
 
 
-def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
-    def refuse(_written):
-        raise RuntimeError("refused")
-
-    before = records(table.read())
-    with pytest.raises(RuntimeError, match="refused"):
-        table.replace(frame(spark, [(1, "new")], LAYOUT), ["day"], refuse)
-    assert records(read_table(spark, table.path, LAYOUT)) == before
-
-    assert table.superseded_folders() == []
-    table.append(frame(spark, [(3, "later")], LAYOUT), ["day"])
-    assert len(table.superseded_folders()) == 1
-
+def all_files(table):
+    return sorted(Path(table.path).rglob("*.parquet"))
 
-def test_an_overtaken_writer_fails(spark, table):
-    VersionedTable(spark, table.path).append(frame(spark, [(3, "first")], LAYOUT), ["day"])
-    with pytest.raises(FileExistsError):
-        table.append(frame(spark, [(3, "second")], LAYOUT), ["day"])
-    assert records(read_table(spark, table.path).where("day = 3")) == [(3, "first")]
 
+def test_replacing_partitions_keeps_the_files_of_the_others(spark, table):
+    untouched = [file for file in all_files(table) if "day=2" not in str(file)]
+    table.replace_partitions(frame(spark, [("new", 2), ("new", 3)], LAYOUT))
+    assert plainly_read(table) == [("new", 2), ("new", 3), ("old", 1), ("undated", None)]
+    assert set(untouched) < set(all_files(table)) and len(all_files(table)) == 4
 
-def test_a_change_must_keep_the_partitioning(spark, table):
-    with pytest.raises(ValueError, match="partitioned by"):
-        table.append(frame(spark, [(3, "new")], LAYOUT))
 
+def test_files_of_other_writers_are_set_aside_and_never_deleted(spark, table):
+    before = {file.name for file in all_files(table)}
+    Table(spark, table.path).replace(frame(spark, [("new", 3)], LAYOUT))
+    assert plainly_read(table) == [("new", 3)]
+    assert {file.name for file in all_files(table) if "_replaced" in file.parts} == before
 
-def test_a_plain_table_is_not_taken_over(spark, tmp_path):
-    land(tmp_path, [(1, "plain")], LAYOUT)
-    with pytest.raises(FileExistsError):
-        VersionedTable(spark, str(tmp_path)).append(frame(spark, [(2, "new")], LAYOUT))
-    assert records(read_table(spark, str(tmp_path))) == [(1, "plain")]
 
+def test_a_refused_change_leaves_the_table_as_it_was(spark, table):
+    def refuse(_written):
+        raise RuntimeError("refused")
 
-def test_a_versioned_table_is_no_stream_source(spark, table):
-    with pytest.raises(ValueError, match="append-only"):
-        StreamJob(table.path, "target", "checkpoint").read(spark, LAYOUT)
+    with pytest.raises(RuntimeError, match="refused"):
+        table.replace(frame(spark, [("new", 1)], LAYOUT), check=refuse)
+    assert plainly_read(table) == FIRST_ROWS
+
+
+@pytest.mark.parametrize("unnoticed", [False, True])
+def test_a_change_stopped_at_any_step_is_absent_or_whole(spark, tmp_path, unnoticed):
+    new, batch = frame(spark, [("new", 1), ("new", 3)], LAYOUT), Batch("test", 4)
+    for step in count():
+        path = f"{tmp_path}/{step}"
+        land(f"{path}/day=1", [("old",)], "text string")
+        try:
+            with stopping_at_move(step):
+                Table(spark, path).replace_partitions(new, batch, unnoticed=unnoticed)
+            break
+        except Stopped:
+            found = (Table(spark, path).has(batch), records(spark.read.parquet(path)))
+            assert found == ((True, records(new)) if step else (False, [("old", 1)]))
+    assert step > 4
+
+
+def test_a_batch_is_appended_once_and_an_empty_one_adds_no_file(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path)), frame(spark, [("a", 1)], LAYOUT)
+    table.append(rows.limit(0))
+    assert plainly_read(table) == []
+    for batch in (Batch("one", 0), Batch("one", 1), Batch("one", 0), Batch("other", 0)):
+        table.append(rows, batch)
+    table.append(rows.where("day > 1"), Batch("one", 2))
+    assert len(plainly_read(table)) == 3 and len(all_files(table)) == 4
+
+
+def test_deleting_rewrites_only_the_files_concerned(spark, table):
+    table.append(frame(spark, [("goes", 1), ("stays", 1), (None, 1)], LAYOUT).coalesce(1))
+    before = set(all_files(table))
+    table.delete_where("text = 'goes' OR day IS NULL")
+    assert plainly_read(table) == [(None, 1), ("old", 1), ("old", 2), ("stays", 1)]
+    assert len(before & set(all_files(table))) == 2 and len(all_files(table)) == 3
+
+
+def test_the_format_setting_reaches_the_writer(spark, tmp_path):
+    with pytest.raises(Exception, match="(?i)data source.*delta"):
+        open_table(spark, str(tmp_path), table_format="delta").append(spark.range(1))
+    with pytest.raises(ValueError, match="parquet or delta"):
+        open_table(spark, str(tmp_path), table_format="csv")
 
 
 def test_a_delta_table_is_never_read_as_plain_parquet(spark, tmp_path):
-    land(tmp_path, [(1, "removed")], LAYOUT)
+    land(tmp_path, [("removed", 1)], LAYOUT)
     (tmp_path / "_delta_log").mkdir()
     with pytest.raises(Exception, match="(?i)delta"):
         read_table(spark, str(tmp_path)).collect()
@@ -104,11 +126,6 @@ def test_fallback_settings_yield_to_the_session_and_do_not_last(spark):
     assert [session.conf.get(name, None) for name in names] == ["mine", None]
 
 
-def test_state_goes_on_the_heap_only_if_it_fits(spark):
-    assert fits_on_heap(spark.range(1_000))
-    assert not fits_on_heap(spark.range(1_000), entries_per_key=1_000_000)
-
-
 def test_a_kafka_location_gives_the_connector_its_options():
     # The hosts are made up.
     location, servers = "kafka://a:9092,b:9092/ticks", {"kafka.bootstrap.servers": "a:9092,b:9092"}

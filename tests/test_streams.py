@@ -4,18 +4,37 @@ import json
 import shutil
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.hostile import write_tables
-from tests.support import EXPORTED_BARS, at, bar, coin, land, records, tick, tuples, with_results_of
+from tests.support import (
+    EXPORTED_BARS,
+    at,
+    bar,
+    coin,
+    land,
+    records,
+    tick,
+    ticks_of,
+    tuples,
+    with_results_of,
+)
 from tickloom.plans.alerts.worker import next_check_time
 from tickloom.plans.inputs import timed_ticks
 from tickloom.sources import schemas
+from tickloom.sources.files import Files
 from tickloom.sources.streams import StreamJob
 from tickloom.sources.tables import flatten_windows, load_ticks, load_topic, read_table, table_path
-from tickloom.streaming import alerts, layers, ticks
-from tickloom.streaming.chain import LAYERS, Warehouse, process_snapshots
+from tickloom.streaming import alerts, cleaning, layers, notices, ticks
+from tickloom.streaming.chain import (
+    LAYERS,
+    Warehouse,
+    carry_market_caps,
+    process_snapshots,
+    repair_layers,
+)
 from tickloom.streaming.live import Cadence, LiveSystem, live_cadence_run
 
 
@@ -88,7 +107,7 @@ def test_gold_carries_open_bars_over_and_never_revises_closed_ones(spark, job, o
     assert gold() == [(at(0), 1.0), (at(60), 3.0)]
 
 
-@with_results_of(ticks.silver_dedup_stream)
+@with_results_of(cleaning.silver_dedup_stream)
 def test_stream_dedup_keeps_one_whole_row_of_each_tick(spark, result, data_dir):
     kept = spark.createDataFrame(result)
     offered = timed_ticks(load_ticks(spark, data_dir)).select(*kept.columns)
@@ -97,12 +116,32 @@ def test_stream_dedup_keeps_one_whole_row_of_each_tick(spark, result, data_dir):
     assert kept.subtract(offered).isEmpty()
 
 
-def test_stream_dedup_remembers_ticks_until_the_horizon(spark, job):
-    deliver(spark, job, ticks.start_dedup, [tick("a", 0, 1.0), tick("a", 50, 2.0)], horizon=60)
-    resent, new = tick("a", 0, 9.0), tick("a", 100, 3.0)
-    query = deliver(spark, job, ticks.start_dedup, [resent, new], horizon=60)
+def test_stream_dedup_remembers_ticks_until_the_horizon_and_sets_late_ones_aside(spark, job):
+    first = [tick("a", 0, 1.0), tick("a", 50, 2.0), tick("a", 50, 2.0)]
+    deliver(spark, job, cleaning.start_dedup, first, horizon=60)
+    resent, late, new = tick("a", 0, 9.0), tick("a", -11, 7.0), tick("a", 100, 3.0)
+    deliver(spark, as_if_killed(job), cleaning.start_dedup, [resent, late, new], horizon=60)
     assert records(job.read_target(spark, schemas.SILVER), "price") == [(1.0,), (2.0,), (3.0,)]
-    assert query.lastProgress.stateOperators[0].numRowsRemoved == 1
+    assert records(job.side_table(spark, "late").read()) == [late]
+    assert records(job.side_table(spark, "counts").read(), *cleaning.FATES) == [(3, 0, 2, 1)]
+
+
+def test_notices_come_as_the_clock_moves_and_survive_restarts(spark, job, tmp_path):
+    land(coins := f"{tmp_path}/coins", [coin("a"), coin("b")], schemas.COINS)
+
+    def announced(own_job, *rows):
+        deliver(spark, own_job, notices.start_notices, rows, EXPORTED_BARS, coins=coins)
+        return records(spark.read.parquet(job.target))
+
+    no_data, stale = ("b", at(60), "no_data", None), ("a", at(360), "stale", at(60))
+    assert announced(job, wild("a", 0), wild(None, 5)) == [no_data]
+    assert announced(job, wild("unlisted", 6)) == [stale, no_data]
+    assert announced(as_if_killed(job), wild("a", 9), wild("b", 9)) == [
+        stale,
+        ("a", at(600), "returned", at(60)),
+        no_data,
+        ("b", at(600), "returned", None),
+    ]
 
 
 def test_a_session_stays_open_across_a_restart(spark, job):
@@ -164,6 +203,72 @@ def test_a_second_run_of_the_whole_system_changes_no_table(spark, tmp_path):
     assert run() == first
 
 
+def test_the_system_resumes_on_its_repaired_tables(spark, tmp_path):
+    landed, warehouse = str(tmp_path / "landed"), Warehouse(str(tmp_path / "warehouse"))
+
+    def run(*snapshots):
+        land(landed, snapshots, schemas.SNAPSHOTS)
+        return records(process_snapshots(spark, landed, warehouse), "window_start")
+
+    def plainly_read(table):
+        return spark.read.parquet(warehouse.path(table))
+
+    run(snapshot(0, 99))
+    run(snapshot(30, 101), snapshot(90, 100))
+    closed, known, still_open = tick("a", 10, 400.0), tick("a", 30, 7.0), tick("a", 70, 200.0)
+    for _ in range(2):
+        repair_layers(spark, warehouse, ticks_of(spark, closed, known, still_open))
+        assert records(plainly_read("gold_bars"), "avg_price") == [(200.0,)]
+    bronze = plainly_read("bronze_messages")
+    assert len(bronze.inputFiles()) == bronze.select("ingestion_date").distinct().count()
+
+    assert run(snapshot(100, 600), snapshot(150, 1)) == [(at(0),), (at(60),)]
+    assert [plainly_read(table).count() for table in LAYERS] == [5, 7, 2]
+    assert records(plainly_read("gold_bars"), "avg_price") == [(200.0,), (300.0,)]
+
+
+def test_the_clean_chain_accounts_for_every_record_though_killed_between_tables(spark, tmp_path):
+    landed, warehouse = f"{tmp_path}/landed", Warehouse(f"{tmp_path}/warehouse", clean=True)
+    first = [snapshot(0, 99), snapshot(0, 101), snapshot(1, "cheap"), snapshot(90, 110)]
+    land(landed, first, schemas.SNAPSHOTS)
+    process_snapshots(spark, landed, warehouse)
+    land(landed, [snapshot(59, 5), snapshot(90, 110), snapshot(600, 1)], schemas.SNAPSHOTS)
+    move = Files.move
+    for table in ("silver_ticks", "gold_bars_last"):
+
+        def fragile(files, source, target, table=table):
+            assert not target.startswith(f"{warehouse.path(table)}/_ready"), "killed"
+            move(files, source, target)
+
+        with patch.object(Files, "move", fragile), pytest.raises(Exception, match="killed"):
+            process_snapshots(spark, landed, warehouse)
+    process_snapshots(spark, landed, warehouse)
+
+    def stored(table, *columns):
+        return records(spark.read.parquet(warehouse.path(table)), *columns)
+
+    assert stored("silver_ticks_counts", *cleaning.FATES) == [(4, 1, 1, 1)]
+    assert stored("silver_ticks_quarantine", "reason") == [("missing_field",)]
+    assert stored("silver_ticks_late", "price") == [(5.0,)]
+    assert stored("silver_ticks", "event_date", "event_hour") == [(at(0).date(), 0)] * 4
+    bars = stored("gold_bars", "avg_price", "price_change", "volatility")
+    assert bars == [(100.0, None, 2.0), (110.0, 10.0, 0.0)]
+
+
+def test_silver_gains_a_column_without_its_files_being_rewritten(spark, tmp_path):
+    landed, warehouse = f"{tmp_path}/landed", Warehouse(f"{tmp_path}/warehouse")
+    silver = Path(warehouse.path("silver_ticks"))
+    land(silver, [tick("old", 0, 1.0)], schemas.SILVER)
+    [old_file] = silver.iterdir()
+    # A made-up answer of the price service.
+    body = '[{"id": "new", "current_price": NaN, "market_cap": 7}]'
+    land(landed, [(1, 1, at(5), 200, body)], schemas.SNAPSHOTS)
+    for _ in range(2):
+        carry_market_caps(spark, landed, warehouse)
+        rows = records(spark.read.parquet(str(silver)), "coin_id", "price", "market_cap")
+        assert rows == [("new", None, 7.0), ("old", 1.0, None)] and old_file.exists()
+
+
 @pytest.fixture
 def live_dir(tmp_path):
     tables = {
@@ -186,7 +291,18 @@ def test_the_live_system_follows_snapshots_as_they_land(spark, live_dir, tmp_pat
     candles = system.table("candles").read()
     assert records(candles, "open_price", "close_price") == [(100.0, 100.0), (100.0, 200.0)]
     assert records(system.table("alert_log").read(), "volatility") == [(2.0,), (100.0,)]
-    assert system.table("outbox").read().count() == 4
+    assert spark.read.parquet(warehouse.path("outbox")).count() == 4
+    assert records(system.table("statuses").read(), "status") == [("failed",), ("sent",)]
+    assert not list(Path(warehouse.root).glob("*/_replaced"))
+
+
+def test_each_live_job_runs_on_its_own_clock(spark, live_dir, tmp_path):
+    with LiveSystem(spark, live_dir, Warehouse(str(tmp_path / "warehouse"))) as system:
+        triggers = {
+            name: system.queries[name]._jsq.streamingQuery().trigger().intervalMs()
+            for name in ("publisher", "alert_worker", "dashboard")
+        }
+    assert triggers == {"publisher": 30_000, "alert_worker": 60_000, "dashboard": 10_000}
 
 
 def test_a_live_run_returns_candles_with_their_alert_counts(spark, live_dir):

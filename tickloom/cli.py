@@ -17,12 +17,13 @@ from tickloom import commands
 from tickloom.catalog import find_queries
 from tickloom.session import build_session
 from tickloom.sources.streams import StreamJob
-from tickloom.streaming import alerts, layers, live, ticks
+from tickloom.streaming import alerts, cleaning, layers, notices, ticks
 
 COMMANDS = (
     commands.run_layers,
     commands.run_system,
     commands.run_live,
+    commands.repair,
     commands.check_alerts,
     commands.log_deliveries,
     commands.store_alerts,
@@ -33,6 +34,8 @@ COMMANDS = (
     commands.rebuild,
     commands.compact,
     commands.consolidate,
+    commands.mend,
+    commands.expire,
     commands.sql,
 )
 
@@ -41,11 +44,13 @@ STREAMS = (
     layers.start_bronze,
     layers.start_silver,
     layers.start_gold,
-    live.start_recent_bars,
+    cleaning.start_clean_silver,
+    cleaning.start_measured_gold,
+    cleaning.start_dedup,
+    notices.start_notices,
     alerts.start_alerts,
     alerts.start_spaced_alerts,
     alerts.start_alerts_in_context,
-    ticks.start_dedup,
     ticks.start_sliding_ranges,
     ticks.start_sessions,
     ticks.start_latest_prices,

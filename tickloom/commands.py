@@ -1,16 +1,29 @@
-"""The jobs on lasting tables, as functions of their locations. All are safe to repeat."""
+"""The jobs on lasting tables, as functions of their locations. All are safe to repeat.
 
-from datetime import datetime
+A table that exists keeps its format. `table_format`, parquet or delta, applies to new ones.
+"""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.defaults import ALERT_THRESHOLD
 from tickloom.plans.alerts.log import append_once, first_successes
 from tickloom.plans.alerts.worker import run_cycle
+from tickloom.plans.ingest.messages import parse_messages
 from tickloom.plans.layers.bronze import TARGET_FILE_BYTES, compact_bronze
 from tickloom.plans.layers.gold import backfill_bars, rebuild_layers, write_bars
-from tickloom.plans.layers.silver import merge_messages, write_partitioned
+from tickloom.plans.layers.layout import (
+    BAR_DATE,
+    CALENDAR_COLUMNS,
+    INGESTION_DATE,
+    in_no_more_files,
+)
+from tickloom.plans.layers.quarantine import replay_quarantine
+from tickloom.plans.layers.retention import ARCHIVE_DATE, RETENTION_DAYS, archive_expired
+from tickloom.plans.layers.silver import merge_ticks, write_partitioned
 from tickloom.sources import schemas
+from tickloom.sources.publish import open_table
 from tickloom.sources.tables import (
     flatten_windows,
     load_bars,
@@ -21,23 +34,31 @@ from tickloom.sources.tables import (
     register_tables,
     spread,
 )
-from tickloom.sources.versioned import VersionedTable
-from tickloom.streaming.chain import Warehouse, process_snapshots, refine
+from tickloom.streaming.chain import Warehouse, process_snapshots, refine, repair_layers
 from tickloom.streaming.live import Cadence, LiveSystem, wall_clock
 
 
 def run_layers(
-    spark: SparkSession, topic: str, warehouse: str, table_format: str = "parquet"
+    spark: SparkSession,
+    topic: str,
+    warehouse: str,
+    table_format: str = "parquet",
+    clean: bool = False,
 ) -> None:
     """Bring the warehouse's Bronze, Silver and Gold up to date with the topic."""
-    refine(spark, topic, Warehouse(warehouse, table_format))
+    refine(spark, topic, Warehouse(warehouse, table_format, clean))
 
 
 def run_system(
-    spark: SparkSession, snapshots: str, warehouse: str, threshold: float = ALERT_THRESHOLD
+    spark: SparkSession,
+    snapshots: str,
+    warehouse: str,
+    threshold: float = ALERT_THRESHOLD,
+    table_format: str = "parquet",
+    clean: bool = False,
 ) -> None:
     """Carry new snapshots through the topic and all three layers to the warehouse's alerts."""
-    process_snapshots(spark, snapshots, Warehouse(warehouse), threshold)
+    process_snapshots(spark, snapshots, Warehouse(warehouse, table_format, clean), threshold)
 
 
 def run_live(
@@ -47,79 +68,122 @@ def run_live(
     topic: str | None = None,
     speed: float = 1.0,
     seconds: float | None = None,
+    table_format: str = "parquet",
+    clean: bool = False,
 ) -> None:
     """Keep all jobs running on their own clocks, until one fails or for the given time."""
-    cadence = Cadence().faster(speed)
-    with LiveSystem(spark, data_dir, Warehouse(warehouse), cadence, topic=topic) as system:
+    tables, cadence = Warehouse(warehouse, table_format, clean), Cadence().faster(speed)
+    with LiveSystem(spark, data_dir, tables, cadence, topic=topic) as system:
         system.watch(seconds)
 
 
+def repair(
+    spark: SparkSession, warehouse: str, ticks: str | None = None, table_format: str = "parquet"
+) -> None:
+    """In a stopped warehouse: compact Bronze, merge missing ticks into Silver, backfill Gold."""
+    missing = None if ticks is None else read_table(spark, ticks, schemas.SILVER)
+    repair_layers(spark, Warehouse(warehouse, table_format), missing)
+
+
 def check_alerts(
-    spark: SparkSession, data_dir: str, warehouse: str, check_time: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    check_time: datetime | None = None,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Run one cycle of the alert worker on the warehouse's Gold, now or at the given time."""
-    tables, bars = Warehouse(warehouse), load_bars(spark, warehouse)
+    tables = Warehouse(warehouse, table_format)
     return run_cycle(
         load_watchlists(spark, data_dir),
-        bars,
-        check_time or wall_clock(bars),
-        VersionedTable(spark, tables.path("outbox")),
-        VersionedTable(spark, tables.path("alert_log")),
+        load_bars(spark, warehouse),
+        check_time or wall_clock,
+        tables.table(spark, "outbox"),
+        tables.table(spark, "alert_log"),
         load_coins(spark, data_dir),
     )
 
 
 def log_deliveries(spark: SparkSession, deliveries: str, alert_log: str) -> None:
-    """Append the delivered alerts that a versioned alert log lacks."""
+    """Append the delivered alerts that an alert log lacks."""
     delivered = first_successes(read_table(spark, deliveries, schemas.DELIVERIES))
-    append_once(delivered, VersionedTable(spark, alert_log))
+    append_once(delivered, open_table(spark, alert_log))
 
 
-def store_alerts(spark: SparkSession, alerts: str, alert_log: str) -> None:
-    """Copy the alerts of another log into a versioned one, leaving out those that it has."""
-    append_once(read_table(spark, alerts, schemas.ALERT_LOG), VersionedTable(spark, alert_log))
+def store_alerts(
+    spark: SparkSession, alerts: str, alert_log: str, table_format: str = "parquet"
+) -> None:
+    """Copy the alerts of another log into this one, leaving out those that it has."""
+    target = open_table(spark, alert_log, (), table_format)
+    append_once(read_table(spark, alerts, schemas.ALERT_LOG), target)
 
 
-def store_silver(spark: SparkSession, ticks: str, silver: str) -> None:
-    """Copy ticks into a versioned Silver table, replacing the hours in which they lie."""
-    write_partitioned(read_table(spark, ticks, schemas.SILVER), VersionedTable(spark, silver))
+def store_silver(
+    spark: SparkSession, ticks: str, silver: str, table_format: str = "parquet"
+) -> None:
+    """Copy ticks into a Silver table partitioned by hour, replacing the hours in which they lie."""
+    target = open_table(spark, silver, CALENDAR_COLUMNS, table_format)
+    write_partitioned(read_table(spark, ticks, schemas.SILVER), target)
 
 
-def store_gold(spark: SparkSession, bars: str, gold: str) -> None:
-    """Copy bars into a versioned Gold table, replacing the days on which they lie."""
-    write_bars(flatten_windows(read_gold(spark, bars)), VersionedTable(spark, gold))
+def store_gold(spark: SparkSession, bars: str, gold: str, table_format: str = "parquet") -> None:
+    """Copy bars into a Gold table, replacing the days on which they lie."""
+    target = open_table(spark, gold, [BAR_DATE], table_format)
+    write_bars(flatten_windows(read_gold(spark, bars)), target)
 
 
 def merge(spark: SparkSession, bronze: str, silver: str) -> None:
-    """Insert the ticks in Bronze that a versioned Silver table lacks."""
-    merge_messages(spread(read_table(spark, bronze, schemas.BRONZE)), VersionedTable(spark, silver))
+    """Insert the ticks in Bronze that Silver lacks."""
+    messages = spread(read_table(spark, bronze, schemas.BRONZE))
+    merge_ticks(parse_messages(messages), open_table(spark, silver))
 
 
 def backfill(spark: SparkSession, silver: str, gold: str) -> None:
-    """Recompute bars from Silver, late ticks included, and upsert them into a versioned Gold."""
-    backfill_bars(read_table(spark, silver, schemas.SILVER), VersionedTable(spark, gold))
+    """Upsert the bars of all Silver ticks into a Gold table that no stream writes; see `repair`."""
+    backfill_bars(read_table(spark, silver, schemas.SILVER), open_table(spark, gold, [BAR_DATE]))
 
 
-def rebuild(spark: SparkSession, bronze: str, silver: str, gold: str) -> None:
-    """Replace versioned Silver and Gold tables by what Bronze holds."""
-    messages = spread(read_table(spark, bronze, schemas.BRONZE))
-    rebuild_layers(messages, VersionedTable(spark, silver), VersionedTable(spark, gold))
+def rebuild(
+    spark: SparkSession, bronze: str, silver: str, gold: str, table_format: str = "parquet"
+) -> None:
+    """Replace Silver and Gold tables that no stream uses by what Bronze holds."""
+    rebuild_layers(
+        spread(read_table(spark, bronze, schemas.BRONZE)),
+        open_table(spark, silver, CALENDAR_COLUMNS, table_format),
+        open_table(spark, gold, [BAR_DATE], table_format),
+    )
 
 
 def compact(
-    spark: SparkSession, bronze: str, target: str, file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession, bronze: str, file_bytes: int = TARGET_FILE_BYTES, report: str | None = None
 ) -> None:
-    """Rewrite Bronze into a versioned table with few, evenly sized files per ingestion date."""
-    messages = read_table(spark, bronze, schemas.BRONZE)
-    compact_bronze(messages, VersionedTable(spark, target), file_bytes)
+    """Rewrite Bronze into few, evenly sized files per date, once its streams have read it all."""
+    compact_bronze(open_table(spark, bronze, [INGESTION_DATE]), file_bytes, report)
 
 
-def consolidate(spark: SparkSession, table: str) -> DataFrame:
-    """Rewrite a versioned table's many small appends as one, and list the folders now unused."""
-    versioned = VersionedTable(spark, table)
-    layout = versioned.partition_by
-    versioned.replace(versioned.read().hint("rebalance", *layout), layout)
-    return spark.createDataFrame(versioned.superseded_folders(), "string").toDF("superseded_folder")
+def consolidate(spark: SparkSession, table: str) -> None:
+    """Rewrite any table's many small files as fewer, once its streams have read it all."""
+    target = open_table(spark, table)
+    target.replace_partitions(in_no_more_files(target, target.read()), unnoticed=True)
+
+
+def mend(spark: SparkSession, quarantine: str, silver: str) -> DataFrame:
+    """Return to Silver the quarantined messages that only have the wrong form."""
+    return replay_quarantine(open_table(spark, quarantine), open_table(spark, silver))
+
+
+def expire(
+    spark: SparkSession,
+    silver: str,
+    archive: str,
+    run_date: datetime | None = None,
+    retention_days: int = RETENTION_DAYS,
+    table_format: str = "parquet",
+) -> None:
+    """Fold Silver's expired ticks into an hourly archive and take them out of the table."""
+    day = (run_date or datetime.now(UTC)).astimezone(UTC).date()
+    target = open_table(spark, archive, [ARCHIVE_DATE], table_format)
+    archive_expired(open_table(spark, silver), target, day, retention_days)
 
 
 def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:

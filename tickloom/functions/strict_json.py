@@ -41,11 +41,18 @@ def read_object_array(text: ColumnOrName, fields: Sequence[str]) -> Column:
     return objects.cast(ArrayType(_tokens(fields)))
 
 
-def field_names(text: ColumnOrName) -> Column:
-    """The names of an object's fields; null unless the text is exactly one JSON object."""
+def read_fields(text: ColumnOrName) -> Column:
+    """Each field's `name` and `token`, in order; null unless the text is one JSON object."""
     fields = MapType(StringType(), StringType())
     found = _read_document(text, fields, _END_MARK, lambda mark: mark["_end"])
-    return F.transform(F.map_keys(found), as_text)
+    return F.transform(
+        F.map_entries(found),
+        lambda field: F.struct(as_text(field["key"]).alias("name"), field["value"].alias("token")),
+    )
+
+
+def field_names(text: ColumnOrName) -> Column:
+    return read_fields(text)["name"]
 
 
 def is_string(token: Column) -> Column:

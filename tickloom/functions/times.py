@@ -60,7 +60,7 @@ def iso_text(time: ColumnOrName) -> Column:
 
 def from_iso_text(text: Column) -> Column:
     """The instant of an ISO 8601 date and time, in UTC unless it has an offset; else null."""
-    zoned = F.when(text.rlike(rf"{_ISO_TIME}(Z|[-+]\d\d:\d\d)\z"), text)
+    zoned = F.when(text.rlike(rf"{_ISO_TIME}(Z|[-+]\d\d(:?\d\d)?)\z"), text)
     zoned = zoned.when(text.rlike(rf"{_ISO_TIME}\z"), F.concat(text, F.lit("Z")))
     return zoned.try_cast("timestamp")
 

@@ -13,21 +13,22 @@ from tickloom.functions.times import seconds_between, utc_date
 from tickloom.operators.crowds import MAX_GROUP_ROWS, largest_group
 from tickloom.operators.ordered import with_even_slices, with_previous
 from tickloom.plans.alerts.deliveries import succeeded
+from tickloom.sources.publish import Batch, Table
 from tickloom.sources.tables import load_alert_log, load_deliveries
-from tickloom.sources.versioned import WRITTEN_IN, VersionedTable
 from tickloom.sources.workspace import new_folder
 
 
-def append_once(alerts: DataFrame, table: VersionedTable, batch_id: int = -1) -> None:
-    """Append, in one atomic change, the alerts whose alert_id the table lacks. Safe to repeat.
+def append_once(alerts: DataFrame, table: Table, batch: Batch | None = None) -> list[str]:
+    """Append the alerts whose alert_id the table lacks, and return the new files' names.
 
-    A writer that always offers an alert under the same `batch_id` may give it. The table is then
-    not read at all for a batch that is newer than all before.
+    A writer that always offers an alert in the same `batch` may name it. The table is then not read
+    at all for a batch that is newer than all before.
     """
-    is_new_batch = 0 <= table.last_batch < batch_id
-    if table.version and not is_new_batch:
-        alerts = alerts.join(table.read().select("alert_id"), "alert_id", "anti")
-    table.append(alerts, batch_id=batch_id)
+    if batch and not table.has(batch):
+        return table.append(alerts, batch)
+    if table.exists:
+        alerts = alerts.join(table.read("alert_id string"), "alert_id", "anti")
+    return table.append(alerts)
 
 
 def first_successes(deliveries: DataFrame) -> DataFrame:
@@ -45,11 +46,10 @@ def first_successes(deliveries: DataFrame) -> DataFrame:
 
 def alert_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append delivered alerts to a copy of the log exactly once, despite retries and reruns."""
-    table = VersionedTable(spark, new_folder(spark, "alert-log"))
-    table.replace(load_alert_log(spark, data_dir))
-    append_once(first_successes(load_deliveries(spark, data_dir)), table)
-    appended = F.col(WRITTEN_IN) == table.version
-    return table.read(with_version=True).withColumn("appended", appended).drop(WRITTEN_IN)
+    table = Table(spark, new_folder(spark, "alert-log"))
+    table.append(load_alert_log(spark, data_dir))
+    new_files = append_once(first_successes(load_deliveries(spark, data_dir)), table)
+    return table.read().withColumn("appended", F.col("_metadata.file_name").isin(new_files))
 
 
 def audit_alerts(

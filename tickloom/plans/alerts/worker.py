@@ -4,6 +4,7 @@ Nothing here calls a webhook. Messages go to an outbox table for a sender to pos
 `webhook_status` stands for its webhook's answer.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,16 +17,17 @@ from tickloom.operators.joins import lookup_join
 from tickloom.plans.alerts.log import append_once
 from tickloom.plans.alerts.messages import status_line, with_message
 from tickloom.plans.inputs import greatest, rated_bars, watched_coins
-from tickloom.sources.tables import load_bars, load_coins, load_watchlists
-from tickloom.sources.versioned import VersionedTable
-from tickloom.sources.workspace import new_folder
+from tickloom.sources.publish import Batch, Table
+from tickloom.sources.tables import has_table, load_bars, load_coins, load_watchlists
+from tickloom.sources.workspace import checkpointed, new_folder
+
+# Gives the time of a check from the latest bar of each coin.
+Clock = Callable[[DataFrame], datetime | None]
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:
     """Each coin's latest bar, with its volatility."""
-    columns = ("window_start", "window_end", *PRICES)
-    latest = (F.max_by(name, "window_start").alias(name) for name in columns)
-    return rated_bars(bars.groupBy("coin_id").agg(*latest))
+    return rated_bars(_last_of_each_id(bars))
 
 
 def latest_bar_per_coin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +82,9 @@ def coin_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cycle(
     watchlists: DataFrame,
     bars: DataFrame,
-    check_time: datetime | None,
-    outbox: VersionedTable,
-    alert_log: VersionedTable,
+    clock: datetime | Clock,
+    outbox: Table,
+    alert_log: Table,
     coins: DataFrame | None = None,
 ) -> DataFrame:
     """Check every coin of every watchlist once, and return each one's status.
@@ -92,8 +94,9 @@ def run_cycle(
     repeated cycle adds nothing, while a later one alerts again for a bar that is still the latest.
     `coins`, if given, tells which prices to word with more decimals.
     """
-    now = F.lit(check_time).cast("timestamp")
-    latest = latest_bars(bars)
+    last = checkpointed(_last_of_each_id(bars))
+    check_time = clock(last) if callable(clock) else clock
+    now, latest = F.lit(check_time).cast("timestamp"), rated_bars(last)
     if coins is None:
         latest = latest.withColumn("low_price", F.lit(False))
     else:
@@ -105,7 +108,7 @@ def run_cycle(
     delivery = F.when(F.col("webhook_status") == WEBHOOK_SUCCESS, "sent").otherwise("failed")
     outcome = F.when(F.col("status") == "alert", delivery).otherwise(F.col("status"))
     judged = with_status(members, now, F.coalesce("threshold", F.lit(ALERT_THRESHOLD)))
-    judged = judged.withColumn("status", outcome)
+    judged = checkpointed(judged.withColumn("status", outcome))
     judged = judged.withColumn("logged_at", F.when(F.col("status") == "sent", now))
 
     alert_id = F.sha2(F.concat_ws("#", "watchlist_id", "coin_id", utc_text(now)), 256)
@@ -113,7 +116,7 @@ def run_cycle(
     messages = alerts.select(
         "alert_id", "watchlist_id", "coin_id", "status", "payload", now.alias("checked_at")
     )
-    cycle = int(check_time.timestamp()) if check_time else -1
+    cycle = Batch("worker", int(check_time.timestamp())) if check_time else None
     append_once(messages, outbox, cycle)
     records = alerts.where(F.col("status") == "sent").select(
         "alert_id", "coin_id", *PRICES, "volatility", "logged_at"
@@ -125,15 +128,27 @@ def run_cycle(
 
 
 def alert_worker_cycle(
-    spark: SparkSession, data_dir: str, check_time: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    check_time: datetime | None = None,
+    results: str | None = None,
 ) -> DataFrame:
-    """One cycle of the alert worker: latest bar, staleness, threshold, delivery and log."""
-    bars = load_bars(spark, data_dir)
-    folder = new_folder(spark, "alert-cycle")
+    """One cycle of the alert worker: latest bar, staleness, threshold, delivery and log.
+
+    The tables `outbox` and `alert_log` are kept in `results`, by default a new shared folder.
+    """
+    folder = new_folder(spark, "alert-cycle") if results is None else results
     return run_cycle(
         load_watchlists(spark, data_dir),
-        bars,
-        check_time or next_check_time(bars),
-        outbox=VersionedTable(spark, f"{folder}/outbox"),
-        alert_log=VersionedTable(spark, f"{folder}/alert_log"),
+        load_bars(spark, data_dir),
+        check_time or next_check_time,
+        outbox=Table(spark, f"{folder}/outbox"),
+        alert_log=Table(spark, f"{folder}/alert_log"),
+        coins=load_coins(spark, data_dir) if has_table(spark, data_dir, "coins") else None,
     )
+
+
+def _last_of_each_id(bars: DataFrame) -> DataFrame:
+    """Null counts as an id here, since its bars also tell how far Gold has got."""
+    columns = ("window_start", "window_end", *PRICES)
+    return bars.groupBy("coin_id").agg(*(F.max_by(c, "window_start").alias(c) for c in columns))

@@ -1,5 +1,6 @@
 """The tick message: writing it, reading it and judging it. All of it works on streams too."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -25,12 +26,16 @@ _USUAL_MESSAGE = (
 _PIECE_OF_FIELD = {"timestamp": 2, "coin_id": 5, "price": 8, "volume_24h": 10}
 
 
-def encode_tick(epoch_seconds: Column, coin_id: Column, price: Column, volume: Column) -> Column:
-    """A tick as UTF-8 JSON with all four fields, nulls included."""
-    fields = F.struct(epoch_seconds, coin_id, price, volume).cast(f"struct<{schemas.TICK_MESSAGE}>")
+def encode_tick(
+    epoch_seconds: Column, coin_id: Column, price: Column, volume: Column, *further: str
+) -> Column:
+    """A tick as UTF-8 JSON with all four fields and the `further` numbers, nulls included."""
+    layout = ", ".join([schemas.TICK_MESSAGE, *(f"{name} double" for name in further)])
+    fields = F.struct(epoch_seconds, coin_id, price, volume, *further).cast(f"struct<{layout}>")
     text = F.to_json(fields, {"ignoreNullFields": "false"})
     # Spark quotes NaN and the infinities, which would turn them from numbers into strings.
-    bare = F.regexp_replace(text, r'("price":|"volume_24h":)"(NaN|-?Infinity)"', "$1$2")
+    numbers = "|".join(("price", "volume_24h", *further))
+    bare = F.regexp_replace(text, rf'("(?:{numbers})":)"(NaN|-?Infinity)"', "$1$2")
     return bare.cast("binary")
 
 
@@ -47,9 +52,12 @@ def decode_records(records: DataFrame, ingestion_time: Column | None = None) ->
     )
 
 
-def parse_messages(bronze: DataFrame) -> DataFrame:
-    """One Silver row per Bronze row. A bad field is null, and a bad message has four nulls."""
-    return silver_columns(_with_fields(bronze))
+def parse_messages(bronze: DataFrame, *further: str) -> DataFrame:
+    """One Silver row per Bronze row, with any `further` numbers that messages may carry.
+
+    A bad field is null, and a bad message has only nulls.
+    """
+    return silver_columns(_with_fields(bronze, further), *further)
 
 
 def judge_messages(bronze: DataFrame) -> DataFrame:
@@ -67,13 +75,19 @@ def judge_messages(bronze: DataFrame) -> DataFrame:
     return _with_fields(bronze).select(*bronze.columns, *fields, reason.alias("reason"))
 
 
-def silver_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("coin_id", "price", "volume_24h", "api_timestamp", "ingestion_timestamp")
+def silver_columns(rows: DataFrame, *further: str) -> DataFrame:
+    times = ("api_timestamp", "ingestion_timestamp")
+    return rows.select("coin_id", "price", "volume_24h", *further, *times)
+
+
+def is_in_calendar(epoch_seconds: Column) -> Column:
+    """Whether an instant lies in the years 1 to 9999."""
+    return (epoch_seconds >= _FIRST_SECOND) & (epoch_seconds < _END_SECOND)
 
 
-def _with_fields(bronze: DataFrame) -> DataFrame:
+def _with_fields(bronze: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     is_usual, pieces, tokens = F.col("_is_usual"), F.col("_pieces"), F.col("_tokens")
-    parse = strict_json.read_object("msg_value", ["coin_id", *_NUMBER_FIELDS])
+    parse = strict_json.read_object("msg_value", ["coin_id", *_NUMBER_FIELDS, *further])
     readings = {
         "_pieces": F.when(is_usual, F.split("msg_value", '"')),
         "_tokens": F.when(~is_usual, parse),
@@ -95,10 +109,10 @@ def _with_fields(bronze: DataFrame) -> DataFrame:
         {
             "coin_id": coin_id,
             **{field: number(field) for field in _NUMBER_FIELDS},
+            **{field: strict_json.as_number(tokens[field]) for field in further},
             "_is_object": pieces.isNotNull() | tokens.isNotNull(),
             "_is_mistyped": reduce(or_, mistyped, ~strict_json.is_string(tokens["coin_id"])),
         }
     )
-    seconds = F.col("timestamp")
-    in_range = (seconds >= _FIRST_SECOND) & (seconds < _END_SECOND)
-    return typed.withColumn("api_timestamp", F.when(in_range, seconds).cast("timestamp"))
+    seconds = F.when(is_in_calendar(F.col("timestamp")), F.col("timestamp"))
+    return typed.withColumn("api_timestamp", seconds.cast("timestamp"))

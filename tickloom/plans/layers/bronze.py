@@ -1,17 +1,16 @@
 """Compaction of Bronze, in which every micro-batch leaves new small files."""
 
-import logging
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import utc_date
-from tickloom.sources.versioned import VersionedTable
-
-log = logging.getLogger(__name__)
+from tickloom.plans.layers.layout import INGESTION_DATE, with_dates
+from tickloom.sources import schemas
+from tickloom.sources.parquet import write_report
+from tickloom.sources.publish import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -24,24 +23,27 @@ class CompactionReport:
 
 
 def compact_bronze(
-    bronze: DataFrame, target: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES
+    bronze: Table, target_file_bytes: int = TARGET_FILE_BYTES, report_path: str | None = None
 ) -> CompactionReport:
     """Rewrite Bronze into few, evenly sized files per `ingestion_date`, without changing a row.
 
-    `bronze` is read straight from files and may be the target itself. Each date gets one file for
-    every `target_file_bytes` that it takes up now. The new files replace the target's content only
-    after their row counts per date have been checked.
+    Each date gets one file for every `target_file_bytes` that it takes up now. The new files take
+    over only after their row counts per date have been checked. If Bronze is partitioned by that
+    date already, no date gains files, and streams that have read all of Bronze carry on unaware.
     """
-    dated = bronze.withColumn("ingestion_date", utc_date("ingestion_timestamp"))
+    keeps_layout = bronze.partition_by == [INGESTION_DATE]
+    dated = with_dates(bronze.read(schemas.BRONZE), INGESTION_DATE)
     before = _measure_dates(dated)
     days = [row.day for row in before]
     file_counts = [math.ceil(row.bytes / target_file_bytes) for row in before]
+    if keeps_layout:
+        file_counts = [min(count, row.files) for count, row in zip(file_counts, before)]
     after = []
 
     def check(written: DataFrame) -> None:
         after.extend(_measure_dates(written))
         if [(row.day, row.rows) for row in after] != [(row.day, row.rows) for row in before]:
-            raise RuntimeError(f"the row counts changed, so {target.path} is left as it was")
+            raise RuntimeError(f"the row counts changed, so {bronze.path} is left as it was")
 
     def per_day(values: list[int]) -> Column:
         lists = (F.lit(numbers).cast("array<int>") for numbers in (days, values))
@@ -57,14 +59,17 @@ def compact_bronze(
         .sortWithinPartitions("ingestion_date", "ingestion_timestamp")
         .select("ingestion_date", "msg_key", "msg_value", "ingestion_timestamp")
     )
-    target.replace(compacted, ["ingestion_date"], check)
+    if keeps_layout:
+        bronze.replace_partitions(compacted, check=check, unnoticed=True)
+    else:
+        bronze.replace(compacted, check=check)
 
     report = CompactionReport(
         row_count=sum(row.rows for row in before),
         files_before=sum(row.files for row in before),
         files_after=sum(row.files for row in after),
     )
-    log.info("compacted %s: %s", target.path, report)
+    write_report(bronze.spark, "compaction-report", asdict(report), report_path)
     return report
 
 

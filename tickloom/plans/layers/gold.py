@@ -1,21 +1,34 @@
 """Gold's one-minute bars: the aggregation itself, and the batch jobs that repair or rebuild it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.bars import volatility
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.times import DAY, period_index, utc_date
+from tickloom.functions.times import DAY, period_index
 from tickloom.plans.ingest.messages import parse_messages, silver_columns
-from tickloom.plans.layers.silver import CALENDAR_COLUMNS, by_calendar, first_arrivals
+from tickloom.plans.layers.layout import (
+    BAR_DATE,
+    CALENDAR_COLUMNS,
+    in_no_more_files,
+    shaped_for,
+    with_dates,
+)
+from tickloom.plans.layers.silver import first_arrivals
 from tickloom.plans.market.bars import with_price_change
-from tickloom.sources.tables import flatten_windows, load_bars, load_bronze, load_ticks
-from tickloom.sources.versioned import VersionedTable
+from tickloom.sources import schemas
+from tickloom.sources.publish import Table
+from tickloom.sources.tables import (
+    flatten_windows,
+    load_bars,
+    load_bronze,
+    load_ticks,
+    nest_windows,
+)
 from tickloom.sources.workspace import checkpointed, new_folder
 
-BAR_KEY = ["window_start", "window_end", "coin_id"]
+BAR_KEY = ["window", "coin_id"]
 BAR_PRICES = ["avg_price", "max_price", "min_price"]
-BAR_DATE = "bar_date"
 
 
 def aggregate_bars(
@@ -41,63 +54,80 @@ def gold_batch_bars(spark: SparkSession, data_dir: str, length: str = "1 minute"
     return flatten_windows(aggregate_bars(load_ticks(spark, data_dir), length))
 
 
-def by_date(bars: DataFrame) -> DataFrame:
-    """Add the UTC date by which Gold is partitioned, and arrange rows for writing by it."""
-    return bars.withColumn(BAR_DATE, utc_date("window_start")).hint("rebalance", BAR_DATE)
-
-
-def write_bars(bars: DataFrame, gold: VersionedTable) -> None:
+def write_bars(bars: DataFrame, gold: Table) -> None:
     """Store bars by their date, replacing those dates and no others."""
-    gold.replace_partitions(by_date(bars), [BAR_DATE])
+    _require_dates(gold)
+    gold.replace_partitions(shaped_for(gold, nest_windows(bars)))
 
 
-def backfill_bars(ticks: DataFrame, gold: VersionedTable) -> None:
-    """Recompute bars from all ticks, late ones included, and upsert them in one atomic change.
+def backfill_bars(
+    ticks: DataFrame, gold: Table, until: Column | None = None, record_action: bool = False
+) -> None:
+    """Recompute bars from all ticks, late ones included, and upsert them. Safe to repeat.
 
-    Only the days with recomputed bars are read and rewritten. In them, `merge_action` records
-    what became of each bar.
+    Only the days with recomputed bars are read and rewritten, and streams that have read those
+    days do not get them again. Bars that end after `until` are left to the Gold stream. With
+    `record_action`, the column `merge_action` stores what became of each bar on those days.
     """
-    computed = flatten_windows(aggregate_bars(ticks)).select(*BAR_KEY, *BAR_PRICES)
-    versions = computed.withColumn("is_computed", F.lit(True))
-    if gold.version:
+    _require_dates(gold)
+    computed = aggregate_bars(ticks)
+    if until is not None:
+        computed = computed.where(F.col("window.end") <= until)
+    stored = gold.read().drop("merge_action") if gold.exists else None
+    columns = stored.drop(BAR_DATE).columns if stored else computed.columns
+    if unknown := set(columns) - set(computed.columns):
+        raise ValueError(f"a backfill cannot compute {sorted(unknown)}; rebuild {gold.path}")
+    versions = computed.select(*columns, F.lit(True).alias("is_computed"))
+    if stored:
         days = ticks.select(period_index("api_timestamp", DAY)).distinct().collect()
-        touched = gold.read().where(F.unix_date(BAR_DATE).isin([day for (day,) in days]))
-        versions = versions.union(touched.select(*computed.columns, F.lit(False)))
+        touched = stored.where(F.unix_date(BAR_DATE).isin([day for (day,) in days]))
+        versions = versions.union(touched.select(*columns, F.lit(False)))
 
     # Grouping, unlike an equi-join, matches a null coin with a null coin.
     action = F.when(F.count("*") > 1, "replaced").when(F.max("is_computed"), "inserted")
     merged = versions.groupBy(*BAR_KEY).agg(
-        *(F.max_by(price, "is_computed").alias(price) for price in BAR_PRICES),
+        *(F.max_by(name, "is_computed").alias(name) for name in columns if name not in BAR_KEY),
         action.otherwise("kept").alias("merge_action"),
     )
-    write_bars(merged, gold)
+    merged = with_dates(merged if record_action else merged.drop("merge_action"), BAR_DATE)
+    arrange = in_no_more_files if stored else shaped_for
+    gold.replace_partitions(arrange(gold, merged), unnoticed=True)
 
 
 def gold_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert bars recomputed from all Silver ticks into a copy of Gold."""
-    gold = VersionedTable(spark, new_folder(spark, "gold-backfill"))
+    gold = Table(spark, new_folder(spark, "gold-backfill"), [BAR_DATE])
     write_bars(load_bars(spark, data_dir), gold)
-    backfill_bars(load_ticks(spark, data_dir), gold)
-    return gold.read().drop(BAR_DATE).fillna({"merge_action": "kept"})
+    backfill_bars(load_ticks(spark, data_dir), gold, record_action=True)
+    bars = flatten_windows(gold.read(f"{schemas.GOLD}, merge_action string"))
+    return bars.fillna({"merge_action": "kept"})
 
 
-def rebuild_layers(bronze: DataFrame, silver: VersionedTable, gold: VersionedTable) -> None:
-    """Replace Silver by Bronze's distinct priced ticks, and Gold by their bars.
+def with_change_and_volatility(bars: DataFrame) -> DataFrame:
+    """The bars that have a coin, with their volatility and the change since its previous bar."""
+    return with_price_change(bars).withColumn("volatility", volatility())
 
-    These bars also hold their volatility and the price change since the coin's previous bar.
-    """
-    ticks = first_arrivals(parse_messages(bronze).where(is_finite("price")))
-    silver.replace(by_calendar(silver_columns(ticks)), CALENDAR_COLUMNS)
+
+def rebuild_layers(bronze: DataFrame, silver: Table, gold: Table) -> None:
+    """Replace Silver by Bronze's distinct priced ticks, and Gold by their measured bars."""
+    ticks = silver_columns(first_arrivals(parse_messages(bronze).where(is_finite("price"))))
+    silver.replace(with_dates(ticks, *CALENDAR_COLUMNS).hint("rebalance", *CALENDAR_COLUMNS))
     bars = checkpointed(flatten_windows(aggregate_bars(silver.read())))
-    measured = with_price_change(bars).withColumn("volatility", volatility())
-    gold.replace(by_date(measured), [BAR_DATE])
+    measured = with_dates(nest_windows(with_change_and_volatility(bars)), BAR_DATE)
+    gold.replace(measured.hint("rebalance", BAR_DATE))
 
 
 def gold_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Silver and Gold from Bronze in one batch run, and return the new bars."""
     folder = new_folder(spark, "rebuild")
-    silver, gold = (VersionedTable(spark, f"{folder}/{layer}") for layer in ("silver", "gold"))
+    silver = Table(spark, f"{folder}/silver", CALENDAR_COLUMNS)
+    gold = Table(spark, f"{folder}/gold", [BAR_DATE])
     rebuild_layers(load_bronze(spark, data_dir), silver, gold)
-    return gold.read().select(
+    return flatten_windows(gold.read()).select(
         "coin_id", "window_start", "tick_count", *BAR_PRICES, "previous_avg_price"
     )
+
+
+def _require_dates(gold: Table) -> None:
+    if gold.partition_by != [BAR_DATE]:
+        raise ValueError(f"{gold.path} must be partitioned by {BAR_DATE}")

@@ -5,6 +5,7 @@ from tickloom.plans.plain_sql import (
     PRICE_SUMMARY,
     TICK_MINUTE,
     TIMED,
+    floor_time,
     json_number,
     json_of_type,
     parsed_messages,
@@ -19,8 +20,11 @@ _IS_FIRST_ARRIVAL = """
 
 _NUMBER_TYPES = "('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')"
 
-SILVER_ENFORCE_SCHEMA = f"""
-WITH objects AS (SELECT *, {json_of_type("msg_value", "OBJECT")} AS message FROM bronze_messages),
+
+def judged_messages(messages: str) -> str:
+    """Rows with the columns of Bronze, and the `reason` to reject them."""
+    return f"""(
+WITH objects AS (SELECT *, {json_of_type("msg_value", "OBJECT")} AS message FROM {messages}),
 fields AS (
     SELECT *, {json_number("message", "price")} AS price,
            {json_number("message", "volume_24h")} AS volume,
@@ -40,8 +44,10 @@ judged AS (
                   OR seconds < -62135596800 OR seconds >= 253402300800 THEN 'bad_value'
            END AS reason
     FROM fields)
-SELECT * FROM judged WHERE reason IS NOT NULL
-"""
+FROM judged)"""
+
+
+SILVER_ENFORCE_SCHEMA = f"FROM {judged_messages('bronze_messages')} WHERE reason IS NOT NULL"
 
 SILVER_DEDUP = f"""
 WITH copies AS (
@@ -107,3 +113,54 @@ SELECT {TICK_MINUTE} AS window_start, window_start + INTERVAL 1 MINUTE AS window
        {PRICE_SUMMARY}, count(*) AS tick_count
 FROM silver_ticks WHERE api_timestamp IS NOT NULL GROUP BY window_start, coin_id
 """
+
+SILVER_RETENTION_ARCHIVE = f"""
+WITH ticks AS (
+    SELECT *, {utc("ingestion_timestamp")}::DATE AS night,
+           night <= max(night) OVER () - 2 AS expired, if(isfinite(price), price, NULL) AS finite
+    FROM silver_ticks)
+SELECT coin_id, {floor_time("api_timestamp", 3600)} AS hour_start,
+       count(*) FILTER (expired) AS archived_count, count(*) FILTER (NOT expired) AS kept_count,
+       avg(finite) FILTER (expired) AS avg_price, min(finite) FILTER (expired) AS min_price,
+       max(finite) FILTER (expired) AS max_price
+FROM ticks GROUP BY ALL
+"""
+
+
+def _mended_field(name: str) -> str:
+    alike = f"[key FOR key IN json_keys(message) IF lower(key) = '{name}']"
+    return f"message -> ('$.' || if(list_contains({alike}, '{name}'), '{name}', {alike}[1]))"
+
+
+def _mended_number(field: str) -> str:
+    pattern = r"-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?"
+    text = f"({field} ->> '$')"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS DOUBLE), NULL)"
+
+
+QUARANTINE_REPLAY = f"""
+WITH unwrapped AS (
+    SELECT *, CASE WHEN json_array_length({json_of_type("msg_value", "ARRAY")}) = 1
+                   THEN (msg_value -> '$[0]')::VARCHAR ELSE msg_value END AS inner_text
+    FROM ({SILVER_ENFORCE_SCHEMA})),
+fields AS (
+    SELECT *, {_mended_field("coin_id")} AS coin, {_mended_field("price")} AS cost,
+           {_mended_field("volume_24h")} AS volume, {_mended_field("timestamp")} AS moment
+    FROM (SELECT *, {json_of_type("inner_text", "OBJECT")} AS message FROM unwrapped)),
+typed AS (
+    SELECT *, {_mended_number("cost")} AS price, {_mended_number("volume")} AS volume_24h,
+           {_mended_number("moment")} AS seconds,
+           CASE WHEN seconds >= -62135596800 AND seconds < 253402300800
+                THEN {utc("make_timestamp(trunc(seconds * 1e6)::BIGINT)")}
+                WHEN seconds > 0 AND seconds < 253402300800000
+                THEN {utc("make_timestamp(trunc(seconds * 1e3)::BIGINT)")}
+                WHEN regexp_full_match(moment ->> '$', '[-0-9]+T[0-9:.]+(Z|[-+][0-9:]+)')
+                THEN try_cast(moment ->> '$' AS TIMESTAMPTZ) END AS instant
+    FROM fields)
+SELECT msg_value, ingestion_timestamp,
+       coalesce(json_type(coin) = 'VARCHAR' AND isfinite(price) AND instant IS NOT NULL
+                AND ((volume ->> '$') IS NULL OR isfinite(volume_24h)), false) AS recovered,
+       if(recovered, coin ->> '$', NULL) AS coin_id, if(recovered, price, NULL) AS price,
+       if(recovered, volume_24h, NULL) AS volume_24h, if(recovered, instant, NULL) AS api_timestamp
+FROM typed
+"""

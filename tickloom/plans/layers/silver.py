@@ -1,24 +1,25 @@
 """Keeping Silver clean: schema enforcement, deduplication, layout, merging and the coin filter."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, period_index, utc_date
+from tickloom.functions.times import HOUR, period_index
 from tickloom.operators.joins import lookup_join
 from tickloom.plans.ingest.messages import judge_messages, parse_messages, silver_columns
 from tickloom.plans.inputs import timed_ticks
+from tickloom.plans.layers.layout import CALENDAR_COLUMNS, shaped_for
 from tickloom.sources.parquet import stored
+from tickloom.sources.publish import Table
 from tickloom.sources.tables import load_bronze, load_coins, load_ticks
-from tickloom.sources.versioned import WRITTEN_IN, VersionedTable
 from tickloom.sources.workspace import checkpointed, new_folder
 
 log = logging.getLogger(__name__)
 
 # The time comes first because it tells ticks apart soonest when they are sorted.
 TICK_KEY = ["api_timestamp", "coin_id"]
-CALENDAR_COLUMNS = ["event_year", "event_month", "event_day", "event_hour"]
 
 
 def enforce_schema(bronze: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +49,7 @@ def silver_enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return enforce_schema(load_bronze(spark, data_dir), new_folder(spark, "enforce-schema"))
 
 
-def first_arrivals(ticks: DataFrame) -> DataFrame:
+def first_arrivals(ticks: DataFrame, key: Sequence[str] = TICK_KEY) -> DataFrame:
     """One tick per coin and event time, with its `copy_count` and whether the copies conflict.
 
     The earliest ingestion wins, then the smallest price and volume, NaN after numbers and null
@@ -58,7 +59,7 @@ def first_arrivals(ticks: DataFrame) -> DataFrame:
         "ingestion_timestamp", F.isnull("price"), "price", F.isnull("volume_24h"), "volume_24h"
     )
     prices_differ = (F.min("price") < F.max("price")) | (F.count("price") < F.count("*"))
-    copies = timed_ticks(ticks).groupBy(*TICK_KEY)
+    copies = timed_ticks(ticks).groupBy(*key)
     return copies.agg(
         F.min(preference).alias("first"),
         F.count("*").alias("copy_count"),
@@ -79,26 +80,16 @@ def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(first_arrivals(load_ticks(spark, data_dir)), new_folder(spark, "silver-dedup"))
 
 
-def by_calendar(ticks: DataFrame) -> DataFrame:
-    """Add the UTC year, month, day and hour of the event, and arrange rows for writing by them.
-
-    Rebalancing gathers each hour into few files, but still splits a crowded hour among tasks.
-    """
-    date = utc_date("api_timestamp")
-    hour = F.pmod(period_index("api_timestamp", HOUR), F.lit(24)).cast("int")
-    parts = (F.year(date), F.month(date), F.dayofmonth(date), hour)
-    dated = ticks.withColumns(dict(zip(CALENDAR_COLUMNS, parts)))
-    return dated.hint("rebalance", *CALENDAR_COLUMNS)
-
-
-def write_partitioned(ticks: DataFrame, silver: VersionedTable) -> None:
-    """Store ticks by the hour of their event, replacing those hours and no others."""
-    silver.replace_partitions(by_calendar(ticks), CALENDAR_COLUMNS)
+def write_partitioned(ticks: DataFrame, silver: Table) -> None:
+    """Store ticks in a partitioned table, replacing their partitions and no others."""
+    if not silver.partition_by:
+        raise ValueError(f"{silver.path} is not partitioned, so all of it would be replaced")
+    silver.replace_partitions(shaped_for(silver, ticks))
 
 
 def silver_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partition Silver by year, month, day and hour, so that reads by time skip the rest."""
-    silver = VersionedTable(spark, new_folder(spark, "silver-partitioned"))
+    silver = Table(spark, new_folder(spark, "silver-partitioned"), CALENDAR_COLUMNS)
     write_partitioned(load_ticks(spark, data_dir), silver)
     return silver.read()
 
@@ -114,23 +105,20 @@ def absent_from(ticks: DataFrame, silver: DataFrame) -> DataFrame:
     return ticks.join(known.select(*TICK_KEY).distinct(), TICK_KEY, "anti")
 
 
-def merge_messages(bronze: DataFrame, silver: VersionedTable) -> None:
-    """Insert, in one atomic change, the ticks in Bronze that Silver lacks. Safe to repeat."""
-    ticks = silver_columns(first_arrivals(parse_messages(bronze)))
-    if silver.version:
+def merge_ticks(ticks: DataFrame, silver: Table) -> list[str]:
+    """Insert the first arrival of each tick that Silver lacks; returns the new files' names."""
+    ticks = silver_columns(first_arrivals(ticks))
+    if silver.exists:
         ticks = silver_columns(absent_from(checkpointed(ticks), silver.read()))
-    if silver.partition_by:
-        ticks = by_calendar(ticks)
-    silver.append(ticks, silver.partition_by)
+    return silver.append(shaped_for(silver, ticks))
 
 
 def silver_merge_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge replayed Bronze messages into a copy of Silver, marking the ticks that it lacked."""
-    silver = VersionedTable(spark, new_folder(spark, "silver-merge"))
-    silver.replace(load_ticks(spark, data_dir))
-    merge_messages(load_bronze(spark, data_dir), silver)
-    inserted = F.col(WRITTEN_IN) == silver.version
-    return silver.read(with_version=True).withColumn("inserted", inserted).drop(WRITTEN_IN)
+    silver = Table(spark, new_folder(spark, "silver-merge"))
+    silver.append(load_ticks(spark, data_dir))
+    new_files = merge_ticks(parse_messages(load_bronze(spark, data_dir)), silver)
+    return silver.read().withColumn("inserted", F.col("_metadata.file_name").isin(new_files))
 
 
 def split_by_listing(ticks: DataFrame, coins: DataFrame, folder: str) -> DataFrame:

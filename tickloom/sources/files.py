@@ -1,10 +1,13 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
+from collections.abc import Iterator
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds `path`. It can create and move, but never deletes."""
+    """The Hadoop file system that holds `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -35,13 +38,48 @@ class Files:
         paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def walk(self, root: str, folder: str = "") -> Iterator[str]:
+        """The files that Spark would read in a folder of `root` and below, relative to `root`."""
+        if not self.exists(f"{root}/{folder}"):
+            return
+        for entry in self._fs.listStatus(self._path(f"{root}/{folder}")):
+            if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                path = f"{folder}/{name}" if folder else name
+                yield from self.walk(root, path) if entry.isDirectory() else [path]
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"cannot move {source} to {target}")
 
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
+    def move_once(self, source: str, target: str) -> None:
+        """Move, making the target's folder if need be, unless that has been done already."""
+        if self.exists(source) and not self.exists(target):
+            if not self.exists(folder := target.rpartition("/")[0]):
+                self.make_folder(folder)
+            try:
+                self.move(source, target)
+            except (FileExistsError, Py4JJavaError):
+                if self.exists(source) and not self.exists(target):
+                    raise
+
+    def copy_time(self, source: str, target: str) -> None:
+        """Give a file another's modification time, on file systems that allow it."""
+        time = self._fs.getFileStatus(self._path(source)).getModificationTime()
+        self._fs.setTimes(self._path(target), time, -1)
+
+    def delete(self, folder: str) -> None:
+        """Only for a folder that the caller has made and filled itself."""
+        self._fs.delete(self._path(folder), True)
+
+    def read_text(self, path: str) -> str | None:
+        """None if there is no such file."""
+        try:
+            stream = self._fs.open(self._path(path))
+        except Py4JJavaError:
+            if self.exists(path):
+                raise
+            return None
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

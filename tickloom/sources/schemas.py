@@ -22,6 +22,8 @@ TICK_MESSAGE = "timestamp double, coin_id string, price double, volume_24h doubl
 
 BRONZE = "msg_key string, msg_value string, ingestion_timestamp timestamp"
 
+QUARANTINE = f"{BRONZE}, reason string"
+
 SILVER = """
     coin_id string, price double, volume_24h double,
     api_timestamp timestamp, ingestion_timestamp timestamp

@@ -1,20 +1,16 @@
 """Where a streaming job keeps its state. The choice is fixed by the job's first start.
 
 RocksDB is the default, since a backlog of any length then cannot exhaust the heap. State on the
-heap is several times faster, and safe for a job whose whole input is known to be small enough.
+heap is faster, and a job may ask for it if its state is known to stay small.
 """
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 _STORE = "spark.sql.streaming.stateStore"
 _PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
 
-_HEAP_BYTES_PER_ENTRY = 400
-_HEAP_SHARE = 0.25
-_MAX_ROWS_PER_KEY = 50
+# Shared by all RocksDB stores of an executor. It lies outside the heap.
+_ROCKSDB_MEGABYTES = 1024
 
 
 def state_settings(spark: SparkSession, on_heap: bool, keeps_running: bool) -> dict[str, str]:
@@ -27,35 +23,18 @@ def state_settings(spark: SparkSession, on_heap: bool, keeps_running: bool) -> d
     else:
         settings = {
             f"{_STORE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
+            f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+            f"{_STORE}.rocksdb.maxMemoryUsageMB": str(_ROCKSDB_MEGABYTES),
             # Counting the entries would cost a read before every write.
             f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
             # A changelog makes small batches quick, but every restart has to replay it.
             f"{_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
         }
-    if on_heap or _is_one_process(spark):
+    if _is_one_process(spark):
         # Every partition writes files in every batch, however little state it has.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings
 
 
-def fits_on_heap(keys: DataFrame, entries_per_key: int = 1) -> bool:
-    """Whether state for every distinct row of `keys` would fit even if one executor held it all.
-
-    The row count, which Parquet knows without a scan, decides for small and for very large inputs.
-    """
-    budget = _HEAP_SHARE * _executor_heap_bytes(keys.sparkSession)
-    capacity = budget / (entries_per_key * _HEAP_BYTES_PER_ENTRY)
-    key_count = keys.count()
-    if capacity < key_count <= _MAX_ROWS_PER_KEY * capacity:
-        key_count = keys.agg(F.approx_count_distinct(F.xxhash64("*"))).first()[0]
-    return key_count <= capacity
-
-
 def _is_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-def _executor_heap_bytes(spark: SparkSession) -> int:
-    setting = "spark.driver.memory" if _is_one_process(spark) else "spark.executor.memory"
-    amount, unit = re.match(r"\s*(\d+)(\w?)", spark.conf.get(setting, "1g")).groups()
-    return int(amount) * 1024 ** "bkmgtp".index(unit.lower() or "m")

@@ -1,6 +1,7 @@
 """Streaming reads and writes, with one checkpoint per job."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,9 @@ from tickloom.session import fallback_settings
 from tickloom.sources import schemas, topic
 from tickloom.sources.files import Files
 from tickloom.sources.parquet import PARQUET_SETTINGS
+from tickloom.sources.publish import Batch, Table, is_delta, open_table
 from tickloom.sources.state import state_settings
-from tickloom.sources.tables import (
-    fills_cluster,
-    flatten_windows,
-    is_delta,
-    read_gold,
-    read_table,
-    table_path,
-)
-from tickloom.sources.versioned import VersionedTable
+from tickloom.sources.tables import flatten_windows, read_gold, read_table, table_path
 from tickloom.sources.workspace import new_folder
 
 _STREAM_SETTINGS = PARQUET_SETTINGS | {
@@ -43,7 +37,8 @@ class StreamJob:
     """Where a streaming job reads, writes and keeps its checkpoint, and when it runs.
 
     Without `every_seconds` the job takes what has arrived and stops. With it, the job keeps
-    running and starts a batch at that interval; 0 means as soon as there is input.
+    running and starts a batch at that interval; 0 means as soon as there is input. `spread` deals
+    each batch of text out to more tasks before it is parsed, for sources with few large files.
     """
 
     source: str
@@ -52,23 +47,24 @@ class StreamJob:
     every_seconds: float | None = None
     target_format: str = "parquet"
     max_files_per_batch: int | None = None
+    max_records_per_batch: int = 10_000_000
     state_on_heap: bool = False
+    spread: bool = False
 
     @classmethod
-    def over_table(
-        cls, spark: SparkSession, data_dir: str, table: str, state_on_heap: bool = False
-    ) -> "StreamJob":
+    def over_table(cls, spark: SparkSession, data_dir: str, table: str) -> "StreamJob":
         """A job that reads one table of a data folder into a new table in the shared folder."""
         source, folder = table_path(data_dir, table), new_folder(spark, f"from-{table}")
-        return cls(source, f"{folder}/output", f"{folder}/checkpoint", state_on_heap=state_on_heap)
+        return cls(source, f"{folder}/output", f"{folder}/checkpoint")
 
     def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
-        if VersionedTable(spark, self.source).version:
-            raise ValueError(f"{self.source} is versioned, but a stream needs an append-only table")
+        self._settle_source(spark)
         if is_delta(spark, self.source):
-            reader = spark.readStream.format("delta")
+            # Repairs rewrite rows that the stream has had.
+            reader = spark.readStream.format("delta").option("skipChangeCommits", True)
         else:
-            reader = spark.readStream.format("parquet").schema(schema)
+            reader = spark.readStream.format("parquet").option("recursiveFileLookup", True)
+            reader = reader.schema(schema)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         if not Files(spark, self.source).is_file(self.source):
@@ -77,11 +73,9 @@ class StreamJob:
         folder, slash, name = self.source.rpartition("/")
         return reader.load(f"{folder}{slash}{{{name}}}")
 
-    def read_spread(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Read text for parsing. Batches are dealt out to more tasks unless the source is large."""
+    def read_text(self, spark: SparkSession, schema: str) -> DataFrame:
         rows = self.read(spark, schema)
-        is_large = fills_cluster(read_table(spark, self.source, schema))
-        return rows if is_large else rows.hint("rebalance")
+        return rows.hint("rebalance") if self.spread else rows
 
     def read_topic(self, spark: SparkSession) -> DataFrame:
         """The topic's records from its earliest offset on."""
@@ -90,16 +84,40 @@ class StreamJob:
         reader = spark.readStream.format("kafka").options(**topic.kafka_read_options(self.source))
         # Lets several tasks share a busy partition of the topic.
         reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        reader = reader.option("maxOffsetsPerTrigger", self.max_records_per_batch)
         return topic.from_kafka_columns(reader.load())
 
     def read_bars(self, spark: SparkSession) -> DataFrame:
         layout = read_gold(spark, self.source).schema
-        return flatten_windows(self.read(spark, layout))
-
-    def append(self, rows: DataFrame) -> StreamingQuery:
-        """Append each row to the target table exactly once, whatever stops and restarts occur."""
-        writer = rows.writeStream.format(self.target_format).option("path", self.target)
-        return self._start(rows.sparkSession, writer)
+        return flatten_windows(self.read(spark, layout).select(*layout.names))
+
+    def table(self, spark: SparkSession, partition_by: Sequence[str] = ()) -> Table:
+        return open_table(spark, self.target, partition_by, self.target_format)
+
+    def side_table(self, spark: SparkSession, name: str) -> Table:
+        """A further table of this job, such as `ticks_NAME.parquet` beside `ticks.parquet`."""
+        target = self.target.rstrip("/")
+        stem = target.removesuffix(".parquet")
+        return open_table(spark, f"{stem}_{name}{target[len(stem) :]}", (), self.target_format)
+
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
+        """Append each row to the target table exactly once, whatever stops and restarts occur.
+
+        Spark's own file sink would hide from its readers whatever a repair job adds to the table.
+        """
+        spark = rows.sparkSession
+        self.create_target(spark, rows.schema, partition_by)
+        return self.for_each_batch(
+            rows, lambda new, batch: self.table(spark, partition_by).append(new, batch)
+        )
+
+    def create_target(
+        self, spark: SparkSession, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Let the next job of a chain start before this one has written anything."""
+        Files(spark, self.target).make_folder(self.target)
+        if self.target_format != "parquet" and not self.table(spark).exists:
+            self.table(spark, partition_by).append(spark.createDataFrame([], schema))
 
     def publish(self, messages: DataFrame) -> StreamingQuery:
         """Send messages to the target topic. Kafka may get a retried batch twice."""
@@ -110,14 +128,46 @@ class StreamJob:
         return self._start(messages.sparkSession, writer.options(**options))
 
     def for_each_batch(
-        self, rows: DataFrame, apply: Callable[[DataFrame, int], None]
+        self,
+        rows: DataFrame,
+        apply: Callable[[DataFrame, Batch], object],
+        changed_last: Table | None = None,
     ) -> StreamingQuery:
-        """Hand each micro-batch to `apply`, which must cope with seeing one again after a stop."""
-        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(apply))
+        """Hand each micro-batch to `apply`, which must name it in every change that it makes.
+
+        A restart hands a batch over again unless `changed_last`, by default the target, has it.
+        """
+
+        def apply_once(new: DataFrame, number: int) -> None:
+            spark = new.sparkSession
+            identity = Files(spark, self.checkpoint).read_text(f"{self.checkpoint}/metadata")
+            batch = Batch(json.loads(identity)["id"], number)
+            if (changed_last or self.table(spark)).has(batch):
+                # The job's state still has to follow.
+                new.write.format("noop").mode("append").save()
+            else:
+                apply(new, batch)
+            # If this batch caught part of a change, the next one then has all the rest.
+            self._settle_source(spark)
+
+        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(apply_once))
+
+    def watermark_millis(self, spark: SparkSession) -> int:
+        """The watermark that the job's last finished batch applied; 0 before the first."""
+        files = Files(spark, self.checkpoint)
+        finished = [int(name) for name in files.find(f"{self.checkpoint}/commits", "*[0-9]")]
+        if not finished:
+            return 0
+        offsets = files.read_text(f"{self.checkpoint}/offsets/{max(finished)}")
+        return json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
 
     def read_target(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
         return read_table(spark, self.target, schema)
 
+    def _settle_source(self, spark: SparkSession) -> None:
+        if not topic.is_kafka(self.source):
+            Table(spark, self.source).settle()
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.outputMode("append").option("checkpointLocation", self.checkpoint)
         keeps_running = self.every_seconds is not None

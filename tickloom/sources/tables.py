@@ -1,7 +1,7 @@
 """Batch access to stored tables.
 
-A data folder holds each table as `NAME.parquet`: one file, a folder of files, the output of a
-streaming job, a `VersionedTable` or a Delta table. Readers tell these apart by themselves.
+A data folder holds each table as `NAME.parquet`: one file, a folder of files or a Delta table.
+Readers tell these apart by themselves.
 """
 
 from pyspark.errors import AnalysisException
@@ -9,30 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.functions.bars import PRICES
 from tickloom.sources import schemas
 from tickloom.sources.files import Files
-from tickloom.sources.versioned import VersionedTable
+from tickloom.sources.publish import open_table
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def is_delta(spark: SparkSession, path: str) -> bool:
-    """Such a table must not be read as Parquet, which would bring its removed files back."""
-    return Files(spark, path).exists(f"{path}/_delta_log")
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Files(spark, data_dir).exists(table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
-    """Read a table, with the given schema unless it is a Delta table, which enforces its own."""
-    if is_delta(spark, path):
-        return spark.read.load(path, "delta")
-    versioned = VersionedTable(spark, path)
-    if not versioned.version:
-        return spark.read.load(path, "parquet", schema)
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    return versioned.read() if schema is None else versioned.read().select(*schema.names)
+    return open_table(spark, path).read(schema)
 
 
 def fills_cluster(table: DataFrame) -> bool:
@@ -49,12 +41,14 @@ def spread(table: DataFrame) -> DataFrame:
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    """A Gold table in its stored layout, even before its first bar."""
+    """Gold's minutes, coins and prices in their stored layout, even before its first bar."""
     try:
-        return read_table(spark, path)
+        gold = read_table(spark, path)
     except AnalysisException:
         # No file to take the layout from. Any other fault shows again here.
         return read_table(spark, path, schemas.GOLD)
+    wanted = {"window", "bar_start", "bar_end", "window_start", "window_end", "coin_id", *PRICES}
+    return gold.select(*(name for name in gold.columns if name in wanted))
 
 
 def register_tables(spark: SparkSession, data_dir: str) -> None:
@@ -75,6 +69,12 @@ def flatten_windows(gold: DataFrame) -> DataFrame:
     return gold.select(*bounds, "*").drop("window")
 
 
+def nest_windows(bars: DataFrame) -> DataFrame:
+    """Turn bars into Gold."""
+    window = F.struct(*(F.col(f"window_{bound}").alias(bound) for bound in ("start", "end")))
+    return bars.select(window.alias("window"), "*").drop("window_start", "window_end")
+
+
 def load_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "coins"), schemas.COINS)
 

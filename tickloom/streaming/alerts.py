@@ -6,6 +6,7 @@ judge every finalized bar exactly once instead.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from tickloom.functions.bars import PRICES, is_alert
 from tickloom.functions.times import MINUTE, utc_text
 from tickloom.plans.inputs import listed, rated_bars
 from tickloom.sources import schemas
-from tickloom.sources.state import fits_on_heap
 from tickloom.sources.streams import StreamJob
 from tickloom.sources.tables import load_bars, read_table, table_path
 from tickloom.streaming.event_time import EVENT_TIME, with_event_time
@@ -80,17 +80,17 @@ def start_spaced_alerts(
         key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         last_sent, suppressed = state.get if state.exists else (None, 0)
-        sent = []
-        bars = (bar for chunk in chunks for bar in zip(chunk["start"], chunk["volatility"]))
-        for start, volatility in sorted(bars):
-            if last_sent is None or start >= last_sent + cooldown:
-                sent.append((key[0], start, volatility, suppressed))
-                last_sent, suppressed = start, 0
-            else:
-                suppressed += 1
-        state.update((last_sent, suppressed))
+        bars = pd.concat(chunks).sort_values("start")
+        starts = bars["start"].to_numpy()
+        next_free = np.searchsorted(starts, starts + max(cooldown, 1))
+        sent, place = [], 0 if last_sent is None else np.searchsorted(starts, last_sent + cooldown)
+        while place < len(starts):
+            sent.append(place)
+            place = next_free[place]
+        *skipped, waiting = np.diff([-1 - suppressed, *sent, len(starts)]) - 1
+        state.update((int(starts[sent[-1]]) if sent else last_sent, int(waiting)))
         if sent:
-            yield pd.DataFrame(sent, columns=sent_schema.names)
+            yield bars.iloc[sent].assign(suppressed_before=skipped)
 
     spaced = (
         rated_bars(job.read_bars(spark))
@@ -153,8 +153,6 @@ def alert_market_context_stream(
     spark: SparkSession, data_dir: str, lead_coin: str = LEAD_COIN
 ) -> DataFrame:
     """Match each alert with the lead coin's bar, to tell market-wide moves from a coin's own."""
-    bars = load_bars(spark, data_dir)
-    on_heap = fits_on_heap(bars.select("coin_id", "window_start"), entries_per_key=2)
-    job = StreamJob.over_table(spark, data_dir, "gold_bars", on_heap)
+    job = StreamJob.over_table(spark, data_dir, "gold_bars")
     start_alerts_in_context(spark, job, lead_coin).awaitTermination()
     return job.read_target(spark, ALERTS_IN_CONTEXT)

@@ -1,44 +1,77 @@
 """The layers' jobs chained through their tables, and run to the end of their input."""
 
+import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.defaults import ALERT_THRESHOLD
+from tickloom.plans.layers.bronze import compact_bronze
+from tickloom.plans.layers.gold import BAR_PRICES, backfill_bars
+from tickloom.plans.layers.layout import BAR_DATE, INGESTION_DATE, with_dates
+from tickloom.plans.layers.silver import merge_ticks
 from tickloom.sources import schemas
+from tickloom.sources.publish import Table, open_table
 from tickloom.sources.streams import StreamJob
-from tickloom.sources.tables import flatten_windows, table_path
+from tickloom.sources.tables import flatten_windows, load_bronze, load_ticks, table_path
 from tickloom.sources.workspace import new_folder
 from tickloom.streaming.alerts import ALERTS, start_alerts
+from tickloom.streaming.cleaning import start_clean_silver, start_measured_gold
+from tickloom.streaming.event_time import real_time
 from tickloom.streaming.layers import start_bronze, start_gold, start_publisher, start_silver
+from tickloom.streaming.replay import Start
 
-# Each layer's table, in the order in which data flows, and the job that writes it.
-LAYERS = {"bronze_messages": start_bronze, "silver_ticks": start_silver, "gold_bars": start_gold}
+log = logging.getLogger(__name__)
+
+BRONZE, SILVER, GOLD = LAYERS = ("bronze_messages", "silver_ticks", "gold_bars")
+
+_PARTITIONS = {BRONZE: [INGESTION_DATE], SILVER: [INGESTION_DATE], GOLD: [BAR_DATE]}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with each job's table and checkpoint. Queries can read it as a data folder."""
+    """A folder with each job's table and checkpoint. Queries can read it as a data folder.
+
+    In a `clean` one, Silver quarantines and deduplicates, and Gold has price changes and
+    volatility. The settings must stay the same from one run to the next.
+    """
 
     root: str
     table_format: str = "parquet"
+    clean: bool = False
+    count_ticks: bool = False
+
+    @property
+    def layers(self) -> dict[str, Start]:
+        """Each layer's table, in the order in which data flows, and the job that writes it."""
+        if self.clean:
+            return {BRONZE: start_bronze, SILVER: start_clean_silver, GOLD: start_measured_gold}
+        gold = partial(start_gold, count_ticks=self.count_ticks)
+        return {BRONZE: start_bronze, SILVER: start_silver, GOLD: gold}
 
     def path(self, table: str) -> str:
         return table_path(self.root, table)
 
+    def table(self, spark: SparkSession, name: str) -> Table:
+        return open_table(spark, self.path(name), _PARTITIONS.get(name, ()), self.table_format)
+
     def job(self, source: str, table: str, every_seconds: float | None = None) -> StreamJob:
         checkpoint = f"{self.root}/checkpoints/{table}"
         return StreamJob(source, self.path(table), checkpoint, every_seconds, self.table_format)
 
+    def catch_up(self, spark: SparkSession, source: str, *tables: str) -> None:
+        """Bring each of these layers up to date with the one before, the first with `source`."""
+        for table in tables:
+            self.layers[table](spark, self.job(source, table)).awaitTermination()
+            source = self.path(table)
+
 
 def refine(spark: SparkSession, topic: str, warehouse: Warehouse) -> DataFrame:
     """Bring Bronze, Silver and Gold up to date with the topic, in turn, and return all bars."""
-    source = topic
-    for table, start in LAYERS.items():
-        job = warehouse.job(source, table)
-        start(spark, job).awaitTermination()
-        source = job.target
-    return flatten_windows(job.read_target(spark, schemas.GOLD))
+    warehouse.catch_up(spark, topic, *LAYERS)
+    return flatten_windows(warehouse.table(spark, GOLD).read(schemas.GOLD))
 
 
 def medallion_chain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +80,22 @@ def medallion_chain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine(spark, table_path(data_dir, "topic_records"), warehouse)
 
 
+def clean_chain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain with quarantine, deduplication and price changes, accounting for every record."""
+    warehouse = Warehouse(new_folder(spark, "clean-layers"), clean=True)
+    warehouse.catch_up(spark, table_path(data_dir, "topic_records"), *LAYERS)
+    log.info("the records are counted in %s", warehouse.path(f"{SILVER}_counts"))
+    return _counted_bars(spark, warehouse, "previous_avg_price")
+
+
 def process_snapshots(
     spark: SparkSession, snapshots: str, warehouse: Warehouse, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """Publish new snapshots, carry them through all layers, and return all alerts so far."""
     publisher = warehouse.job(snapshots, "topic_records")
     start_publisher(spark, publisher).awaitTermination()
-    refine(spark, publisher.target, warehouse)
-    alerts = warehouse.job(warehouse.path("gold_bars"), "alerts")
+    warehouse.catch_up(spark, publisher.target, *LAYERS)
+    alerts = warehouse.job(warehouse.path(GOLD), "alerts")
     start_alerts(spark, alerts, threshold=threshold).awaitTermination()
     return alerts.read_target(spark, ALERTS)
 
@@ -64,3 +105,57 @@ def snapshots_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(new_folder(spark, "system"))
     alerts = process_snapshots(spark, table_path(data_dir, "market_snapshots"), warehouse)
     return alerts.drop("alert_id")
+
+
+def repair_layers(spark: SparkSession, warehouse: Warehouse, ticks: DataFrame | None) -> None:
+    """With the chain stopped: compact Bronze, merge `ticks` into Silver, and backfill Gold.
+
+    Only closed minutes are backfilled. Merged ticks of open minutes reach Gold through its stream,
+    which resumes from its checkpoint like all others. Streams that follow Gold must have read all
+    of it. The repair is safe to repeat, also after a stop.
+    """
+    if warehouse.clean:
+        raise ValueError("a backfill cannot compute price changes; rebuild the layers instead")
+    bronze, silver, gold = (warehouse.table(spark, name) for name in LAYERS)
+    warehouse.catch_up(spark, bronze.path, SILVER)
+    compact_bronze(bronze)
+    if ticks is not None:
+        merge_ticks(ticks, silver)
+    watermark = F.lit(warehouse.job(silver.path, GOLD).watermark_millis(spark))
+    backfill_bars(silver.read(schemas.SILVER), gold, real_time(F.timestamp_millis(watermark)))
+
+
+def chain_repair_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the chain, repair its own tables, and resume it with no lost or doubled row."""
+    warehouse = Warehouse(new_folder(spark, "repaired-layers"), count_ticks=True)
+    bronze = warehouse.table(spark, BRONZE)
+    bronze.append(with_dates(load_bronze(spark, data_dir), INGESTION_DATE))
+    warehouse.catch_up(spark, bronze.path, SILVER, GOLD)
+    repair_layers(spark, warehouse, load_ticks(spark, data_dir))
+    warehouse.catch_up(spark, table_path(data_dir, "topic_records"), *LAYERS)
+    return _counted_bars(spark, warehouse)
+
+
+def carry_market_caps(spark: SparkSession, snapshots: str, warehouse: Warehouse) -> None:
+    """Stream new snapshots with their market caps into Silver, which gains that column."""
+    publisher = warehouse.job(snapshots, "topic_records")
+    start_publisher(spark, publisher, with_market_cap=True).awaitTermination()
+    warehouse.catch_up(spark, publisher.target, BRONZE)
+    silver = warehouse.job(warehouse.path(BRONZE), SILVER)
+    start_silver(spark, silver, with_market_cap=True).awaitTermination()
+
+
+def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry market caps into a copy of Silver, whose old rows stay as they are."""
+    warehouse = Warehouse(new_folder(spark, "evolved-layers"))
+    silver = warehouse.table(spark, SILVER)
+    silver.append(with_dates(load_ticks(spark, data_dir), INGESTION_DATE))
+    carry_market_caps(spark, table_path(data_dir, "market_snapshots"), warehouse)
+    columns = "coin_id string, price double, volume_24h double, market_cap double"
+    return silver.read(f"{columns}, api_timestamp timestamp")
+
+
+def _counted_bars(spark: SparkSession, warehouse: Warehouse, *further: str) -> DataFrame:
+    layout = ", ".join([schemas.GOLD, "tick_count bigint", *(f"{name} double" for name in further)])
+    bars = flatten_windows(warehouse.table(spark, GOLD).read(layout))
+    return bars.select("coin_id", "window_start", "tick_count", *BAR_PRICES, *further)

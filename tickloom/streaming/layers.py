@@ -7,30 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import WATERMARK_DELAY
-from tickloom.functions.times import DAY, MINUTE, period_index
+from tickloom.functions.times import DAY, period_index
 from tickloom.plans.ingest.messages import decode_records, parse_messages
 from tickloom.plans.ingest.snapshots import to_messages
 from tickloom.plans.layers.gold import aggregate_bars
+from tickloom.plans.layers.layout import BAR_DATE, INGESTION_DATE, with_dates
 from tickloom.sources import schemas
-from tickloom.sources.state import fits_on_heap
 from tickloom.sources.streams import StreamJob
 from tickloom.sources.tables import flatten_windows, load_ticks
 from tickloom.streaming.event_time import EVENT_TIME, real_time, with_event_time
 from tickloom.streaming.replay import replay
 
 
-def start_publisher(spark: SparkSession, job: StreamJob) -> StreamingQuery:
+def start_publisher(
+    spark: SparkSession, job: StreamJob, with_market_cap: bool = False
+) -> StreamingQuery:
     """Publish one message per coin of each landed snapshot.
 
     Each batch's number of messages is in the query's progress, as the metric `published`.
     """
-    messages = to_messages(job.read_spread(spark, schemas.SNAPSHOTS))
+    messages = to_messages(job.read_text(spark, schemas.SNAPSHOTS), with_market_cap)
     return job.publish(messages.observe("published", F.count("*").alias("message_count")))
 
 
 def start_bronze(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Append every record of the topic to Bronze as text."""
-    return job.append(decode_records(job.read_topic(spark)))
+    return _append_by_date(job, decode_records(job.read_topic(spark)), INGESTION_DATE)
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +42,18 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read_target(spark, schemas.BRONZE)
 
 
-def start_silver(spark: SparkSession, job: StreamJob) -> StreamingQuery:
-    """Append one typed row per Bronze message to Silver. No message can stop the job."""
-    return job.append(parse_messages(job.read_spread(spark, schemas.BRONZE)))
+def start_silver(
+    spark: SparkSession, job: StreamJob, with_market_cap: bool = False
+) -> StreamingQuery:
+    """Append one typed row per Bronze message to Silver. No message can stop the job.
+
+    `with_market_cap` adds that column, also to an existing table, whose older rows read as null.
+    """
+    further = ["market_cap"] if with_market_cap else []
+    if with_market_cap and job.table(spark).exists:
+        job.table(spark).add_columns("market_cap double")
+    ticks = parse_messages(job.read_text(spark, schemas.BRONZE), *further)
+    return _append_by_date(job, ticks, INGESTION_DATE)
 
 
 def silver_transform_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,18 +83,12 @@ def start_gold(
 ) -> StreamingQuery:
     """Append each finalized one-minute bar to Gold, optionally with its `tick_count`."""
     bars = finalized_bars(job.read(spark, schemas.SILVER), delay)
-    return job.append(bars if count_ticks else bars.drop("tick_count"))
-
-
-def coin_periods(ticks: DataFrame, seconds: int) -> DataFrame:
-    """Each tick's coin and period, which tell how much state a backlog of these ticks needs."""
-    return ticks.select("coin_id", period_index("api_timestamp", seconds).alias("period"))
+    return _append_by_date(job, bars if count_ticks else bars.drop("tick_count"), BAR_DATE)
 
 
 def gold_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Silver ticks into finalized one-minute bars per coin in a new Gold table."""
-    on_heap = fits_on_heap(coin_periods(load_ticks(spark, data_dir), MINUTE))
-    job = StreamJob.over_table(spark, data_dir, "silver_ticks", on_heap)
+    job = StreamJob.over_table(spark, data_dir, "silver_ticks")
     start_gold(spark, job).awaitTermination()
     return flatten_windows(job.read_target(spark, schemas.GOLD))
 
@@ -96,7 +101,12 @@ def gold_restart_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ticks = load_ticks(spark, data_dir).drop("volume_24h")
     start = partial(start_gold, count_ticks=True)
-    on_heap = fits_on_heap(coin_periods(ticks, MINUTE))
-    job = replay(ticks, period_index("ingestion_timestamp", DAY), start, on_heap)
+    job = replay(ticks, period_index("ingestion_timestamp", DAY), start)
     start(spark, job).awaitTermination()
     return flatten_windows(job.read_target(spark, f"{schemas.GOLD}, tick_count bigint"))
+
+
+def _append_by_date(job: StreamJob, rows: DataFrame, date: str) -> StreamingQuery:
+    """A new table is partitioned by that date, and an existing one keeps its partitioning."""
+    layout = job.table(rows.sparkSession, [date]).partition_by
+    return job.append(with_dates(rows, *layout), layout)

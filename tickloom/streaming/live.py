@@ -1,17 +1,18 @@
 """The whole system running at once, each job on its own trigger.
 
-    snapshots -> publisher -> topic -> Bronze -> Silver -> Gold -> recent bars
-    recent bars -> alert worker -> outbox, alert log
-    recent bars, alert log -> dashboard -> candles, recent alerts, cards
+    snapshots -> publisher -> topic -> Bronze -> Silver -> Gold -> recent bars, notices
+    recent bars -> alert worker -> statuses, outbox, alert log -> recent alerts
+    recent bars, recent alerts -> dashboard -> candles, cards
 
-The worker and the dashboard read the small table of recent bars and the log's new rows, so their
-cost does not grow with the history. They run on a clock and not on arriving bars, because a coin
-also changes its status by falling silent.
+The worker and the dashboard read only the small tables of recent rows, so their cost does not grow
+with the history. They run on a clock and not on arriving bars, because a coin also changes its
+status by falling silent. Small tables are replaced in place and take no more room as time passes.
 """
 
 import math
 import threading
 import time
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -19,20 +20,29 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickloom.defaults import CHECK_INTERVAL, PUBLISH_INTERVAL, REFRESH_INTERVAL
-from tickloom.plans.alerts.worker import next_check_time, run_cycle
+from tickloom.plans.alerts.worker import Clock, next_check_time, run_cycle
 from tickloom.plans.serving.dashboard import alert_cards, chart_candles
 from tickloom.plans.serving.records import newest_alerts, newest_bars
+from tickloom.sources import schemas
+from tickloom.sources.publish import Batch, Table
 from tickloom.sources.streams import StreamJob
-from tickloom.sources.tables import load_coins, load_watchlists, table_path
-from tickloom.sources.versioned import VersionedTable
+from tickloom.sources.tables import (
+    load_bars,
+    load_coins,
+    load_snapshots,
+    load_watchlists,
+    table_path,
+)
 from tickloom.sources.workspace import new_folder
-from tickloom.streaming.chain import LAYERS, Warehouse
+from tickloom.streaming.chain import GOLD, Warehouse
 from tickloom.streaming.layers import start_publisher
+from tickloom.streaming.notices import start_notices
+from tickloom.streaming.replay import deliveries, equal_spans
 
-# Gives the time of a check from the recent bars.
-Clock = Callable[[DataFrame], datetime | None]
+TABLES = ("recent_bars", "statuses", "outbox", "alert_log", "recent_alerts", "candles", "cards")
 
 
 @dataclass(frozen=True)
@@ -52,32 +62,11 @@ def wall_clock(_bars: DataFrame) -> datetime:
     return datetime.now(UTC).replace(microsecond=0)
 
 
-def start_recent_bars(spark: SparkSession, job: StreamJob) -> StreamingQuery:
-    """Keep a versioned table of each coin's newest bars up to date from the Gold stream."""
-
-    def merge(bars: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(bars.sparkSession, job.target)
-        if batch_id > table.last_batch:
-            contenders = bars.unionByName(table.read()) if table.version else bars
-            table.replace(newest_bars(contenders).drop("recency"), batch_id=batch_id)
-
-    return job.for_each_batch(job.read_bars(spark), merge)
-
-
-def update_recent_alerts(alert_log: VersionedTable, recent: VersionedTable) -> None:
-    """Fold what the log has gained since the last call into a table of its newest alerts."""
-    seen = max(recent.last_batch, 0)
-    if alert_log.version > seen:
-        newest = newest_alerts(alert_log.read(after=seen))
-        if recent.version:
-            newest = newest_alerts(newest.union(recent.read()).drop("feed_rank").distinct())
-        recent.replace(newest, batch_id=alert_log.version)
-
-
 class LiveSystem:
     """Runs all jobs for the length of a `with` block; a later block resumes where it stopped.
 
-    `data_dir` holds the coins, the watchlists and the snapshots as they land.
+    `data_dir` holds the coins, the watchlists and, unless `snapshots` names another folder, the
+    snapshots as they land.
     """
 
     def __init__(
@@ -88,26 +77,30 @@ class LiveSystem:
         cadence: Cadence = Cadence(),
         clock: Clock = wall_clock,
         topic: str | None = None,
+        snapshots: str | None = None,
     ):
         self.queries: dict[str, StreamingQuery] = {}
         self._spark, self._data_dir, self._warehouse = spark, data_dir, warehouse
         self._cadence, self._clock = cadence, clock
         self._topic = topic or warehouse.path("topic_records")
+        self._snapshots = snapshots or table_path(data_dir, "market_snapshots")
+        self._tables = {name: warehouse.table(spark, name) for name in TABLES}
         self._tasks = {"alert_worker": self._check_alerts, "dashboard": self._refresh_dashboard}
-        self._turns = {name: threading.Lock() for name in self._tasks}
+        # Held while a small table is read or replaced.
+        self._turn = threading.Lock()
         self._stopping = threading.Event()
-        self._checked: tuple[int, datetime | None] | None = None
+        self._updates: Counter[str] = Counter()
+        self._last_inputs: dict[str, tuple] = {}
 
-    def table(self, name: str) -> VersionedTable:
-        """One of recent_bars, outbox, alert_log, recent_alerts, candles and cards, as it is now."""
-        return VersionedTable(self._spark, self._warehouse.path(name))
+    def table(self, name: str) -> Table:
+        """One of TABLES."""
+        return self._tables[name]
 
     def __enter__(self) -> "LiveSystem":
         self._stopping.clear()
         try:
-            self._start_streams()
-            self._start_timer("alert_worker", self._cadence.check)
-            self._start_timer("dashboard", self._cadence.refresh)
+            self._start_layers()
+            self._start_followers()
         except BaseException:
             self.__exit__()
             raise
@@ -141,64 +134,96 @@ class LiveSystem:
             if failure := query.exception():
                 raise failure
 
-    def _start_streams(self) -> None:
-        snapshots = table_path(self._data_dir, "market_snapshots")
-        job = self._warehouse.job(snapshots, "topic_records", self._cadence.publish)
+    def _job(self, source: str, table: str) -> StreamJob:
+        return self._warehouse.job(source, table, self._cadence.layers)
+
+    def _start_layers(self) -> None:
+        job = self._warehouse.job(self._snapshots, "topic_records", self._cadence.publish)
         self.queries["publisher"] = start_publisher(self._spark, replace(job, target=self._topic))
         source = self._topic
-        for table, start in (LAYERS | {"recent_bars": start_recent_bars}).items():
-            job = self._warehouse.job(source, table, self._cadence.layers)
-            self.queries[table] = start(self._spark, job)
-            source = job.target
+        for table, start in self._warehouse.layers.items():
+            self.queries[table] = start(self._spark, self._job(source, table))
+            source = self._warehouse.path(table)
+
+    def _start_followers(self) -> None:
+        spark, gold = self._spark, self._warehouse.path(GOLD)
+        coins = table_path(self._data_dir, "coins")
+        self.queries["notices"] = start_notices(spark, self._job(gold, "notices"), coins)
+        job = self._job(gold, "recent_bars")
+        self._keep_newest("recent_bars", job, job.read_bars(spark), newest_bars)
+        self._start_timer("alert_worker", self._cadence.check)
+
+        self._job(gold, "alert_log").create_target(spark, StructType.fromDDL(schemas.ALERT_LOG))
+        job = self._job(self.table("alert_log").path, "recent_alerts")
+        self._keep_newest("recent_alerts", job, job.read(spark, schemas.ALERT_LOG), newest_alerts)
+        self._start_timer("dashboard", self._cadence.refresh)
+
+    def _keep_newest(
+        self, name: str, job: StreamJob, rows: DataFrame, newest: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        table = self.table(name)
+
+        def merge(new: DataFrame, batch: Batch) -> None:
+            with self._turn:
+                contenders = new.unionByName(table.read()) if table.exists else new
+                table.replace(newest(contenders).select(*new.columns), batch)
+                self._updates[name] += 1
+
+        self.queries[name] = job.for_each_batch(rows, merge)
 
     def _start_timer(self, name: str, seconds: float) -> None:
         beats = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         job = self._warehouse.job("clock", name, seconds)
-        self.queries[name] = job.for_each_batch(beats, lambda _beat, _id: self._take_turn(name))
+        self.queries[name] = job.for_each_batch(beats, lambda _beat, _batch: self._take_turn(name))
 
     def _take_turn(self, name: str) -> None:
-        """Wait for a running turn of the task, then run it unless the system is stopping."""
-        with self._turns[name]:
+        """Wait for the running turn, then run the task unless the system is stopping."""
+        with self._turn:
             if not self._stopping.is_set():
                 self._tasks[name]()
 
     def _check_alerts(self) -> None:
-        recent = self.table("recent_bars")
-        if not recent.version:
-            return
-        check_time = self._clock(recent.read())
-        if self._checked != (recent.version, check_time):
-            run_cycle(
-                load_watchlists(self._spark, self._data_dir),
-                recent.read(),
-                check_time,
-                self.table("outbox"),
-                self.table("alert_log"),
-                load_coins(self._spark, self._data_dir),
-            )
-            self._checked = (recent.version, check_time)
+        def check(bars: DataFrame, check_time: datetime | None) -> DataFrame:
+            watchlists = load_watchlists(self._spark, self._data_dir)
+            outputs = self.table("outbox"), self.table("alert_log")
+            return run_cycle(watchlists, bars, lambda _: check_time, *outputs, self._coins())
+
+        if (recent := self.table("recent_bars")).exists:
+            self._redraw("statuses", "recent_bars", check, self._clock(recent.read()))
 
     def _refresh_dashboard(self) -> None:
-        coins = load_coins(self._spark, self._data_dir)
-        self._redraw("candles", "recent_bars", lambda bars: chart_candles(bars, coins))
-        update_recent_alerts(self.table("alert_log"), self.table("recent_alerts"))
+        self._redraw("candles", "recent_bars", lambda bars: chart_candles(bars, self._coins()))
         self._redraw("cards", "recent_alerts", alert_cards)
 
-    def _redraw(self, name: str, source: str, draw: Callable[[DataFrame], DataFrame]) -> None:
-        drawn, table = self.table(name), self.table(source)
-        if table.version > max(drawn.last_batch, 0):
-            drawn.replace(draw(table.read()), batch_id=table.version)
+    def _redraw(self, name: str, source: str, draw: Callable[..., DataFrame], *arguments) -> None:
+        """Replace a table, unless its source and the arguments are the same as last time."""
+        inputs = (self._updates[source], *arguments)
+        if self._last_inputs.get(name) != inputs and self.table(source).exists:
+            self.table(name).replace(draw(self.table(source).read(), *arguments))
+            self._last_inputs[name] = inputs
+
+    def _coins(self) -> DataFrame:
+        return load_coins(self._spark, self._data_dir)
 
 
-def live_cadence_run(spark: SparkSession, data_dir: str, speed: float = 30) -> DataFrame:
-    """Run all jobs together until they have digested the stored snapshots; return the dashboard.
+def live_cadence_run(
+    spark: SparkSession, data_dir: str, speed: float = 30, landings: int = 3
+) -> DataFrame:
+    """Run all jobs together while the stored snapshots land in turn; return the dashboard.
 
     The result is every listed coin's candles, with the number of alerts logged for the coin. As
     the snapshots lie in the past, the clocks run `speed` times faster and checks go by the bars.
     """
-    warehouse = Warehouse(new_folder(spark, "live"))
-    with LiveSystem(spark, data_dir, warehouse, Cadence().faster(speed), next_check_time) as system:
-        system.catch_up()
-    alert_log = system.table("alert_log").read()
+    warehouse, snapshots = Warehouse(new_folder(spark, "live")), load_snapshots(spark, data_dir)
+    landed, cadence = warehouse.path("market_snapshots"), Cadence().faster(speed)
+    turns = deliveries(snapshots, equal_spans(snapshots, "polled_at", landings), landed)
+    with LiveSystem(spark, data_dir, warehouse, cadence, next_check_time, None, landed) as system:
+        for _ in turns:
+            system.catch_up()
+    alert_log = system.table("alert_log").read(schemas.ALERT_LOG)
     logged = alert_log.groupBy("coin_id").agg(F.count("*").alias("alert_count"))
-    return system.table("candles").read().join(logged, "coin_id", "left").fillna({"alert_count": 0})
+    if system.table("candles").exists:
+        candles = system.table("candles").read()
+    else:
+        candles = chart_candles(load_bars(spark, warehouse.root), load_coins(spark, data_dir))
+    return candles.join(logged, "coin_id", "left").fillna({"alert_count": 0})

@@ -1,5 +1,6 @@
 """What the streaming queries have written once their input is used up, in plain DuckDB SQL."""
 
+from tickloom.plans.layers.plain_sql import judged_messages
 from tickloom.plans.plain_sql import (
     LISTED,
     PRICE_SUMMARY,
@@ -25,7 +26,7 @@ def _finalized_bars(ticks: str) -> str:
 
 
 _TOPIC_TEXTS = """(
-    SELECT try(decode(msg_value)) AS msg_value, msg_timestamp AS ingestion_timestamp
+    SELECT msg_key, try(decode(msg_value)) AS msg_value, msg_timestamp AS ingestion_timestamp
     FROM topic_records)"""
 
 SILVER_TRANSFORM_STREAM = f"SELECT * FROM {parsed_messages('bronze_messages')}"
@@ -121,3 +122,58 @@ SELECT own.coin_id, bar_start AS window_start, own.volatility, other.volatility
 FROM {RATED_BARS} own JOIN {RATED_BARS} other USING (bar_start)
 WHERE own.coin_id <> 'zorvane' AND other.coin_id = 'zorvane' AND abs(own.volatility) > 0.02
 """
+
+_SOUND_TEXTS = f"(FROM {judged_messages(_TOPIC_TEXTS)} WHERE reason IS NULL)"
+
+CLEAN_CHAIN_STREAM = f"""
+WITH ticks AS (SELECT DISTINCT coin_id, api_timestamp, price FROM {parsed_messages(_SOUND_TEXTS)}),
+bars AS (
+    SELECT coin_id, {TICK_MINUTE} AS window_start, count(*) AS tick_count, {PRICE_SUMMARY}
+    FROM ticks WHERE window_start + INTERVAL 90 SECOND <= (SELECT max(api_timestamp) FROM ticks)
+    GROUP BY ALL)
+SELECT *, lag(avg_price) OVER (PARTITION BY coin_id ORDER BY window_start) AS previous_avg_price
+FROM bars
+"""
+
+CHAIN_REPAIR_RESUME = f"""
+WITH first_run AS (FROM {parsed_messages("bronze_messages")}),
+second_run AS (FROM {parsed_messages(_TOPIC_TEXTS)}),
+merged AS (
+    FROM silver_ticks ANTI JOIN first_run USING (coin_id, api_timestamp) WHERE {TIMED}
+    QUALIFY row_number() OVER (PARTITION BY coin_id, api_timestamp
+                               ORDER BY ingestion_timestamp, price NULLS LAST) = 1),
+in_time AS (
+    FROM second_run
+    WHERE ({TICK_MINUTE} + INTERVAL 90 SECOND
+           <= (SELECT max(api_timestamp) FROM first_run)) IS NOT TRUE),
+ticks AS (FROM first_run UNION ALL BY NAME FROM merged UNION ALL BY NAME FROM in_time)
+SELECT coin_id, {TICK_MINUTE} AS window_start, count(*) AS tick_count, {PRICE_SUMMARY}
+FROM ticks WHERE window_start + INTERVAL 90 SECOND <= (SELECT max(api_timestamp) FROM ticks)
+GROUP BY ALL
+"""
+
+SILVER_SCHEMA_EVOLUTION = f"""
+SELECT coin_id, price, volume_24h, NULL::DOUBLE AS market_cap, api_timestamp FROM silver_ticks
+UNION ALL
+SELECT coin_id, if(isfinite(price), price, NULL), if(isfinite(volume_24h), volume_24h, NULL),
+       if(isfinite(market_cap), market_cap, NULL), polled_at
+FROM {SNAPSHOT_ELEMENTS}
+"""
+
+STALE_COIN_STREAM = f"""
+WITH clock AS (SELECT min(bar_end) AS earliest, max(bar_end) AS latest FROM gold_bars),
+silences AS (
+    SELECT coin_id, bar_end, lead(bar_end) OVER (PARTITION BY coin_id ORDER BY bar_end) AS next_end
+    FROM gold_bars WHERE {LISTED}
+    QUALIFY coalesce(next_end, (SELECT latest FROM clock)) > bar_end + INTERVAL 300 SECOND),
+absent AS (
+    SELECT coin_id, (SELECT earliest FROM clock) AS earliest, min(bar_end) AS first_end
+    FROM coins LEFT JOIN gold_bars USING (coin_id)
+    GROUP BY coin_id HAVING first_end IS DISTINCT FROM (SELECT earliest FROM clock)),
+notices(coin_id, notice_at, notice, last_bar_end) AS (
+    SELECT coin_id, bar_end + INTERVAL 300 SECOND, 'stale', bar_end FROM silences
+    UNION ALL SELECT coin_id, next_end, 'returned', bar_end FROM silences
+    UNION ALL SELECT coin_id, earliest, 'no_data', NULL FROM absent
+    UNION ALL SELECT coin_id, first_end, 'returned', NULL FROM absent)
+FROM notices WHERE notice_at IS NOT NULL
+"""

@@ -1,6 +1,6 @@
 """Replay stored history through a streaming job, in the order in which it once arrived."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,31 +14,31 @@ from tickloom.sources.workspace import new_folder
 Start = Callable[[SparkSession, StreamJob], StreamingQuery]
 
 
-def replay(
-    rows: DataFrame, delivery: Column, start: Start, state_on_heap: bool = False
-) -> StreamJob:
-    """Hand `rows` to a job in deliveries, in ascending order of the non-null integer `delivery`.
+def deliveries(rows: DataFrame, delivery: Column, folder: str) -> Iterator[None]:
+    """Make `folder`; each turn of the result then lands the next delivery of `rows` in it.
 
-    The job takes each delivery at once, finishes it and stops; the next run resumes from its
-    checkpoint. Returns the job, whose input, output and checkpoint are in a new shared folder.
+    Deliveries come in ascending order of the non-null integer `delivery`.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    pending, arrived = f"{folder}/pending", f"{folder}/arrived"
-    job = StreamJob(
-        f"{arrived}/*", f"{folder}/output", f"{folder}/checkpoint", state_on_heap=state_on_heap
-    )
+    pending, files = f"{folder}/_pending", Files(rows.sparkSession, folder)
     write_table(rows.withColumn("delivery", delivery), pending, ["delivery"])
-
-    files = Files(spark, folder)
     numbers = sorted(int(name.partition("=")[2]) for name in files.find(pending, "delivery=*"))
     if not numbers:
-        # Even an empty history is delivered, so that the job creates its output.
+        # Even an empty history is delivered, so that jobs create their output.
         write_table(rows, f"{pending}/delivery=0")
-    files.make_folder(arrived)
-    for number in numbers or [0]:
-        files.move(f"{pending}/delivery={number}", f"{arrived}/{number}")
-        start(spark, job).awaitTermination()
+    names = (f"delivery={number}" for number in numbers or [0])
+    return (files.move(f"{pending}/{name}", f"{folder}/{name}") for name in names)
+
+
+def replay(rows: DataFrame, delivery: Column, start: Start) -> StreamJob:
+    """Hand `rows` to a job in `deliveries`.
+
+    The job takes each delivery at once, finishes it and stops; the next run resumes from its
+    checkpoint. Returns the job, whose input, output and checkpoint are in a new shared folder.
+    """
+    folder = new_folder(rows.sparkSession, "replay")
+    job = StreamJob(f"{folder}/arrived", f"{folder}/output", f"{folder}/checkpoint")
+    for _ in deliveries(rows, delivery, job.source):
+        start(rows.sparkSession, job).awaitTermination()
     return job
 
 

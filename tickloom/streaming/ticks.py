@@ -1,9 +1,7 @@
 """Further consumers of the Silver stream."""
 
-from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,21 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.defaults import STALE_AFTER, WATERMARK_DELAY
 from tickloom.functions.bars import range_pct
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.times import HOUR, MINUTE
 from tickloom.plans.inputs import priced_ticks, timed_ticks
 from tickloom.sources import schemas
-from tickloom.sources.state import fits_on_heap
+from tickloom.sources.publish import Batch, Table
 from tickloom.sources.streams import StreamJob
-from tickloom.sources.tables import flatten_windows, load_ticks
-from tickloom.sources.versioned import VersionedTable
+from tickloom.sources.tables import flatten_windows, load_ticks, read_table
 from tickloom.streaming.event_time import EVENT_TIME, real_time, with_event_time
-from tickloom.streaming.layers import coin_periods, finalized_bars
+from tickloom.streaming.layers import finalized_bars
 from tickloom.streaming.replay import equal_spans, replay
 
-DISTINCT_TICKS = """
-    coin_id string, api_timestamp timestamp, price double, volume_24h double,
-    ingestion_timestamp timestamp
-"""
 RANGES = """
     coin_id string, window_start timestamp, window_end timestamp, tick_count bigint,
     avg_price double, min_price double, max_price double, range_pct double
@@ -35,34 +27,6 @@ SESSIONS = "coin_id string, session_start timestamp, stale_at timestamp, tick_co
 RANGE_MINUTES = 5
 
 
-def start_dedup(spark: SparkSession, job: StreamJob, horizon: int = HOUR) -> StreamingQuery:
-    """Pass on the first tick seen of each coin and event time.
-
-    A pair is remembered until it is `horizon` seconds older than the newest tick. Ticks that are
-    already that old on arrival are dropped, since they could no longer be told from resends.
-    """
-    ticks = timed_ticks(job.read(spark, schemas.SILVER))
-    ticks = ticks.mapInArrow(_drop_nearby_copies, ticks.schema)
-    ticks = with_event_time(ticks, "api_timestamp", horizon)
-    return job.append(ticks.dropDuplicates([EVENT_TIME, "coin_id"]).drop(EVENT_TIME))
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's `dropDuplicates` shuffles every row, so a flood of copies is thinned before it."""
-    for batch in batches:
-        numbered = pa.table(batch).append_column("row", [np.arange(len(batch))])
-        copies = numbered.group_by(["api_timestamp", "coin_id"], use_threads=False)
-        yield batch.take(copies.aggregate([("row", "min")])["row_min"].to_numpy())
-
-
-def silver_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove resent ticks from the Silver stream as they arrive."""
-    on_heap = fits_on_heap(load_ticks(spark, data_dir).select("coin_id", "api_timestamp"))
-    job = StreamJob.over_table(spark, data_dir, "silver_ticks", on_heap)
-    start_dedup(spark, job).awaitTermination()
-    return job.read_target(spark, DISTINCT_TICKS)
-
-
 def start_sliding_ranges(
     spark: SparkSession, job: StreamJob, minutes: int = RANGE_MINUTES, delay: int = WATERMARK_DELAY
 ) -> StreamingQuery:
@@ -74,9 +38,7 @@ def start_sliding_ranges(
 
 def sliding_range_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute ranges that slide by a minute, to catch moves that one-minute bars split."""
-    periods = coin_periods(load_ticks(spark, data_dir), RANGE_MINUTES * MINUTE)
-    on_heap = fits_on_heap(periods, entries_per_key=2 * RANGE_MINUTES - 1)
-    job = StreamJob.over_table(spark, data_dir, "silver_ticks", on_heap)
+    job = StreamJob.over_table(spark, data_dir, "silver_ticks")
     start_sliding_ranges(spark, job).awaitTermination()
     return job.read_target(spark, RANGES)
 
@@ -103,16 +65,13 @@ def start_sessions(
 
 def feed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's stretches of uninterrupted quotes, closed when the coin goes stale."""
-    on_heap = fits_on_heap(coin_periods(load_ticks(spark, data_dir), STALE_AFTER))
-    job = StreamJob.over_table(spark, data_dir, "silver_ticks", on_heap)
+    job = StreamJob.over_table(spark, data_dir, "silver_ticks")
     start_sessions(spark, job).awaitTermination()
     return job.read_target(spark, SESSIONS)
 
 
-def upsert_latest_prices(ticks: DataFrame, batch_id: int, table: VersionedTable) -> None:
+def upsert_latest_prices(table: Table, ticks: DataFrame, batch: Batch) -> None:
     """Fold one batch into the table of current prices, unless the table has that batch already."""
-    if batch_id <= table.last_batch:
-        return
     updates = priced_ticks(ticks, is_finite).select(
         "coin_id",
         "price",
@@ -122,7 +81,7 @@ def upsert_latest_prices(ticks: DataFrame, batch_id: int, table: VersionedTable)
     )
     newest = F.max(F.struct("api_timestamp", "price"))
     merged = (
-        (updates.unionByName(table.read()) if table.version else updates)
+        (updates.unionByName(table.read()) if table.exists else updates)
         .groupBy("coin_id")
         .agg(
             newest["price"].alias("price"),
@@ -131,15 +90,12 @@ def upsert_latest_prices(ticks: DataFrame, batch_id: int, table: VersionedTable)
             F.sum("tick_count").alias("tick_count"),
         )
     )
-    table.replace(merged, batch_id=batch_id)
+    table.replace(merged, batch)
 
 
 def start_latest_prices(spark: SparkSession, job: StreamJob) -> StreamingQuery:
-    """Keep a versioned table of each coin's current price. A late tick never overwrites a newer."""
-
-    def upsert(ticks: DataFrame, batch_id: int) -> None:
-        upsert_latest_prices(ticks, batch_id, VersionedTable(ticks.sparkSession, job.target))
-
+    """Keep a table of each coin's current price. A late tick never overwrites a newer one."""
+    upsert = partial(upsert_latest_prices, job.table(spark))
     return job.for_each_batch(job.read(spark, schemas.SILVER), upsert)
 
 
@@ -147,4 +103,4 @@ def latest_price_upsert_stream(spark: SparkSession, data_dir: str, batches: int
     """Replay Silver in order of ingestion into a table of each coin's current price."""
     ticks = load_ticks(spark, data_dir).drop("volume_24h")
     job = replay(ticks, equal_spans(ticks, "ingestion_timestamp", batches), start_latest_prices)
-    return VersionedTable(spark, job.target).read()
+    return read_table(spark, job.target)
