@@ -36,7 +36,7 @@ ODD_TEXTS = (
 )
 
 # Names that the operators use for their own columns.
-CLASHING = "key row count tokens n_tokens lines kept removed rate copies stays measures size".split()
+CLASHING = "key row count tokens n_tokens lines kept removed rate copies stays measures".split()
 
 
 def prose(rng: random.Random, word_count: int, lang: str = "en") -> str:

@@ -35,12 +35,12 @@ def predictions(docs, model):
 def test_viterbi_finds_the_best_of_all_paths(penalty):
     lengths = np.array([3, 0, 7, 1, 7, 5, 0])
     scores = np.random.default_rng(0).normal(size=(lengths.sum(), 3))
-    cuts = np.cumsum(lengths)[:-1]
+    cuts, states = np.cumsum(lengths)[:-1], viterbi(scores, lengths, penalty)
 
     def worth(rows, path):
         return rows[np.arange(len(rows)), list(path)].sum() - penalty * sum(np.diff(path) != 0)
 
-    for rows, path in zip(np.split(scores, cuts), np.split(viterbi(scores, lengths, penalty), cuts)):
+    for rows, path in zip(np.split(scores, cuts), np.split(states, cuts)):
         best = max(worth(rows, other) for other in product(range(3), repeat=len(rows)))
         assert worth(rows, path) == pytest.approx(best)
 

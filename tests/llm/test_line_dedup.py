@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, with_clashing_columns
-from tests.support import plan_of
+from tests.support import records
 from tickloom.llm.line_dedup import remove_repeated_lines
 
 
@@ -48,7 +48,6 @@ def test_exactly_the_later_matches_go(spark, threshold, rarity_bits):
     assert results_of(cleaned) == by_comparing_all_lines(rows, threshold)
     assert cleaned.columns == [*docs.columns, "removed_lines"]
     assert list(cleaned.select(*CLASHING).first()) == CLASHING
-    assert not any(word in plan_of(cleaned) for word in ("Python", "Pandas", "Cartesian"))
 
 
 def test_the_threshold_counts_and_a_dropped_line_still_drops_later_ones(spark):
@@ -61,7 +60,7 @@ def test_a_huge_group_of_near_copies_leaves_one_line(spark):
     line = prose(random.Random(7), 40)
     rows = [(number, f"{line} variant{number}\nfooter") for number in range(20_000)]
     cleaned = remove_repeated_lines(documents(spark, rows))
-    assert [tuple(row) for row in cleaned.where("text != ''")["doc_id", "text"].collect()] == rows[:1]
+    assert records(cleaned.where("text != ''"), "doc_id", "text") == rows[:1]
 
 
 def test_an_empty_table_stays_empty(spark):

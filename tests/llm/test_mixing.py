@@ -16,7 +16,7 @@ from tickloom.llm.mixing import (
     plan_mixture,
     resample,
 )
-from tickloom.llm.tables import load_documents, load_labels
+from tickloom.llm.tables import LABELS, load_documents, load_labels
 from tickloom.llm.tokenizer import Tokenizer
 
 
@@ -59,21 +59,21 @@ def test_documents_are_copied_as_planned_whatever_the_partitions(spark):
         return docs, plan_mixture(docs, classifier, Tokenizer.named(), {"en": 1, "de": 1})
 
     (docs, mixture), (_, again) = planned(3), planned(1)
-    copies = Counter()
+    copies, drawn = Counter(), np.zeros(2)
     for row in again.rates.collect():
         copies[row.doc_id] += row.copies
+        drawn += np.array(row.posteriors) * row.n_tokens * row.copies
         assert abs(row.copies - row.rate) < 1 and sum(row.posteriors) == pytest.approx(1)
     mixed = resample(docs, mixture)
     assert mixed.columns == docs.columns
     assert Counter(row.doc_id for row in mixed.collect()) == +copies
-    drawn = sum(np.array(row.posteriors) * row.n_tokens * row.copies for row in again.rates.collect())
     assert drawn / drawn.sum() == pytest.approx([0.5, 0.5], abs=0.04)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]], ids=["empty", "unlabelled"])
 def test_without_examples_nothing_changes(spark, rows):
     docs = documents(spark, rows)
-    classifier = fit_classifier(labelled_domains(docs, frame(spark, [], "doc_id long, quality int")))
+    classifier = fit_classifier(labelled_domains(docs, frame(spark, [], LABELS)))
     mixture = plan_mixture(docs, classifier, Tokenizer.named(), TARGET_WEIGHTS)
     assert resample(docs, mixture).count() == len(rows)
 

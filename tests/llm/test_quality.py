@@ -25,7 +25,7 @@ def counted_plainly(text):
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0d]", line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in (0, 1, 2)}
+    repeated = {n + step for n, each in enumerate(windows) if seen[each] > 1 for step in range(3)}
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     symbols, duplicates = len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
     return len(words), sum(map(len, words)), symbols, duplicates, len(repeated), failed

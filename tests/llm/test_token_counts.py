@@ -28,7 +28,8 @@ def recounted(rows, tokenizer):
 
 
 def test_totals_after_changes_equal_a_full_recount(spark, tmp_path):
-    rng, first, second = random.Random(11), Tokenizer.named(), Tokenizer.named("piece_bpe_32k.model")
+    rng = random.Random(11)
+    first, second = Tokenizer.named(), Tokenizer.named("piece_bpe_32k.model")
     rows = [(n, prose(rng, 30), rng.choice(["en", "de"]), rng.choice("ab")) for n in range(40)]
     rows += [*odd_rows(900), rows[-1], (77, prose(rng, 30_000), "en", "long")]
     gone, before = [(50, "the only one of its source", "fr", "c"), *rows[:5]], rows[5:10]

@@ -1,48 +1,41 @@
 """Removal of lines that repeat, exactly or nearly, an earlier line anywhere in the corpus.
 
 This is an exact set-similarity join with prefix, positional and length filters (Xiao et al.,
-"Efficient Similarity Joins for Near Duplicate Detection", 2008), in DataFrame functions only. A
-line goes as soon as one earlier match is known, so the pairs in a group of copies are not listed:
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). A line goes as soon as one earlier
+match is known, so the pairs in a group of copies are not listed:
 
-1. Equal lines are merged into the first of them.
-2. A semi-join on prefix tokens finds the suspects, which have a partner that passes the filters.
-3. Each suspect is verified against the first suspect under each of those tokens.
+1. Tokens are put in order of rarity, and lines with equal tokens are merged into the first.
+2. One pass over the prefix tokens finds the suspects, which have a partner that passes the filters.
+3. Each suspect is verified, word for word, against the first suspect under each of those tokens.
 4. Only those still without a match are verified against all their earlier candidates.
-
-The filters see words as 32-bit hashes. A collision can only make two lines look more alike, and
-verification compares the words themselves.
 """
 
-import math
-import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 from fractions import Fraction
-from functools import reduce
-from operator import or_
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.arrays import pack_bytes, unpack_bytes
+from tickloom.llm.batches import safe_text
+from tickloom.llm.line_filters import (
+    EXTRA_SHIFT,
+    SUMMARY,
+    bucket_counts,
+    frequency_classes,
+    reaches,
+    summarize_lines,
+    with_partners,
+)
 from tickloom.llm.tables import document_key, keyed, load_documents, stored
 from tickloom.operators.joins import lookup_join, tiled_join
-from tickloom.session import fallback_settings
-
-_OTHER_BLANKS = "\t\x0b\x0c\r"
-_FILTERED_ON = ("line", "size", "all_bits", "half_bits")
-
-# Frequency classes are looked up as bytes, and the checksum is Spark's cheapest way from a byte to
-# a number. So class n is written as the byte with the n-th smallest checksum.
-_CLASS_BYTES = sorted((bytes([code]) for code in range(256)), key=zlib.crc32)
-_CLASSES_PER_DOUBLING = 4
-_CLASS_SHIFT = 31
 
-# Tokens in more lines than this stay out of the semi-join, which holds a token's lines in one task.
-_CROWD = 4096
-# Long lines often share a rare token by chance. Per 2**7 tokens, they must share one more.
-_EXTRA_SHIFT = 7
-# A line's 64 parity bits are split in two from this size on, since longer lines would fill them.
-_WIDE_FROM = 48
+_BLANKS = " \t\x0b\x0c\r"
+_FILTERED_ON = ("line", "size", "low_bits", "high_bits")
+_COUNT_BLOCKS = 1024
 
 
 def remove_repeated_lines(
@@ -56,15 +49,14 @@ def remove_repeated_lines(
     texts. Repeats of a row are one document and all get its result. All rows and columns are
     returned, and `removed_lines` (numbers from 0) is added or replaced.
 
-    Token frequencies are counted over all lines in 2**rarity_bits hash buckets. They only set the
+    Token frequencies are counted over all text in 2**rarity_bits hash buckets. They only set the
     order of the tokens, so that size affects speed but never the result.
     """
     if not 0 < threshold <= 1 or not 0 < rarity_bits <= 24:
         raise ValueError("threshold must lie in (0, 1], and rarity_bits in 1..24")
     least = Fraction(str(threshold)).limit_denominator(10**6)
-    texts = docs.select(document_key(), "text")
-    with _cached(_hashed_lines(texts)) as hashed:
-        lines = stored(_distinct_lines(hashed, _frequency_classes(hashed, rarity_bits), least))
+    texts = docs.select(document_key(), safe_text().alias("text"))
+    lines = stored(_distinct_lines(texts, _token_classes(texts, 2**rarity_bits), least))
     suspects = stored(_spelled_out(_suspects(lines, least), texts))
     kept = lookup_join(lines.select("first"), _later_matches(suspects, least), ["first"], "anti")
     by_document = kept.select("first.*").repartition("key").groupBy("key")
@@ -76,132 +68,77 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(load_documents(spark, data_dir).select("doc_id", "text"))
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Lineage is kept, so what a lost executor held is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _token_classes(texts: DataFrame, bucket_count: int) -> np.ndarray:
+    """The frequency class of each hash bucket. The tasks' counts are added up block by block."""
+    blocks = min(_COUNT_BLOCKS, bucket_count)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bounds = np.arange(blocks + 1) * bucket_count // blocks
+        counts = pack_bytes(bucket_counts(batches, bucket_count), bounds)
+        yield pa.record_batch({"block": np.arange(blocks), "counts": counts})
 
-def _lines(text: Column) -> Column:
-    """The lines with all blanks as spaces, since splitting at one character is much the fastest."""
-    has_others = reduce(or_, (text.contains(blank) for blank in _OTHER_BLANKS))
-    plain = F.when(has_others, F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")).otherwise(text)
-    return F.split(plain, "\n")
+    def classify(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (unpack_bytes(batch["counts"])[0].view(np.int64) for batch in batches)
+        total = sum(part.reshape(-1, bucket_count // blocks).sum(axis=0) for part in parts)
+        yield pa.record_batch({"block": key, "classes": [frequency_classes(total).tobytes()]})
 
+    by_block = texts.select("text").mapInArrow(count, "block long, counts binary").groupBy("block")
+    found = stored(by_block.applyInArrow(classify, "block long, classes binary")).collect()
+    return np.frombuffer(b"".join(classes for _, classes in sorted(found)), np.uint8)
 
-def _words(line: str) -> Column:
-    return F.array_distinct(F.array_remove(F.split(line, " "), ""))
 
-
-def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """The `place`, a `digest` and the `hashes` of the distinct words of each line that has any."""
+def _distinct_lines(texts: DataFrame, classes: np.ndarray, least: Fraction) -> DataFrame:
+    """The summary of each distinct token set, with its `first` place and a `line` id."""
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, {SUMMARY}"
     return (
-        texts.select("key", F.posexplode(_lines(F.col("text"))).alias("number", "text"))
-        .where(F.trim("text") != "")
-        .select(
-            F.struct("key", "number").alias("place"),
-            F.xxhash64("text").alias("digest"),
-            F.transform(_words("text"), lambda word: F.hash(word)).alias("hashes"),
-        )
+        texts.mapInArrow(partial(summarize_lines, classes, least), schema)
+        .groupBy("digest", "size", "low_bits", "high_bits", "rare_count")
+        .agg(F.min(F.struct("key", "number")).alias("first"), F.first("prefix").alias("prefix"))
+        .withColumn("line", F.monotonically_increasing_id())
+        .drop("digest")
     )
 
 
-def _frequency_classes(lines: DataFrame, bits: int) -> bytes:
-    """The class of each hash bucket from 1 on. Bucket 0 counts as 1, as it does for `substring`."""
-    bucket = F.greatest(F.shiftrightunsigned("hash", 32 - bits), F.lit(1)).alias("bucket")
-    counts = lines.select(F.explode("hashes").alias("hash")).groupBy(bucket).count()
-    by_class = counts.groupBy(F.ceil(F.log2("count") * _CLASSES_PER_DOUBLING))
-    room_for_all = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
-    with fallback_settings(lines.sparkSession, room_for_all):
-        found = by_class.agg(F.collect_list("bucket")).collect()
-    classes = [_CLASS_BYTES[0]] * 2**bits
-    for number, buckets in found:
-        for bucket in buckets:
-            classes[bucket - 1] = _CLASS_BYTES[number]
-    return b"".join(classes)
-
-
-def _distinct_lines(lines: DataFrame, classes: bytes, least: Fraction) -> DataFrame:
-    """One row per distinct line: its `size`, `prefix`, parity bits, `first` place and `line` id.
+def _suspects(lines: DataFrame, least: Fraction) -> DataFrame:
+    """The lines that may be similar to another, with the `ranks` of the tokens that say so.
 
-    The prefix holds its rarest tokens, each a number that sorts by class and then by hash.
+    A frequent token may have too many lines for one task, so it always says so. The `line` ids of
+    the result rise with the places.
     """
-
-    def token(hashed: Column) -> Column:
-        bucket = F.shiftrightunsigned(hashed, 33 - len(classes).bit_length())
-        return F.shiftleft(F.crc32(F.substring(F.lit(classes), bucket, 1)), _CLASS_SHIFT) + hashed
-
-    def flip(bits: Column, hashed: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed))
-
-    def flip_for_half(bits: Column, hashed: Column) -> Column:
-        return F.call_function("if", hashed < 0, flip(bits, hashed), bits)
-
-    size, no_bits = F.array_size("hashes").cast("bigint"), F.lit(0).cast("bigint")
-    may_lack = size * (least.denominator - least.numerator)
-    length = F.call_function("div", may_lack, F.lit(least.denominator)) + 1 + _extra(size)
-    half_bits = F.when(size >= _WIDE_FROM, F.aggregate("hashes", no_bits, flip_for_half))
-    return (
-        lines.select(
-            *("place", "digest", size.alias("size"), half_bits.alias("half_bits")),
-            F.aggregate("hashes", no_bits, flip).alias("all_bits"),
-            F.slice(F.sort_array(F.transform("hashes", token)), 1, length).alias("prefix"),
-        )
-        .groupBy("digest", "size", "all_bits", "half_bits")
-        .agg(F.min("place").alias("first"), F.first("prefix").alias("prefix"))
-        .withColumn("line", F.monotonically_increasing_id())
-        .drop("digest")
+    postings = lines.select("*", F.posexplode("prefix").alias("rank", "token"))
+    partnered = (
+        postings.where("rank < rare_count")
+        .select("token", "rank", *_FILTERED_ON)
+        .repartition("token")
+        .sortWithinPartitions(F.shiftleft(F.col("token").cast("bigint"), 32) + F.col("size"))
+        .mapInArrow(partial(with_partners, least), "line bigint, rank int")
     )
+    hits = partnered.union(postings.where("rank >= rare_count").select("line", "rank"))
+    ranks = hits.repartition("line").groupBy("line").agg(F.collect_list("rank").alias("ranks"))
+    in_order = lookup_join(lines, stored(ranks), ["line"]).orderBy("first")
+    return stored(in_order.withColumn("line", F.monotonically_increasing_id()))
 
 
 def _passes_filters(least: Fraction) -> Column:
     """Whether the postings `one` and `other` can belong to similar lines. No true pair fails."""
     size, other_size = F.col("one.size"), F.col("other.size")
     smaller, total = F.least(size, other_size), size + other_size
-    lengths_fit = _reaches(smaller, total, least)
     from_here = F.least(size - F.col("one.rank"), other_size - F.col("other.rank"))
-    positions_fit = _reaches(from_here + _extra(smaller), total, least)
-
-    # Each token flips one bit, so two lines differ in at least as many tokens as bits.
-    def may_differ_in(count: Column) -> Column:
-        return _reaches(total - count, total + total, least)
-
-    in_all = F.col("one.all_bits").bitwiseXOR(F.col("other.all_bits"))
-    in_half = F.coalesce(F.col("one.half_bits").bitwiseXOR(F.col("other.half_bits")), F.lit(0))
-    halves_fit = may_differ_in(F.bit_count(in_half) + F.bit_count(in_all.bitwiseXOR(in_half)))
-    return may_differ_in(F.bit_count(in_all)) & lengths_fit & positions_fit & halves_fit
-
-
-def _suspects(lines: DataFrame, least: Fraction) -> DataFrame:
-    """The lines that may be similar to another, with the `ranks` of the tokens that say so.
-
-    Their `line` ids now rise with their places.
-    """
-    crowded = _CLASS_BYTES[int(math.log2(_CROWD) * _CLASSES_PER_DOUBLING) + 1]
-    is_rare = F.col("token") < (zlib.crc32(crowded) - 1) << _CLASS_SHIFT
-    postings = lines.select(*_FILTERED_ON, F.posexplode("prefix").alias("rank", "token"))
-    rare = postings.where(is_rare).withColumn("token", F.col("token").bitwiseAND(2**32 - 1))
-    one, other = (rare.repartition("token").alias(side) for side in ("one", "other"))
-    is_partner = _passes_filters(least) & F.expr("one.line != other.line")
-    # Filters that Spark would infer from the bare condition keep the sides from sharing a shuffle.
-    is_partner = F.expr("one.token = other.token") & is_partner.eqNullSafe(True)
-    hits = one.join(other.hint("merge"), is_partner, "semi").union(postings.where(~is_rare))
-    ranks = hits.repartition("line").groupBy("line").agg(F.collect_list("rank").alias("ranks"))
-    in_order = lookup_join(lines, stored(ranks), ["line"]).orderBy("first")
-    return stored(in_order.withColumn("line", F.monotonically_increasing_id()))
+    unlike = sum(F.expr(f"bit_count(one.{half} ^ other.{half})") for half in _FILTERED_ON[2:])
+    lengths_fit = reaches(smaller, total, least)
+    positions_fit = reaches(from_here + F.shiftright(smaller, EXTRA_SHIFT), total, least)
+    return reaches(total - unlike, 2 * total, least) & lengths_fit & positions_fit
 
 
 def _spelled_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each line's `text`, from the document in which it first occurs."""
+    """Add each line's `text`, with all blanks as spaces, from the first document that has it."""
     wanted = lines.groupBy("first.key").agg(F.collect_list("first.number").alias("numbers"))
     spelled = (
         lookup_join(texts, wanted, ["key"])
-        .select("key", "numbers", F.explode(F.array(_lines(F.col("text")))).alias("texts"))
+        .select("key", "numbers", F.explode(F.array(F.split("text", "\n"))).alias("texts"))
         .select("key", "texts", F.explode("numbers").alias("number"))
         .select(F.struct("key", "number").alias("first"), F.get("texts", "number").alias("text"))
+        .withColumn("text", F.regexp_replace("text", f"[{_BLANKS.lstrip(' ')}]", " "))
     )
     return lines.join(spelled.dropDuplicates(["first"]), "first")
 
@@ -227,13 +164,13 @@ def _later_matches(suspects: DataFrame, least: Fraction) -> DataFrame:
 
 def _verified(candidates: DataFrame, suspects: DataFrame, least: Fraction) -> DataFrame:
     """Of joined postings, the later lines whose words are indeed similar to their partner's."""
-    extra = _extra(F.least("one.size", "other.size")).alias("extra")
+    extra = F.shiftright(F.least("one.size", "other.size"), EXTRA_SHIFT).alias("extra")
     pairs = candidates.groupBy("one.line", F.col("other.line").alias("earlier"), extra).count()
     earlier = suspects.selectExpr("line AS earlier", "text AS other_text", "size AS other_size")
     spelled = pairs.where("count > extra").join(suspects, "line").join(earlier, "earlier")
     shared = F.array_remove(F.array_intersect(F.split("text", " "), F.split("other_text", " ")), "")
     overlap, total = F.array_size(shared).cast("bigint"), F.col("size") + F.col("other_size")
-    return spelled.where(_reaches(overlap, total, least)).select("line", "first").distinct()
+    return spelled.where(reaches(overlap, total, least)).select("line", "first").distinct()
 
 
 def _rebuilt(docs: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -241,7 +178,7 @@ def _rebuilt(docs: DataFrame, numbers: DataFrame) -> DataFrame:
     lines = F.col("lines")
     every = F.sequence(F.lit(0), F.array_size(lines) - 1)
     dropped = F.array_except(every, F.coalesce("kept", F.array()))
-    removed = F.filter(dropped, lambda number: F.get(lines, number).rlike(f"[^ {_OTHER_BLANKS}]"))
+    removed = F.filter(dropped, lambda number: F.get(lines, number).rlike(f"[^{_BLANKS}]"))
     staying = F.transform(F.array_except(every, "removed"), lambda number: F.get(lines, number))
     row = F.col("row").withField("text", F.array_join(staying, "\n"))
     return (
@@ -251,12 +188,3 @@ def _rebuilt(docs: DataFrame, numbers: DataFrame) -> DataFrame:
         .select(row.withField("removed_lines", F.col("removed")).alias("row"))
         .select("row.*")
     )
-
-
-def _reaches(overlap: Column, total: Column, least: Fraction) -> Column:
-    """Whether sets with this overlap and sum of sizes are similar, in exact arithmetic."""
-    return overlap * (least.numerator + least.denominator) >= total * least.numerator
-
-
-def _extra(size: Column) -> Column:
-    return F.shiftright(size, _EXTRA_SHIFT)
