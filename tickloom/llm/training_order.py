@@ -16,12 +16,13 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -120,8 +121,8 @@ def write_shards(
     per_wave = max(1, -(-layout.shard_count // waves))
     for wave, first in enumerate(range(0, layout.shard_count, per_wave)):
         shards = range(first, min(first + per_wave, layout.shard_count))
-        pieces = _in_slot_ranges(_pieces(placed, source, layout, shards), shards)
-        written = pieces.mapInArrow(
+        pieces = _pieces(placed, source, layout, shards).union(_padding(spark, layout, shards))
+        written = _in_slot_ranges(pieces, shards).mapInArrow(
             partial(_write_range, target, layout), "shard bigint, file string, sha256 string"
         )
         stored(written, f"{folder}/shards/wave={wave}")
@@ -271,6 +272,16 @@ def _pieces(placed: DataFrame, source: str, layout: Layout, shards: range) -> Da
     return by_file.applyInArrow(cut_file, "shard bigint, position bigint, tokens binary")
 
 
+def _padding(spark: SparkSession, layout: Layout, shards: range) -> DataFrame:
+    """The piece that fills up the stream's last sequence, if that is bound for `shards`."""
+    spare = -layout.token_count % layout.sequence_length
+    slot = int(layout.order.forward([layout.sequence_count - 1])[0])
+    shard, position = slot // layout.shard_sequences, (slot + 1) * layout.sequence_length - spare
+    tokens = np.full(spare, layout.end_of_text, layout.id_type).tobytes()
+    rows = spark.range(int(spare > 0 and shard in shards), numPartitions=1)
+    return rows.select(F.lit(shard), F.lit(position), F.lit(tokens))
+
+
 def _in_slot_ranges(pieces: DataFrame, shards: range) -> DataFrame:
     """Range partitions of whole shards. Slots are dense, so the bounds need no sampling."""
     count = min(len(shards), shuffle_partitions(pieces.sparkSession))
@@ -281,38 +292,25 @@ def _in_slot_ranges(pieces: DataFrame, shards: range) -> DataFrame:
 def _write_range(
     target: str, layout: Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def stretches() -> Iterator[tuple[int, int, np.ndarray]]:
-        """Runs of pieces that follow each other without a gap in one shard."""
+    def by_shard() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            shards, positions = batch["shard"].to_numpy(), batch["position"].to_numpy() * width
-            data, offsets = unpack_bytes(batch["tokens"])
-            breaks = (np.diff(shards) != 0) | (np.diff(positions - offsets[:-1]) != 0)
-            for first, last in pairwise([0, *np.flatnonzero(breaks) + 1, len(batch)]):
-                run = data[offsets[first] : offsets[last]]
-                yield int(shards[first]), int(positions[first]), run
-
-    def padded(shard: int, runs: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[np.ndarray]:
-        slots = layout.slots_of(shard)
-        reached = slots.start * layout.stride
-        for _, position, data in chain(runs, [(shard, slots.stop * layout.stride, padding[:0])]):
-            if reached == padding_position:
-                reached += len(padding)
-                yield padding
-            if reached != position:
-                raise RuntimeError(f"shard {shard} has a gap or an overlap at byte {reached}")
-            reached += len(data)
-            yield data
-
-    width, spare = np.dtype(layout.id_type).itemsize, -layout.token_count % layout.sequence_length
-    padding = np.full(spare, layout.end_of_text, layout.id_type).view(np.uint8)
-    last_slot = int(layout.order.forward([layout.sequence_count - 1])[0])
-    padding_position = (last_slot + 1) * layout.stride - len(padding)
-    for shard, runs in groupby(stretches(), itemgetter(0)):
-        name, digest = _shard_name(shard), hashlib.sha256()
+            for shard in batch["shard"].unique():
+                yield shard.as_py(), batch.filter(pc.equal(batch["shard"], shard))
+
+    id_bytes = np.dtype(layout.id_type).itemsize
+    for shard, parts in groupby(by_shard(), itemgetter(0)):
+        name, digest, slots = _shard_name(shard), hashlib.sha256(), layout.slots_of(shard)
+        reached, is_seamless = slots.start * layout.stride, True
         with publishing(f"{target}/{name}") as file:
-            for data in padded(shard, runs):
+            for _, pieces in parts:
+                data, offsets = unpack_bytes(pieces["tokens"])
+                starts = pieces["position"].to_numpy() * id_bytes
+                is_seamless &= np.array_equal(starts, reached + offsets[:-1])
+                reached += len(data)
                 file.write(data)
                 digest.update(data)
+            if not is_seamless or reached != slots.stop * layout.stride:
+                raise RuntimeError(f"the pieces of shard {shard} leave a gap or overlap")
         yield pa.record_batch({"shard": [shard], "file": [name], "sha256": [digest.hexdigest()]})
 
 
