@@ -1,6 +1,6 @@
 """Array code applied to a text column, in portions that bound a Python worker's memory."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +27,15 @@ def apply_to_texts(
 ) -> Column:
     """A column made from `text` by `compute`, which gets whole texts of similar length together."""
 
+    # Spark gives all plain functions of a select one worker, but each iterator function its own.
     @F.arrow_udf(result_type)
-    def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            sizes = byte_lengths(texts)
-            order = np.argsort(sizes, kind="stable")
-            parts = (texts.take(order[rows]) for rows in portions(sizes[order], portion_bytes))
-            yield pa.concat_arrays([compute(part) for part in parts]).take(np.argsort(order))
+    def from_texts(texts: pa.Array) -> pa.Array:
+        sizes = byte_lengths(texts)
+        order = np.argsort(sizes, kind="stable")
+        parts = (texts.take(order[rows]) for rows in portions(sizes[order], portion_bytes))
+        results = pa.concat_arrays([compute(part) for part in parts]).take(np.argsort(order))
+        pa.default_memory_pool().release_unused()
+        return results
 
     # The mark keeps the optimizer from computing the column a second time for a filter.
     return from_texts.asNondeterministic()(safe_text())

@@ -12,8 +12,12 @@ PAGES = "page_id bigint, url string, html string"
 LABELS = "doc_id bigint, quality int, toxic int"
 BENCHMARK = "item_id bigint, text string"
 
-# Once a result is stored nothing reads its shuffles again, so executors may drop their files.
-_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a result is stored nothing reads its shuffles again, so executors may drop their files.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, on both sides of the way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +58,6 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once into a new Parquet table, by default in the shared folder."""
     spark = rows.sparkSession
     path = path or new_folder(spark, "step")
-    with fallback_settings(spark, _DROP_SHUFFLES):
+    with fallback_settings(spark, _STEP_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

@@ -21,7 +21,7 @@ from tickloom.llm.batches import apply_to_texts
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # The more text is encoded at once, the more of its words are repeats that cost nothing.
-_PORTION_BYTES = 16 * 2**20
+_PORTION_BYTES = 8 * 2**20
 
 # How byte-level BPE vocabularies split a text before they merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
