@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import frame
-from tickloom.llm.token_counts import TokenRollup, count_tokens, deletes, inserts, revisions
+from tickloom.llm.token_counts import (
+    TokenRollup,
+    count_tokens,
+    deletes,
+    inserts,
+    revisions,
+    token_totals,
+)
 from tickloom.llm.tokenizer import Tokenizer
 
 COUNTS = "source string, lang string, tokenizer string, n_tokens bigint"
@@ -27,6 +34,12 @@ def recounted(rows, tokenizer):
     return totals
 
 
+def test_texts_that_are_null_or_empty_count_as_documents(spark, tmp_path):
+    documents(spark, odd_rows(1)).write.parquet(f"{tmp_path}/documents.parquet")
+    totals = token_totals(spark, str(tmp_path))
+    assert totals_of(totals) == recounted(odd_rows(1), Tokenizer.named())
+
+
 def test_totals_after_changes_equal_a_full_recount(spark, tmp_path):
     rng = random.Random(11)
     first, second = Tokenizer.named(), Tokenizer.named("piece_bpe_32k.model")

@@ -76,6 +76,14 @@ def test_encoding_each_distinct_word_once_changes_no_id(byte_pair, texts):
     assert ids_of(encoder, texts) == [plain.encode_ordinary(text) for text in texts]
 
 
+def test_huge_runs_of_one_character_are_encoded_whole(byte_pair):
+    encoder, plain = byte_pair
+    runs = [f"a{blank * n}{end}" for blank in " \n" for n in range(254, 260) for end in ("", "b")]
+    assert ids_of(encoder, runs) == [plain.encode_ordinary(text) for text in runs]
+    huge = [f"a {character * 1_200_000}b" for character in " x7!"]
+    assert [plain.decode(ids) for ids in ids_of(encoder, huge)] == huge
+
+
 def test_other_vocabulary_formats_give_their_librarys_ids():
     texts = [text or "" for text in ODD_TEXTS] + ["an <|endoftext|> inside"]
     as_json, as_pieces = map(Tokenizer.named, ("byte_bpe_50k.json", "piece_bpe_32k.model"))

@@ -10,9 +10,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.tables import stored
+from tickloom.llm.tables import load_documents, stored
 from tickloom.llm.tokenizer import Tokenizer
 from tickloom.sources.files import Files
+from tickloom.sources.workspace import new_folder
 
 GROUP = ("source", "lang", "tokenizer")
 TOTALS = """
@@ -94,6 +95,13 @@ class TokenRollup:
         return True
 
 
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a rollup from all documents, and return their totals by source and language."""
+    rollup = TokenRollup(spark, new_folder(spark, "token-totals"))
+    rollup.commit(inserts(count_tokens(load_documents(spark, data_dir), Tokenizer.named())), 0)
+    return rollup.totals()
+
+
 def _updated(totals: DataFrame, changes: DataFrame) -> DataFrame:
     sign = F.col("sign").cast("bigint")
     tokens = sign * F.coalesce("n_tokens", F.lit(0))

@@ -26,6 +26,9 @@ _PORTION_BYTES = 8 * 2**20
 # How byte-level BPE vocabularies split a text before they merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same splits, but a million blanks in a row do not overflow the matcher's stack.
+_SHALLOW_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!", r"(?>\s{256}(?=\s\s))*\s+(?!")
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -121,7 +124,9 @@ def _load_ranks(content: bytes) -> Encoder:
     """Byte-level BPE that merges each distinct word of a batch only once."""
     fields = content.split()
     ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-    model = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    model = tiktoken.Encoding(
+        "ranks", pat_str=_SHALLOW_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     size = max(ranks.values()) + 1
     one_by_one = _text_by_text(model.encode_ordinary, size, size)
     widths = np.zeros(size, np.int64)
