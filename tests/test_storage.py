@@ -89,6 +89,12 @@ def test_deleting_rewrites_only_the_files_concerned(spark, table):
     assert len(before & set(all_files(table))) == 2 and len(all_files(table)) == 3
 
 
+def test_a_table_of_sparks_file_sink_is_not_changed(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="file sink"):
+        Table(spark, str(tmp_path)).append(spark.range(1))
+
+
 def test_the_format_setting_reaches_the_writer(spark, tmp_path):
     with pytest.raises(Exception, match="(?i)data source.*delta"):
         open_table(spark, str(tmp_path), table_format="delta").append(spark.range(1))

@@ -145,6 +145,8 @@ class Table:
         unnoticed: bool = False,
     ) -> list[str]:
         self.settle()
+        if self._files.exists(f"{self.path}/_spark_metadata"):
+            raise ValueError(f"Spark's file sink owns {self.path} and would hide any change")
         self._schema = rows.schema
         if batch and self.has(batch):
             return []
@@ -210,7 +212,10 @@ class Table:
 
 
 class DeltaTable(Table):
-    """The same changes as Delta transactions. Needs Delta Lake on the class path."""
+    """The same changes as Delta transactions. Needs Delta Lake on the class path.
+
+    A `check` sees the whole table after the change, which Delta's RESTORE can take back.
+    """
 
     @property
     def exists(self) -> bool:
@@ -243,6 +248,8 @@ class DeltaTable(Table):
     def replace(self, rows: DataFrame, batch: Batch | None = None, check: Check | None = None):
         layout = self._first_layout or self.partition_by
         self._save(rows, "overwrite", batch, partitionBy=layout, overwriteSchema=True)
+        if check:
+            check(self.read())
 
     def replace_partitions(
         self,
@@ -252,6 +259,8 @@ class DeltaTable(Table):
         unnoticed: bool = False,
     ) -> None:
         self._save(rows, "overwrite", batch, partitionOverwriteMode="dynamic")
+        if check:
+            check(self.read())
 
     def delete_where(self, condition: str) -> None:
         self.spark.sql(f"DELETE FROM {self._name} WHERE {condition}")
