@@ -21,8 +21,8 @@ def count_features(
 ) -> tuple[list[str], np.ndarray]:
     """The sorted classes, and for each the sum of `histogram` over all its texts.
 
-    `histogram` turns texts into `width` counts. Tasks add up their own texts first, and the driver
-    receives at most MAX_CLASSES * width numbers; more classes are an error. Rows whose label is
+    `histogram` turns texts into `width` counts. Tasks add up their own texts first, and at most
+    MAX_CLASSES * width numbers are collected; more classes are an error. Rows whose label is
     null belong to no class.
     """
 

@@ -57,7 +57,7 @@ RULES = (
 # Texts that are rejected whatever the votes.
 BASE_FAILURE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
-# The driver receives one row per pattern of votes, which is at most 3**MAX_RULES rows.
+# One row per pattern of votes is collected, which makes at most 3**MAX_RULES rows.
 MAX_RULES = 14
 
 # Rules start out this accurate, a belief that weighs as much as so many votes.

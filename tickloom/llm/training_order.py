@@ -35,7 +35,7 @@ from tickloom.llm.tokenizer import Encoder, Tokenizer
 from tickloom.sources.files import Files
 from tickloom.sources.workspace import new_folder
 
-# The stream is summed in this many stretches, and only their totals reach the driver.
+# The stream is summed in this many stretches, and only their totals are collected.
 _STRETCHES = 2**14
 _ROWS_PER_READ = 512
 

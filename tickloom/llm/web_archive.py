@@ -120,7 +120,7 @@ def merge_index(
 def capture_histories(index: DataFrame) -> DataFrame:
     """The captures of an index with their overall `position` and their URL's `visit`, from 0.
 
-    The driver sees one row per key range, to carry the counts across the bounds.
+    One row per key range is collected, to carry the counts across the bounds.
     """
     last = F.max(F.struct("url_key", "place_in_url"))
     summaries = index.groupBy("key_range").agg(F.count("*"), F.min("url_key"), last).collect()
