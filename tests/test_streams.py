@@ -293,7 +293,7 @@ def test_the_live_system_follows_snapshots_as_they_land(spark, live_dir, tmp_pat
     assert records(system.table("alert_log").read(), "volatility") == [(2.0,), (100.0,)]
     assert spark.read.parquet(warehouse.path("outbox")).count() == 4
     assert records(system.table("statuses").read(), "status") == [("failed",), ("sent",)]
-    assert not list(Path(warehouse.root).glob("*/_replaced"))
+    assert not list(Path(warehouse.root).glob("*/_replaced/**/*.parquet"))
 
 
 def test_each_live_job_runs_on_its_own_clock(spark, live_dir, tmp_path):

@@ -22,13 +22,9 @@ def by_precision(low_price: ColumnOrName, render: Callable[[int], Column]) -> Co
 def fixed_text(value: ColumnOrName, places: int, ties_to_even: bool = True) -> Column:
     """`1234.50`: rounded by the double's exact value, without separators."""
     size = F.abs(value)
-    # Spark formats the shortest decimal of a double, which for large ones lacks their last digits.
-    units = F.rint(round_exact(size % 1, places, ties_to_even) * 10**places).try_cast("bigint")
-    carried = size.try_cast("bigint") + (units == 10**places).cast("bigint")
-    all_digits = F.reflect(F.lit("scala.math.BigDecimal"), F.lit("exact"), size)
-    whole = F.when(size < 2.0**63, carried.cast("string")).otherwise(all_digits)
-    fraction = F.right((units + 10**places).cast("string"), F.lit(places))
-    return _signed(value, F.concat(whole, F.lit("."), fraction))
+    usual = F.replace(F.format_number(round_exact(size, places, ties_to_even), places), F.lit(","))
+    large = _all_digits(size, places, ties_to_even)
+    return _signed(value, F.when(size < 2.0**30, usual).otherwise(large))
 
 
 def dollar_text(value: ColumnOrName, places: int) -> Column:
@@ -83,3 +79,16 @@ def fill_in(template: str, *texts: Column) -> Column:
 def _signed(value: ColumnOrName, unsigned: Column) -> Column:
     sign = F.when(as_column(value) < 0, "-").otherwise("")
     return F.when(is_finite(value), F.concat(sign, unsigned))
+
+
+def _all_digits(size: Column, places: int, ties_to_even: bool) -> Column:
+    """Spark formats the shortest decimal of a double, which for large ones lacks the last digits.
+
+    Their fractions have so few bits that scaling them is exact.
+    """
+    scaled = size % 1 * 10**places
+    units = (F.rint(scaled) if ties_to_even else scaled + 0.5).try_cast("bigint")
+    carried = size.try_cast("bigint") + (units == 10**places).cast("bigint")
+    beyond_bigint = F.reflect(F.lit("scala.math.BigDecimal"), F.lit("exact"), size)
+    whole = F.coalesce(F.when(size < 2.0**63, carried.cast("string")), beyond_bigint)
+    return F.format_string(f"%s.%0{places}d", whole, units % 10**places)

@@ -17,13 +17,15 @@ def join_as_of(
     time: str,
     tolerance_seconds: int,
     rows_per_lane: int = ROWS_PER_LANE,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add `quote`: the latest quote at or before each row's time, as a struct.
 
     It is null if there is none within the tolerance. Both sides have the column `time`, which is
     unique among the quotes. No pairs are formed: rows and quotes are sorted together second by
     second, and each second's last quote is copied to the later seconds that begin with it. The
-    rows of a crowded second are dealt into lanes, each of which gets that second's quotes.
+    rows of a crowded second are dealt into lanes, each of which gets that second's quotes. Seconds
+    are counted in `sized_by`, if that is cheaper to compute than `rows` and has all their times.
     """
     second = F.unix_seconds(time).alias("_second")
     quoted = quotes.select(time, F.struct(time, *quotes.drop(time).columns).alias("quote"), second)
@@ -41,7 +43,7 @@ def join_as_of(
         quoted.unionByName(carried).withColumn("_is_row", F.lit(False)), allowMissingColumns=True
     )
     lanes = F.ceil(F.count("*") / rows_per_lane).alias("_lanes")
-    crowded = rows.groupBy(second).agg(lanes).where("_lanes > 1")
+    crowded = (sized_by or rows).groupBy(second).agg(lanes).where("_lanes > 1")
     crowded = crowded.orderBy(F.desc("_lanes")).limit(_MAX_CROWDED_SECONDS)
     own_lane = F.array(F.pmod(F.xxhash64(*rows.columns), "_lanes"))
     every_lane = F.sequence(F.lit(0), F.col("_lanes") - 1)

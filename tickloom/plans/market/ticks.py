@@ -106,7 +106,8 @@ def price_in_lead_coin(ticks: DataFrame, lead_coin: str, max_age: int = STALE_AF
     """Every other coin's ticks with the lead coin's quote of that moment, if it is fresh."""
     is_lead = F.col("coin_id") == lead_coin
     lead, others = (distinct_quotes(ticks.where(test)) for test in (is_lead, ~is_lead))
-    return join_as_of(others, lead.drop("coin_id"), "api_timestamp", max_age).select(
+    joined = join_as_of(others, lead.drop("coin_id"), "api_timestamp", max_age, sized_by=ticks)
+    return joined.select(
         *others.columns,
         F.col("quote.api_timestamp").alias("lead_timestamp"),
         F.col("quote.price").alias("lead_price"),

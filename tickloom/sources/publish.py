@@ -49,6 +49,8 @@ def open_table(
 
 
 class Table:
+    """A Parquet folder. `partition_by` applies while it has no files, and when it is replaced."""
+
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark, self.path = spark, path.rstrip("/")
         self._files, self._first_layout = Files(spark, path), list(partition_by)
