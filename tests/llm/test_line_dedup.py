@@ -63,5 +63,12 @@ def test_a_huge_group_of_near_copies_leaves_one_line(spark):
     assert records(cleaned.where("text != ''"), "doc_id", "text") == rows[:1]
 
 
+def test_very_long_lines_are_compared_whole(spark):
+    words = [f"w{number}" for number in range(100_000)]
+    lines = [" ".join(words[start : start + 70_000]) for start in (0, 7_000, 30_000)]
+    cleaned = remove_repeated_lines(documents(spark, list(enumerate(lines))))
+    assert records(cleaned, "doc_id", "removed_lines") == [(0, []), (1, [0]), (2, [])]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []

@@ -27,11 +27,11 @@ def test_similar_lines_always_keep_enough_shared_postings(least, batch_rows):
     [summaries] = summarize_lines(frequency_classes(bucket_counts(texts, 2**16)), least, texts)
     postings = pa.Table.from_pylist(
         [
-            {**line, "line": line["number"], "rank": rank, "token": token}
+            {**line, "line": line["number"], "posting": (token << 32) + (line["size"] << 16) + rank}
             for line in summaries.to_pylist()
             for rank, token in enumerate(line["prefix"])
         ]
-    ).sort_by([("token", "ascending"), ("size", "ascending")])
+    ).sort_by("posting")
 
     kept_tokens, prefixes = [set() for _ in lines], summaries["prefix"].to_pylist()
     for batch in with_partners(least, postings.to_batches(batch_rows)):

@@ -23,6 +23,7 @@ from tickloom.llm.arrays import pack_bytes, unpack_bytes
 from tickloom.llm.batches import safe_text
 from tickloom.llm.line_filters import (
     EXTRA_SHIFT,
+    POSTING,
     SUMMARY,
     bucket_counts,
     frequency_classes,
@@ -31,12 +32,19 @@ from tickloom.llm.line_filters import (
     with_partners,
 )
 from tickloom.llm.tables import document_key, keyed, load_documents, stored
-from tickloom.operators.joins import lookup_join, tiled_join
+from tickloom.operators.joins import lookup_join, salted_join, tiled_join
+from tickloom.session import fallback_settings
 
 _BLANKS = " \t\x0b\x0c\r"
 _FILTERED_ON = ("line", "size", "low_bits", "high_bits")
 _COUNT_BLOCKS = 1024
 
+# The rows of these steps are narrow, and their hashes too varied for Parquet's dictionaries.
+_FOR_HASHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "65536",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def remove_repeated_lines(
     docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20
@@ -56,8 +64,9 @@ def remove_repeated_lines(
         raise ValueError("threshold must lie in (0, 1], and rarity_bits in 1..24")
     least = Fraction(str(threshold)).limit_denominator(10**6)
     texts = docs.select(document_key(), safe_text().alias("text"))
-    lines = stored(_distinct_lines(texts, _token_classes(texts, 2**rarity_bits), least))
-    suspects = stored(_spelled_out(_suspects(lines, least), texts))
+    with fallback_settings(docs.sparkSession, _FOR_HASHES):
+        lines = stored(_distinct_lines(texts, _token_classes(texts, 2**rarity_bits), least))
+        suspects = stored(_spelled_out(_suspects(lines, least), texts))
     kept = lookup_join(lines.select("first"), _later_matches(suspects, least), ["first"], "anti")
     by_document = kept.select("first.*").repartition("key").groupBy("key")
     return _rebuilt(docs, by_document.agg(F.collect_list("number").alias("kept")))
@@ -108,12 +117,13 @@ def _suspects(lines: DataFrame, least: Fraction) -> DataFrame:
     postings = lines.select("*", F.posexplode("prefix").alias("rank", "token"))
     partnered = (
         postings.where("rank < rare_count")
-        .select("token", "rank", *_FILTERED_ON)
-        .repartition("token")
-        .sortWithinPartitions(F.shiftleft(F.col("token").cast("bigint"), 32) + F.col("size"))
-        .mapInArrow(partial(with_partners, least), "line bigint, rank int")
+        .selectExpr(f"{POSTING} AS posting", "line", "low_bits", "high_bits")
+        .repartition(F.shiftright("posting", 32))
+        .sortWithinPartitions("posting")
+        .mapInArrow(partial(with_partners, least), "line bigint, rank bigint")
     )
-    hits = partnered.union(postings.where("rank >= rare_count").select("line", "rank"))
+    frequent = F.explode(F.sequence("rare_count", F.array_size("prefix") - 1))
+    hits = partnered.union(lines.where("rare_count < size(prefix)").select("line", frequent))
     ranks = hits.repartition("line").groupBy("line").agg(F.collect_list("rank").alias("ranks"))
     in_order = lookup_join(lines, stored(ranks), ["line"]).orderBy("first")
     return stored(in_order.withColumn("line", F.monotonically_increasing_id()))
@@ -167,7 +177,9 @@ def _verified(candidates: DataFrame, suspects: DataFrame, least: Fraction) -> Da
     extra = F.shiftright(F.least("one.size", "other.size"), EXTRA_SHIFT).alias("extra")
     pairs = candidates.groupBy("one.line", F.col("other.line").alias("earlier"), extra).count()
     earlier = suspects.selectExpr("line AS earlier", "text AS other_text", "size AS other_size")
-    spelled = pairs.where("count > extra").join(suspects, "line").join(earlier, "earlier")
+    # The first line of a huge group is the partner of all the others.
+    partnered = salted_join(stored(pairs.where("count > extra")), earlier, ["earlier"])
+    spelled = partnered.join(suspects, "line")
     shared = F.array_remove(F.array_intersect(F.split("text", " "), F.split("other_text", " ")), "")
     overlap, total = F.array_size(shared).cast("bigint"), F.col("size") + F.col("other_size")
     return spelled.where(reaches(overlap, total, least)).select("line", "first").distinct()

@@ -26,6 +26,10 @@ EXTRA_SHIFT = 7
 _CLASSES_PER_DOUBLING = 4
 _LAST_RARE_CLASS = 12 * _CLASSES_PER_DOUBLING
 
+# A rare token's posting travels and sorts as one number. Longer lines have no rare tokens.
+POSTING = "shiftleft(bigint(token), 32) + shiftleft(size, 16) + rank"
+_MAX_SIZE = 2**16 - 1
+
 
 def reaches[T](overlap: T, total: T, least: Fraction) -> T:
     """Whether sets with this overlap and sum of sizes are similar; for arrays and columns alike."""
@@ -61,11 +65,11 @@ def summarize_lines(
 
 
 def with_partners(least: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of postings sorted by token and size, those that pass the filters with another."""
+    """Of rows sorted by POSTING, the `line` and `rank` of those that pass the filters in a pair."""
     unfinished = []
     for batch in batches:
         postings = pa.concat_batches([*unfinished, batch])
-        tokens = postings["token"].to_numpy()
+        tokens = postings["posting"].to_numpy() >> 32
         last = int(np.searchsorted(tokens, tokens[-1]))
         unfinished = [postings[last:]]
         yield _partnered(postings[:last], least)
@@ -105,18 +109,18 @@ def _summarize(lines: pa.Array, classes: np.ndarray, least: Fraction) -> dict:
         "low_bits": parities(0),
         "high_bits": parities(1),
         "prefix": pack_lists(hashes[prefixes].astype(np.int32), bounds),
-        "rare_count": row_sums(levels[prefixes] <= _LAST_RARE_CLASS, bounds),
+        "rare_count": row_sums(levels[prefixes] <= _LAST_RARE_CLASS, bounds) * (sizes <= _MAX_SIZE),
     }
 
 
 def _partnered(postings: pa.RecordBatch, least: Fraction) -> pa.RecordBatch:
     """Compare each posting with the next, the next but one and so on, while their lengths fit."""
-    token, size, rank = (postings[name].to_numpy() for name in ("token", "size", "rank"))
+    posting = postings["posting"].to_numpy()
+    size, rank = posting >> 16 & _MAX_SIZE, posting & _MAX_SIZE
     low, high = (postings[name].to_numpy().view(np.uint64) for name in ("low_bits", "high_bits"))
-    groups = np.cumsum(np.diff(token, prepend=token[:1]) != 0) << 32
-    longest = np.minimum(size * least.denominator // least.numerator, 2**32 - 1)
-    ends = np.searchsorted(groups + size, groups + longest, "right")
-    has_partner, one, distance = np.zeros(len(token), bool), np.arange(len(token)), 1
+    longest = np.minimum(size * least.denominator // least.numerator, _MAX_SIZE)
+    ends = np.searchsorted(posting >> 16, (posting >> 16) - size + longest, "right")
+    has_partner, one, distance = np.zeros(len(size), bool), np.arange(len(size)), 1
     while len(one := one[one + distance < ends[one]]):
         other, distance = one + distance, distance + 1
         total = size[one] + size[other]
@@ -125,4 +129,4 @@ def _partnered(postings: pa.RecordBatch, least: Fraction) -> pa.RecordBatch:
             from_here = np.minimum(size[one] - rank[one], size[other] - rank[other])
             fits &= reaches(from_here + (size[one] >> EXTRA_SHIFT), total, least)
             has_partner[one[fits]] = has_partner[other[fits]] = True
-    return postings.select(["line", "rank"]).filter(has_partner)
+    return pa.record_batch({"line": postings["line"], "rank": rank}).filter(has_partner)
