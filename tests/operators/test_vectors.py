@@ -97,9 +97,8 @@ def test_recall_at_the_least_overlap_does_not_fall_with_size(spark, key_count):
     found = set(records(similar_candidates(series, 0.9, 30, 0.5), "key_a", "key_b"))
     for first in (0, 2):
         twins = {(key(number), key(number + 1)) for number in range(first, 400, 4)}
-        print(key_count, len(twins & found), len(found))
         assert len(twins & found) >= 0.9 * len(twins)
-    assert len(found) < 0.02 * key_count**2
+    assert len(found) < 0.003 * key_count**2
 
 
 @pytest.mark.parametrize(

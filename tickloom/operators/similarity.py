@@ -54,13 +54,13 @@ def similar_candidates(
     loosest = F.least(length, step_count - (1 - min_overlap) * length)
     own_hit = (1 - _disagreement(length, loosest, min_overlap * length, min_correlation)) ** width
     own_masks = F.slice(masks, 1, F.ceil(-math.log(_MISS_CHANCE) / own_hit).cast("int"))
-    band_bits = (F.col(word).bitwiseAND(F.col("mask")[place]) for place, word in enumerate(_WORDS))
+    band_bits = (F.expr(f"words.{word} & mask[{place}]") for place, word in enumerate(_WORDS))
     buckets = signatures.select("*", F.posexplode(own_masks).alias("band", "mask")).withColumn(
         "bucket", F.xxhash64("view", "band", *band_bits)
     )
 
     def side(suffix: str) -> DataFrame:
-        names = ("key", "length", *_WORDS)
+        names = ("key", "length", "words")
         return buckets.select("bucket", *(F.col(name).alias(f"{name}_{suffix}") for name in names))
 
     return (
@@ -78,7 +78,7 @@ def _may_correlate(min_correlation: float, min_overlap: float, step_count: int)
     least_common = F.greatest(min_overlap * F.greatest(a, b), a + b - step_count)
     expected = _BITS * _disagreement(a, b, least_common, min_correlation)
     five_deviations = 2.5 * math.sqrt(_BITS)
-    differing = sum(F.bit_count(F.col(f"{w}_a").bitwiseXOR(F.col(f"{w}_b"))) for w in _WORDS)
+    differing = sum(F.expr(f"bit_count(words_a.{word} ^ words_b.{word})") for word in _WORDS)
     return (differing <= expected + five_deviations) & (least_common <= F.least(a, b))
 
 
@@ -115,8 +115,7 @@ def _signatures(series: PackedSeries, seed: int) -> DataFrame:
         .groupBy("key", "view")
         .agg(F.sum("length").alias("length"), F.collect_list("projections").alias("parts"))
         .select("key", "view", "length", sign_words("parts").alias("words"))
-        .withColumns({word: F.col("words")[place] for place, word in enumerate(_WORDS)})
-        .drop("words")
+        .withColumn("words", F.struct(*(F.col("words")[n].alias(w) for n, w in enumerate(_WORDS))))
     )
 
 
