@@ -34,7 +34,9 @@ def apply_to_texts(
         order = np.argsort(sizes, kind="stable")
         parts = (texts.take(order[rows]) for rows in portions(sizes[order], portion_bytes))
         results = pa.concat_arrays([compute(part) for part in parts]).take(np.argsort(order))
-        pa.default_memory_pool().release_unused()
+        # Workers are reused, and would otherwise keep what their largest task ever took.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         return results
 
     # The mark keeps the optimizer from computing the column a second time for a filter.
