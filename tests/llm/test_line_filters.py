@@ -2,11 +2,13 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import edited, prose
 from tickloom.llm.line_filters import (
+    CROWD,
     EXTRA_SHIFT,
     bucket_counts,
     frequency_classes,
@@ -17,7 +19,8 @@ from tickloom.llm.line_filters import (
 
 @pytest.mark.parametrize("least", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
 @pytest.mark.parametrize("batch_rows", [7, 10_000])
-def test_similar_lines_always_keep_enough_shared_postings(least, batch_rows):
+@pytest.mark.parametrize("crowd", [4, CROWD])
+def test_similar_lines_always_keep_enough_shared_postings(least, batch_rows, crowd):
     rng, lines = random.Random(batch_rows), []
     for size in rng.choices(range(1, 400), k=80):
         words = prose(rng, size).split(" ")
@@ -34,7 +37,7 @@ def test_similar_lines_always_keep_enough_shared_postings(least, batch_rows):
     ).sort_by("posting")
 
     kept_tokens, prefixes = [set() for _ in lines], summaries["prefix"].to_pylist()
-    for batch in with_partners(least, postings.to_batches(batch_rows)):
+    for batch in with_partners(least, postings.to_batches(batch_rows), crowd):
         for hit in batch.to_pylist():
             kept_tokens[hit["line"]].add(prefixes[hit["line"]][hit["rank"]])
     sets = [set(line.split()) for line in lines]
@@ -42,3 +45,23 @@ def test_similar_lines_always_keep_enough_shared_postings(least, batch_rows):
         if len(one & other) >= least * len(one | other):
             assert len(its & others) > min(len(one), len(other)) >> EXTRA_SHIFT
     assert sum(map(len, kept_tokens)) < 0.8 * len(postings)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 100])
+def test_a_crowded_token_passes_each_of_its_lines_once(batch_rows):
+    # The sizes under a token are too far apart for any two of its lines to be similar.
+    crowds = {1: 4, 2: 5, 3: 1, 4: 12}
+    posting = [(token << 32) + (2**n << 16) for token, size in crowds.items() for n in range(size)]
+    bits = dict.fromkeys(("low_bits", "high_bits"), [0] * len(posting))
+    postings = pa.table({"posting": posting, "line": range(len(posting)), **bits})
+    hits = with_partners(Fraction(4, 5), postings.to_batches(batch_rows), crowd=4)
+    assert pa.Table.from_batches(hits)["line"].to_pylist() == [*range(4, 9), *range(10, 22)]
+
+
+@pytest.mark.parametrize("uses_per_bucket", [0, 10**7])
+def test_tokens_stay_rare_however_full_the_buckets_are(uses_per_bucket):
+    frequent = bucket_counts([pa.record_batch({"text": ["the of and"]})], 2**16)
+    classes = frequency_classes(np.full(2**16, uses_per_bucket) + frequent * 10**11)
+    texts = [pa.record_batch({"key": [0], "text": ["the of and quince medlar\nthe of and"]})]
+    [summaries] = summarize_lines(classes, Fraction(4, 5), texts)
+    assert summaries["rare_count"].to_pylist() == [2, 0]

@@ -22,9 +22,11 @@ SUMMARY = """
 # Long lines often share a rare token by chance. Per 2**7 tokens, they must share one more.
 EXTRA_SHIFT = 7
 
-# A token is rare if it occurs at most 2**12 times, so that one task can hold all its lines.
+# A task compares at most this many lines under one token. More are left to be compared in tiles.
+CROWD = 2**12
+
 _CLASSES_PER_DOUBLING = 4
-_LAST_RARE_CLASS = 12 * _CLASSES_PER_DOUBLING
+_RARE_DOUBLINGS = 5
 
 # A rare token's posting travels and sorts as one number. Longer lines have no rare tokens.
 POSTING = "shiftleft(bigint(token), 32) + shiftleft(size, 16) + rank"
@@ -49,10 +51,21 @@ def frequency_classes(counts: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(np.maximum(counts, 1)) * _CLASSES_PER_DOUBLING).astype(np.uint8)
 
 
+def last_rare_class(classes: np.ndarray) -> int:
+    """The highest class whose tokens may each send all their lines to one task.
+
+    In a large corpus every bucket is full, so the bound follows the median bucket. A rare token has
+    at most CROWD uses or 2**_RARE_DOUBLINGS times those of that bucket, a tiny share of all.
+    """
+    above_median = int(np.median(classes)) + _RARE_DOUBLINGS * _CLASSES_PER_DOUBLING
+    return max(int(frequency_classes(np.array(CROWD))), above_median)
+
+
 def summarize_lines(
     classes: np.ndarray, least: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Turn rows of `key` and `text` into the key and SUMMARY of each line that has a word."""
+    last_rare = last_rare_class(classes)
     for batch in batches:
         split = pc.split_pattern(batch["text"], "\n")
         keys = batch["key"].take(pc.list_parent_indices(split))
@@ -60,27 +73,34 @@ def summarize_lines(
         lines = pa.record_batch({"key": keys, "number": numbers, "text": split.flatten()})
         lines = lines.filter(pc.not_equal(pc.ascii_trim_whitespace(lines["text"]), ""))
         for part in (lines[rows] for rows in portions(byte_lengths(lines["text"]), PORTION_BYTES)):
-            summary = _summarize(part["text"], classes, least)
+            summary = _summarize(part["text"], classes, last_rare, least)
             yield pa.record_batch({"key": part["key"], "number": part["number"], **summary})
 
 
-def with_partners(least: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by POSTING, the `line` and `rank` of those that pass the filters in a pair."""
+def with_partners(
+    least: Fraction, batches: Iterator[pa.RecordBatch], crowd: int = CROWD
+) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by POSTING, the `line` and `rank` of those that pass the filters in a pair.
+
+    A token with more than `crowd` rows passes them all, and only as many are held as show that.
+    """
     unfinished = []
     for batch in batches:
         postings = pa.concat_batches([*unfinished, batch])
         tokens = postings["posting"].to_numpy() >> 32
         last = int(np.searchsorted(tokens, tokens[-1]))
-        unfinished = [postings[last:]]
-        yield _partnered(postings[:last], least)
-    yield from (_partnered(postings, least) for postings in unfinished)
+        held = max(last, len(postings) - crowd - 1)
+        unfinished = [postings[held:]]
+        yield _partnered(postings[:last], least, crowd)
+        yield _partnered(postings[last:held], least, crowd=0)
+    yield from (_partnered(postings, least, crowd) for postings in unfinished)
 
 
 def _buckets(hashes: np.ndarray, bucket_count: int) -> np.ndarray:
     return hashes.view(np.int64) & (bucket_count - 1)
 
 
-def _summarize(lines: pa.Array, classes: np.ndarray, least: Fraction) -> dict:
+def _summarize(lines: pa.Array, classes: np.ndarray, last_rare: int, least: Fraction) -> dict:
     words = Words.split(lines)
     codes, vocabulary = words.encode()
     hashes = Words.split(vocabulary).hashes()
@@ -109,18 +129,20 @@ def _summarize(lines: pa.Array, classes: np.ndarray, least: Fraction) -> dict:
         "low_bits": parities(0),
         "high_bits": parities(1),
         "prefix": pack_lists(hashes[prefixes].astype(np.int32), bounds),
-        "rare_count": row_sums(levels[prefixes] <= _LAST_RARE_CLASS, bounds) * (sizes <= _MAX_SIZE),
+        "rare_count": row_sums(levels[prefixes] <= last_rare, bounds) * (sizes <= _MAX_SIZE),
     }
 
 
-def _partnered(postings: pa.RecordBatch, least: Fraction) -> pa.RecordBatch:
+def _partnered(postings: pa.RecordBatch, least: Fraction, crowd: int) -> pa.RecordBatch:
     """Compare each posting with the next, the next but one and so on, while their lengths fit."""
     posting = postings["posting"].to_numpy()
     size, rank = posting >> 16 & _MAX_SIZE, posting & _MAX_SIZE
     low, high = (postings[name].to_numpy().view(np.uint64) for name in ("low_bits", "high_bits"))
     longest = np.minimum(size * least.denominator // least.numerator, _MAX_SIZE)
     ends = np.searchsorted(posting >> 16, (posting >> 16) - size + longest, "right")
-    has_partner, one, distance = np.zeros(len(size), bool), np.arange(len(size)), 1
+    _, per_token = np.unique(posting >> 32, return_counts=True)
+    has_partner = np.repeat(per_token > crowd, per_token)
+    one, distance = np.flatnonzero(~has_partner), 1
     while len(one := one[one + distance < ends[one]]):
         other, distance = one + distance, distance + 1
         total = size[one] + size[other]

@@ -8,25 +8,38 @@
 
 Each pair lies in one tile, and a tile reports one row per node: its links there and its smallest
 relative. So a large group of near copies is spread over many tasks and its pairs are never listed.
+Counting links takes all tiles of such a group. Dropping duplicates takes only enough to connect it.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import pack_bytes, unpack_bytes
 from tickloom.llm.batches import apply_to_texts, safe_text, struct_of
+from tickloom.llm.meetings import (
+    anchors_of,
+    in_blocks,
+    visits_along_tree,
+    visits_to_mates,
+    with_clans,
+)
 from tickloom.llm.minhash import Similarity, overlaps, prune, shingle_sets, signatures
 from tickloom.llm.tables import document_key, keyed, load_documents, shuffle_partitions, stored
 from tickloom.operators.components import connected_components, local_roots
 from tickloom.operators.joins import lookup_join
 
 BLOCK_NODES = 512
-_SHINGLES_PER_NODE = 1024
+# Up to this many blocks, comparing all pairs of a group costs less than a further pass would.
+_CROWD_BLOCKS = 32
+
+# Carries out a plan of visits, giving rows of `node`, `relative` and `links`.
+Comparison = Callable[[DataFrame], DataFrame]
 
 
 def similarity_classes(
@@ -41,7 +54,7 @@ def similarity_classes(
     shingle is linked only to its copies. Repeats of a row are linked like any copies. Null ids sort
     last, so a class is null only if all its ids are.
     """
-    return _classified(docs, similarity, block_nodes).select(
+    return _classified(docs, similarity, block_nodes, _every_link).select(
         "doc_id",
         F.coalesce("keeper.doc_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -49,10 +62,12 @@ def similarity_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """Keep one whole row of each of the `similarity_classes`, that with the smallest id."""
     stays = (F.col("key") == F.col("keeper.key")).alias("stays")
-    linked = _classified(docs, similarity, BLOCK_NODES).where(F.col("keeper").isNotNull())
+    linked = _classified(docs, similarity, block_nodes, _enough_links).where("keeper IS NOT NULL")
     verdicts = stored(linked.groupBy("key", stays).count().where("NOT stays OR count > 1"))
     judged = lookup_join(keyed(docs), verdicts.drop("count"), ["key"], "left")
     kept = judged.where(F.col("stays").isNull())
@@ -66,7 +81,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(load_documents(spark, data_dir))
 
 
-def _classified(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _classified(
+    docs: DataFrame,
+    similarity: Similarity,
+    block_nodes: int,
+    find_links: Callable[[DataFrame, Comparison, int], DataFrame],
+) -> DataFrame:
     """Each row's `doc_id` and `key`; if it has links, their number and its class's first row."""
     sketch = apply_to_texts(
         partial(_sketch, similarity), "fingerprint binary, size bigint, signature binary"
@@ -83,8 +103,7 @@ def _classified(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Da
         .withColumn("node", F.monotonically_increasing_id())
     )
     mates = stored(_bucket_mates(nodes, similarity))
-    visits = _visits(mates, _blocks(mates, block_nodes))
-    links = stored(_compare_in_tiles(docs, nodes, visits, similarity))
+    links = find_links(mates, partial(_compare_in_tiles, docs, nodes, similarity), block_nodes)
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     relatives = connected_components(links, "node", "relative").join(degrees, "node")
@@ -123,44 +142,34 @@ def _bucket_mates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup_join(postings, postings.groupBy("bucket").count().where("count > 1"), ["bucket"])
 
 
-def _blocks(mates: DataFrame, block_nodes: int) -> DataFrame:
-    """Each node's `block`: one of as many as its anchor needs. Long texts count as several nodes.
+def _every_link(mates: DataFrame, compare: Comparison, block_nodes: int) -> DataFrame:
+    return compare(visits_to_mates(mates, in_blocks(anchors_of(mates), block_nodes)))
 
-    The anchor is the fullest bucket of any bucket-mate, which is the same for most relatives.
-    """
-    fullness = F.shiftleft(F.floor(F.log2("count")), 56)
-    rank = fullness.bitwiseOR(F.shiftrightunsigned("bucket", 8))
-    own = mates.withColumn("anchor", F.max(rank).over(Window.partitionBy("node")))
-    nearby = own.groupBy("bucket").agg(F.max("anchor").alias("anchor"))
-    anchored = stored(
-        lookup_join(mates, nearby, ["bucket"])
-        .groupBy("node", "size")
-        .agg(F.max("anchor").alias("anchor"))
-    )
-    weight = F.greatest(F.col("size") / _SHINGLES_PER_NODE, F.lit(1))
-    lanes = anchored.groupBy("anchor").agg(F.ceil(F.sum(weight) / block_nodes).alias("lanes"))
-    lane = F.pmod(F.xxhash64("node"), F.coalesce("lanes", F.lit(1)))
-    sized = lookup_join(anchored, lanes.where("lanes > 1"), ["anchor"], "left")
-    return sized.select("node", F.xxhash64("anchor", lane).alias("block"))
 
+def _enough_links(mates: DataFrame, compare: Comparison, block_nodes: int) -> DataFrame:
+    """Links that give the same classes as `_every_link`, though not the same counts.
 
-def _visits(mates: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each node's `block` and the `others`, its own included, that hold a bucket-mate of it."""
-    placed = stored(mates.join(blocks, "node").select("node", "bucket", "block"))
-    present = placed.select("bucket", F.col("block").alias("other")).distinct()
-    met = lookup_join(placed, present, ["bucket"]).select("node", "block", "other").distinct()
-    return met.groupBy("node", "block").agg(F.collect_list("other").alias("others"))
+    A crowd of near copies is first connected along a tree of its blocks. Then only those pairs are
+    left to compare whose link could still join two classes.
+    """
+    anchors = anchors_of(mates)
+    blocks = in_blocks(anchors, block_nodes)
+    crowds = blocks.where(F.col("lanes") > _CROWD_BLOCKS)
+    if crowds.isEmpty():
+        return compare(visits_to_mates(mates, blocks))
+    in_crowds = connected_components(compare(visits_along_tree(crowds)), "node", "relative")
+    blocks = in_blocks(with_clans(anchors, in_crowds, block_nodes), block_nodes)
+    known = in_crowds.selectExpr("node", "component AS relative", "1L AS links")
+    return known.unionByName(compare(visits_to_mates(mates, blocks)))
 
 
 def _compare_in_tiles(
-    docs: DataFrame, nodes: DataFrame, visits: DataFrame, similarity: Similarity
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, visits: DataFrame
 ) -> DataFrame:
-    wanted = stored(
-        nodes.select("node", "first.key", "copies", "signature").join(visits, "node")
-    )
+    wanted = stored(nodes.select("node", "first.key", "copies", "signature").join(visits, "node"))
     texts = lookup_join(docs.select(document_key(), "text"), wanted.select("key"), ["key"], "semi")
     steps = similarity.pruning_steps()
-    return (
+    return stored(
         texts.dropDuplicates(["key"])
         .join(wanted, "key")
         .withColumns({"text": safe_text(), "other": F.explode("others")})
