@@ -7,7 +7,7 @@ default are options, and its docstring is the help.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from typing import Any, get_args
 
@@ -58,37 +58,43 @@ STREAMS = (
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parsed = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("tickloom").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in parsed.conf)
-    parsed.run(build_session(parsed.master, settings), parsed)
+    parser, top = new_parser("tickloom", __doc__.splitlines()[0])
+
+    def group(name: str, summary: str) -> argparse.Action:
+        return top.add_parser(name, help=summary).add_subparsers(required=True, metavar="NAME")
+
+    add_commands(group("query", "Run a query on a data folder."), find_queries().values())
+    add_commands(group("stream", "Run one streaming job."), STREAMS)
+    add_commands(top, COMMANDS)
+    run_command(parser.parse_args(arguments))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tickloom", description=__doc__.splitlines()[0])
+def new_parser(program: str, summary: str) -> tuple[argparse.ArgumentParser, argparse.Action]:
+    """A parser with the session's options, and its list of commands, which is still empty."""
+    parser = argparse.ArgumentParser(prog=program, description=summary)
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="SETTING=VALUE")
-    top = parser.add_subparsers(required=True, metavar="COMMAND")
+    return parser, parser.add_subparsers(required=True, metavar="COMMAND")
+
+
+def add_commands(choices: argparse.Action, functions: Iterable[Callable]) -> None:
+    for function in functions:
+        help_text = inspect.getdoc(function)
+        command = choices.add_parser(
+            function.__name__.removeprefix("start_"),
+            help=help_text.splitlines()[0].replace("%", "%%"),
+            description=help_text,
+        )
+        command.set_defaults(function=function)
+        _add_arguments(command, function)
 
-    def group(name: str, summary: str) -> argparse.Action:
-        return top.add_parser(name, help=summary).add_subparsers(required=True, metavar="NAME")
 
-    for choices, functions, run in (
-        (group("query", "Run a query on a data folder."), find_queries().values(), _run_batch),
-        (group("stream", "Run one streaming job."), STREAMS, _run_stream),
-        (top, COMMANDS, _run_batch),
-    ):
-        for function in functions:
-            help_text = inspect.getdoc(function)
-            command = choices.add_parser(
-                function.__name__.removeprefix("start_"),
-                help=help_text.splitlines()[0].replace("%", "%%"),
-                description=help_text,
-            )
-            command.set_defaults(run=run, function=function)
-            _add_arguments(command, function)
-    return parser
+def run_command(parsed: argparse.Namespace) -> None:
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in parsed.conf)
+    run = _run_stream if parsed.function in STREAMS else _run_batch
+    run(build_session(parsed.master, settings), parsed)
 
 
 def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None:
