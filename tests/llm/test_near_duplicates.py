@@ -54,9 +54,11 @@ def test_classes_and_link_counts_are_those_of_all_pairs(spark, block_nodes):
     assert Counter(map(tuple, found.collect())) == Counter(by_comparing_all_pairs(corpus()))
 
 
-def test_one_whole_row_of_each_class_stays(spark):
+# With blocks of two, the largest family is a crowd that is connected along a tree first.
+@pytest.mark.parametrize("block_nodes", [512, 2])
+def test_one_whole_row_of_each_class_stays(spark, block_nodes):
     docs = with_clashing_columns(with_broken_text(documents(spark, corpus()), 9999))
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, block_nodes=block_nodes)
     assert kept.columns == docs.columns
     expected = {class_id for _, class_id, _, _ in by_comparing_all_pairs(corpus())} | {9999}
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
