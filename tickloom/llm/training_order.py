@@ -35,6 +35,9 @@ from tickloom.llm.tokenizer import Encoder, Tokenizer
 from tickloom.sources.files import Files
 from tickloom.sources.workspace import new_folder
 
+FIRST_KEY = "epoch-0"
+SEQUENCE_LENGTH = 2048
+
 # The stream is summed in this many stretches, and only their totals are collected.
 _STRETCHES = 2**14
 _ROWS_PER_READ = 512
@@ -84,8 +87,8 @@ def write_shards(
     docs: DataFrame,
     folder: str,
     tokenizer: Tokenizer,
-    key: str = "epoch-0",
-    sequence_length: int = 2048,
+    key: str = FIRST_KEY,
+    sequence_length: int = SEQUENCE_LENGTH,
     shard_sequences: int = 8192,
     waves: int = 2,
 ) -> Layout:
@@ -196,10 +199,21 @@ def describe_shards(spark: SparkSession, folder: str) -> DataFrame:
     return described.select(*slots.columns, "n_tokens", "doc_ids")
 
 
-def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as shuffled token shards, and describe every slot as it reads back."""
-    folder = new_folder(spark, "shards")
-    write_shards(load_documents(spark, data_dir), folder, Tokenizer.named())
+def training_shards(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    vocabulary: str | None = None,
+    key: str = FIRST_KEY,
+    sequence_length: int = SEQUENCE_LENGTH,
+) -> DataFrame:
+    """Write all documents as shuffled token shards, and describe every slot as it reads back.
+
+    The shards go to `folder` or else into the shared folder. `vocabulary` is a tokenizer's file.
+    """
+    folder = folder or new_folder(spark, "shards")
+    tokenizer = Tokenizer.from_file(vocabulary) if vocabulary else Tokenizer.named()
+    write_shards(load_documents(spark, data_dir), folder, tokenizer, key, sequence_length)
     return describe_shards(spark, folder)
 
 

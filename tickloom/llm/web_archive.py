@@ -188,9 +188,12 @@ def url_key(url: Column) -> Column:
     return F.when(url.contains("://"), key).otherwise(F.coalesce(url, F.lit("")))
 
 
-def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, read the archives back, and list each page's entry in the merged index."""
-    folder = new_folder(spark, "warc")
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages, read the archives back, and list each page's entry in the merged index.
+
+    Archives and index go to `folder` or else into the shared folder.
+    """
+    folder = folder or new_folder(spark, "warc")
     archives = write_archives(load_pages(spark, data_dir), folder)
     index = merge_index([write_runs(read_captures(archives), f"{folder}/runs")], f"{folder}/index")
     return capture_histories(index).select(
