@@ -1,5 +1,6 @@
 """The operators on packed series, matrices and graphs, against numpy."""
 
+import tracemalloc
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -7,12 +8,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.support import frame, records
+from tests.support import frame, plan_of, records
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import correlate
 from tickloom.operators.exceedances import count_exceedances
 from tickloom.operators.principal import leading_component
-from tickloom.operators.series import PackedSeries
+from tickloom.operators.series import PackedSeries, unpack
 from tickloom.operators.similarity import similar_candidates
 
 POINTS = ["key", "step", "value"]
@@ -55,6 +56,35 @@ def test_correlations_use_exactly_the_common_steps(spark, steps_per_slice, block
     ]
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_a_tile_is_streamed_in_batches_that_may_end_anywhere(spark, batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    random = np.random.default_rng(2)
+    matrix = with_gaps(random, random.normal(np.arange(12)[:, None], 1, (12, 60)), 0.3)
+    pairs = list(combinations(range(len(matrix)), 2))
+    named = [(key(a), key(b)) for a, b in [*pairs, (3, 99), (98, 4)]]
+
+    series = PackedSeries.of(points_of(session, matrix), 25)
+    found = correlate(series, frame(session, named, "key_a string, key_b string"), 2)
+    correlations = pd.DataFrame(matrix.T).corr()
+    assert records(found, "key_a", "key_b", "correlation") == [
+        (key(a), key(b), pytest.approx(correlations[a][b], rel=1e-9)) for a, b in pairs
+    ]
+    assert "GroupsInArrow" not in plan_of(found)
+
+
+def test_unpacking_takes_little_more_memory_than_its_matrix():
+    bounds, offsets = np.arange(4_001, dtype=np.int32) * 500, np.tile(np.arange(500), 4_000)
+    lists = [pa.ListArray.from_arrays(bounds, offsets.astype(kind)) for kind in (np.int32, float)]
+    tracemalloc.start()
+    matrix, _, _ = unpack(pa.table(lists, ["offsets", "values"]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (matrix == np.arange(500)).all()
+    assert peak < 2 * matrix.nbytes
+
+
 @pytest.mark.parametrize("max_cells", [10**6, 50], ids=["one_slice", "many_slices"])
 def test_exceedances_are_counted_per_group(spark, max_cells):
     random = np.random.default_rng(5)

@@ -3,9 +3,16 @@
 Joining each pair with its two series would copy a popular series once per partner. Instead, keys
 are dealt into blocks and each pair goes to the tile of its two blocks. A series is sent once to
 every tile that needs it, and a key with very many partners is spread over a whole row of tiles.
+
+A task holds only the first block of its tile. The series of the second pass by in small portions,
+each followed by its pairs, so neither they nor the pairs are ever in Python's memory all at once.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +26,10 @@ from tickloom.operators.series import MAX_MATRIX_CELLS, PackedSeries, block_of,
 from tickloom.sources.workspace import checkpointed_with
 
 _MOMENTS = ("n", "mean_a", "mean_b", "centred_aa", "centred_bb", "centred_ab")
+_SIDES_SWAPPED = [0, 2, 1, 4, 3, 5]
 _MAX_PAIRS_PER_TILE = 1_000_000
 _MIN_WORK_PER_TILE = 2_000_000
+_PASSING_CELLS = 2**19
 _CACHE_CELLS = 2**15
 # Sending a pair to this many slices is cheaper than the two joins that tell which ones it needs.
 _FEW_SLICES = 3
@@ -34,18 +43,10 @@ def correlate(series: PackedSeries, pairs: DataFrame, block_count: int | None =
     """
     pairs, [pair_count] = checkpointed_with(pairs, F.count("*"))
     block_count = block_count or _choose_block_count(series, pair_count)
-    blocks = block_of("key_a", block_count), block_of("key_b", block_count)
-    tiled = pairs.withColumn("tile", F.least(*blocks) * block_count + F.greatest(*blocks))
-
-    needs = tiled.select("tile", F.explode(F.array("key_a", "key_b")).alias("key"))
-    demand, supply = _per_common_slice(tiled, series), series.copies_for(needs, "tile")
+    tiles = _in_tiles(series, pairs, block_count)
 
     schema = StructType([*pairs.schema, *(StructField(name, DoubleType()) for name in _MOMENTS)])
-    moments = (
-        demand.groupBy("tile", "slice")
-        .cogroup(supply.groupBy("tile", "slice"))
-        .applyInArrow(_tile_moments, schema)
-    )
+    moments = tiles.mapInArrow(partial(_tile_moments, pairs.columns), schema)
     spread = F.sqrt(_pooled("a", "a")) * F.sqrt(_pooled("b", "b"))
     correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _pooled("a", "b") / spread))
     is_defined = _varies("a") & _varies("b") & (spread > 0) & ~F.isnan(spread)
@@ -55,6 +56,30 @@ def correlate(series: PackedSeries, pairs: DataFrame, block_count: int | None =
     )
 
 
+def _in_tiles(series: PackedSeries, pairs: DataFrame, block_count: int) -> DataFrame:
+    """Series and pairs, with a task for each tile and slice, in the order in which it needs them.
+
+    The series that tile t holds have the `place` 2t. Those that pass by have 2t + 1, as do pairs.
+    """
+    block_a, block_b = block_of("key_a", block_count), block_of("key_b", block_count)
+    low, high = F.least(block_a, block_b), F.greatest(block_a, block_b)
+    place = high * (high + 1) + 2 * low
+    held = F.when(block_a <= block_b, F.col("key_a")).otherwise(F.col("key_b"))
+    passing = F.when(block_a <= block_b, F.col("key_b")).otherwise(F.col("key_a"))
+
+    needs = pairs.select(F.stack(F.lit(2), held, place, passing, place + 1).alias("key", "place"))
+    demand = _per_common_slice(pairs, series).withColumns({"key": passing, "place": place + 1})
+    tile_count = block_count * (block_count + 1) // 2
+    tasks = tile_count * max(1, len(series.widths))
+    task = F.pmod(F.col("slice") * tile_count + F.shiftright("place", 1), F.lit(tasks))
+    return (
+        series.copies_for(needs, "place")
+        .unionByName(demand, allowMissingColumns=True)
+        .repartitionById(tasks, task.cast("int"))
+        .sortWithinPartitions("slice", "place", "key", F.asc_nulls_first("key_a"))
+    )
+
+
 def _per_common_slice(pairs: DataFrame, series: PackedSeries) -> DataFrame:
     """Each pair once for every `slice` in which both of its keys may have values."""
     if len(series.widths) <= _FEW_SLICES:
@@ -89,20 +114,70 @@ def _varies(x: str) -> Column:
     return (F.sum(f"centred_{x}{x}") > 0) | (F.min(f"mean_{x}") < F.max(f"mean_{x}"))
 
 
-def _tile_moments(pairs: pa.Table, rows: pa.Table) -> pa.Table:
-    keys = rows["key"].combine_chunks()
-    pairs = pairs.filter(pc.and_(pc.is_in(pairs["key_a"], keys), pc.is_in(pairs["key_b"], keys)))
-    moments = np.zeros((len(_MOMENTS), len(pairs)))
-    if len(pairs):
-        matrix, present, _ = unpack(rows)
-        row_a, row_b = (pc.index_in(pairs[side], keys).to_numpy() for side in ("key_a", "key_b"))
-        batch_size = max(1, _CACHE_CELLS // matrix.shape[1])
-        for start in range(0, len(pairs), batch_size):
-            batch = slice(start, start + batch_size)
-            a, b = row_a[batch], row_b[batch]
-            moments[:, batch] = _moments(matrix[a], matrix[b], present[a] & present[b])
-    result = pairs.drop_columns(["tile", "slice"])
-    for name, column in zip(_MOMENTS, moments):
+class _Block(NamedTuple):
+    keys: pa.Array
+    matrix: np.ndarray
+    present: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, parts: Iterable[pa.RecordBatch], offsets: np.ndarray | None = None) -> "_Block":
+        rows = pa.Table.from_batches(parts)
+        return cls(pa.concat_arrays(rows["key"].chunks), *unpack(rows, offsets))
+
+
+def _tile_moments(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the rows of `_in_tiles` into the named columns of each pair and its moments."""
+
+    def address(part: pa.RecordBatch) -> tuple[int, int]:
+        return part["slice"][0].as_py(), part["place"][0].as_py()
+
+    held = awaited = None
+    for (number, place), parts in groupby(_cut_by_place(batches), address):
+        if place % 2 == 0:
+            held, awaited = _Block.of(parts), (number, place + 1)
+        elif (number, place) == awaited:
+            yield from _pass_by(held, parts, names)
+            held = None
+
+
+def _cut_by_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        changes = np.diff(batch["slice"].to_numpy()) | np.diff(batch["place"].to_numpy())
+        bounds = [0, *np.flatnonzero(changes) + 1, len(batch)]
+        yield from (batch[start:stop] for start, stop in pairwise(bounds) if start < stop)
+
+
+def _pass_by(
+    held: _Block, parts: Iterator[pa.RecordBatch], names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """The latest series is carried over, since its pairs may go on in the next portion."""
+    size, latest = max(1, _PASSING_CELLS // len(held.offsets)), []
+    for rows in (part.slice(start, size) for part in parts for start in range(0, len(part), size)):
+        series = pa.concat_batches([*latest, rows.filter(rows["values"].is_valid())])
+        latest = [series[-1:]]
+        pairs = rows.select([*names, "key"]).filter(rows["values"].is_null())
+        if len(series) and len(pairs):
+            yield _pair_moments(pairs, held, _Block.of([series], held.offsets))
+
+
+def _pair_moments(pairs: pa.RecordBatch, held: _Block, passing: _Block) -> pa.RecordBatch:
+    a_passes = pc.equal(pairs["key_a"], pairs["key"])
+    held_row = pc.index_in(pc.if_else(a_passes, pairs["key_b"], pairs["key_a"]), held.keys)
+    passing_row = pc.index_in(pairs["key"], passing.keys)
+    found = pc.and_(held_row.is_valid(), passing_row.is_valid())
+    held_row, passing_row, a_passes = (
+        np.asarray(column.filter(found)) for column in (held_row, passing_row, a_passes)
+    )
+    moments = np.zeros((len(_MOMENTS), len(held_row)))
+    batch_size = max(1, _CACHE_CELLS // len(held.offsets))
+    for start in range(0, len(held_row), batch_size):
+        batch = slice(start, start + batch_size)
+        one, other = held_row[batch], passing_row[batch]
+        common = held.present[one] & passing.present[other]
+        moments[:, batch] = _moments(held.matrix[one], passing.matrix[other], common)
+    result = pairs.drop_columns("key").filter(found)
+    for name, column in zip(_MOMENTS, np.where(a_passes, moments[_SIDES_SWAPPED], moments)):
         result = result.append_column(name, pa.array(column))
     return result.filter(pa.array(moments[0] > 0))
 

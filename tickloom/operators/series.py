@@ -1,7 +1,8 @@
 """Numeric series packed into arrays of bounded length, for operators that work on vectors."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ STEPS_PER_SLICE = 10_080
 # The most doubles that a task unpacks into one matrix: 128 MB.
 MAX_MATRIX_CELLS = 2**24
 
+# Rows are unpacked a few at a time, since their cell numbers take more room than their values.
+_ROWS_AT_ONCE = 128
+
 
 @dataclass(frozen=True)
 class PackedSeries:
@@ -68,17 +72,28 @@ def block_of(key: str, block_count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(block_count))
 
 
-def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of one slice as a zero-filled matrix, its mask of real values and its column offsets."""
-    lists = rows["offsets"].combine_chunks()
-    offsets = lists.flatten().to_numpy()
-    is_used = np.bincount(offsets) > 0
-    cells = (
-        np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy()),
-        (np.cumsum(is_used) - 1)[offsets],
-    )
-    matrix = np.zeros((len(rows), is_used.sum()))
+def unpack(
+    rows: pa.Table, offsets: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of one slice as a zero-filled matrix, its mask of real values and its column offsets.
+
+    The columns are the given ascending `offsets`, or else all at which a row has a value.
+    """
+    parts = rows.to_batches(_ROWS_AT_ONCE)
+    if offsets is None:
+        counts = (np.bincount(part["offsets"].flatten().to_numpy()) for part in parts)
+        offsets = reduce(np.union1d, map(np.flatnonzero, counts))
+    # Values at any other offset land in a spare last column.
+    column_of = np.full(offsets[-1] + 2, len(offsets))
+    column_of[offsets] = np.arange(len(offsets))
+    matrix = np.zeros((len(rows), len(offsets) + 1))
     present = np.zeros(matrix.shape, bool)
-    matrix[cells] = rows["values"].combine_chunks().flatten().to_numpy()
-    present[cells] = True
-    return matrix, present, np.flatnonzero(is_used)
+    for start, part in zip(accumulate(map(len, parts), initial=0), parts):
+        lists = part["offsets"]
+        cells = (
+            np.repeat(start + np.arange(len(part)), lists.value_lengths().to_numpy()),
+            column_of.take(lists.flatten().to_numpy(), mode="clip"),
+        )
+        matrix[cells] = part["values"].flatten().to_numpy()
+        present[cells] = True
+    return matrix[:, :-1], present[:, :-1], offsets
