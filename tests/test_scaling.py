@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, run_sql
 from tickloom.defaults import LEAD_COIN
 from tickloom.plans.alerts import backtests, log
 from tickloom.plans.alerts.plain_sql import ALERT_LOG_AUDIT
+from tickloom.plans.inputs import quotes_by_stretch
 from tickloom.plans.layers import gold, silver
 from tickloom.plans.market import bars, ticks, trends
 from tickloom.plans.market.plain_sql import REALIZED_VOLATILITY, TIME_WEIGHTED_PRICE
@@ -32,6 +34,19 @@ def test_splitting_crowded_groups_changes_no_result(spark, hostile_dir, transfor
     assert_same_rows(result.toArrow(), run_sql(sql, hostile_dir))
 
 
+def test_more_ticks_are_sorted_in_more_tasks_and_not_in_larger_ones(spark):
+    tick_count = (spark.sparkContext.defaultParallelism + 4) * 500_000
+    many = spark.range(tick_count).select(
+        (F.col("id") % 1_000).cast("string").alias("coin_id"),
+        F.timestamp_millis(F.col("id") * 10).alias("api_timestamp"),
+        F.lit(1.0).alias("price"),
+    )
+    tasks = quotes_by_stretch(many).groupBy(F.spark_partition_id()).count()
+    sizes = [task["count"] for task in tasks.collect()]
+    assert sum(sizes) == tick_count
+    assert max(sizes) < 1.1 * 500_000
+
+
 @pytest.mark.parametrize(
     ("query", "count"),
     [

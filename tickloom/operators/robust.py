@@ -31,7 +31,7 @@ def with_median_and_deviation(
     rows: DataFrame, keys: Sequence[str], value: str, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Add the group's `median`, the row's `distance` from it and the group's `median_distance`."""
-    small, large, largest = split_by_size(rows, keys, max_group_rows)
+    small, large, largest, _ = split_by_size(rows, keys, max_group_rows)
     distance = F.abs(F.col(value) - F.col("median"))
     group = Window.partitionBy(*keys)
     result = (
@@ -67,7 +67,7 @@ def sigma_clip(
     """
     if sigmas < 1:
         raise ValueError("fewer than one standard deviation could remove a whole group")
-    small, large, _ = split_by_size(rows.select(*keys, value), keys, max_group_rows)
+    small, large, *_ = split_by_size(rows.select(*keys, value), keys, max_group_rows)
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _CLIPPED.items()))
     def clip(groups: pa.Array) -> pa.Array:

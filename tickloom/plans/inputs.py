@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.bars import all_prices, volatility
 from tickloom.functions.numbers import is_positive, log_ratio
 from tickloom.functions.times import MINUTE, period_index, period_start
-from tickloom.operators.crowds import MAX_GROUP_ROWS, split_by_size
+from tickloom.operators.crowds import MAX_GROUP_ROWS, in_bounded_tasks, split_by_size
 from tickloom.operators.ordered import with_previous_within
 
 PriceTest = Callable[[str], Column]
@@ -44,6 +44,7 @@ def quotes_by_stretch(
     A group is one coin in the `stretch` of time that starts at that instant. Stretches normally
     last five minutes and lose their copies after the only shuffle. One with more than `max_rows`
     ticks loses them before, and is cut into seconds, which have at most a million instants.
+    The number of tasks follows the number of ticks, so what one task sorts is bounded as well.
     """
 
     def stretched(quotes: DataFrame, seconds: int) -> DataFrame:
@@ -51,12 +52,12 @@ def quotes_by_stretch(
         return quotes.select("coin_id", "api_timestamp", "price", stretch)
 
     quotes = stretched(priced_ticks(ticks, test), STRETCH_SECONDS)
-    quotes, crowded, _ = split_by_size(quotes, ["coin_id", "stretch"], max_rows)
+    quotes, crowded, _, total = split_by_size(quotes, ["coin_id", "stretch"], max_rows)
     if crowded is not None:
         quotes = quotes.union(stretched(distinct_quotes(crowded, test), 1))
     next_time = F.lead("api_timestamp").over(within_stretch())
     return (
-        quotes.repartition("coin_id", "stretch")
+        in_bounded_tasks(quotes, ["coin_id", "stretch"], total)
         .withColumn("stretch_hash", F.xxhash64("coin_id", "stretch"))
         .withColumn("is_copy", next_time.eqNullSafe(F.col("api_timestamp")))
         .where(~F.col("is_copy"))
