@@ -150,6 +150,27 @@ def test_a_session_stays_open_across_a_restart(spark, job):
     assert records(job.read_target(spark, ticks.SESSIONS)) == [("a", at(0), at(600), 2)]
 
 
+def test_a_backlog_is_merged_into_sessions_in_small_splits_of_one_batch(spark, job):
+    session, split_setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    # As on a table far larger than the cluster, Spark has no reason of its own to split the file.
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set(split_setting, "128m")
+    backlog = session.range(3_000_000, numPartitions=1).selectExpr(
+        "'a' AS coin_id",
+        "timestamp_millis(if(id = 0, 9000000, id)) AS api_timestamp",
+        *(f"rand({seed}) AS unread_{seed}" for seed in range(3)),
+    )
+    backlog.write.option("parquet.block.size", 2**21).parquet(job.source, compression="none")
+
+    query = deliver(session, job, ticks.start_sessions, [])
+    tracker = spark.sparkContext.statusTracker()
+    first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(str(query.runId))))
+    assert tracker.getStageInfo(min(first_job.stageIds)).numTasks > 10
+    assert query.recentProgress[0].numInputRows == 3_000_000
+    assert records(job.read_target(session, ticks.SESSIONS), "tick_count") == [(2_999_999,)]
+    assert session.conf.get(split_setting) == "128m"
+
+
 def test_sliding_ranges_combine_ticks_from_before_and_after_a_restart(spark, job):
     for rows in ([tick("a", 70, 1.0)], [tick("a", 130, 3.0), tick("b", 210, 1.0)]):
         deliver(spark, job, ticks.start_sliding_ranges, rows, minutes=2)

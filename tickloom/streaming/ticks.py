@@ -49,9 +49,11 @@ def start_sessions(
     """Append each stretch of a coin's quotes once it has been silent for more than `gap` seconds.
 
     Each task merges its own ticks into stretches before the shuffle, so the task that owns a busy
-    coin receives those and not the ticks.
+    coin receives those and not the ticks. It sorts them to do so, hence a backlog is read in small
+    splits. Smaller batches would not do, as the watermark would pass ticks that are still waiting.
     """
-    ticks = with_event_time(timed_ticks(job.read(spark, schemas.SILVER)), "api_timestamp", delay)
+    silver = job.read_in_small_splits(spark, schemas.SILVER)
+    ticks = with_event_time(timed_ticks(silver), "api_timestamp", delay)
     sessions = ticks.groupBy("coin_id", F.session_window(EVENT_TIME, f"{gap} seconds")).count()
     return job.append(
         sessions.select(
