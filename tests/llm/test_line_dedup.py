@@ -4,9 +4,10 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, with_clashing_columns
-from tests.support import records
+from tests.support import plan_of, records
 from tickloom.llm.line_dedup import remove_repeated_lines
 
 
@@ -72,3 +73,18 @@ def test_very_long_lines_are_compared_whole(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_no_step_runs_python_in_its_tasks(spark, monkeypatch):
+    session, plans, create = spark.newSession(), [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        if rows.sparkSession is session:
+            plans.append(plan_of(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    cleaned = remove_repeated_lines(documents(session, [(1, "a b c d\na b c d e\na b c d")]))
+    assert records(cleaned, "text", "removed_lines") == [("a b c d", [1, 2])]
+    assert plans
+    assert not re.findall(r"\w+(?:InArrow|InPandas|EvalPython)", "".join(plans) + plan_of(cleaned))

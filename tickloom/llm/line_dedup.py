@@ -1,49 +1,31 @@
 """Removal of lines that repeat, exactly or nearly, an earlier line anywhere in the corpus.
 
 This is an exact set-similarity join with prefix, positional and length filters (Xiao et al.,
-"Efficient Similarity Joins for Near Duplicate Detection", 2008). A line goes as soon as one earlier
-match is known, so the pairs in a group of copies are not listed:
+"Efficient Similarity Joins for Near Duplicate Detection", 2008), in DataFrame functions only. A
+line goes as soon as one earlier match is known, so the pairs in a group of copies are not listed:
 
-1. Tokens are put in order of rarity, and lines with equal tokens are merged into the first.
-2. One pass over the prefix tokens finds the suspects, which have a partner that passes the filters.
+1. Tokens are put in order of rarity, and equal lines are merged into the first.
+2. Semi-joins on the prefix tokens find the suspects, which have a partner that passes the filters.
 3. Each suspect is verified, word for word, against the first suspect under each of those tokens.
 4. Only those still without a match are verified against all their earlier candidates.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import pack_bytes, unpack_bytes
-from tickloom.llm.batches import safe_text
-from tickloom.llm.line_filters import (
-    EXTRA_SHIFT,
-    POSTING,
-    SUMMARY,
-    bucket_counts,
-    frequency_classes,
-    reaches,
-    summarize_lines,
-    with_partners,
-)
+from tickloom.llm.line_filters import CROWD, EXTRA_SHIFT, reaches
+from tickloom.llm.line_summaries import TokenOrder, hashed_lines, line_summaries, plain_lines
 from tickloom.llm.tables import document_key, keyed, load_documents, stored
 from tickloom.operators.joins import lookup_join, salted_join, tiled_join
 from tickloom.session import fallback_settings
 
-_BLANKS = " \t\x0b\x0c\r"
-_FILTERED_ON = ("line", "size", "low_bits", "high_bits")
-_COUNT_BLOCKS = 1024
+_FILTERED_ON = ("line", "size", "all_bits", "half_bits")
+_EQUAL_IN = ["digest", "size", "all_bits"]
 
-# The rows of these steps are narrow, and their hashes too varied for Parquet's dictionaries.
-_FOR_HASHES = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "65536",
-    "parquet.enable.dictionary": "false",
-}
+# Hashes are too varied for Parquet's dictionaries.
+_FOR_HASHES = {"parquet.enable.dictionary": "false"}
 
 
 def remove_repeated_lines(
@@ -63,13 +45,17 @@ def remove_repeated_lines(
     if not 0 < threshold <= 1 or not 0 < rarity_bits <= 24:
         raise ValueError("threshold must lie in (0, 1], and rarity_bits in 1..24")
     least = Fraction(str(threshold)).limit_denominator(10**6)
-    texts = docs.select(document_key(), safe_text().alias("text"))
+    texts = docs.select(document_key(), "text")
     with fallback_settings(docs.sparkSession, _FOR_HASHES):
-        lines = stored(_distinct_lines(texts, _token_classes(texts, 2**rarity_bits), least))
-        suspects = stored(_spelled_out(_suspects(lines, least), texts))
-    kept = lookup_join(lines.select("first"), _later_matches(suspects, least), ["first"], "anti")
-    by_document = kept.select("first.*").repartition("key").groupBy("key")
-    return _rebuilt(docs, by_document.agg(F.collect_list("number").alias("kept")))
+        with hashed_lines(texts) as hashed:
+            order = TokenOrder.of(hashed, rarity_bits)
+            summaries = line_summaries(hashed, order, least)
+            lines = stored(summaries.withColumn("line", F.monotonically_increasing_id()))
+        copies = stored(_copies(lines))
+        suspects = stored(_spelled_out(_suspects(lines, copies, order, least), texts))
+    removed = copies.where("is_later").select("place").union(_later_matches(suspects, least))
+    by_document = removed.select("place.*").repartition("key").groupBy("key")
+    return _rebuilt(docs, by_document.agg(F.sort_array(F.collect_set("number")).alias("removed")))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,56 +63,61 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(load_documents(spark, data_dir).select("doc_id", "text"))
 
 
-def _token_classes(texts: DataFrame, bucket_count: int) -> np.ndarray:
-    """The frequency class of each hash bucket. The tasks' counts are added up block by block."""
-    blocks = min(_COUNT_BLOCKS, bucket_count)
+def _copies(lines: DataFrame) -> DataFrame:
+    """All but the first of equal lines. A copy `is_later`, unless its whole row is a repeat."""
+    digests = lines.groupBy("digest").count().where("count > 1")
+    narrow = lines.select(*_EQUAL_IN, "place", "line")
+    repeated = stored(lookup_join(narrow, digests.select("digest"), ["digest"], "semi"))
+    firsts = repeated.groupBy(_EQUAL_IN).agg(F.min(F.struct("place", "line")).alias("first"))
+    return (
+        lookup_join(repeated, firsts, _EQUAL_IN)
+        .where("line != first.line")
+        .selectExpr("line", "place", "place != first.place AS is_later")
+    )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = np.arange(blocks + 1) * bucket_count // blocks
-        counts = pack_bytes(bucket_counts(batches, bucket_count), bounds)
-        yield pa.record_batch({"block": np.arange(blocks), "counts": counts})
 
-    def classify(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (unpack_bytes(batch["counts"])[0].view(np.int64) for batch in batches)
-        total = sum(part.reshape(-1, bucket_count // blocks).sum(axis=0) for part in parts)
-        yield pa.record_batch({"block": key, "classes": [frequency_classes(total).tobytes()]})
+def _suspects(lines: DataFrame, copies: DataFrame, order: TokenOrder, least: Fraction) -> DataFrame:
+    """The distinct lines that may be similar to another, with the `ranks` of tokens that say so.
 
-    by_block = texts.select("text").mapInArrow(count, "block long, counts binary").groupBy("block")
-    found = stored(by_block.applyInArrow(classify, "block long, classes binary")).collect()
-    return np.frombuffer(b"".join(classes for _, classes in sorted(found)), np.uint8)
+    A crowded token has too many lines for one task, so it always says so. The `line` ids of the
+    result rise with the places.
+    """
+    distinct = lookup_join(lines, copies.select("line"), ["line"], "anti")
+    postings = distinct.select(*_FILTERED_ON, F.posexplode("prefix").alias("rank", "token"))
+    frequent = postings.where(F.col("token") >= order.frequent_from)
+    crowded = stored(frequent.groupBy("token").count().where(F.col("count") > CROWD).drop("count"))
+    if crowded.isEmpty():
+        hits = _partnered(postings, least)
+    else:
+        hits = _partnered(lookup_join(postings, crowded, ["token"], "anti"), least)
+        hits = hits.union(lookup_join(frequent, crowded, ["token"], "semi").select("line", "rank"))
+    ranks = hits.repartition("line").groupBy("line").agg(F.collect_set("rank").alias("ranks"))
+    in_order = stored(lookup_join(lines, stored(ranks), ["line"])).orderBy("place")
+    return stored(in_order.withColumn("line", F.monotonically_increasing_id()))
 
 
-def _distinct_lines(texts: DataFrame, classes: np.ndarray, least: Fraction) -> DataFrame:
-    """The summary of each distinct token set, with its `first` place and a `line` id."""
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, {SUMMARY}"
-    return (
-        texts.mapInArrow(partial(summarize_lines, classes, least), schema)
-        .groupBy("digest", "size", "low_bits", "high_bits", "rare_count")
-        .agg(F.min(F.struct("key", "number")).alias("first"), F.first("prefix").alias("prefix"))
-        .withColumn("line", F.monotonically_increasing_id())
-        .drop("digest")
-    )
+def _partnered(postings: DataFrame, least: Fraction) -> DataFrame:
+    """The `line` and `rank` of the postings that pass the filters in a pair.
 
+    One semi-join finds the longer lines of such pairs and another the shorter; no pair is listed.
+    A shorter line has to share a greater part of its tokens, so about half of its prefix will do.
+    """
+    size = F.col("size")
+    from_here = size - F.col("rank") + F.shiftright(size, EXTRA_SHIFT)
+    early = postings.where(reaches(from_here, 2 * size, least))
 
-def _suspects(lines: DataFrame, least: Fraction) -> DataFrame:
-    """The lines that may be similar to another, with the `ranks` of the tokens that say so.
+    def with_partner(rows: DataFrame, partners: DataFrame, condition: str) -> DataFrame:
+        meet = F.expr(f"one.token = other.token AND {condition}") & _passes_filters(least)
+        return rows.alias("one").join(partners.alias("other").hint("merge"), meet, "semi")
 
-    A frequent token may have too many lines for one task, so it always says so. The `line` ids of
-    the result rise with the places.
-    """
-    postings = lines.select("*", F.posexplode("prefix").alias("rank", "token"))
-    partnered = (
-        postings.where("rank < rare_count")
-        .selectExpr(f"{POSTING} AS posting", "line", "low_bits", "high_bits")
-        .repartition(F.shiftright("posting", 32))
-        .sortWithinPartitions("posting")
-        .mapInArrow(partial(with_partners, least), "line bigint, rank bigint")
-    )
-    frequent = F.explode(F.sequence("rare_count", F.array_size("prefix") - 1))
-    hits = partnered.union(lines.where("rare_count < size(prefix)").select("line", frequent))
-    ranks = hits.repartition("line").groupBy("line").agg(F.collect_list("rank").alias("ranks"))
-    in_order = lookup_join(lines, stored(ranks), ["line"]).orderBy("first")
-    return stored(in_order.withColumn("line", F.monotonically_increasing_id()))
+    longer = with_partner(postings, early, "one.size >= other.size AND one.line != other.line")
+    longer = stored(longer)
+    sizes = longer.groupBy("token").agg(F.min(size).alias("fewest"), F.max(size).alias("most"))
+    is_near = (size < F.col("most")) & reaches(size, size + F.col("fewest"), least)
+    # Unless they are stored, Spark does the semi-join first and shuffles all early postings again.
+    near = stored(lookup_join(early, sizes, ["token"]).where(is_near).select(*early.columns))
+    shorter = with_partner(near, longer, "one.size < other.size")
+    return longer.select("line", "rank").union(shorter.select("line", "rank"))
 
 
 def _passes_filters(least: Fraction) -> Column:
@@ -134,27 +125,28 @@ def _passes_filters(least: Fraction) -> Column:
     size, other_size = F.col("one.size"), F.col("other.size")
     smaller, total = F.least(size, other_size), size + other_size
     from_here = F.least(size - F.col("one.rank"), other_size - F.col("other.rank"))
-    unlike = sum(F.expr(f"bit_count(one.{half} ^ other.{half})") for half in _FILTERED_ON[2:])
+    in_all = F.expr("one.all_bits ^ other.all_bits")
+    in_half = F.expr("coalesce(one.half_bits ^ other.half_bits, 0)")
+    unlike = F.bit_count(in_half) + F.bit_count(in_all.bitwiseXOR(in_half))
     lengths_fit = reaches(smaller, total, least)
     positions_fit = reaches(from_here + F.shiftright(smaller, EXTRA_SHIFT), total, least)
-    return reaches(total - unlike, 2 * total, least) & lengths_fit & positions_fit
+    return lengths_fit & reaches(total - unlike, 2 * total, least) & positions_fit
 
 
 def _spelled_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each line's `text`, with all blanks as spaces, from the first document that has it."""
-    wanted = lines.groupBy("first.key").agg(F.collect_list("first.number").alias("numbers"))
+    by_document = lines.select("place.*").repartition("key").groupBy("key")
     spelled = (
-        lookup_join(texts, wanted, ["key"])
-        .select("key", "numbers", F.explode(F.array(F.split("text", "\n"))).alias("texts"))
+        lookup_join(texts, by_document.agg(F.collect_list("number").alias("numbers")), ["key"])
+        .select("key", "numbers", F.explode(F.array(plain_lines(F.col("text")))).alias("texts"))
         .select("key", "texts", F.explode("numbers").alias("number"))
-        .select(F.struct("key", "number").alias("first"), F.get("texts", "number").alias("text"))
-        .withColumn("text", F.regexp_replace("text", f"[{_BLANKS.lstrip(' ')}]", " "))
+        .select(F.struct("key", "number").alias("place"), F.get("texts", "number").alias("text"))
     )
-    return lines.join(spelled.dropDuplicates(["first"]), "first")
+    return lines.join(spelled.dropDuplicates(["place"]), "place")
 
 
 def _later_matches(suspects: DataFrame, least: Fraction) -> DataFrame:
-    """The `first` place of each suspect that is similar to an earlier one."""
+    """The `place` of each suspect that is similar to an earlier one."""
     ranked = suspects.withColumn("rank", F.explode("ranks"))
     postings = ranked.select(*_FILTERED_ON, "rank", F.get("prefix", "rank").alias("token"))
     is_candidate = (F.col("other.line") < F.col("one.line")) & _passes_filters(least)
@@ -169,7 +161,7 @@ def _later_matches(suspects: DataFrame, least: Fraction) -> DataFrame:
 
     unsettled = lookup_join(postings, settled.select("line"), ["line"], "anti")
     rest = tiled_join(side(unsettled, "one"), side(postings, "other"), "token", is_candidate)
-    return settled.union(_verified(rest, suspects, least)).select("first")
+    return settled.union(_verified(rest, suspects, least)).select("place")
 
 
 def _verified(candidates: DataFrame, suspects: DataFrame, least: Fraction) -> DataFrame:
@@ -182,21 +174,19 @@ def _verified(candidates: DataFrame, suspects: DataFrame, least: Fraction) -> Da
     spelled = partnered.join(suspects, "line")
     shared = F.array_remove(F.array_intersect(F.split("text", " "), F.split("other_text", " ")), "")
     overlap, total = F.array_size(shared).cast("bigint"), F.col("size") + F.col("other_size")
-    return spelled.where(reaches(overlap, total, least)).select("line", "first").distinct()
+    return spelled.where(reaches(overlap, total, least)).select("line", "place").distinct()
 
 
 def _rebuilt(docs: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Reduce each text to its lines without words and those whose numbers are `kept`."""
-    lines = F.col("lines")
+    """Take out of each text the lines whose numbers are `removed`. Other texts are not split."""
+    lines, loses_lines = F.col("lines"), F.col("removed").isNotNull()
     every = F.sequence(F.lit(0), F.array_size(lines) - 1)
-    dropped = F.array_except(every, F.coalesce("kept", F.array()))
-    removed = F.filter(dropped, lambda number: F.get(lines, number).rlike(f"[^{_BLANKS}]"))
     staying = F.transform(F.array_except(every, "removed"), lambda number: F.get(lines, number))
-    row = F.col("row").withField("text", F.array_join(staying, "\n"))
+    text = F.when(loses_lines, F.array_join(staying, "\n")).otherwise(F.make_valid_utf8("row.text"))
+    row = F.col("row").withField("text", text)
     return (
         lookup_join(keyed(docs), numbers, ["key"], "left")
-        .select("row", "kept", F.split("row.text", "\n").alias("lines"))
-        .select("row", "lines", F.coalesce(removed, F.array()).alias("removed"))
-        .select(row.withField("removed_lines", F.col("removed")).alias("row"))
+        .select("row", "removed", F.when(loses_lines, F.split("row.text", "\n")).alias("lines"))
+        .select(row.withField("removed_lines", F.coalesce("removed", F.array())).alias("row"))
         .select("row.*")
     )
