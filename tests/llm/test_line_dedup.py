@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from contextlib import contextmanager
 from fractions import Fraction
 
 import pytest
@@ -8,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import plan_of, records
+from tickloom.llm import line_dedup
 from tickloom.llm.line_dedup import remove_repeated_lines
+from tickloom.llm.line_summaries import hashed_lines, line_summaries
 
 
 def by_comparing_all_lines(rows, threshold):
@@ -71,6 +74,43 @@ def test_very_long_lines_are_compared_whole(spark):
     assert records(cleaned, "doc_id", "removed_lines") == [(0, []), (1, [0]), (2, [])]
 
 
+def test_the_words_of_equal_lines_are_ranked_once(spark, monkeypatch):
+    ranked = []
+
+    def counting(lines, order, least):
+        ranked.append(lines.count())
+        return line_summaries(lines, order, least)
+
+    monkeypatch.setattr(line_dedup, "line_summaries", counting)
+    rows = [(number, f"a b c\nown{number}\na b c") for number in (0, *range(20))]
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert results_of(cleaned) == by_comparing_all_lines(rows, 0.8)
+    assert sum(ranked) == 21
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.2])
+def test_lines_meet_across_size_bands(spark, threshold):
+    pairs = [(short, long) for short in range(1, 34) for long in (2, 4, 5, 8, 15, 16, 32, 35)]
+    rows = [
+        (number, "\n".join(" ".join(f"{number}.{word}" for word in range(size)) for size in sizes))
+        for number, sizes in enumerate([*pairs, (103, 128), (102, 128), (256, 205), (256, 52)])
+    ]
+    cleaned = remove_repeated_lines(documents(spark, rows), threshold)
+    assert results_of(cleaned) == by_comparing_all_lines(rows, threshold)
+
+
+def test_unlike_lines_with_one_digest_are_not_merged(spark, monkeypatch):
+    @contextmanager
+    def clashing(texts):
+        with hashed_lines(texts) as lines:
+            yield lines.withColumn("digest", lines.digest * 0)
+
+    monkeypatch.setattr(line_dedup, "hashed_lines", clashing)
+    rows = [(1, "a b c\nd e f"), (1, "a b c\nd e f"), (2, "d e f\ng h")]
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert results_of(cleaned) == by_comparing_all_lines(rows, 0.8)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 

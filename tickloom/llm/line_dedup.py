@@ -5,7 +5,7 @@ This is an exact set-similarity join with prefix, positional and length filters
 line goes as soon as one earlier match is known, so the pairs in a group of copies are not listed:
 
 1. Tokens are put in order of rarity, and equal lines are merged into the first.
-2. Semi-joins on the prefix tokens find the suspects, which have a partner that passes the filters.
+2. Semi-joins on prefix token and size find the suspects, whose partner passes the filters.
 3. Each suspect is verified, word for word, against the first suspect under each of those tokens.
 4. Only those still without a match are verified against all their earlier candidates.
 """
@@ -22,7 +22,7 @@ from tickloom.operators.joins import lookup_join, salted_join, tiled_join
 from tickloom.session import fallback_settings
 
 _FILTERED_ON = ("line", "size", "all_bits", "half_bits")
-_EQUAL_IN = ["digest", "size", "all_bits"]
+_EQUAL_IN = ["digest", "checksum"]
 
 # Hashes are too varied for Parquet's dictionaries.
 _FOR_HASHES = {"parquet.enable.dictionary": "false"}
@@ -49,11 +49,14 @@ def remove_repeated_lines(
     with fallback_settings(docs.sparkSession, _FOR_HASHES):
         with hashed_lines(texts) as hashed:
             order = TokenOrder.of(hashed, rarity_bits)
-            summaries = line_summaries(hashed, order, least)
+            single, firsts, copies = _merged(hashed)
+            # Over a union, Spark would copy the order's masks into every row.
+            summaries = line_summaries(single, order, least)
+            summaries = summaries.union(line_summaries(firsts, order, least))
             lines = stored(summaries.withColumn("line", F.monotonically_increasing_id()))
-        copies = stored(_copies(lines))
-        suspects = stored(_spelled_out(_suspects(lines, copies, order, least), texts))
-    removed = copies.where("is_later").select("place").union(_later_matches(suspects, least))
+        suspects = _suspects(lines, order, least)
+        spelled = stored(_spelled_out(suspects, texts))
+        removed = copies.union(_later_matches(suspects, spelled, least))
     by_document = removed.select("place.*").repartition("key").groupBy("key")
     return _rebuilt(docs, by_document.agg(F.sort_array(F.collect_set("number")).alias("removed")))
 
@@ -63,27 +66,27 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(load_documents(spark, data_dir).select("doc_id", "text"))
 
 
-def _copies(lines: DataFrame) -> DataFrame:
-    """All but the first of equal lines. A copy `is_later`, unless its whole row is a repeat."""
-    digests = lines.groupBy("digest").count().where("count > 1")
-    narrow = lines.select(*_EQUAL_IN, "place", "line")
-    repeated = stored(lookup_join(narrow, digests.select("digest"), ["digest"], "semi"))
-    firsts = repeated.groupBy(_EQUAL_IN).agg(F.min(F.struct("place", "line")).alias("first"))
-    return (
-        lookup_join(repeated, firsts, _EQUAL_IN)
-        .where("line != first.line")
-        .selectExpr("line", "place", "place != first.place AS is_later")
-    )
+def _merged(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The hashed lines with no copy, the first of each group of copies, and the later `place`s."""
+    lines, doc_id = lines.withColumn("checksum", F.xxhash64("hashes")), F.col("place.key.id")
+    groups = lines.groupBy(_EQUAL_IN).agg(F.min(doc_id).alias("first_id"), F.count("*").alias("n"))
+    marked = lookup_join(lines, groups.where("n > 1").drop("n"), _EQUAL_IN, "left")
+    # The least of places takes a sort, so only the lines with the least id go into it.
+    earliest = marked.where(doc_id <= F.col("first_id")).groupBy(_EQUAL_IN)
+    firsts = stored(earliest.agg(F.min("place").alias("place"), F.first("hashes").alias("hashes")))
+    first_places = firsts.selectExpr(*_EQUAL_IN, "place AS first")
+    copies = lookup_join(lines.drop("hashes"), first_places, _EQUAL_IN).where("place != first")
+    return marked.where("first_id IS NULL"), firsts, stored(copies.select("place"))
 
 
-def _suspects(lines: DataFrame, copies: DataFrame, order: TokenOrder, least: Fraction) -> DataFrame:
-    """The distinct lines that may be similar to another, with the `ranks` of tokens that say so.
+def _suspects(lines: DataFrame, order: TokenOrder, least: Fraction) -> DataFrame:
+    """The lines that may be similar to another, with the `ranks` of tokens that say so.
 
     A crowded token has too many lines for one task, so it always says so. The `line` ids of the
     result rise with the places.
     """
-    distinct = lookup_join(lines, copies.select("line"), ["line"], "anti")
-    postings = distinct.select(*_FILTERED_ON, F.posexplode("prefix").alias("rank", "token"))
+    banded = lines.withColumn("band", F.length(F.bin("size")) - 1)
+    postings = banded.select(*_FILTERED_ON, "band", F.posexplode("prefix").alias("rank", "token"))
     frequent = postings.where(F.col("token") >= order.frequent_from)
     crowded = stored(frequent.groupBy("token").count().where(F.col("count") > CROWD).drop("count"))
     if crowded.isEmpty():
@@ -92,7 +95,7 @@ def _suspects(lines: DataFrame, copies: DataFrame, order: TokenOrder, least: Fra
         hits = _partnered(lookup_join(postings, crowded, ["token"], "anti"), least)
         hits = hits.union(lookup_join(frequent, crowded, ["token"], "semi").select("line", "rank"))
     ranks = hits.repartition("line").groupBy("line").agg(F.collect_set("rank").alias("ranks"))
-    in_order = stored(lookup_join(lines, stored(ranks), ["line"])).orderBy("place")
+    in_order = stored(lookup_join(lines, ranks, ["line"])).orderBy("place")
     return stored(in_order.withColumn("line", F.monotonically_increasing_id()))
 
 
@@ -101,21 +104,31 @@ def _partnered(postings: DataFrame, least: Fraction) -> DataFrame:
 
     One semi-join finds the longer lines of such pairs and another the shorter; no pair is listed.
     A shorter line has to share a greater part of its tokens, so about half of its prefix will do.
+    Postings meet only in a `slot`: their token and the longer line's `band`, the log2 of its size.
     """
-    size = F.col("size")
-    from_here = size - F.col("rank") + F.shiftright(size, EXTRA_SHIFT)
-    early = postings.where(reaches(from_here, 2 * size, least))
+
+    def slotted(rows: DataFrame, band: Column) -> DataFrame:
+        # Spark sorts byte by byte, and without a sign the top bytes need no pass.
+        slot = F.shiftleft(F.col("token").cast("bigint") + 2**31, 6) + band
+        return rows.select(*_FILTERED_ON, "rank", slot.alias("slot"))
 
     def with_partner(rows: DataFrame, partners: DataFrame, condition: str) -> DataFrame:
-        meet = F.expr(f"one.token = other.token AND {condition}") & _passes_filters(least)
+        meet = F.expr("one.slot = other.slot") & _passes_filters(least) & F.expr(condition)
         return rows.alias("one").join(partners.alias("other").hint("merge"), meet, "semi")
 
-    longer = with_partner(postings, early, "one.size >= other.size AND one.line != other.line")
-    longer = stored(longer)
-    sizes = longer.groupBy("token").agg(F.min(size).alias("fewest"), F.max(size).alias("most"))
+    size = F.col("size")
+    from_here = F.least(size, size - F.col("rank") + F.shiftright(size, EXTRA_SHIFT))
+    steps = [step for step in range(32) if least * 2**step < 2]
+    smallest_partner = F.greatest(size, F.expr("shiftleft(1L, band + step)"))
+    stepped = postings.withColumn("step", F.explode(F.lit(steps)))
+    in_reach = stepped.where(reaches(from_here, size + smallest_partner, least))
+    early, every = slotted(in_reach, F.expr("band + step")), slotted(postings, F.col("band"))
+
+    longer = stored(with_partner(every, early, "one.size >= other.size AND one.line != other.line"))
+    sizes = longer.groupBy("slot").agg(F.min(size).alias("fewest"), F.max(size).alias("most"))
     is_near = (size < F.col("most")) & reaches(size, size + F.col("fewest"), least)
     # Unless they are stored, Spark does the semi-join first and shuffles all early postings again.
-    near = stored(lookup_join(early, sizes, ["token"]).where(is_near).select(*early.columns))
+    near = stored(lookup_join(early, sizes, ["slot"]).where(is_near).select(*early.columns))
     shorter = with_partner(near, longer, "one.size < other.size")
     return longer.select("line", "rank").union(shorter.select("line", "rank"))
 
@@ -130,22 +143,30 @@ def _passes_filters(least: Fraction) -> Column:
     unlike = F.bit_count(in_half) + F.bit_count(in_all.bitwiseXOR(in_half))
     lengths_fit = reaches(smaller, total, least)
     positions_fit = reaches(from_here + F.shiftright(smaller, EXTRA_SHIFT), total, least)
-    return lengths_fit & reaches(total - unlike, 2 * total, least) & positions_fit
+    # The finer test of the bits implies this one, which is cheapest and stops nearly every pair.
+    may_fit = reaches(total - F.bit_count(in_all), 2 * total, least)
+    return may_fit & reaches(total - unlike, 2 * total, least) & lengths_fit & positions_fit
 
 
 def _spelled_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each line's `text`, with all blanks as spaces, from the first document that has it."""
-    by_document = lines.select("place.*").repartition("key").groupBy("key")
-    spelled = (
-        lookup_join(texts, by_document.agg(F.collect_list("number").alias("numbers")), ["key"])
-        .select("key", "numbers", F.explode(F.array(plain_lines(F.col("text")))).alias("texts"))
-        .select("key", "texts", F.explode("numbers").alias("number"))
-        .select(F.struct("key", "number").alias("place"), F.get("texts", "number").alias("text"))
+    """Each line's `text`, with all blanks as spaces, beside its `line`, `size` and `place`."""
+    by_document = lines.select("place.*", "line", "size").repartition("key").groupBy("key")
+    wanted = by_document.agg(F.collect_list(F.struct("number", "line", "size")).alias("own"))
+    place, text = F.struct("key", "number").alias("place"), F.get("texts", "number").alias("text")
+    return (
+        lookup_join(texts, wanted.select("key", "own.number", "own.line", "own.size"), ["key"])
+        .select(
+            "key",
+            F.arrays_zip("number", "line", "size").alias("own"),
+            F.explode(F.array(plain_lines(F.col("text")))).alias("texts"),
+        )
+        .select("key", "texts", F.inline("own"))
+        .select("line", "size", place, text)
+        .dropDuplicates(["line"])
     )
-    return lines.join(spelled.dropDuplicates(["place"]), "place")
 
 
-def _later_matches(suspects: DataFrame, least: Fraction) -> DataFrame:
+def _later_matches(suspects: DataFrame, spelled: DataFrame, least: Fraction) -> DataFrame:
     """The `place` of each suspect that is similar to an earlier one."""
     ranked = suspects.withColumn("rank", F.explode("ranks"))
     postings = ranked.select(*_FILTERED_ON, "rank", F.get("prefix", "rank").alias("token"))
@@ -157,11 +178,11 @@ def _later_matches(suspects: DataFrame, least: Fraction) -> DataFrame:
     earliest = (F.min_by(name, "line").alias(name) for name in (*_FILTERED_ON, "rank"))
     leaders = postings.groupBy("token").agg(*earliest, F.count("*").alias("n")).where("n > 4")
     led = lookup_join(side(postings, "one"), side(leaders, "other"), ["token"])
-    settled = stored(_verified(led.where(is_candidate), suspects, least))
+    settled = stored(_verified(led.where(is_candidate), spelled, least))
 
     unsettled = lookup_join(postings, settled.select("line"), ["line"], "anti")
     rest = tiled_join(side(unsettled, "one"), side(postings, "other"), "token", is_candidate)
-    return settled.union(_verified(rest, suspects, least)).select("place")
+    return settled.union(_verified(rest, spelled, least)).select("place")
 
 
 def _verified(candidates: DataFrame, suspects: DataFrame, least: Fraction) -> DataFrame:
